@@ -16,12 +16,11 @@ from quarterbook.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A fixed line separator keeps carriage returns inside quoted values as they are.
+# No line separator is named, so a reader takes LF or CRLF from the header of each file.
 _FORMAT = {
     "sep": ";",
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -38,7 +37,7 @@ def write_stage_file(df: DataFrame, path: str, header: Mapping[str, str], single
     titles[0] = BYTE_ORDER_MARK + titles[0]
     rows = df.select(*(_as_written(df.schema[column]).alias(title) for column, title in zip(header, titles)))
     writer = rows.coalesce(1).write if single_file else rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.mode("overwrite").options(**_FORMAT, emptyValue="").csv(path)
+    writer.mode("overwrite").options(**_FORMAT, lineSep="\n", emptyValue="").csv(path)
 
 
 def read_stage_file(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:

@@ -17,24 +17,47 @@ from quarterbook.sources.tables import read_table
 
 
 def refiled_quarters(ledger: DataFrame) -> Lookup:
-    """The insurer quarters that were filed more than once, with the time at which the last filing landed."""
+    """The insurer quarters that were filed more than once, with the times of their first and last filing."""
     key = ["registry_id", *QUARTER]
     landings = (
         drop_missing_ids(parse_ledger(ledger))
         .groupBy(*key)
         .agg(F.expr("min(landed_at) AS first_landing"), F.expr("max(landed_at) AS last_landing"))
     )
-    return Lookup(landings.filter("first_landing < last_landing").drop("first_landing"), key)
+    return Lookup(landings.filter("first_landing < last_landing"), key)
 
 
 def drop_replaced_filings(lines: DataFrame, refiled: Lookup) -> DataFrame:
-    """Drop the lines that landed before the last filing of their insurer and quarter. Lines without id stay."""
-    return refiled.join_to(lines, "left_anti", spread_by="line_id", condition=F.expr("landed_at < last_landing"))
+    """Each line once, unless it landed before the last filing of its insurer and quarter. Lines without id stay."""
+    return refiled.join_distinct(lines, "left_anti", spread_by="line_id", condition=F.expr("landed_at < last_landing"))
 
 
 def keep_latest_filings(ledger: DataFrame) -> DataFrame:
     """The ledger with ``registry_id`` added, each line once, and replaced filings dropped."""
-    return drop_replaced_filings(parse_ledger(ledger.distinct()).drop("amount"), refiled_quarters(ledger))
+    return drop_replaced_filings(parse_ledger(ledger).drop("amount"), refiled_quarters(ledger))
+
+
+def refiling_changes(ledger: DataFrame) -> DataFrame:
+    """The accounts whose balance differs between the first and the last filing of an insurer's quarter.
+
+    ``change_kind`` is ``added``, ``removed`` or ``restated``. An unreadable balance counts as 0.
+    """
+    account = ["registry_id", *QUARTER, "account_code"]
+    lines = parse_ledger(ledger.dropna(subset="account_code")).select("line_id", *account, "landed_at", "amount")
+    is_first, is_last = F.expr("landed_at = first_landing"), F.expr("landed_at = last_landing")
+    kind = "CASE WHEN first_amount IS NULL THEN 'added' WHEN last_amount IS NULL THEN 'removed' ELSE 'restated' END"
+    return (
+        refiled_quarters(ledger)
+        .join_distinct(lines, "inner", spread_by="line_id", condition=is_first | is_last)
+        .groupBy(*account)
+        .agg(
+            F.sum(F.when(is_first, F.zeroifnull("amount"))).alias("first_amount"),
+            F.sum(F.when(is_last, F.zeroifnull("amount"))).alias("last_amount"),
+        )
+        .filter("NOT first_amount <=> last_amount")
+        .withColumn("difference", (F.zeroifnull("last_amount") - F.zeroifnull("first_amount")).cast(TOTAL))
+        .withColumn("change_kind", F.expr(kind))
+    )
 
 
 def year_to_date_to_quarter(ledger: DataFrame) -> DataFrame:
@@ -44,7 +67,7 @@ def year_to_date_to_quarter(ledger: DataFrame) -> DataFrame:
     """
     account = ["registry_id", "account_code"]
     lines = drop_missing_ids(parse_ledger(ledger.filter(is_expense_account())))
-    lines = lines.select("line_id", *account, *QUARTER, "landed_at", "amount").distinct()
+    lines = lines.select("line_id", *account, *QUARTER, "landed_at", "amount")
     quarter_before = Window.partitionBy(*account, "fiscal_year").orderBy("fiscal_quarter").rangeBetween(-1, -1)
     opening = F.when(F.col("fiscal_quarter") == 1, 0).otherwise(F.max("closing_amount").over(quarter_before))
     return (
@@ -56,12 +79,26 @@ def year_to_date_to_quarter(ledger: DataFrame) -> DataFrame:
 
 
 def run_keep_latest_filings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a clean copy of the raw ledger, without lines sent twice and without replaced filings."""
+    """Store the ledger as it currently stands: each line once, and only the last filing of each quarter.
+
+    Totals over the raw ledger count resent lines and refiled quarters twice. Writes ``latest_filings``.
+    """
     folder = output_folder(spark, "keep_latest_filings", output_dir)
     kept = store(keep_latest_filings(read_table(spark, data_dir, "ledger_lines")), f"{folder}/latest_filings")
     return kept.select("line_id", "registry_id", *QUARTER, "source_file", "account_code", "balance_text")
 
 
+def run_refiling_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, account by account, what insurers changed when they filed a quarter again.
+
+    It tells a corrected typing error from a restatement that is worth a question.
+    """
+    return refiling_changes(read_table(spark, data_dir, "ledger_lines"))
+
+
 def run_year_to_date_to_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the year-to-date balances of expense accounts into the amount spent in each quarter."""
+    """Work out what each expense account cost within each single quarter.
+
+    Ledger balances run from the start of the year, so adding up quarters as filed counts January four times.
+    """
     return year_to_date_to_quarter(read_table(spark, data_dir, "ledger_lines"))

@@ -35,5 +35,8 @@ def match_reversals(expenses: DataFrame) -> DataFrame:
 
 
 def run_match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each negative line of the fact with the positive line that it cancels."""
+    """Find for each negative line of the fact the line that it takes back.
+
+    A matched pair nets to nothing. A reversal without a partner lowers a total for no visible reason.
+    """
     return match_reversals(read_table(spark, data_dir, "expenses"))

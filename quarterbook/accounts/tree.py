@@ -1,10 +1,8 @@
-"""The account tree of a filing, in which a code's prefixes are its ancestors: 4, 41, 411, 411101.
+"""The account tree of a filing, in which a code's prefixes are its ancestors: 4, 41, 411, 411101."""
 
-Accounts find their ancestors by emitting their own prefixes as keys, so the accounts of a filing are never
-paired with each other or gathered in one task.
-"""
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_claims_line, is_expense_account
@@ -16,6 +14,9 @@ from quarterbook.sources.tables import read_table
 
 FILING = ("registry_id", "source_file", *QUARTER)
 
+# The greatest number of accounts that one task is asked to sort for a single filing.
+SMALL_CHART = 100_000
+
 
 def distinct_lines(ledger: DataFrame, *extra: Column) -> DataFrame:
     """Each line with an id, once. Parsing first keeps the long raw texts out of the shuffle."""
@@ -23,18 +24,26 @@ def distinct_lines(ledger: DataFrame, *extra: Column) -> DataFrame:
     return lines.select("line_id", *FILING, "account_code", "amount", *extra).distinct()
 
 
-def code_prefixes(accounts: DataFrame) -> Column:
-    """The array of ``account_code`` and its prefixes, at those lengths only that some code among ``accounts`` has."""
-    lengths = sorted(accounts.agg(F.collect_set(F.length("account_code"))).first()[0])
-    return F.array_distinct(F.array(*(F.expr(f"left(account_code, {length})") for length in lengths or [0])))
+def codes_per_length(accounts: DataFrame) -> dict[int, int]:
+    """The shape of the chart of accounts in use: how many distinct codes there are of each length."""
+    codes = accounts.select("account_code").dropna().distinct()
+    return dict(codes.groupBy(F.length("account_code")).count().collect())
+
+
+def code_prefixes(lengths: Iterable[int]) -> Column:
+    """The array of the distinct prefixes of ``account_code`` at the given lengths, which may include the code."""
+    return F.array_distinct(F.array(*(F.expr(f"left(account_code, {length})") for length in sorted(lengths) or [0])))
 
 
 def leaf_account_claims(ledger: DataFrame) -> DataFrame:
-    """Per filing, the claims total with and without the accounts that have a sub-account in the same filing."""
+    """Per filing, the claims total with and without the accounts that have a sub-account in the same filing.
+
+    Each line reports to its own code and to each prefix of it. A leaf is a code that hears from its own lines only.
+    """
     expense_lines = ledger.filter(is_expense_account())
     nodes = (
         distinct_lines(expense_lines, is_claims_line().alias("is_claim"))
-        .withColumn("node", F.explode(code_prefixes(expense_lines)))
+        .withColumn("node", F.explode(code_prefixes(codes_per_length(expense_lines))))
         .groupBy(*FILING, "node")
         .agg(
             F.expr("count_if(is_claim AND node = account_code) AS claims"),
@@ -52,37 +61,64 @@ def leaf_account_claims(ledger: DataFrame) -> DataFrame:
     )
 
 
-def account_rollup_check(ledger: DataFrame) -> DataFrame:
+def account_rollup_check(ledger: DataFrame, small_chart: int = SMALL_CHART) -> DataFrame:
     """The accounts whose balance differs from the sum of their direct children's in the same filing.
 
-    Filers may skip levels, so an account's parent is its longest ancestor that the filing holds.
+    Filers may skip levels, so an account's parent is its longest ancestor that the filing holds. If the whole
+    ledger uses at most ``small_chart`` codes, no filing has more accounts, and each is sorted in one task.
+    Otherwise parents are found by a join, which costs twice as much but splits a filing of any size.
     """
     numeric = ledger.filter(F.col("account_code").rlike(r"\A\d+\z"))
+    chart = codes_per_length(numeric)
     balances = distinct_lines(numeric).groupBy(*FILING, "account_code").agg(total().alias("balance"))
-    accounts = Lookup(balances, [*FILING, "account_code"])
-    ancestors = F.array_remove(code_prefixes(accounts.table), F.col("account_code"))
-    candidates = accounts.table.withColumn("ancestor", F.explode(ancestors)).selectExpr(
-        *FILING, "account_code AS child_code", "balance AS amount", "ancestor AS account_code"
-    )
+    with_parents = _parents_by_sorting if 0 < sum(chart.values()) <= small_chart else _parents_by_joining
     return (
-        accounts.join_to(candidates, "inner", spread_by="child_code")
-        .groupBy(*FILING, "child_code", "amount")
-        .agg(
-            F.expr("max(length(account_code)) AS depth"),
-            F.expr("max_by(balance, length(account_code)) AS parent_amount"),
-        )
-        .groupBy(*FILING, F.expr("left(child_code, depth) AS account_code"), "parent_amount")
-        .agg(total().alias("children_amount"), F.expr("count(*) AS child_count"))
+        with_parents(balances, list(chart))
+        .groupBy(*FILING, F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount"))
+        .agg(total("balance").alias("children_amount"), F.expr("count(*) AS child_count"))
         .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
         .filter("difference <> 0")
     )
 
 
 def run_leaf_account_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each filing's claims without counting parent accounts twice, and show the overstatement."""
+    """Total each filing's claims with every amount counted once.
+
+    The extract keeps accounts at all depths, so parents repeat their sub-accounts. The result shows by how much
+    that overstates the claims.
+    """
     return leaf_account_claims(read_table(spark, data_dir, "ledger_lines"))
 
 
 def run_account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the parent accounts whose balance differs from the sum of their sub-accounts."""
+    """Check that the account tree of each filing adds up.
+
+    One row per parent account that differs from the sum of its sub-accounts, which points to a lost line or a wrong
+    balance.
+    """
     return account_rollup_check(read_table(spark, data_dir, "ledger_lines"))
+
+
+def _parents_by_sorting(balances: DataFrame, lengths: list[int]) -> DataFrame:
+    """The accounts that have a ``parent``. In code order, an ancestor is the latest earlier code of its length."""
+    earlier = Window.partitionBy(*FILING).orderBy("account_code").rowsBetween(Window.unboundedPreceding, -1)
+    account = F.struct("account_code", "balance")
+    latest = {
+        f"latest_{length}": F.last(F.when(F.length("account_code") == length, account), ignorenulls=True).over(earlier)
+        for length in sorted(lengths, reverse=True)
+    }
+    ancestors = (F.when(F.startswith("account_code", f"{name}.account_code"), F.col(name)) for name in latest)
+    return balances.withColumns(latest).withColumn("parent", F.coalesce(*ancestors)).filter("parent IS NOT NULL")
+
+
+def _parents_by_joining(balances: DataFrame, lengths: list[int]) -> DataFrame:
+    """The accounts that have a ``parent``. Each looks up its own prefixes and keeps the longest that it finds."""
+    accounts = Lookup(balances, [*FILING, "account_code"])
+    ancestors = F.explode(F.array_remove(code_prefixes(lengths), F.col("account_code")))
+    children = accounts.table.select(*FILING, F.struct("account_code", "balance").alias("child"), ancestors)
+    return (
+        accounts.join_to(children.toDF(*FILING, "child", "account_code"), "inner", spread_by="child")
+        .groupBy(*FILING, "child")
+        .agg(F.expr("max(struct(account_code, balance)) AS parent"))
+        .select(*FILING, "child.balance", "parent")
+    )

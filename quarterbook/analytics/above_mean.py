@@ -49,18 +49,28 @@ def above_mean_quarter_totals(expenses: DataFrame, insurers: DataFrame, min_peri
 
 
 def run_lines_above_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expense lines above the overall line average, the evidence behind the above-average report."""
+    """List the expense lines above the mean of all lines.
+
+    They are the evidence behind ``consistently_above_mean``.
+    """
     lines = lines_above_global_mean(read_table(spark, data_dir, "expenses"))
     return lines.select("expense_id", "registry_id", *QUARTER, "amount")
 
 
 def run_consistently_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the insurers with a line above the overall line average in at least two quarters."""
+    """Find the insurers that book above-average lines in two or more quarters.
+
+    One large line can be chance; a repeat is a pattern. Single lines are compared, not quarter totals.
+    """
     return consistently_above_mean(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_above_mean_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the insurers whose quarter total beats the market's average at least twice."""
+    """Find the insurers that outspend the average insurer of a quarter two or more times.
+
+    Unlike ``consistently_above_mean``, it does not depend on how finely an insurer splits its lines. Also gives the
+    longest run of such quarters.
+    """
     return above_mean_quarter_totals(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.analytics.totals import insurer_quarter_totals, insurer_timeline
 from quarterbook.functions.money import TOTAL, growth_percent, mean_of, total
 from quarterbook.functions.periods import is_in_periods, period_key, quarter_columns
-from quarterbook.operators.ordering import number_rows, top_k
+from quarterbook.operators.ordering import rank_rows, top_k
 from quarterbook.operators.quarters import fill_missing_quarters
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table, read_tables
@@ -61,7 +61,7 @@ def top_growth(expenses: DataFrame, insurers: DataFrame, k: int = 5, require_bot
 
 def growth_both_ends(expenses: DataFrame, insurers: DataFrame) -> DataFrame:
     """Rank all insurers that filed in both the first and the last quarter by their growth."""
-    return number_rows(endpoint_growth(expenses, insurers, require_both=True), [], _fastest_first(), "growth_rank")
+    return rank_rows(endpoint_growth(expenses, insurers, require_both=True), _fastest_first(), "growth_rank")
 
 
 def quarterly_growth(expenses: DataFrame) -> DataFrame:
@@ -128,32 +128,54 @@ def expense_trends(expenses: DataFrame, min_quarters: int = 3) -> DataFrame:
 
 
 def run_endpoint_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each insurer's totals in the first and last quarter, also for those that growth rankings leave out."""
+    """List each insurer's totals in the warehouse's first and last quarter.
+
+    It includes those that the growth rankings leave out, such as newcomers, and so explains their absence.
+    """
     return endpoint_totals(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five insurers whose expenses grew most from the warehouse's first quarter to its last."""
+    """Rank the five fastest-growing insurers between the warehouse's first and last quarter.
+
+    Growth is in percent, so small insurers compete with large ones. Those without a positive first quarter have
+    none.
+    """
     return top_growth(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_growth_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank by growth all insurers that filed in both the first and the last quarter."""
+    """Rank by growth every insurer that filed in both the first and the last quarter.
+
+    Leaving out the others keeps a missing filing from reading as a fall of 100%.
+    """
     return growth_both_ends(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each insurer's quarter totals with the previous quarter and with a year before."""
+    """Follow each insurer from quarter to quarter and from year to year.
+
+    The comparison with a year before is free of seasonal effects. One row per insurer and quarter, with the running
+    total of the year.
+    """
     return quarterly_growth(read_table(spark, data_dir, "expenses"))
 
 
 def run_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each quarter's change in total expenses."""
+    """Break the market's change from each quarter to the next down by cause.
+
+    It tells whether expenses moved because insurers came and went, or because the same insurers spent differently.
+    The parts add up to the change exactly.
+    """
     return growth_bridge(read_table(spark, data_dir, "expenses"))
 
 
 def run_expense_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight trend to each insurer's quarter totals."""
+    """Estimate by how much each insurer's expenses rise per quarter.
+
+    A fitted line uses all quarters, so one odd first or last quarter cannot decide it as it does in the growth
+    rankings.
+    """
     return expense_trends(read_table(spark, data_dir, "expenses"))
 
 

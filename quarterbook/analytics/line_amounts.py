@@ -1,15 +1,16 @@
 """The typical line of each quarter. Amounts are heavy-tailed, so their plain mean says little."""
 
+import json
+from collections.abc import Mapping
 from math import isqrt
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import AMOUNT
+from quarterbook.functions.money import AMOUNT, mean_of
+from quarterbook.functions.periods import quarter_index
 from quarterbook.schemas import QUARTER
-from quarterbook.session import checkpoint
 from quarterbook.sources.tables import read_table
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
@@ -20,45 +21,60 @@ _SKETCH_SIZE = 8192
 _SPLIT = 10**9
 
 
-class _Kept(NamedTuple):
-    """The range of cents that remains in a quarter, and the number of passes that have narrowed it."""
+class _Range(NamedTuple):
+    """The cents that a quarter keeps, both ends included, and the number of passes that have narrowed them."""
 
-    fiscal_year: int
-    fiscal_quarter: int
-    low: int
-    high: int
-    passes: int
+    low: int = -(10**18)
+    high: int = 10**18
+    passes: int = 0
+
+
+class _Moments(NamedTuple):
+    """The exact number, sum and sum of squares of some amounts, in cents."""
+
+    n: int
+    total: int
+    squares: int
+
+    def without(self, other: "_Moments") -> "_Moments":
+        """The moments that remain when some of the amounts are taken away."""
+        return _Moments(self.n - other.n, self.total - other.total, self.squares - other.squares)
+
+    def narrow(self, kept: _Range, deviations: int) -> _Range:
+        """Solve |x - mean| <= deviations * stddev in whole numbers, so that no rounding decides a close call."""
+        n, total, squares = self
+        reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+        return _Range(max(kept.low, -((reach - total) // n)), min(kept.high, (total + reach) // n), kept.passes + 1)
 
 
 def clipped_line_mean(expenses: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """Each quarter's mean after repeatedly removing amounts beyond so many standard deviations from it.
 
-    What remains is always a range of amounts. Each pass therefore is one aggregation of the same checkpoint
-    under one range per quarter, and quarters drop out as they settle.
+    What remains of a quarter is always one range of amounts, so no lines are shuffled or stored between the
+    passes. Each pass scans the amounts, sums up only those that it removes, and subtracts them.
     """
-    amounts = checkpoint(_cents(expenses).groupBy(*QUARTER, "cents").agg(F.expr("count(*) AS lines")))
-    kept: dict[tuple, _Kept] = {}
-    remaining = amounts
-    for passes_done in range(max_passes):
-        narrowed = [_narrow(moments, deviations, passes_done) for moments in _moments(remaining).collect()]
-        kept |= {quarter[:2]: quarter for quarter in narrowed}
-        unsettled = [quarter for quarter in narrowed if quarter.passes > passes_done]
+    amounts = _with_cents(expenses)
+    unsettled = _moments(amounts)
+    kept = dict.fromkeys(unsettled, _Range())
+    for _ in range(max_passes):
         if not unsettled:
             break
-        remaining = _with_ranges(amounts, unsettled).filter("kept_lines > 0")
+        narrower = {quarter: moments.narrow(kept[quarter], deviations) for quarter, moments in unsettled.items()}
+        removed = _moments(amounts.filter(_is_within(kept) & ~_is_within(kept | narrower)))
+        kept |= {quarter: narrower[quarter] for quarter in removed}
+        unsettled = {quarter: unsettled[quarter].without(moments) for quarter, moments in removed.items()}
 
     return (
-        _with_ranges(amounts, list(kept.values()))
-        .withColumn("amount", F.expr("cents * 0.01").cast(AMOUNT))
+        amounts.withColumn("kept_amount", F.when(_is_within(kept), F.col("amount")))
         .groupBy(*QUARTER)
         .agg(
-            F.expr("sum(lines) AS amount_count"),
-            F.expr("double(sum(amount * lines)) / sum(lines) AS plain_mean"),
-            F.expr("sum(kept_lines) AS kept_count"),
-            F.expr("double(sum(amount * kept_lines)) / sum(kept_lines) AS clipped_mean"),
-            F.expr("max(amount) FILTER (WHERE kept_lines > 0) AS max_kept"),
-            F.expr("int(max(passes)) AS round_count"),
+            F.count("amount").alias("amount_count"),
+            mean_of(F.sum("amount"), F.count("amount")).alias("plain_mean"),
+            F.count("kept_amount").alias("kept_count"),
+            mean_of(F.sum("kept_amount"), F.count("kept_amount")).alias("clipped_mean"),
+            F.max("kept_amount").alias("max_kept"),
         )
+        .withColumn("round_count", _range_of_quarter(kept)["passes"])
     )
 
 
@@ -66,7 +82,7 @@ def approx_amount_quantiles(expenses: DataFrame, percentiles: tuple[int, ...] =
     """Approximate percentiles of each quarter's amounts, in one pass. Each is an amount that occurs."""
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit([number / 100 for number in percentiles]))
     return (
-        _cents(expenses)
+        _with_cents(expenses)
         .groupBy(*QUARTER)
         .agg(F.expr("count(*) AS amount_count"), F.kll_sketch_agg_bigint("cents", _SKETCH_SIZE).alias("sketch"))
         .select("*", F.inline(F.arrays_zip(F.lit(list(percentiles)), cents)).alias("percentile_no", "cents"))
@@ -75,44 +91,45 @@ def approx_amount_quantiles(expenses: DataFrame, percentiles: tuple[int, ...] =
 
 
 def run_clipped_line_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a line average per quarter that a few giant lines cannot dominate."""
+    """Average each quarter's lines with the extreme ones left out.
+
+    A handful of giant lines can multiply the plain mean. Both means are returned, with the number of lines behind
+    each.
+    """
     return clipped_line_mean(read_table(spark, data_dir, "expenses"))
 
 
 def run_approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the line amounts in each quarter."""
+    """Describe the spread of each quarter's line amounts by six percentiles.
+
+    They come from a sketch, which spares sorting the fact, and lie within 0.1% of the exact rank.
+    """
     return approx_amount_quantiles(read_table(spark, data_dir, "expenses"))
 
 
-def _cents(expenses: DataFrame) -> DataFrame:
-    return expenses.filter("amount IS NOT NULL").selectExpr(*QUARTER, "bigint(amount * 100) AS cents")
+def _with_cents(expenses: DataFrame) -> DataFrame:
+    return expenses.filter("amount IS NOT NULL").selectExpr(*QUARTER, "amount", "bigint(amount * 100) AS cents")
 
 
-def _moments(amounts: DataFrame) -> DataFrame:
-    upper, lower, weight = f"(cents DIV {_SPLIT})", f"(cents % {_SPLIT})", "CAST(lines AS DECIMAL(17,0))"
-    return amounts.groupBy(*QUARTER).agg(
-        F.expr("sum(lines) AS n"),
-        F.expr("min(cents) AS low"),
-        F.expr("max(cents) AS high"),
-        F.expr(f"sum(cents * {weight}) AS total"),
-        F.expr(f"sum({upper} * {upper} * {weight}) AS uppers"),
-        F.expr(f"sum({upper} * {lower} * {weight}) AS products"),
-        F.expr(f"sum({lower} * {lower} * {weight}) AS lowers"),
-    )
+def _moments(amounts: DataFrame) -> dict[int, _Moments]:
+    """The moments of the amounts by quarter index."""
+    upper, lower = F.expr(f"cents DIV {_SPLIT}"), F.expr(f"cents % {_SPLIT}")
+    terms = (F.col("cents"), upper * upper, upper * lower, lower * lower)
+    sums = amounts.groupBy(quarter_index()).agg(F.count("*"), *(F.sum(term.cast("decimal(28,0)")) for term in terms))
+    return {
+        quarter: _Moments(n, int(total), int(uppers) * _SPLIT**2 + 2 * int(products) * _SPLIT + int(lowers))
+        for quarter, n, total, uppers, products, lowers in sums.collect()
+    }
 
 
-def _narrow(moments: Row, deviations: int, passes_done: int) -> _Kept:
-    """Solve |x - mean| <= deviations * stddev for x in whole numbers, so that no rounding decides a close call."""
-    n, total = moments.n, int(moments.total)
-    squares = int(moments.uppers) * _SPLIT**2 + 2 * int(moments.products) * _SPLIT + int(moments.lowers)
-    reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
-    low, high = max(moments.low, -((reach - total) // n)), min(moments.high, (total + reach) // n)
-    removes_some = (low, high) != (moments.low, moments.high)
-    return _Kept(moments.fiscal_year, moments.fiscal_quarter, low, high, passes_done + removes_some)
+def _range_of_quarter(ranges: Mapping[int, _Range]) -> Column:
+    """Look the row's quarter up in a constant array, which spares each pass a join."""
+    indexes = range(min(ranges, default=0), max(ranges, default=0) + 1)
+    listed = json.dumps([ranges.get(index, _Range())._asdict() for index in indexes])
+    constant = F.from_json(F.lit(listed), "array<struct<low: bigint, high: bigint, passes: int>>")
+    return F.get(constant, quarter_index() - indexes.start)
 
 
-def _with_ranges(amounts: DataFrame, ranges: list[_Kept]) -> DataFrame:
-    schema = pa.schema([(name, pa.int64()) for name in _Kept._fields])
-    one_row_per_quarter = pa.Table.from_pylist([kept._asdict() for kept in ranges], schema)
-    joined = amounts.join(F.broadcast(amounts.sparkSession.createDataFrame(one_row_per_quarter)), list(QUARTER))
-    return joined.withColumn("kept_lines", F.expr("IF(cents BETWEEN low AND high, lines, 0)"))
+def _is_within(ranges: Mapping[int, _Range]) -> Column:
+    bounds = _range_of_quarter(ranges)
+    return F.col("cents").between(bounds["low"], bounds["high"])

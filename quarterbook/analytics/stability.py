@@ -101,20 +101,32 @@ def filing_gaps(expenses: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def run_nonzero_quarterly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each insurer's quarterly mean and volatility after removing zero lines."""
+    """Give each insurer's quarterly mean and deviation without its zero lines.
+
+    A quarter filed with zeros only is a formality, and would otherwise lower the mean and raise the deviation.
+    """
     return nonzero_quarterly_stats(read_table(spark, data_dir, "expenses"))
 
 
 def run_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the stability of each insurer's expenses over a moving span of four quarters."""
+    """Give each insurer's mean and deviation over the year that ends with each quarter.
+
+    One deviation over the whole history hides when an insurer became erratic; this shows it.
+    """
     return rolling_volatility(read_table(spark, data_dir, "expenses"))
 
 
 def run_outlier_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the quarters in which an insurer's expenses lie far from its own usual level."""
+    """Point out the quarters that do not fit an insurer's own history.
+
+    They are often filing errors. Medians set the yardstick, so an outlier cannot mask itself by stretching it.
+    """
     return outlier_quarters(read_table(spark, data_dir, "expenses"))
 
 
 def run_filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of quarters in which an insurer filed nothing."""
+    """Find the quarters in which an insurer that had started filing filed nothing.
+
+    One row per gap. An insurer that has stopped but is still registered is the one to chase.
+    """
     return filing_gaps(*read_tables(spark, data_dir, "expenses", "registry_rows"))

@@ -110,32 +110,51 @@ def peer_percentiles(expenses: DataFrame, insurers: DataFrame) -> DataFrame:
 
 
 def run_totals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expenses of every state, with the mean per insurer."""
+    """Total the expenses of every state, with the mean per insurer.
+
+    This is the whole table of which ``top_states`` shows the head.
+    """
     return totals_by_state(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five states with the largest expenses, with the mean per insurer."""
+    """Rank the five states whose insurers spend most.
+
+    The mean per insurer tells a state of large insurers from a state of many.
+    """
     return top_states(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_state_modality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the expenses by state, business type and year, with all subtotals."""
+    """Total the expenses by state, business type and year, and by every subset of the three.
+
+    Pivot tables can read any subtotal from it, including counts of distinct insurers, which cannot be added up
+    afterwards.
+    """
     return state_modality_cube(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_top_insurers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five largest insurers of each state in each quarter."""
+    """Name the five leading insurers of each state, quarter by quarter.
+
+    Each comes with its share of the state's expenses, so changes of leadership can be followed.
+    """
     return top_insurers_per_state(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how each state's expenses are spread over its insurers in each quarter."""
+    """Measure how far a few insurers dominate each state in each quarter.
+
+    Gives the median insurer, the leader's share, the Herfindahl index and the number of insurers that make up 80%.
+    """
     return state_concentration(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 
 def run_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each insurer's yearly expenses among insurers of the same business type."""
+    """Compare each insurer's year with those of its own business type.
+
+    A dental plan and a hospital group are not alike in size, so ranks mean something only among peers.
+    """
     return peer_percentiles(*read_tables(spark, data_dir, "expenses", "insurers"))
 
 

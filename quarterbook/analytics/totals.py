@@ -79,5 +79,8 @@ def period_calendar(expenses: DataFrame) -> DataFrame:
 
 
 def run_period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the quarter dimension, including the quarters that are missing from the fact."""
+    """Build the table of quarters that reports join to for dates and sort keys.
+
+    It spans the fact without holes, so a quarter that was never loaded shows as a row of zeros.
+    """
     return period_calendar(read_table(spark, data_dir, "expenses"))

@@ -1,4 +1,4 @@
-"""The command line: ``python -m quarterbook <job> --input <data folder> --output <folder>``."""
+"""The command line: ``python -m quarterbook <command> --input <data folder> --output <folder>``."""
 
 import argparse
 import inspect
@@ -7,37 +7,33 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.catalog import jobs, options_of
-from quarterbook.errors import JobError
+from quarterbook.errors import JobError, NotFoundError
+from quarterbook.plans.landing import IMPORTERS
 from quarterbook.plans.stages import STAGES, execute_stages
+from quarterbook.serving.overview import expense_overview
+from quarterbook.serving.questions import insurer_history, insurer_page, lookup_insurer
 from quarterbook.session import build_session
+from quarterbook.sources.json_files import as_json
 from quarterbook.sources.stored import store
+from quarterbook.sources.tables import read_table
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for the chain of stages, and one for each job with the job's own options."""
+    """The commands ``import``, ``stages`` and ``ask``, and one command for each job with the job's own options."""
     parser = argparse.ArgumentParser(prog="quarterbook", description="Spark jobs for health insurers' filings.")
-    commands = parser.add_subparsers(dest="command", metavar="<job>", required=True)
-
-    stages = commands.add_parser("stages", help="Run the stages from landed files to the warehouse, or one of them.")
-    stages.add_argument("--input", required=True, help="folder with listing_pages, ledger_archives and registry_files")
-    stages.add_argument("--output", required=True, help="folder for the stage files and the warehouse")
-    stages.add_argument("--stage", choices=list(STAGES), help="run only this stage, even if it has finished before")
-
+    commands = parser.add_subparsers(dest="command", metavar="<command>", required=True)
+    _add_import(commands.add_parser("import", help="Build input tables from raw files."))
+    _add_stages(commands.add_parser("stages", help="Run the stages from landed files to the warehouse, or one."))
+    _add_ask(commands.add_parser("ask", help="Put one question to a warehouse and print the answer as JSON."))
     for name, job in jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(job=job)
+        command = commands.add_parser(name, **_help_texts(job))
+        command.set_defaults(execute=_execute_job, job=job)
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", help="folder for the job's files and its result; without it rows are shown")
-        for option, default in options_of(job).items():
-            flag = "--" + option.replace("_", "-")
-            if isinstance(default, bool):
-                command.add_argument(flag, action="store_true")
-            elif default is not None:
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        _add_options(command, job)
     return parser
 
 
@@ -46,21 +42,87 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
     try:
-        if options.command == "stages":
-            print(json.dumps(execute_stages(spark, options.input, options.output, options.stage), indent=2))
-        else:
-            _execute_job(spark, options.job, options)
+        options.execute(SparkSession.getActiveSession() or build_session(), options)
     except JobError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _execute_job(spark: SparkSession, job: Callable, options: argparse.Namespace) -> None:
+def _add_import(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(execute=_execute_import)
+    kinds = command.add_subparsers(dest="kind", metavar="<kind>", required=True)
+    for name, importer in IMPORTERS.items():
+        kind = kinds.add_parser(name, **_help_texts(importer))
+        kind.add_argument("--input", required=True, help="file or folder to import")
+        kind.add_argument("--output", required=True, help="data folder that receives the tables")
+
+
+def _add_stages(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(execute=_execute_stages)
+    command.add_argument("--input", required=True, help="folder with listing_pages, ledger_archives and registry_files")
+    command.add_argument("--output", required=True, help="folder for the stage files and the warehouse")
+    command.add_argument("--stage", choices=list(STAGES), help="run only this stage, even if it has finished before")
+
+
+def _add_ask(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(execute=_execute_question)
+    questions = command.add_subparsers(dest="question", metavar="<question>", required=True)
+    _add_options(questions.add_parser("list", help="One page of the insurers that match a name search."), insurer_page)
+    questions.add_parser("detail", help="The insurer behind a tax id.").add_argument("cnpj")
+    questions.add_parser("history", help="The expense lines of a tax id, newest first.").add_argument("cnpj")
+    questions.add_parser("overview", help="The total, the mean per line and the five largest insurers.")
+    for question in questions.choices.values():
+        question.add_argument("--input", required=True, help="output folder of a load, or a folder of input tables")
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer each optional parameter of the function that has a default value as a flag."""
+    for option, default in options_of(function).items():
+        flag = "--" + option.replace("_", "-")
+        if isinstance(default, bool):
+            command.add_argument(flag, action="store_true")
+        elif default is not None:
+            command.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
+
+
+def _help_texts(function: Callable) -> dict[str, str]:
+    description = inspect.getdoc(function).replace("``", "")
+    return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
+
+
+def _execute_import(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(json.dumps(IMPORTERS[options.kind](spark, options.input, options.output), indent=2))
+
+
+def _execute_stages(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(json.dumps(execute_stages(spark, options.input, options.output, options.stage), indent=2))
+
+
+def _execute_question(spark: SparkSession, options: argparse.Namespace) -> None:
+    for record in as_json(_answer(spark, options)).toLocalIterator():
+        print(record.value)
+
+
+def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    insurers = read_table(spark, options.input, "insurers")
+    if options.question == "list":
+        return insurer_page(insurers, options.search, options.page, options.limit, options.wildcards)
+    if options.question == "detail":
+        found = lookup_insurer(insurers, options.cnpj)
+        if found.isEmpty():
+            raise NotFoundError(f"No insurer has the tax id {options.cnpj}.")
+        return found
+    expenses = read_table(spark, options.input, "expenses")
+    if options.question == "history":
+        return insurer_history(expenses, insurers, options.cnpj)
+    return expense_overview(expenses, insurers)
+
+
+def _execute_job(spark: SparkSession, options: argparse.Namespace) -> None:
     given = vars(options) | {"output_dir": options.output}
-    result = job(spark, options.input, **{name: given[name] for name in options_of(job)})
+    result = options.job(spark, options.input, **{name: given[name] for name in options_of(options.job)})
     if options.output:
         store(result, f"{options.output}/results/{options.command}")
     else:

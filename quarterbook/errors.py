@@ -11,3 +11,11 @@ class MissingInputError(JobError):
 
 class IntegrityError(JobError):
     """Going on would break a key of the warehouse."""
+
+
+class NotFoundError(JobError):
+    """A question names something that the warehouse does not hold."""
+
+
+class BadRequestError(JobError, ValueError):
+    """A question has an argument outside its range."""

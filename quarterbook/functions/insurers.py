@@ -14,14 +14,16 @@ MISSING_STATES = (NOT_AVAILABLE, "nan", "None")
 MISSING_STATE_STUBS = ("No", "na")
 
 
-def registry_id_from_text(text: Column | str = "registry_text") -> Column:
+def registry_id_from_text(column: str = "registry_text") -> Column:
     """Read 1 to 18 digits as an id, whatever their padding and leading zeros. Null for anything else."""
-    return _captured_id(text, r"\A\s*+(\d{1,18})\s*+\z")
+    text = F.col(column)
+    return F.when(text.rlike(r"\A\s*+\d{1,18}\s*+\z"), text.try_cast("bigint"))
 
 
 def registry_id_from_name(name: Column | str = "legal_name") -> Column:
     """Read the id in the first ``Reg. ANS <digits>`` of a name. Null without one, or beyond 18 digits."""
-    return _captured_id(name, rf"\Q{NAME_PREFIX}\E(?:\d{{19}}|(\d+))")
+    first_id = rf"(?s)\A(?>.*?\Q{NAME_PREFIX}\E(?=\d))(\d{{1,18}}+)(?!\d)"
+    return F.get(F.regexp_extract_all(name, F.lit(first_id), 1), 0).cast("bigint")
 
 
 def stand_in_name(registry_id: Column | str = "registry_id") -> Column:
@@ -38,7 +40,3 @@ def clean_state_code(column: str = "state_code") -> Column:
     """Cut a state to the two characters that the dimension stores; spellings of "missing" become null."""
     code = F.substring(column, 1, 2)
     return F.when(~(F.col(column).isin(*MISSING_STATES) | code.isin(*MISSING_STATE_STUBS)), code)
-
-
-def _captured_id(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("bigint")

@@ -21,6 +21,7 @@ _HREF = (
 )
 # A name followed by "=" is a query parameter, as in "?a=1&copy=2", so the "=" stays part of the piece.
 _PIECE = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}*+[;=]?|[^&]++"
+_NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items()})
 _ORIGIN = r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+"
 
 
@@ -51,7 +52,7 @@ def _unescaped(text: Column) -> Column:
 
 
 def _unescaped_piece(piece: Column) -> Column:
-    names = F.from_json(F.lit(json.dumps({f"&{name}": text for name, text in html5.items()})), "map<string,string>")
+    names = F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,string>")
     return F.when(piece.startswith("&#"), _numbered_character(piece)).otherwise(
         F.coalesce(F.when(piece.startswith("&"), F.try_element_at(names, piece)), piece)
     )

@@ -35,8 +35,8 @@ def is_in_periods(keys: Iterable[int]) -> Column:
     keys = sorted(keys)
     if not keys:
         return F.lit(False)
-    years = sorted({key // 10 for key in keys})
-    return F.col("fiscal_year").isin(years) & period_key().isin(keys)
+    years, quarters = sorted({key // 10 for key in keys}), sorted({key % 10 for key in keys})
+    return F.col("fiscal_year").isin(years) & F.col("fiscal_quarter").isin(quarters) & period_key().isin(keys)
 
 
 def quarter_start() -> Column:

@@ -7,7 +7,7 @@ leans on the estimate of the next shorter one, so a new account inherits what is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.accounts.tree import code_prefixes
+from quarterbook.accounts.tree import code_prefixes, codes_per_length
 from quarterbook.functions.claims import is_expense_account, mentions_claims
 from quarterbook.functions.periods import quarter_index
 from quarterbook.operators.joins import lookup_join
@@ -25,7 +25,7 @@ def claim_probabilities(codes: DataFrame) -> DataFrame:
 
     The account's own lines have the last word, since a parent is often described unlike its sub-accounts.
     """
-    paths = codes.withColumn("prefix", F.explode(code_prefixes(codes)))
+    paths = codes.withColumn("prefix", F.explode(code_prefixes(codes_per_length(codes))))
     subtrees = paths.groupBy("prefix").agg(F.expr("struct(sum(labelled) AS labelled, sum(claims) AS claims) AS seen"))
     from_root_down = f"""aggregate(
         array_append(sort_array(collect_list(struct(length(prefix), seen))).seen, struct(labelled, claims)), 0.5D,
@@ -67,7 +67,11 @@ def held_out_accuracy(judged: DataFrame) -> dict:
 
 
 def run_classify_claim_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge which undescribed expense lines are claims, and report the accuracy on the newest quarter."""
+    """Estimate which expense lines without a description are claims.
+
+    The extract has to keep all of them. The newest quarter is held out as a test, and the accuracy on it is written
+    to the figures.
+    """
     judged = classify_claim_lines(read_table(spark, data_dir, "ledger_lines"))
     report_figures(spark, output_folder(spark, "classify_claim_lines", output_dir), **held_out_accuracy(judged))
     return judged

@@ -65,7 +65,11 @@ def ordered_pair_share(predictions: DataFrame) -> float | None:
 
 
 def run_predict_filing_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate which insurers are about to stop filing, and report how well the estimates order them."""
+    """Rate each insurer's risk of ceasing to file, as an early warning of liquidation.
+
+    The rating is made as of two quarters ago, so that it can be checked. How well it orders the insurers is written
+    to the figures.
+    """
     predictions = checkpoint(predict_filing_stop(read_table(spark, data_dir, "expenses")))
     folder = output_folder(spark, "predict_filing_stop", output_dir)
     report_figures(spark, folder, correctly_ordered_pairs=ordered_pair_share(predictions))

@@ -64,7 +64,11 @@ def median_error(prediction: str) -> Column:
 
 
 def run_forecast_quarter_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Test the forecast on the newest quarter, and report its median error beside that of the naive value."""
+    """Forecast each insurer's total in the newest quarter from the quarters before it.
+
+    Setting it against the actual total shows how far to trust the model. Its median error, and that of repeating
+    the last total, are written to the figures.
+    """
     forecasts, errors = checkpoint_observed(
         forecast_quarter_totals(read_table(spark, data_dir, "expenses")),
         median_forecast_error=median_error("forecast_amount"),

@@ -52,5 +52,8 @@ def segment_insurers(expenses: DataFrame, segments: int = 4, starts: int = 2) ->
 
 
 def run_segment_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the insurers into four segments by the size, volatility and growth of their expenses."""
+    """Sort the insurers into four segments of similar size, volatility and growth.
+
+    Segments give peer groups that follow behaviour instead of legal form. Their numbers carry no order.
+    """
     return segment_insurers(read_table(spark, data_dir, "expenses"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.accounts.tree import FILING, distinct_lines
 from quarterbook.functions.money import share_of, total
-from quarterbook.operators.ordering import number_rows
+from quarterbook.operators.ordering import rank_rows
 from quarterbook.session import checkpoint_observed
 from quarterbook.sources.tables import read_table
 
@@ -52,9 +52,12 @@ def score_unusual_filings(ledger: DataFrame) -> DataFrame:
         .select("*", "lead.*")
         .drop("lead")
     )
-    return number_rows(scored, [], [F.desc("unusual_score"), *FILING], "unusual_rank")
+    return rank_rows(scored, [F.desc("unusual_score"), *FILING], "unusual_rank")
 
 
 def run_score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the usual mix of accounts in a filing, and rank all filings by their distance from it."""
+    """Rank all filings by how unusual their mix of accounts is.
+
+    Auditors can start at the top, with the account group that stands out most. A filing's size plays no part.
+    """
     return score_unusual_filings(read_table(spark, data_dir, "ledger_lines"))

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.session import checkpoint
+from quarterbook.session import checkpoint, shuffle_partitions
 
 _BLOCKS = 8
+# A signature that more texts than this share is split further.
 _CROWDED = 32
 
 # How much longer the other text of a pair can be, and how far that moves the part between the two blocks.
 _ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (2, -1))
 
+# Hashes of ``rest`` without its characters i and j. Positions past the end delete nothing.
 _WITHOUT_TWO = """
     array_distinct(flatten(transform(sequence(1, length(rest) + 1), i -> transform(
         sequence(i + 1, length(rest) + 2),
@@ -32,9 +34,22 @@ def near_equal_pairs(texts: DataFrame) -> DataFrame:
     Returns ``(id_a, text_a, id_b, text_b, edit_distance)`` with ``text_a < text_b``. Ids must be unique.
     """
     by_id = Lookup(texts.select("id", "text"), "id")
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signatures = _signatures(by_id.table.repartition(tasks, "id"))
+    candidates = _candidates(by_id.table.repartition(shuffle_partitions(texts.sparkSession), "id"))
+    one = by_id.join_to(candidates, "inner", spread_by="other").selectExpr("other AS id", "struct(text, id) AS one")
+    both = by_id.join_to(one, "inner", spread_by="one").selectExpr(
+        "least(one, struct(text, id)) AS a",
+        "greatest(one, struct(text, id)) AS b",
+        "levenshtein(one.text, text, 2) AS edit_distance",
+    )
+    # Beyond its threshold, levenshtein gives -1.
+    return both.filter("edit_distance > 0").selectExpr(
+        "a.id AS id_a", "a.text AS text_a", "b.id AS id_b", "b.text AS text_b", "edit_distance"
+    )
 
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The distinct pairs ``(id, other)`` that share a signature, and in a crowded one also a variant of its rest."""
+    signatures = _signatures(texts)
     shared = (
         signatures.groupBy("signature")
         .agg(F.expr("count(*) AS size"), F.expr("min(id) < max(id) AND bool_or(is_own) AS is_shared"))
@@ -47,26 +62,19 @@ def near_equal_pairs(texts: DataFrame) -> DataFrame:
         .agg(F.bool_or("is_own").alias("is_own"))
     )
     owners = buckets.filter("is_own").selectExpr("bucket", "id AS owner")
-    candidates = (
+    return (
         buckets.join(owners.hint("merge"), "bucket")
         .filter("id <> owner")
         .selectExpr("least(id, owner) AS id", "greatest(id, owner) AS other")
         .distinct()
     )
 
-    one = by_id.join_to(candidates, "inner", spread_by="other").selectExpr("other AS id", "struct(text, id) AS one")
-    both = by_id.join_to(one, "inner", spread_by="one").selectExpr(
-        "least(one, struct(text, id)) AS a",
-        "greatest(one, struct(text, id)) AS b",
-        "levenshtein(one.text, text, 2) AS edit_distance",
-    )
-    return both.filter("edit_distance > 0").selectExpr(
-        "a.id AS id_a", "a.text AS text_a", "b.id AS id_b", "b.text AS text_b", "edit_distance"
-    )
-
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """A text's own signatures, and those that an equally long or longer neighbour of it could have."""
+    """A text's own signatures, and those that an equally long or longer neighbour of it could have.
+
+    Leaving out the blocks ``first`` and ``second`` gives a head, a middle and a tail; the two blocks are the ``rest``.
+    """
     cuts = ", ".join(
         f"struct({first}, {second}, {longer}, {shift})"
         for first, second in combinations(range(_BLOCKS), 2)
@@ -87,7 +95,8 @@ def _signatures(texts: DataFrame) -> DataFrame:
             "id",
             "longer = 0 AND shift = 0 AS is_own",
             """xxhash64(size, first, second, left(text, head_end),
-                substr(text, middle_start + 1, middle_end - middle_start), substr(text, tail_start + 1)) AS signature""",
+                substr(text, middle_start + 1, middle_end - middle_start),
+                substr(text, tail_start + 1)) AS signature""",
             """concat(substr(text, head_end + 1, middle_start - head_end),
                 substr(text, middle_end + 1, tail_start - middle_end)) AS rest""",
         )

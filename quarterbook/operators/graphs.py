@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.operators.columns import union_all
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.session import checkpoint_observed
+from quarterbook.session import checkpoint, checkpoint_observed
 
 # Depths are reported as INT. Longer routes arise only from circling a loop that no root leads to.
 _LONGEST_ROUTE = 2**31 - 1
@@ -20,15 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks by a constant factor in each pass, so a chain of n nodes needs O(log n) passes.
     """
     passes = []
-    edges, left = checkpoint_observed(_simple_edges(edges, "a", "b"), edges=F.count("*"))
-    while left["edges"]:
-        arcs = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        priority = F.xxhash64("neighbour", F.lit(len(passes)))
-        merges = Lookup(arcs.groupBy("node").agg(F.min_by("neighbour", priority).alias("into")), "node")
+    edges, remaining = checkpoint_observed(_simple_edges(edges), edges=F.count("*"))
+    while remaining["edges"]:
+        merges = Lookup(_choose_merges(edges, seed=len(passes)), "node")
         passes.append(merges.table)
-        moved = merges.join_to(edges.toDF("node", "other"), "inner", spread_by="other")
-        moved = merges.join_to(moved.selectExpr("other AS node", "node AS origin", "into AS a"), "inner", spread_by="origin")
-        edges, left = checkpoint_observed(_simple_edges(moved, "a", "into"), edges=F.count("*"))
+        merged = _follow_merges(_follow_merges(edges, merges, "a"), merges, "b")
+        edges, remaining = checkpoint_observed(_simple_edges(merged), edges=F.count("*"))
 
     if not passes:
         return edges.toDF("node", "component")
@@ -52,34 +50,53 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     matter, routes through that node are extended by it. Their length doubles in each pass along trees and
     chains, so a folder tree of depth d needs O(log d) passes, and no graph needs more than d.
     """
-    routes = edges.filter("source <> target").selectExpr("target AS node", "source AS via", "1L AS hops", "from_root")
-    routes, _ = checkpoint_observed(routes, rows=F.count("*"))
+    direct = edges.filter("source <> target").selectExpr("target AS node", "source AS via", "1L AS hops", "from_root")
+    routes = checkpoint(direct)
     for pass_no in count(1):
-        settled = Lookup(_settled_routes(routes, pass_no), "node")
-        finished = settled.table.filter("settled_from_root").toDF(*routes.columns)
-        unfinished = settled.join_to(routes, "left_anti", spread_by="via", condition=F.col("settled_from_root"))
-        onward = unfinished.withColumnsRenamed({"node": "target", "via": "node"})
-        extended = settled.join_to(onward, "left", spread_by="target").selectExpr(
-            "target AS node",
-            "coalesce(settled_via, node) AS via",
-            "hops + coalesce(settled_hops, 0) AS hops",
-            "coalesce(settled_from_root, from_root) AS from_root",
-        )
-        extended = extended.filter(f"node <> via AND hops <= {_LONGEST_ROUTE}").withColumn("news", F.col("from_root"))
         routes, seen = checkpoint_observed(
-            extended.unionByName(finished, allowMissingColumns=True),
-            news=F.count_if("news"),
-            open_routes=F.expr("count_if(NOT from_root)"),
+            _extend_routes(routes, pass_no),
+            newly_rooted=F.count_if("newly_rooted"),
+            still_open=F.expr("count_if(NOT from_root)"),
         )
-        routes = routes.drop("news")
-        if not seen["news"] or not seen["open_routes"]:
+        if not seen["newly_rooted"] or not seen["still_open"]:
             break
     best = routes.filter("from_root").groupBy("node").agg(F.expr("min(struct(hops, via)) AS best"))
     return best.selectExpr("node", "int(best.hops) AS depth", "best.via AS root")
 
 
-def _simple_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
-    return edges.filter(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    return edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one among itself and its neighbours that it merges ``into``."""
+    choices = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, choice)")
+    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("into"))
+
+
+def _follow_merges(edges: DataFrame, merges: Lookup, end: str) -> DataFrame:
+    """Move one end of each edge to the node that it has merged into."""
+    joined = merges.join_to(edges.withColumn("node", F.col(end)), "inner", spread_by=["a", "b"])
+    return joined.withColumn(end, F.col("into")).select("a", "b")
+
+
+def _extend_routes(routes: DataFrame, pass_no: int) -> DataFrame:
+    """Keep the final route of each finished node, and put the settled route of its ``via`` before any other."""
+    settled = Lookup(_settled_routes(routes, pass_no), "node")
+    finished = settled.table.filter("settled_from_root").toDF("node", "via", "hops", "from_root")
+    unfinished = settled.join_to(routes, "left_anti", spread_by="via", condition=F.col("settled_from_root"))
+    by_via = unfinished.selectExpr("node AS target", "via AS node", "hops", "from_root")
+    extended = (
+        settled.join_to(by_via, "left", spread_by="target")
+        .selectExpr(
+            "target AS node",
+            "coalesce(settled_via, node) AS via",
+            "hops + coalesce(settled_hops, 0) AS hops",
+            "coalesce(settled_from_root, from_root) AS from_root",
+        )
+        .filter(f"node <> via AND hops <= {_LONGEST_ROUTE}")
+    )
+    return union_all(extended.withColumn("newly_rooted", F.col("from_root")), finished)
 
 
 def _settled_routes(routes: DataFrame, pass_no: int) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quarterbook.session import checkpoint, checkpoint_observed, size_setting
+from quarterbook.session import checkpoint_observed, shuffle_partitions, size_setting
+
+Names = str | Sequence[str]
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -16,6 +18,8 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 # Share of the rows from which the weight of each key is estimated. It only steers the salting:
 # every row takes part in the join.
 _ESTIMATE_FRACTION = 0.02
+# A hot key is cut into pieces of which this many fill one task.
+_PIECES_PER_TASK = 4
 
 
 class Lookup:
@@ -26,54 +30,62 @@ class Lookup:
     not fit, both sides are shuffled and each hot key is salted over as many tasks as its share calls for.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
-        self.keys = [on] if isinstance(on, str) else list(on)
-        self.table, measured = checkpoint_observed(table, rows=F.count("*"), size=F.sum(_row_bytes(table)))
-        self.row_count = measured["rows"]
+    def __init__(self, table: DataFrame, on: Names):
+        self.keys = _as_list(on)
+        self.table, measured = checkpoint_observed(table, size=F.sum(_row_bytes(table)))
         limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
         self.fits_broadcast = (measured["size"] or 0) <= limit
 
     def join_to(
-        self, rows: DataFrame, how: str, *, spread_by: str | Sequence[str], condition: Column | None = None
+        self, rows: DataFrame, how: str, *, spread_by: Names | None, condition: Column | None = None
     ) -> DataFrame:
         """Join ``rows``, as the left side, on equal keys and an optional further ``condition``.
 
         ``spread_by`` names columns of ``rows`` that differ among the rows of one key. Their hash is the salt,
-        so a task that is run again sends each row to the same place.
+        so a task that is run again sends each row to the same place. None declares that ``rows`` holds each
+        key once, which saves looking for hot keys.
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"A lookup supports the join types {_JOIN_TYPES}, not {how!r}.")
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, how, condition)
 
-        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(hot_keys, "_key", "left")
-            return marked.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
+        hot_keys = _hot_keys(rows, self.keys) if spread_by else None
+        if hot_keys is None:
+            return _join(rows, self.table.hint("merge"), self.keys, how, condition)
 
-        spread = [spread_by] if isinstance(spread_by, str) else spread_by
-        key_types = {key: rows.schema[key].dataType for key in self.keys}
-        table = self.table.withColumns({key: F.col(key).try_cast(kind) for key, kind in key_types.items()})
-        left = salted(rows, F.pmod(F.xxhash64(*spread), "_ways"))
-        right = salted(table, F.expr("explode(sequence(0, _ways - 1))"))
+        # Hot keys are recognised by their hash, which depends on the type.
+        table = self.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
+        left = _salted(rows, self.keys, hot_keys, F.pmod(F.xxhash64(*_as_list(spread_by)), "_ways"))
+        right = _salted(table, self.keys, hot_keys, F.expr("explode(sequence(0, _ways - 1))"))
         return _join(left, right.hint("merge"), [*self.keys, "_salt"], how, condition).drop("_salt")
 
+    def join_distinct(
+        self, rows: DataFrame, how: str, *, spread_by: Names, condition: Column | None = None
+    ) -> DataFrame:
+        """Like :meth:`join_to`, counting copies among ``rows`` once. The lookup table must have none itself.
+
+        A broadcast join comes first, so that rows it drops are never shuffled. A shuffled join comes second,
+        because no salt can part the copies of one row.
+        """
+        if self.fits_broadcast:
+            return self.join_to(rows, how, spread_by=spread_by, condition=condition).distinct()
+        return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
+
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str,
-    *,
-    spread_by: str | Sequence[str],
-    condition: Column | None = None,
+    rows: DataFrame, table: DataFrame, on: Names, how: str, *, spread_by: Names | None, condition: Column | None = None
 ) -> DataFrame:
     """Join ``rows`` to a lookup table that is needed only once. See :class:`Lookup`."""
     return Lookup(table, on).join_to(rows, how, spread_by=spread_by, condition=condition)
 
 
+def _as_list(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
 def _row_bytes(table: DataFrame) -> Column:
+    """The size of a row in memory: a word for the null flags, a word per column, and the variable-width values."""
     lengths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in table.schema
@@ -82,16 +94,22 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{8 * (len(table.schema) + 1)}L", *lengths]))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that would fill over a quarter of a task, with the number of ways to split each.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Hashes of the keys that are larger than one piece, with the number of ``_ways`` to split each; None if none is.
 
-    The result has fewer than four rows per shuffle partition, whatever the data, so it can be broadcast.
+    There are fewer such keys than pieces, whatever the data, so the result can be broadcast.
     """
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     hashes = rows.select(*keys).sample(_ESTIMATE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key"))
-    counts = checkpoint(hashes.groupBy("_key").count())
-    ways = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
-    return counts.select("_key", ways.alias("_ways")).filter("_ways > 1")
+    counts, seen = checkpoint_observed(hashes.groupBy("_key").count(), rows=F.sum("count"), most=F.max("count"))
+    if not seen["rows"] or seen["most"] * pieces <= seen["rows"]:
+        return None
+    return counts.select("_key", F.ceil(F.col("count") * pieces / seen["rows"]).alias("_ways")).filter("_ways > 1")
+
+
+def _salted(side: DataFrame, keys: list[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
+    return marked.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

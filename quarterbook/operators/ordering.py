@@ -1,14 +1,25 @@
-"""Ranks and running totals that never gather a whole group in one task."""
+"""Ranks and running totals that never gather a whole table or a whole group in one task.
+
+A window function sends all rows of a group to one task. The operators here cut the ordered rows into even
+slices by range instead, work within each slice, and add what the slices before it hold.
+"""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.errors import BadRequestError
 from quarterbook.session import checkpoint
 
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id counts the rows of each partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 2**33
+
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], rank: str) -> DataFrame:
+def top_k(df: DataFrame, k: int, order: Order, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in the column ``rank``. Each task passes on its best ``k`` only."""
     return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
@@ -23,59 +34,74 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max_by)
 
 
-def running_totals(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Column
-) -> DataFrame:
-    """Add ``<name>_so_far``, up to and including each row, and ``<name>_in_group`` for each non-null measure.
+def rank_rows(df: DataFrame, order: Order, rank: str, count: str | None = None) -> DataFrame:
+    """Sort the whole table and number its rows from 1 in the column ``rank``, with one shuffle.
 
-    ``order`` must tell the rows of a group apart; an empty ``group`` means the whole table. The rows are cut
-    into even slices by range, so a large group spreads over many tasks. A window runs within each slice, and
-    a group that crosses a cut gets the subtotals of its other slices added.
+    The result stays sorted, also across the files that it is written to. ``count`` optionally names a further
+    column for the number of rows.
     """
-    weights = {f"_{name}": value for name, value in measures.items()}
-    key = F.struct(*group) if group else F.lit(0)
-    # Range bounds come from a random sample. The checkpoint fixes them for both of the uses below.
     sliced = checkpoint(
-        df.repartitionByRange(*group, *order).withColumns({"_slice": F.spark_partition_id(), "_group": key, **weights})
+        df.orderBy(*order).withColumns(
+            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1}
+        )
     )
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    rows_before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    offsets = F.expr(f"array({', '.join(f'{rows}L' for rows in rows_before)})")
+    ranked = sliced.select(*df.columns, (F.get(offsets, "_slice") + F.col("_place")).alias(rank))
+    return ranked.withColumn(count, F.lit(sum(sizes.values())).cast("bigint")) if count else ranked
 
-    across = Window.partitionBy("_group")
-    subtotals = sliced.groupBy("_group", "_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
-    # Only the first and last group of a slice can cross a cut, so this has at most two rows per partition.
-    carried = subtotals.select(
-        "_group",
-        "_slice",
-        F.count("*").over(across).alias("_slices"),
-        *((F.sum(w).over(across.orderBy("_slice")) - F.col(w)).alias(f"{w}_earlier") for w in weights),
-        *((F.sum(w).over(across) - F.col(w)).alias(f"{w}_elsewhere") for w in weights),
-    ).filter("_slices > 1")
 
-    within = Window.partitionBy(*group, "_slice")
+def number_rows(df: DataFrame, group: Sequence[str], order: Order, number: str) -> DataFrame:
+    """Number the rows of each group from 1, like ``row_number``, for groups of any size."""
+    numbered = running_totals(df, group, order, rows=F.lit(1))
+    return numbered.withColumnRenamed("rows_so_far", number).drop("rows_in_group")
+
+
+def running_totals(df: DataFrame, group: Sequence[str], order: Order, **measures: Column) -> DataFrame:
+    """Add ``<name>_so_far``, up to and including each row, and ``<name>_in_group`` for each non-null measure.
+
+    ``order`` must tell the rows of a group apart; an empty ``group`` means the whole table.
+    """
+    weights = {f"_{name}": value for name, value in measures.items()}
+    # Range bounds come from a random sample. The checkpoint fixes them for both of the uses below.
+    sliced = checkpoint(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    prepared = {"_group": F.struct(*group) if group else F.lit(0), **weights}
+    carried = _carried_over(sliced.withColumns(prepared), list(weights))
+
+    within = Window.partitionBy("_slice", *group)
     so_far = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    # Each slice moves to one task as it is. Hashing would put several slices of a large group in the same task.
+    rows = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(prepared)
+    return rows.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *df.columns,
         *((F.sum(f"_{m}").over(so_far) + F.zeroifnull(f"_{m}_earlier")).alias(f"{m}_so_far") for m in measures),
         *((F.sum(f"_{m}").over(within) + F.zeroifnull(f"_{m}_elsewhere")).alias(f"{m}_in_group") for m in measures),
     )
 
 
-def number_rows(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], number: str, count: str | None = None
-) -> DataFrame:
-    """Number the rows of each group from 1, like ``row_number``, for groups of any size.
-
-    ``count`` optionally names a further column for the size of the row's group.
-    """
-    numbered = running_totals(df, group, order, rows=F.lit(1)).withColumnRenamed("rows_so_far", number)
-    return numbered.withColumnRenamed("rows_in_group", count) if count else numbered.drop("rows_in_group")
-
-
-def paginate(df: DataFrame, order: Sequence[Column | str], page: int = 1, limit: int = 10) -> DataFrame:
+def paginate(df: DataFrame, order: Order, page: int = 1, limit: int = 10) -> DataFrame:
     """One page of a table. It costs the same for the last page as for the first, unlike ``offset``."""
     if page < 1 or limit < 0:
-        raise ValueError(f"Pages count from 1 and cannot have a negative size, got page={page}, limit={limit}.")
+        raise BadRequestError(f"Pages count from 1 and cannot have a negative size, got page={page}, limit={limit}.")
     on_page = F.col("_position").between((page - 1) * limit + 1, page * limit)
-    return number_rows(df, [], order, "_position").filter(on_page).orderBy("_position").drop("_position")
+    return rank_rows(df, order, "_position").filter(on_page).drop("_position")
+
+
+def _carried_over(sliced: DataFrame, weights: list[str]) -> DataFrame:
+    """For each slice of a group that crosses a cut, the sums of the group's earlier slices and of all its others.
+
+    Only the first and the last group of a slice can cross a cut, so this has at most two rows per slice.
+    """
+    across = Window.partitionBy("_group")
+    subtotals = sliced.groupBy("_group", "_slice").agg(*(F.sum(weight).alias(weight) for weight in weights))
+    return subtotals.select(
+        "_group",
+        "_slice",
+        F.count("*").over(across).alias("_slices"),
+        *((F.sum(w).over(across.orderBy("_slice")) - F.col(w)).alias(f"{w}_earlier") for w in weights),
+        *((F.sum(w).over(across) - F.col(w)).alias(f"{w}_elsewhere") for w in weights),
+    ).filter("_slices > 1")
 
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:

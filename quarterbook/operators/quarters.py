@@ -1,11 +1,9 @@
-"""Choosing quarters of a table. Tables of quarters are bounded by the calendar, so they are broadcast."""
+"""Choosing quarters of a table. The calendar bounds their number, so they may be collected or broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.periods import period_key, quarter_index
-from quarterbook.operators.ordering import top_k
-from quarterbook.schemas import QUARTER
+from quarterbook.functions.periods import is_in_periods, period_key, quarter_index
 from quarterbook.session import checkpoint
 
 
@@ -16,13 +14,17 @@ def last_quarter_index(df: DataFrame) -> int:
 
 def period_keys(df: DataFrame) -> set[int]:
     """The keys of all quarters that occur in a table."""
-    return set(df.agg(F.collect_set(period_key())).first()[0])
+    return {key for (key,) in df.select(period_key()).distinct().collect()}
 
 
 def latest_periods(df: DataFrame, n: int = 3) -> DataFrame:
-    """Keep the rows of the ``n`` newest quarters that occur, and add ``recency``: 1 for the newest."""
-    newest = top_k(df.select(*QUARTER).distinct(), n, [F.desc(column) for column in QUARTER], "recency")
-    return df.join(F.broadcast(newest), list(QUARTER)).select(*df.columns, "recency")
+    """Keep the rows of the ``n`` newest quarters that occur, and add ``recency``: 1 for the newest.
+
+    The keys are fetched first and used as constants, so that the scan skips all other quarters.
+    """
+    newest = sorted(period_keys(df), reverse=True)[:n]
+    recency = F.array_position(F.lit(newest).cast("array<int>"), period_key()).cast("int")
+    return df.filter(is_in_periods(newest)).withColumn("recency", recency)
 
 
 def fill_missing_quarters(per_quarter: DataFrame) -> DataFrame:

@@ -9,22 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.joins import lookup_join
-from quarterbook.session import checkpoint
+from quarterbook.session import shuffle_partitions
 
 # Longer searches get wider and therefore rarer anchors. Width 0 serves searches without a plain character.
 _RUN_WIDTHS = "array(0, 1, 2, 3, 4, 8, 16)"
 # How many evenly spaced runs of a search compete to be its anchor. Any one of them finds every match.
 _ANCHOR_CHOICES = 8
-
-_TEXT_RUNS = f"""
-    explode(array_distinct(flatten(transform(
-        filter({_RUN_WIDTHS}, width -> width <= length(text)),
-        width -> transform(sequence(1, IF(width = 0, 1, length(text) - width + 1)), at -> substr(text, at, width))))))"""
-_SEARCH_RUNS = f"""
-    explode(array_distinct(transform(
-        sequence(0, {_ANCHOR_CHOICES - 1}),
-        step -> substr(plain, 1 + int(step * (length(plain) - width) DIV {_ANCHOR_CHOICES - 1}), width))))"""
-_LONGEST_PLAIN_PART = "array_max(transform(split(search, '[%_]+'), part -> struct(length(part), part AS text))).text"
+# Share of the texts from which the rarity of a run is estimated. It only steers the choice of anchors:
+# every text is searched.
+_ESTIMATE_FRACTION = 0.02
 
 
 def substring_join(texts: DataFrame, searches: DataFrame, wildcards: bool = False) -> DataFrame:
@@ -33,27 +26,54 @@ def substring_join(texts: DataFrame, searches: DataFrame, wildcards: bool = Fals
     With ``wildcards``, ``%`` in a search stands for any run of characters and ``_`` for exactly one.
     Null texts and null searches match nothing.
     """
-    choices = checkpoint(
-        searches.select("search")
-        .dropna()
-        .distinct()
-        .withColumn("plain", F.expr(_LONGEST_PLAIN_PART if wildcards else "search"))
-        .withColumn("width", F.expr(f"array_max(filter({_RUN_WIDTHS}, width -> width <= length(plain)))"))
-        .selectExpr("search", f"{_SEARCH_RUNS} AS run")
+    frequencies = _runs(texts.sample(_ESTIMATE_FRACTION, seed=0)).groupBy("run").count()
+    anchors = (
+        lookup_join(_anchor_choices(searches, wildcards), frequencies, "run", "left", spread_by="search")
+        .groupBy("search")
+        .agg(F.expr("min_by(run, coalesce(count, 0)) AS run"))
     )
-    text_runs = texts.selectExpr("id", "text", f"{_TEXT_RUNS} AS run")
+    # A text gives several runs per character, so the texts are dealt out by the work they cause, not by their size.
+    runs = _runs(texts.repartition(shuffle_partitions(texts.sparkSession), "id"))
+    is_match = fits_wildcards("text", "search") if wildcards else F.contains("text", "search")
+    is_first_occurrence = F.expr("instr(text, run) = start")
+    candidates = lookup_join(runs, anchors, "run", "inner", spread_by="id")
+    return candidates.filter(F.when(is_match, is_first_occurrence).eqNullSafe(True)).select("search", "id")
+
 
-    wanted = lookup_join(text_runs, choices.select("run").distinct(), "run", "left_semi", spread_by="id")
-    weighed = lookup_join(choices, wanted.groupBy("run").count(), "run", "left", spread_by="search")
-    anchors = weighed.groupBy("search").agg(F.expr("min_by(run, coalesce(count, 0)) AS run"))
+def fits_wildcards(text: str, search: str) -> Column:
+    """Like ``text LIKE '%search%'`` on two columns, with no escape character.
 
-    candidates = lookup_join(text_runs, anchors, "run", "inner", spread_by="id")
-    return candidates.filter(_fits_pattern() if wildcards else F.contains("text", "search")).select("search", "id")
+    Each ``%`` opens an atomic group, which keeps a search with many of them from backtracking for ever.
+    """
+    quoted = F.regexp_replace(search, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    parts = F.regexp_replace(F.translate(quoted, "_", "."), "%+", ")(?>.*?")
+    pattern = F.concat(F.lit(r"(?s)\A(?>.*?"), parts, F.lit(")"))
+    has_wildcard = F.col(search).contains("%") | F.col(search).contains("_")
+    return F.when(has_wildcard, F.regexp_like(text, pattern)).otherwise(F.contains(text, search))
 
 
-def _fits_pattern() -> Column:
-    """Like ``LIKE '%search%'``, but atomic groups keep a search with many ``%`` from backtracking for ever."""
-    quoted = F.regexp_replace("search", r"[\p{Punct}&&[^%_]]", r"\\$0")
-    parts = F.replace(F.translate(quoted, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
-    pattern = F.concat(F.lit(r"(?s)\A(?>.*?"), F.regexp_replace(parts, r"(?:\Q(?>.*?)\E)++", ""), F.lit(")"))
-    return F.when(F.col("search").rlike("[%_]"), F.regexp_like("text", pattern)).otherwise(F.contains("text", "search"))
+def _runs(texts: DataFrame) -> DataFrame:
+    """Every ``run`` of each text at each of the widths, with the position of its ``start``."""
+    return (
+        texts.selectExpr("id", "text", "length(text) AS size")
+        .selectExpr("*", f"explode({_RUN_WIDTHS}) AS width")
+        .filter("width <= size")
+        .selectExpr("*", "explode(sequence(1, IF(width = 0, 1, size - width + 1))) AS start")
+        .selectExpr("id", "text", "start", "substr(text, start, width) AS run")
+    )
+
+
+def _anchor_choices(searches: DataFrame, wildcards: bool) -> DataFrame:
+    """A few runs from the longest plain part of each distinct search, at the greatest width that fits it."""
+    longest_part = "array_max(transform(split(search, '[%_]+'), part -> struct(length(part), part AS text))).text"
+    starts = f"""transform(sequence(0, {_ANCHOR_CHOICES - 1}),
+                           step -> 1 + int(step * (length(plain) - width) DIV {_ANCHOR_CHOICES - 1}))"""
+    return (
+        searches.select("search")
+        .dropna()
+        .distinct()
+        .withColumn("plain", F.expr(longest_part if wildcards else "search"))
+        .withColumn("width", F.expr(f"array_max(filter({_RUN_WIDTHS}, width -> width <= length(plain)))"))
+        .withColumn("runs", F.expr(f"transform({starts}, start -> substr(plain, start, width))"))
+        .selectExpr("search", "explode(array_distinct(runs)) AS run")
+    )

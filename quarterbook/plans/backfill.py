@@ -11,7 +11,7 @@ from quarterbook.schemas import QUARTER
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import files
 from quarterbook.sources.archives import newest_downloads
-from quarterbook.sources.stored import QuarterTable
+from quarterbook.sources.stored import QuarterTable, set_aside
 from quarterbook.sources.tables import read_table
 
 CLAIMS_SCHEMA = """
@@ -26,12 +26,12 @@ _ARCHIVE_URL = r"(?i)/(\d{4})/([^/]*\.zip)\z"
 
 def with_period_from_url(downloads: DataFrame) -> DataFrame:
     """Stamp downloads such as ``.../2025/1T2025.zip`` with year, quarter and label, and drop all others."""
-    return (
-        downloads.withColumn("period_label", F.regexp_extract("url", _ARCHIVE_URL, 2))
-        .withColumn("fiscal_year", F.regexp_extract("url", _ARCHIVE_URL, 1).try_cast("int"))
-        .withColumn("fiscal_quarter", quarter_in_name("period_label"))
-        .filter("fiscal_quarter IS NOT NULL")
-    )
+    return _stamped(downloads).filter("fiscal_quarter IS NOT NULL")
+
+
+def without_period_in_url(downloads: DataFrame) -> DataFrame:
+    """The downloads that :func:`with_period_from_url` drops."""
+    return _stamped(downloads).filter("fiscal_quarter IS NULL").select("archive_id", "url")
 
 
 def backfill_archives(downloads: DataFrame, folder: str, quarters_per_step: int = 12) -> DataFrame:
@@ -54,21 +54,28 @@ def backfill_archives(downloads: DataFrame, folder: str, quarters_per_step: int
     line_count = fault_count = 0
     for start in range(0, len(pending), quarters_per_step):
         step = pending[start : start + quarters_per_step]
-        chosen = newest.filter(is_in_periods(step))
-        extract = extract_claims(lookup_join(downloads.drop("landed_at"), chosen, "archive_id", "inner", spread_by="url"))
+        stamps = newest.filter(is_in_periods(step))
+        chosen = lookup_join(downloads.drop("landed_at"), stamps, "archive_id", "inner", spread_by=None)
+        extract = extract_claims(chosen)
         line_count += claims.replace_quarters(extract.lines, step)
         fault_count += faults.replace_quarters(extract.faults, step)
         progress |= {str(key): wanted[key] for key in step}
         files.write_note(spark, progress_file, progress)
 
-    files.report_figures(spark, folder, quarters_loaded=len(pending), lines=line_count, archive_faults=fault_count)
+    unnamed = set_aside(without_period_in_url(downloads), f"{folder}/quarantine/without_quarter")
+    counts = {"lines": line_count, "archive_faults": fault_count, "downloads_without_quarter": unnamed}
+    files.report_figures(spark, folder, quarters_loaded=len(pending), **counts)
     return claims.read()
 
 
 def run_backfill_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters_per_step: int = 12
 ) -> DataFrame:
-    """Load all downloaded archives into a claims table, resuming after a stop, and total it by quarter."""
+    """Load the claims of every quarter that was ever downloaded, and return control totals per quarter.
+
+    A full history takes long, so progress is saved and a rerun only does what is left or has changed. Writes
+    ``claims`` and, under ``quarantine``, whatever was skipped.
+    """
     folder = output_folder(spark, "backfill_archives", output_dir)
     claims = backfill_archives(read_table(spark, data_dir, "ledger_archives"), folder, quarters_per_step)
     return claims.groupBy(*QUARTER).agg(
@@ -76,3 +83,9 @@ def run_backfill_archives(
         F.expr("count(*) AS line_count"),
         total().alias("total_amount"),
     )
+
+
+def _stamped(downloads: DataFrame) -> DataFrame:
+    label = F.regexp_extract("url", _ARCHIVE_URL, 2)
+    year = F.regexp_extract("url", _ARCHIVE_URL, 1).try_cast("int")
+    return downloads.withColumns({"period_label": label, "fiscal_year": year, "fiscal_quarter": quarter_in_name(label)})

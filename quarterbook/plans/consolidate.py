@@ -61,7 +61,11 @@ def write_consolidated(lines: DataFrame, folder: str, drop_zeros: bool = False)
 def run_consolidate_expenses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_zeros: bool = False
 ) -> DataFrame:
-    """Consolidate the claims lines of all quarters of the raw ledger, and write them as a stage file."""
+    """Reduce the raw ledger to its claims expenses, with ids and amounts parsed.
+
+    Use it when the ledgers are already unpacked; ``extract_latest_claims`` starts from archives. Writes
+    ``consolidated.csv`` and the counts of lines and zero lines.
+    """
     folder = output_folder(spark, "consolidate_expenses", output_dir)
     ledger = read_table(spark, data_dir, "ledger_lines")
     lines = consolidate_expenses(ledger)

@@ -12,6 +12,7 @@ from quarterbook.operators.graphs import nearest_roots
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import last_per_key
 from quarterbook.schemas import QUARTER
+from quarterbook.session import checkpoint
 from quarterbook.sources.tables import read_table, read_tables
 
 # The words that name the folder of accounting statements, and the folder of the registry of active insurers.
@@ -55,31 +56,35 @@ def extract_links(fetches: DataFrame) -> DataFrame:
     return links_of(fetched_pages(fetches)).select("fetch_id", "link_no", "page_url", "href", "target_url")
 
 
-def find_dataset_dirs(fetches: DataFrame, keywords: Sequence[str] = DATASET_KEYWORDS) -> DataFrame:
-    """For each portal, the target of the first link on its root page that holds all keywords."""
+def find_dataset_dirs(pages: DataFrame, keywords: Sequence[str] = DATASET_KEYWORDS) -> DataFrame:
+    """For each portal among the :func:`current_pages`, the target of its first link that holds all keywords."""
+    first_match = F.get(F.filter("hrefs", lambda href: _holds_all(href, keywords)), 0)
     return (
-        current_pages(fetches.filter(is_portal_root("url")))
-        .select("page_url", F.explode(F.slice(F.filter("hrefs", lambda href: _holds_all(href, keywords)), 1, 1)).alias("href"))
-        .select(F.col("page_url").alias("portal_url"), link_target("page_url", "href").alias("dataset_url"))
+        pages.filter(is_portal_root("page_url"))
+        .select(F.col("page_url").alias("portal_url"), first_match.alias("href"))
+        .dropna()
+        .select("portal_url", link_target("portal_url", "href").alias("dataset_url"))
     )
 
 
-def find_year_dirs(fetches: DataFrame, keywords: Sequence[str] = DATASET_KEYWORDS) -> DataFrame:
-    """The year folders that each dataset page links to."""
+def find_year_dirs(pages: DataFrame) -> DataFrame:
+    """The year folders that each of the :func:`current_pages` links to, taking that page as a dataset."""
     years = r"array_distinct(transform(filter(hrefs, href -> href RLIKE r'\A\d{4}/?\z'), href -> left(href, 4)))"
-    return (
-        current_pages(fetches.filter(_holds_all(F.col("url"), keywords)))
-        .selectExpr("page_url AS dataset_url", f"explode({years}) AS year")
-        .selectExpr("dataset_url", "int(year) AS fiscal_year", "concat(dataset_url, year, '/') AS page_url")
+    return pages.selectExpr("page_url AS dataset_url", f"explode({years}) AS year").selectExpr(
+        "dataset_url", "int(year) AS fiscal_year", "concat(dataset_url, year, '/') AS page_url"
     )
 
 
-def build_period_manifest(fetches: DataFrame, quarters: int | None = None) -> DataFrame:
+def build_period_manifest(
+    fetches: DataFrame, quarters: int | None = None, keywords: Sequence[str] = DATASET_KEYWORDS
+) -> DataFrame:
     """Follow each portal's root, dataset and year pages to its quarter links, ZIP files or not.
 
     ``quarters`` keeps only the links of that many newest quarters of each portal.
     """
-    year_pages = find_year_dirs(fetches).join(current_pages(fetches.filter(is_year_page())), "page_url")
+    # Dataset and year pages have the keywords in their own address. The markup of all three levels is read once.
+    pages = checkpoint(current_pages(fetches.filter(is_portal_root("url") | _holds_all(F.col("url"), keywords))))
+    year_pages = find_year_dirs(pages).join(pages, "page_url")
     links = (
         links_of(year_pages)
         .select(
@@ -95,16 +100,16 @@ def build_period_manifest(fetches: DataFrame, quarters: int | None = None) -> Da
         recency = F.dense_rank().over(Window.partitionBy("dataset_url").orderBy(*map(F.desc, QUARTER)))
         links = links.withColumn("recency", recency).filter(F.col("recency") <= quarters).drop("recency")
     # Portals are joined last, so that a dataset which many of them link to is walked once.
-    portals = find_dataset_dirs(fetches)
+    portals = find_dataset_dirs(pages, keywords)
     return lookup_join(portals, links.distinct(), "dataset_url", "inner", spread_by="portal_url").drop("dataset_url")
 
 
-def pick_registry_files(fetches: DataFrame) -> DataFrame:
+def pick_registry_files(fetches: DataFrame, folder: str = REGISTRY_FOLDER) -> DataFrame:
     """For each registry folder, its CSV link with the greatest name, or else its first ZIP link."""
     greatest_csv = F.array_max(F.filter("hrefs", lambda href: has_suffix(href, "csv")))
     first_zip = F.get(F.filter("hrefs", lambda href: has_suffix(href, "zip")), 0)
     return (
-        current_pages(fetches.filter(F.col("url").endswith(REGISTRY_FOLDER)))
+        current_pages(fetches.filter(F.col("url").endswith(folder)))
         .select("page_url", F.coalesce(greatest_csv, first_zip).alias("href"))
         .dropna()
         .withColumn("file_url", link_target("page_url", "href"))
@@ -153,37 +158,63 @@ def crawl_depths(fetches: DataFrame) -> DataFrame:
 
 
 def run_extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the links of every fetched directory page, in document order, with their targets."""
+    """Turn the markup of every successful fetch into a table of links.
+
+    All discovery builds on these links, so this is where to look when a portal changes its pages. One row per fetch
+    and anchor, with the address that it leads to.
+    """
     return extract_links(read_table(spark, data_dir, "listing_pages"))
 
 
 def run_find_dataset_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the folder of accounting statements of each portal."""
-    return find_dataset_dirs(read_table(spark, data_dir, "listing_pages"))
+    """Find the folder of accounting statements of each portal.
+
+    A portal without a row here has moved or renamed that folder, and will contribute no archive.
+    """
+    return find_dataset_dirs(current_pages(read_table(spark, data_dir, "listing_pages")))
 
 
 def run_build_period_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the links of all quarters that each portal publishes, as the download list of a backfill."""
+    """List the links of all quarters that each portal publishes.
+
+    This is the download list for a backfill. One row per portal and quarter link.
+    """
     return build_period_manifest(read_table(spark, data_dir, "listing_pages"))
 
 
 def run_discover_latest_archives(spark: SparkSession, data_dir: str, quarters: int = 3) -> DataFrame:
-    """List the links of each portal's newest quarters."""
+    """List the links of each portal's newest quarters.
+
+    This is the download list for the regular extract. Quarters are counted across year folders, and a quarter with
+    several links keeps them all.
+    """
     return build_period_manifest(read_table(spark, data_dir, "listing_pages"), quarters)
 
 
 def run_pick_registry_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the registry file to download from each portal."""
+    """Decide which of the files in each portal's registry folder to download.
+
+    Editions carry their date in the name, so the greatest CSV name is the newest. A ZIP file is taken only where no
+    CSV is offered.
+    """
     return pick_registry_files(read_table(spark, data_dir, "listing_pages"))
 
 
 def run_archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the listed archives with the downloaded ones, to find what must be fetched again."""
+    """Show which published archives still have to be downloaded.
+
+    The extract passes over a missing archive in silence, so run this first. One row per address that is linked from
+    a year page or has been downloaded.
+    """
     return archive_coverage(*read_tables(spark, data_dir, "listing_pages", "ledger_archives"))
 
 
 def run_crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how deep each fetched page lies below a portal root, and the pages that no root leads to."""
+    """Measure how many links lie between each fetched page and the nearest portal root.
+
+    It shows how deep a crawl has to go. Pages with a null depth are no longer reachable and need not be fetched
+    again.
+    """
     return crawl_depths(read_table(spark, data_dir, "listing_pages"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.insurers import or_not_available
-from quarterbook.operators.joins import Lookup
+from quarterbook.operators.joins import Lookup, Names
 from quarterbook.plans.consolidate import drop_missing_ids, parse_staged
 from quarterbook.registry.entries import registry_entries
 from quarterbook.schemas import INSURER_COLUMNS, QUARTER
@@ -18,10 +18,11 @@ from quarterbook.sources.tables import read_tables
 
 def registry_lookup(registry: DataFrame, first_only: bool = False) -> Lookup:
     """Prepare raw registry rows for :func:`enrich`. Unless ``first_only``, a repeated id multiplies its lines."""
-    return Lookup(registry_entries(registry, first_only).withColumnRenamed("legal_name", "registered_name"), "registry_id")
+    entries = registry_entries(registry, first_only).withColumnRenamed("legal_name", "registered_name")
+    return Lookup(entries, "registry_id")
 
 
-def enrich(lines: DataFrame, registry: Lookup, spread_by: str | list[str] = "line_no") -> DataFrame:
+def enrich(lines: DataFrame, registry: Lookup, spread_by: Names | None = "line_no") -> DataFrame:
     """Add the registry's attributes and ``cnpj_valid`` to the lines that have an id.
 
     Insurers that have closed are no longer in the registry, but their expenses still count: their lines stay,
@@ -38,7 +39,7 @@ def enrich(lines: DataFrame, registry: Lookup, spread_by: str | list[str] = "lin
 
 
 def enrich_and_validate(
-    lines: DataFrame, registry: DataFrame, first_only: bool = False, spread_by: str | list[str] = "line_no"
+    lines: DataFrame, registry: DataFrame, first_only: bool = False, spread_by: Names = "line_no"
 ) -> DataFrame:
     """The enriched table: :func:`enrich` from raw registry rows, with missing amounts read as 0."""
     return enrich(lines, registry_lookup(registry, first_only), spread_by).withColumn("amount", F.zeroifnull("amount"))
@@ -63,7 +64,11 @@ def write_enriched(lines: DataFrame, enriched: DataFrame, folder: str) -> dict:
 def run_enrich_and_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_only: bool = False
 ) -> DataFrame:
-    """Enrich the staged lines from the registry, flag invalid tax ids, and write the enriched stage file."""
+    """Run the enrichment stage: give each staged line its insurer's name, tax id, business type and state.
+
+    Ledgers know insurers by id only. One row per line and matching registry row, unless ``first_only`` is set.
+    Writes ``enriched.csv`` and the counts.
+    """
     folder = output_folder(spark, "enrich_and_validate", output_dir)
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     lines = parse_staged(staged)

@@ -53,7 +53,7 @@ def extract_latest_claims(fetches: DataFrame, downloads: DataFrame, quarters: in
     """
     links = build_period_manifest(fetches, quarters).filter(has_suffix("url", "zip"))
     chosen = Lookup(links.join(newest_downloads(downloads), "url").drop("url", "landed_at"), "archive_id")
-    extract = extract_claims(chosen.join_to(downloads.drop("landed_at"), "left_semi", spread_by="url"))
+    extract = extract_claims(chosen.join_to(downloads.drop("landed_at"), "left_semi", spread_by=None))
     lines = with_stand_ins(chosen.join_to(extract.lines, "inner", spread_by=RECORD_KEY)).select(
         "portal_url", *RECORD_KEY, *QUARTER, "period_label", "registry_id", "cnpj", "legal_name", "amount"
     )
@@ -72,7 +72,11 @@ def write_extract(extract: Extract, folder: str) -> dict:
 def run_extract_latest_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = 3
 ) -> DataFrame:
-    """Extract the claims of each portal's newest quarters from the archives into one consolidated file."""
+    """Run the extract stage: from listing pages and archives to the claims of the newest quarters.
+
+    One row per claims line, with its place in the download. Writes ``consolidated.csv`` unless there is no line,
+    ``quarantine/archives`` and the counts.
+    """
     folder = output_folder(spark, "extract_latest_claims", output_dir)
     extract = extract_latest_claims(*read_tables(spark, data_dir, "listing_pages", "ledger_archives"), quarters)
     report_figures(spark, folder, **write_extract(extract, folder))

@@ -87,7 +87,8 @@ def append_new_quarters(staged: DataFrame, folder: str) -> DataFrame:
     )
 
     reason = F.expr("IF(registry_id IS NULL, 'missing_id', 'unknown_insurer') AS reason")
-    rejected = set_aside(lines.filter("outcome = 'rejected'").select(*staged.columns, reason), _new_quarantine(spark, folder))
+    rejects = lines.filter("outcome = 'rejected'").select(*staged.columns, reason)
+    rejected = set_aside(rejects, _new_quarantine(spark, folder))
     appended = warehouse.expenses.replace_quarters(build_expense_fact(lines.filter("outcome = 'appended'")))
     report_figures(spark, folder, lines_appended=appended, lines_rejected=rejected)
 
@@ -116,21 +117,32 @@ def stored_quarter_totals(warehouse: Warehouse, *attributes: str) -> DataFrame:
 
 
 def run_build_insurer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the dimension rows that a load of the staged lines would offer, without writing them."""
+    """Preview the insurers that a load of the staged lines would offer to the dimension.
+
+    Nothing is written, so the cleaned attributes can be checked before they are stored for good.
+    """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     return insurers_of_staged(parse_staged(staged), registry)
 
 
 def run_load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the staged lines and the registry into a new warehouse, and return its fact with its dimension."""
+    """Run the load stage: build the insurer dimension and the expense fact from a staged delivery.
+
+    Returns each stored line with its stored insurer. Writes ``warehouse``, which all reports can then read, and
+    ``quarantine/staged``.
+    """
     folder = output_folder(spark, "load_star_schema", output_dir)
     warehouse = load_staged(*read_tables(spark, data_dir, "staged_expenses", "registry_rows"), folder)
-    joined = lookup_join(warehouse.expenses.read(), warehouse.insurers.read(), "registry_id", "inner", spread_by="expense_id")
-    return joined.select("line_no", "expense_id", "registry_id", "period_label", *QUARTER, "amount", *INSURER_ATTRIBUTES)
+    fact = warehouse.expenses.read().select("line_no", "expense_id", "registry_id", "period_label", *QUARTER, "amount")
+    return lookup_join(fact, warehouse.insurers.read(), "registry_id", "inner", spread_by="line_no")
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a staged delivery into the existing warehouse: replace the quarters it holds and add new insurers."""
+    """Bring an existing warehouse up to date with a staged delivery that may restate quarters.
+
+    A delivered quarter replaces the stored one whole, and known insurers keep their attributes. The first run
+    copies the input tables to ``warehouse``. Returns its totals per insurer and quarter.
+    """
     folder = output_folder(spark, "refresh_warehouse", output_dir)
     Warehouse(spark, folder).start_from(*read_tables(spark, data_dir, "insurers", "expenses"))
     warehouse = load_staged(*read_tables(spark, data_dir, "staged_expenses", "registry_rows"), folder)
@@ -138,7 +150,11 @@ def run_refresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def run_append_new_quarters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the staged quarters that the warehouse lacks, enforcing the foreign key."""
+    """Add the quarters of a staged delivery that the warehouse does not have yet.
+
+    The cautious sibling of ``refresh_warehouse``: it changes no stored row and adds no insurer. Lines without a
+    known insurer go to ``quarantine/rejected``. Returns the counts per quarter.
+    """
     folder = output_folder(spark, "append_new_quarters", output_dir)
     Warehouse(spark, folder).start_from(*read_tables(spark, data_dir, "insurers", "expenses"))
     return append_new_quarters(read_table(spark, data_dir, "staged_expenses"), folder)
@@ -147,7 +163,10 @@ def run_append_new_quarters(spark: SparkSession, data_dir: str, output_dir: str
 def run_keep_latest_quarters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = 3
 ) -> DataFrame:
-    """Store the fact's newest quarters as a working set, replacing the earlier working set whole."""
+    """Copy the newest quarters of the fact to a small table for day-to-day analysis.
+
+    Each run replaces ``working_set`` whole, so quarters drop out of it as they age.
+    """
     lines = read_table(spark, data_dir, "expenses").select("expense_id", "registry_id", *QUARTER, "amount")
     folder = output_folder(spark, "keep_latest_quarters", output_dir)
     return store(latest_periods(lines, quarters), f"{folder}/working_set", partition_by=QUARTER)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import number_rows
+from quarterbook.operators.ordering import rank_rows
 from quarterbook.plans.consolidate import parse_staged
 from quarterbook.plans.enrich import enrich_and_validate
 from quarterbook.schemas import QUARTER
@@ -37,11 +37,17 @@ def quarterly_stats(quarters: DataFrame) -> DataFrame:
 
 
 def expense_report(enriched: DataFrame) -> DataFrame:
-    """One row per name, state and tax id, with ``report_rank`` counting from the largest total."""
-    sums = checkpoint(enriched.groupBy(*REPORT_KEY, *QUARTER).agg(total().alias("amount")))
-    stats = quarterly_stats(quarterly_totals(sums))
-    report = lookup_join(total_by_insurer(sums), stats, NAME_AND_STATE, "left", spread_by="cnpj")
-    return number_rows(report, [], [F.desc("total_amount"), *REPORT_KEY], "report_rank")
+    """One row per name, state and tax id, sorted by ``report_rank``, which counts from the largest total.
+
+    Lines that do not tell their quarter give the totals alone, without mean and volatility.
+    """
+    if set(QUARTER) <= set(enriched.columns):
+        sums = checkpoint(enriched.groupBy(*REPORT_KEY, *QUARTER).agg(total().alias("amount")))
+        stats = quarterly_stats(quarterly_totals(sums))
+        report = lookup_join(total_by_insurer(sums), stats, NAME_AND_STATE, "left", spread_by="cnpj")
+    else:
+        report = total_by_insurer(enriched)
+    return rank_rows(report, [F.desc("total_amount"), *REPORT_KEY], "report_rank")
 
 
 def enriched_quarters(staged: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,17 +57,24 @@ def enriched_quarters(staged: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Write the report stage file. Its part files, taken in name order, are in rank order."""
-    write_stage_file(report.orderBy("report_rank"), f"{folder}/report.csv", REPORT_HEADER)
+    """Write the result of :func:`expense_report` as a stage file whose parts, by name, are in rank order."""
+    write_stage_file(report, f"{folder}/report.csv", REPORT_HEADER)
 
 
 def run_expense_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the aggregate report of the staged lines: total, quarterly mean and volatility per insurer."""
-    report = checkpoint(expense_report(enriched_quarters(*read_tables(spark, data_dir, "staged_expenses", "registry_rows"))))
+    """Run the report stage: rank the insurers of a staged delivery by their total expenses.
+
+    The quarterly mean and deviation beside each total tell steady spenders from erratic ones. Writes
+    ``report.csv``.
+    """
+    report = expense_report(enriched_quarters(*read_tables(spark, data_dir, "staged_expenses", "registry_rows")))
     write_report(report, output_folder(spark, "expense_report", output_dir))
     return report
 
 
 def run_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quarter totals per name and state that the report's mean and volatility are taken from."""
+    """List the quarter totals per name and state behind the report's mean and deviation.
+
+    Use it to see which quarter makes an insurer look volatile.
+    """
     return quarterly_totals(enriched_quarters(*read_tables(spark, data_dir, "staged_expenses", "registry_rows")))

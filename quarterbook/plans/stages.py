@@ -1,7 +1,8 @@
 """The whole chain, from landed pages and files to the report and the warehouse, restartable by stage.
 
 Stages hand typed Parquet tables to each other and also write the exchange files. A finished stage leaves a
-marker that names the run of the stage it read from, so running one stage again makes those after it due.
+marker with the size of its input tables and the run of the stage it read from. It is due again when either has
+changed, so the same command resumes a stopped run and refreshes everything after new downloads have landed.
 """
 
 import uuid
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import MissingInputError
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import number_rows
+from quarterbook.operators.ordering import rank_rows
 from quarterbook.plans.discovery import pick_registry_files
 from quarterbook.plans.enrich import enrich_and_validate, require_registry, write_enriched
 from quarterbook.plans.extract import RECORD_KEY, extract_latest_claims, write_extract
@@ -23,7 +24,7 @@ from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import files
 from quarterbook.sources.archives import faults_of, newest_downloads, records_of, unpack_registries
 from quarterbook.sources.stored import set_aside, store
-from quarterbook.sources.tables import read_tables
+from quarterbook.sources.tables import read_tables, table_path
 from quarterbook.sources.warehouse import Warehouse
 
 _CONSOLIDATED = """
@@ -39,17 +40,22 @@ STAGE_TABLES = {
 
 
 class Stage(NamedTuple):
-    """A step of ``(spark, data_dir, folder)`` that returns its row counts, and the stage whose output it reads."""
+    """One step of the chain.
+
+    ``run`` takes ``(spark, data_dir, folder)`` and returns its row counts. It reads the input ``tables`` and
+    the output of the stage that it comes ``after``.
+    """
 
     run: Callable[[SparkSession, str, str], dict]
-    after: str | None
+    tables: tuple[str, ...] = ()
+    after: str | None = None
 
 
 def unpack_chosen_registries(fetches: DataFrame, downloads: DataFrame) -> DataFrame:
     """Records and faults of the newest download of the registry file that each portal offers."""
     urls = pick_registry_files(fetches).selectExpr("file_url AS url").distinct()
     chosen = newest_downloads(downloads, "file_id").join(urls, "url").select("file_id")
-    return unpack_registries(lookup_join(downloads.drop("landed_at"), chosen, "file_id", "left_semi", spread_by="url"))
+    return unpack_registries(lookup_join(downloads.drop("landed_at"), chosen, "file_id", "left_semi", spread_by=None))
 
 
 def read_stage_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,15 +75,15 @@ def _enrich(spark: SparkSession, data_dir: str, folder: str) -> dict:
     lines = read_stage_table(spark, folder, "consolidated")
     unpacked = checkpoint(unpack_chosen_registries(*read_tables(spark, data_dir, "listing_pages", "registry_files")))
     faults = set_aside(faults_of(unpacked, "file_id"), f"{folder}/quarantine/registry_files")
-    registry = number_rows(require_registry(records_of(unpacked)), [], ["file_id", "record_no"], "line_no")
-    enriched = store(enrich_and_validate(lines, registry, spread_by=list(RECORD_KEY)), f"{folder}/enriched.parquet")
+    registry = rank_rows(require_registry(records_of(unpacked)), ["file_id", "record_no"], "line_no")
+    enriched = store(enrich_and_validate(lines, registry, spread_by=RECORD_KEY), f"{folder}/enriched.parquet")
     return {**write_enriched(lines, enriched, folder), "registry_faults": faults}
 
 
 def _report(spark: SparkSession, data_dir: str, folder: str) -> dict:
-    report = store(expense_report(read_stage_table(spark, folder, "enriched")), f"{folder}/report.parquet")
+    report = expense_report(read_stage_table(spark, folder, "enriched"))
     write_report(report, folder)
-    return {"report_rows": report.count()}
+    return {"report_rows": store(report, f"{folder}/report.parquet").count()}
 
 
 def _load(spark: SparkSession, data_dir: str, folder: str) -> dict:
@@ -91,51 +97,59 @@ def _load(spark: SparkSession, data_dir: str, folder: str) -> dict:
 
 
 STAGES = {
-    "extract": Stage(_extract, after=None),
-    "enrich": Stage(_enrich, after="extract"),
+    "extract": Stage(_extract, tables=("listing_pages", "ledger_archives")),
+    "enrich": Stage(_enrich, tables=("listing_pages", "registry_files"), after="extract"),
     "report": Stage(_report, after="enrich"),
     "load": Stage(_load, after="enrich"),
 }
 
 
-def finished_run(spark: SparkSession, folder: str, name: str) -> dict | None:
-    """The stage's marker, if the stage has finished and the stages before it have not run again since."""
+def finished_run(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict | None:
+    """The stage's marker, if the stage has finished and nothing that it reads has changed since."""
     marker = files.read_note(spark, _marker_path(folder, name))
-    after = STAGES[name].after
-    if not marker or not after:
-        return marker or None
-    source = finished_run(spark, folder, after)
-    return marker if source and source["run_id"] == marker["source_run_id"] else None
+    return marker if marker and marker["inputs"] == _inputs(spark, data_dir, folder, name) else None
 
 
 def execute_stage(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict:
     """Run one stage, finished or not, and return its marker."""
-    stage = STAGES[name]
-    source = finished_run(spark, folder, stage.after) if stage.after else {"run_id": None}
-    if not source:
+    stage, inputs = STAGES[name], _inputs(spark, data_dir, folder, name)
+    if stage.after and not inputs[stage.after]:
         raise MissingInputError(f"The {name} stage reads the output of the {stage.after} stage; run that first.")
     # Clearing the marker first keeps half-replaced output from passing for finished after a stop.
     files.write_note(spark, _marker_path(folder, name), {})
-    marker = {"run_id": uuid.uuid4().hex, "source_run_id": source["run_id"], "counts": stage.run(spark, data_dir, folder)}
+    marker = {"run_id": uuid.uuid4().hex, "inputs": inputs, "counts": stage.run(spark, data_dir, folder)}
     files.write_note(spark, _marker_path(folder, name), marker)
     return marker
 
 
 def execute_stages(spark: SparkSession, data_dir: str, folder: str, only: str | None = None) -> dict:
     """Run the stages that are due, in order, or just the one named. Returns the row counts per stage."""
-    if only:
-        markers = {only: execute_stage(spark, data_dir, folder, only)}
-    else:
-        markers = {name: finished_run(spark, folder, name) or execute_stage(spark, data_dir, folder, name) for name in STAGES}
-    return files.report_figures(spark, folder, **{name: marker["counts"] for name, marker in markers.items()})
+    counts = {}
+    for name in [only] if only else STAGES:
+        finished = None if only else finished_run(spark, data_dir, folder, name)
+        counts[name] = (finished or execute_stage(spark, data_dir, folder, name))["counts"]
+    return files.report_figures(spark, folder, **counts)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run extract, enrichment, report and load, skipping stages that have finished, and return the report."""
+    """Go from landed pages and files to the report and the warehouse, and return the report.
+
+    Runs extract, enrichment, report and load, skipping each stage whose output is still current.
+    """
     folder = output_folder(spark, "all_stages", output_dir)
     execute_stages(spark, data_dir, folder)
     return read_stage_table(spark, folder, "report")
 
 
+def _inputs(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict:
+    """What the stage would read now: the bytes in each table, and the current run of the stage before it, if any."""
+    stage = STAGES[name]
+    inputs = {table: files.size(spark, table_path(data_dir, table)) for table in stage.tables}
+    if stage.after:
+        source = finished_run(spark, data_dir, folder, stage.after)
+        inputs[stage.after] = source["run_id"] if source else None
+    return inputs
+
+
 def _marker_path(folder: str, name: str) -> str:
     return f"{folder}/_stages/{name}.json"

@@ -61,6 +61,10 @@ def refresh_quarter_summary(expenses: DataFrame, folder: str) -> DataFrame:
 
 
 def run_refresh_quarter_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored summary per insurer and quarter up to date, late lines included."""
+    """Fold the lines loaded since the last run into a stored summary per insurer and quarter.
+
+    Reports can then read ``quarter_summary`` instead of the whole fact. A late line changes the old quarter that it
+    belongs to.
+    """
     folder = output_folder(spark, "refresh_quarter_summary", output_dir)
     return refresh_quarter_summary(read_table(spark, data_dir, "expenses"), folder)

@@ -83,18 +83,28 @@ def reconcile_restated_quarters(lines: DataFrame, expenses: DataFrame) -> DataFr
 
 
 def run_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the staged, zero, usable and enriched lines, and those with an invalid or unmatched tax id."""
+    """Sum a staged delivery up in one row of control counts.
+
+    It tells before enrichment how many lines will be dropped, multiplied or flagged.
+    """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     return quality_summary(parse_staged(staged), registry)
 
 
 def run_registry_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much repeated registry ids inflate the report compared with the fact."""
+    """Explain why the report's total exceeds that of the loaded lines.
+
+    Enrichment repeats a line for each registry row of its id. One row per repeated id, with the amount that it
+    adds.
+    """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     return registry_fanout_audit(parse_staged(staged), registry)
 
 
 def run_reconcile_restated_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a reload, compare the staged delivery with the warehouse insurer by insurer."""
+    """Show what a refresh would change in the quarters that are already loaded.
+
+    One row per insurer and quarter, with a verdict of ``same``, ``restated``, ``new`` or ``withdrawn``.
+    """
     staged, expenses = read_tables(spark, data_dir, "staged_expenses", "expenses")
     return reconcile_restated_quarters(parse_staged(staged), expenses)

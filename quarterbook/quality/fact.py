@@ -1,4 +1,6 @@
-"""Audits of the loaded fact: loads that happened twice, and a sample of lines for auditors to vouch."""
+"""Audits of the loaded fact: loads that happened twice, figures that look invented, and a sample to vouch."""
+
+from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,8 +10,14 @@ from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import number_rows, running_totals
 from quarterbook.schemas import QUARTER
+from quarterbook.session import checkpoint
 from quarterbook.sources.tables import read_table
 
+# Benford's law: the share of naturally grown amounts that start with each digit.
+FIRST_DIGIT_SHARES = {digit: log10(1 + 1 / digit) for digit in range(1, 10)}
+# Chance exceeds this chi-square, at eight degrees of freedom, for one insurer in a thousand.
+SUSPECT_CHI_SQUARE = 26.124
+
 
 def find_double_loads(expenses: DataFrame) -> DataFrame:
     """Each later load of an insurer's quarter, and whether it is an exact copy of an earlier one.
@@ -19,7 +27,7 @@ def find_double_loads(expenses: DataFrame) -> DataFrame:
     """
     filing = ["registry_id", *QUARTER]
     content = [*filing, "line_count", "total_amount", "hash_1", "hash_2"]
-    loads = (
+    loads = checkpoint(
         expenses.filter("registry_id IS NOT NULL")
         .groupBy(*filing, "loaded_at")
         .agg(
@@ -29,19 +37,18 @@ def find_double_loads(expenses: DataFrame) -> DataFrame:
             *(F.expr(f"sum(CAST(xxhash64({seed}, amount) AS DECIMAL(28,0))) AS hash_{seed}") for seed in (1, 2)),
         )
     )
-    numbered = number_rows(loads, filing, ["loaded_at"], "load_no")
-    originals = (
-        numbered.groupBy(*content)
-        .agg(F.expr("min(loaded_at) AS original_at"), F.expr("count(*) AS copies"))
-        .filter("copies > 1")
-    )
-    return lookup_join(numbered.filter("load_no > 1"), originals, content, "left", spread_by="loaded_at").selectExpr(
+    # Nearly all quarters are loaded once, and only the others are ordered and compared.
+    loaded_again = loads.groupBy(*filing).count().filter("count > 1")
+    repeats = checkpoint(lookup_join(loads, loaded_again, filing, "left_semi", spread_by="loaded_at"))
+    originals = repeats.groupBy(*content).agg(F.expr("min(loaded_at) AS original_at"))
+    later = number_rows(repeats, filing, ["loaded_at"], "load_no").filter("load_no > 1")
+    return lookup_join(later, originals, content, "inner", spread_by="loaded_at").selectExpr(
         *filing,
         "int(load_no) AS load_no",
         "first_expense_id",
         "line_count",
         "total_amount",
-        "coalesce(loaded_at > original_at, false) AS is_copy",
+        "loaded_at > original_at AS is_copy",
     )
 
 
@@ -52,7 +59,7 @@ def audit_sample(expenses: DataFrame, points: int = 100) -> DataFrame:
     the blocks, and only the blocks that cover a point are opened. Ids are unique, which bounds a block's size.
     """
     has_text_ids = isinstance(expenses.schema["expense_id"].dataType, StringType)
-    block = "left(expense_id, length(expense_id) - 3)" if has_text_ids else "shiftright(expense_id, 10)"
+    block = "left(expense_id, length(expense_id) - 2)" if has_text_ids else "shiftright(expense_id, 7)"
     shown = ["expense_id", "registry_id", *QUARTER, "amount"]
     lines = expenses.filter("amount > 0").selectExpr(*shown, f"{block} AS block")
 
@@ -79,11 +86,54 @@ def audit_sample(expenses: DataFrame, points: int = 100) -> DataFrame:
     )
 
 
+def first_digit_audit(expenses: DataFrame, min_amounts: int = 110) -> DataFrame:
+    """Test the first digits of each insurer's non-zero amounts against Benford's law.
+
+    Invented, capped or repeated figures break it. ``excess_digit`` is the digit that is most over-represented.
+    The default ``min_amounts`` is where even a 9 is expected five times, as the chi-square test requires.
+    """
+    counts = (
+        expenses.filter("registry_id IS NOT NULL AND amount <> 0")
+        .withColumn("digit", F.expr("int(left(string(bigint(abs(amount) * 100)), 1))"))
+        .groupBy("registry_id")
+        .agg(
+            F.expr("count(*) AS amount_count"),
+            *(F.count_if(F.col("digit") == digit).alias(f"seen_{digit}") for digit in FIRST_DIGIT_SHARES),
+        )
+        .filter(F.col("amount_count") >= min_amounts)
+    )
+    expected = {digit: F.col("amount_count") * share for digit, share in FIRST_DIGIT_SHARES.items()}
+    residuals = {digit: (F.col(f"seen_{digit}") - count) / F.sqrt(count) for digit, count in expected.items()}
+    greatest = F.greatest(*(F.struct(residual, F.lit(digit).alias("digit")) for digit, residual in residuals.items()))
+    return counts.select(
+        "registry_id",
+        "amount_count",
+        sum(residual**2 for residual in residuals.values()).alias("chi_square"),
+        greatest["digit"].alias("excess_digit"),
+    ).withColumn("is_suspect", F.col("chi_square") > SUSPECT_CHI_SQUARE)
+
+
 def run_find_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the insurer quarters that were stored more than once, and tell exact copies from corrections."""
+    """Find the quarters of an insurer that were loaded more than once.
+
+    They inflate every total. An exact copy can simply be deleted, while a later load with other amounts is a
+    correction.
+    """
     return find_double_loads(read_table(spark, data_dir, "expenses"))
 
 
 def run_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable audit sample of each quarter in which larger amounts are more likely to be picked."""
+    """Pick the lines of each quarter for auditors to check against their documents.
+
+    Every unit of money has the same chance, so large lines are favoured, and the same fact always gives the same
+    sample.
+    """
     return audit_sample(read_table(spark, data_dir, "expenses"))
+
+
+def run_first_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the insurers whose amounts start with digits that natural figures would not.
+
+    A suspect is a lead for auditors and no proof. Insurers with too few lines for the test are left out.
+    """
+    return first_digit_audit(read_table(spark, data_dir, "expenses"))

@@ -117,7 +117,11 @@ def approx_distinct_filers(sketches: DataFrame) -> DataFrame:
 
 
 def run_audit_ledger_amounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse every ledger balance, count the outcomes per file, and quarantine the values that cannot be read."""
+    """Show for each ledger file how well its balances can be read.
+
+    An unreadable balance drops out of every total without notice. Such lines go to ``quarantine/amounts`` as they
+    came.
+    """
     folder = output_folder(spark, "audit_ledger_amounts", output_dir)
     ledger = read_table(spark, data_dir, "ledger_lines")
     unreadable = set_aside(unreadable_amounts(ledger), f"{folder}/quarantine/amounts")
@@ -126,22 +130,36 @@ def run_audit_ledger_amounts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def run_profile_ledger_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the raw ledger's four text fields per quarter."""
+    """Describe the raw ledger's text fields quarter by quarter.
+
+    A jump in nulls, padding, distinct values or length is the first sign that a publisher has changed its format.
+    """
     return profile_ledger_columns(read_table(spark, data_dir, "ledger_lines"))
 
 
 def run_ledger_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the header layouts of the downloaded ledgers, and tell which of them the extract can use."""
+    """List the different headers that the downloaded ledgers have had, and since when.
+
+    A layout without the account or the balance column yields nothing, and one without a description yields all
+    expenses.
+    """
     return ledger_layout_drift(read_table(spark, data_dir, "ledger_archives"))
 
 
 def run_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most frequent descriptions of expense accounts, and which of them the claims keywords catch."""
+    """List the common wordings of expense accounts, and whether each counts as a claim.
+
+    Claims are recognised by two keywords, so this is how to spot an abbreviation that slips past them.
+    """
     return frequent_descriptions(read_table(spark, data_dir, "ledger_lines"))
 
 
 def run_approx_distinct_filers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a small sketch per quarter, and estimate distinct insurers and accounts from those alone."""
+    """Track how many insurers and insurer accounts have filed, per quarter and so far.
+
+    Distinct counts cannot be added up, but sketches can be merged. Writes one per quarter to ``filer_sketches`` and
+    estimates from those alone.
+    """
     folder = output_folder(spark, "approx_distinct_filers", output_dir)
     sketches = filer_sketches(read_table(spark, data_dir, "ledger_lines"))
     return approx_distinct_filers(store(sketches, f"{folder}/filer_sketches"))

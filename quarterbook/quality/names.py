@@ -53,12 +53,18 @@ def similar_insurer_names(insurers: DataFrame) -> DataFrame:
 
 
 def run_canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise each tax id of the enriched lines on the first legal name seen with it."""
+    """Give all enriched lines of one tax id the same legal name, the first one seen.
+
+    Reports group by name, so a company with two spellings would otherwise be split. No row is added or lost.
+    """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     enriched = enrich_and_validate(parse_staged(staged), registry)
     return canonicalize_names(enriched.select("line_no", "registry_line_no", "cnpj", "legal_name"))
 
 
 def run_similar_insurer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the near-equal legal names in the dimension."""
+    """Pair the insurer names that differ by one or two characters.
+
+    They are likely to be one company and a typing error, which no shared tax id gives away.
+    """
     return similar_insurer_names(read_table(spark, data_dir, "insurers"))

@@ -38,11 +38,18 @@ def tax_id_exposure(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def run_validate_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every tax id in all registry editions by its two check digits."""
+    """Test the check digits of the tax id in every row of every registry edition.
+
+    The ``finding`` names the first test that fails, so that a typing error can be told from a missing value.
+    """
     return validate_tax_ids(read_table(spark, data_dir, "registry_snapshots").select("entry_id", "cnpj")).drop("cnpj")
 
 
 def run_tax_id_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each staged quarter sits with unregistered insurers or under invalid tax ids."""
+    """Weigh the registry's defects by the money that they affect.
+
+    For each staged quarter, the share of expenses that has no id, no registry entry, an invalid tax id or a valid
+    one.
+    """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
     return tax_id_exposure(parse_staged(staged), registry)

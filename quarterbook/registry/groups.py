@@ -45,5 +45,8 @@ def link_corporate_groups(snapshots: DataFrame, expenses: DataFrame) -> DataFram
 
 
 def run_link_corporate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link insurers that ever shared a tax-id root into corporate groups, and total each group's expenses."""
+    """Group the insurers that belong to one company, and total each group's expenses.
+
+    Rankings by insurer understate a company that files under several registrations. One row per insurer.
+    """
     return link_corporate_groups(*read_tables(spark, data_dir, "registry_snapshots", "expenses"))

@@ -63,18 +63,27 @@ def enrich_as_of_quarter(expenses: DataFrame, snapshots: DataFrame) -> DataFrame
 
 
 def run_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the insurers added, removed, renamed, moved or given another tax id between registry editions."""
+    """Tell what happened to each insurer from one edition of the registry to the next.
+
+    Editions are published whole; this gives downstream systems the differences alone, with old and new values.
+    """
     return registry_changes(read_table(spark, data_dir, "registry_snapshots"))
 
 
 def run_registry_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the insurer history dimension, with one row per period of unchanged attributes."""
+    """Turn the editions of the registry into a history of each insurer with validity dates.
+
+    It answers what an insurer was called, or where it was based, on any day. Writes ``insurer_history``.
+    """
     versions = registry_versions(read_table(spark, data_dir, "registry_snapshots"))
     return store(versions, f"{output_folder(spark, 'registry_versions', output_dir)}/insurer_history")
 
 
 def run_enrich_as_of_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each expense line the registry attributes that were known at the end of its quarter."""
+    """Label each stored line with its insurer as the registry knew it at the time.
+
+    The current registry has forgotten closed insurers and old names, which the earlier editions still have.
+    """
     expenses, snapshots = read_tables(spark, data_dir, "expenses", "registry_snapshots")
     return enrich_as_of_quarter(expenses.select("expense_id", "registry_id", *QUARTER, "amount"), snapshots)
 

@@ -59,7 +59,11 @@ def upsert_insurers(registry: DataFrame, folder: str) -> DataFrame:
 
 
 def run_upsert_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the current registry into the insurer dimension, keeping insurers that are no longer listed."""
+    """Update the stored insurers from the current registry, and add the new ones.
+
+    Loads never change a known insurer, so attributes go stale without this. Writes ``warehouse`` and
+    ``quarantine/registry_rows``, and returns each insurer with what happened to it.
+    """
     folder = output_folder(spark, "upsert_insurers", output_dir)
     Warehouse(spark, folder).start_from(read_table(spark, data_dir, "insurers"))
     return upsert_insurers(read_table(spark, data_dir, "registry_rows"), folder)

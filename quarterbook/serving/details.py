@@ -63,19 +63,30 @@ def format_expense_lines(expenses: DataFrame) -> DataFrame:
 
 
 def run_lookup_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all detail requests, and tell which tax ids are unknown or ambiguous."""
+    """Resolve every tax id that the request log asked details for.
+
+    One row per tax id and insurer. The ``outcome`` shows which requests found nothing or could not be answered
+    uniquely.
+    """
     requests, insurers = read_tables(spark, data_dir, "api_requests", "insurers")
     return lookup_insurers(requested_tax_ids(requests, "detail"), insurers)
 
 
 def run_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all history requests with every expense line of each requested tax id."""
+    """Fetch the expense lines of every tax id whose history the request log asked for.
+
+    ``history_no`` orders each tax id's lines from the newest quarter, so that a client can page through them.
+    """
     requests, insurers, expenses = read_tables(spark, data_dir, "api_requests", "insurers", "expenses")
     return expense_history(requested_tax_ids(requests, "history"), insurers, expenses)
 
 
 def run_export_insurer_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export one JSON document per insurer with its quarterly history, and return them flattened as read back."""
+    """Publish each insurer with its quarter totals as one JSON document.
+
+    A document store or a static site can serve these without a query. Writes ``insurers.json`` and returns it read
+    back, one row per quarter.
+    """
     folder = output_folder(spark, "export_insurer_documents", output_dir)
     documents = insurer_documents(*read_tables(spark, data_dir, "insurers", "expenses"))
     return (
@@ -86,6 +97,9 @@ def run_export_insurer_documents(spark: SparkSession, data_dir: str, output_dir:
 
 
 def run_format_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every expense line for display, with its amount in Brazilian notation."""
+    """Give each expense line the texts under which a Brazilian reader expects it.
+
+    Amounts read ``R$ 1.234,50`` whatever the locale of the cluster.
+    """
     lines = format_expense_lines(read_table(spark, data_dir, "expenses"))
     return lines.select("expense_id", "period_text", "amount_text")

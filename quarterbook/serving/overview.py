@@ -34,7 +34,10 @@ def expense_overview(expenses: DataFrame, insurers: DataFrame, k: int = 5) -> Da
 
 
 def run_expense_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the dashboard's figures as one JSON record, and return them with one row per top insurer."""
+    """Publish the headline figures: the total, the mean per line and the five largest names.
+
+    Writes one record to ``overview.json`` for the dashboard's front page, and returns it with one row per name.
+    """
     overview = expense_overview(*read_tables(spark, data_dir, "expenses", "insurers"))
     published = publish_json(overview, f"{output_folder(spark, 'expense_overview', output_dir)}/overview.json")
     rows = published.selectExpr("inline_outer(top_insurers)", "total_amount", "mean_amount", "mean_text")

@@ -1,11 +1,11 @@
 """Searching insurers by name and paging through the matches. Case and accents never matter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import folded
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import number_rows
+from quarterbook.operators.ordering import number_rows, rank_rows
 from quarterbook.operators.substring_search import substring_join
 from quarterbook.schemas import INSURER_ATTRIBUTES, INSURER_COLUMNS
 from quarterbook.session import checkpoint, output_folder
@@ -26,12 +26,9 @@ _EVERYTHING = "ALL"
 _BLOCK = 64
 
 
-def search_insurers(insurers: DataFrame, search: str = "") -> DataFrame:
-    """The insurers whose name contains one search text. An empty search keeps all, even those without a name."""
-    if not search:
-        return insurers
-    matches = F.contains(folded("legal_name"), folded("_search"))
-    return insurers.withColumn("_search", F.lit(search)).filter(matches).drop("_search")
+def insurer_array() -> Column:
+    """Aggregate: the insurers of one page as an array in id order."""
+    return F.sort_array(F.collect_list(F.struct(*INSURER_COLUMNS)))
 
 
 def match_searches(searches: DataFrame, insurers: DataFrame, wildcards: bool = False) -> DataFrame:
@@ -61,15 +58,15 @@ def list_insurers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     asked = checkpoint(list_requests(requests).filter(_IS_ACCEPTED).withColumn("search", search).drop("search_text"))
 
     matches = match_searches(asked.filter(F.col("search") != _EVERYTHING), insurers)
-    matches = matches.union(insurers.select(F.lit(_EVERYTHING), "registry_id"))
+    matches = checkpoint(matches.union(insurers.select(F.lit(_EVERYTHING), "registry_id")))
     ordered = number_rows(matches, ["search"], ["registry_id"], "position")
-    totals = ordered.groupBy("search").agg(F.expr("count(*) AS total"))
+    totals = matches.groupBy("search").agg(F.expr("count(*) AS total"))
     pages = lookup_join(asked.select(_PAGE).distinct(), totals, "search", "left", spread_by=_PAGE).fillna({"total": 0})
 
     parts = (
         lookup_join(_place_on_pages(ordered, pages), insurers, "registry_id", "inner", spread_by=_PAGE)
         .groupBy(*_PAGE, F.expr(f"int((position - first) DIV {ENVELOPE_SIZE}) + 1 AS part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*INSURER_COLUMNS))).alias("data"))
+        .agg(insurer_array().alias("data"))
     )
     return lookup_join(asked, pages.join(parts, _PAGE, "left"), _PAGE, "inner", spread_by="request_id").selectExpr(
         "request_id",
@@ -96,15 +93,19 @@ def search_with_wildcards(requests: DataFrame, insurers: DataFrame) -> DataFrame
 def paginate_insurers(insurers: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Cut the whole list, in id order, into one envelope per page."""
     return (
-        number_rows(insurers, [], ["registry_id"], "position", count="total")
+        rank_rows(insurers, ["registry_id"], "position", count="total")
         .groupBy("total", F.expr(f"(position - 1) DIV {page_size} + 1 AS page"))
-        .agg(F.sort_array(F.collect_list(F.struct(*INSURER_COLUMNS))).alias("data"))
+        .agg(insurer_array().alias("data"))
         .select("data", "total", "page", F.lit(page_size).alias("limit"))
     )
 
 
 def run_list_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer all list requests as JSON, and return one row per listed insurer, or slot 0 for an empty page."""
+    """Serve every search-and-page request of the request log in one run.
+
+    Writes one envelope per request to ``answers.json``, and invalid requests to ``quarantine/requests``. Returns
+    one row per listed insurer, or slot 0 for an empty page.
+    """
     folder = output_folder(spark, "list_insurers", output_dir)
     requests, insurers = read_tables(spark, data_dir, "api_requests", "insurers")
     rejected = set_aside(rejected_requests(requests), f"{folder}/quarantine/requests")
@@ -121,12 +122,19 @@ def run_list_insurers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def run_search_with_wildcards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the matches of every requested name search, with ``%`` and ``_`` as wildcards."""
+    """Count the insurers that each logged search finds when it is read as a SQL pattern.
+
+    ``list_insurers`` takes ``%`` and ``_`` literally. This gives the counts that a database's ``LIKE`` would.
+    """
     return search_with_wildcards(*read_tables(spark, data_dir, "api_requests", "insurers"))
 
 
 def run_paginate_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the insurer list as numbered JSON pages of ten, and return each insurer as read back."""
+    """Publish the unfiltered insurer list as ready-made JSON pages.
+
+    It is the most frequent request, and can then be served from files. Writes ``pages.json`` and returns it read
+    back, one row per insurer.
+    """
     pages = paginate_insurers(read_table(spark, data_dir, "insurers"))
     published = publish_json(pages, f"{output_folder(spark, 'paginate_insurers', output_dir)}/pages.json")
     return published.selectExpr("*", "posexplode(data) AS (place, insurer)").selectExpr(

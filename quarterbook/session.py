@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from quarterbook.errors import JobError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -38,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+            raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="quarterbook-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -50,6 +52,11 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/quarterbook/{job}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """Read a setting such as ``64MB`` or ``-1`` as a number of bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()

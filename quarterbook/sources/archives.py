@@ -48,7 +48,9 @@ def newest_downloads(downloads: DataFrame, id_column: str = "archive_id") -> Dat
     return last_per_key(downloads.drop("file_bytes"), ["url"], ["landed_at", id_column])
 
 
-def scan_zip_members(downloads: DataFrame, suffixes: Sequence[str] = LEDGER_SUFFIXES, encoding: str = LATIN_1) -> DataFrame:
+def scan_zip_members(
+    downloads: DataFrame, suffixes: Sequence[str] = LEDGER_SUFFIXES, encoding: str = LATIN_1
+) -> DataFrame:
     """List the members with one of the suffixes: name, unpacked size, SHA-256 and header line.
 
     A download that is no intact archive gives no rows. A damaged member has ``is_readable`` false.
@@ -87,26 +89,41 @@ def faults_of(unpacked: DataFrame, *identifying: str) -> DataFrame:
 
 
 def run_scan_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the text members of all downloaded archives with their size and content hash."""
+    """Take stock of the ledger files inside all downloaded archives.
+
+    One row per member, with its size and SHA-256, which tell a corrected download from a repeated one.
+    """
     downloads = read_table(spark, data_dir, "ledger_archives")
     return scan_zip_members(downloads.select("archive_id", "file_bytes")).drop("header")
 
 
 def run_read_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all zipped ledgers into one table of raw text fields, with archive, member and record numbers."""
+    """Unpack all downloaded archives into raw ledger records.
+
+    Nothing is cleaned or filtered. Archive, member and record numbers lead from any row back to its place in the
+    download.
+    """
     downloads = read_table(spark, data_dir, "ledger_archives")
     return records_of(unpack_ledgers(downloads.select("archive_id", "file_bytes")))
 
 
 def run_ingest_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every download, member and record that the archive reader skips to a quarantine table."""
+    """List what the archive reader cannot use, and why.
+
+    Damage never stops a run, so this is where it shows: one row per bad download, bad member or over-long record.
+    Writes ``quarantine/archives``.
+    """
     downloads = read_table(spark, data_dir, "ledger_archives")
     faults = faults_of(unpack_ledgers(downloads.drop("landed_at")), "archive_id")
     return store(faults, f"{output_folder(spark, 'ingest_errors', output_dir)}/quarantine/archives")
 
 
 def run_read_registry_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read all registry files into one table of text fields, and quarantine the files that cannot be used."""
+    """Read all downloaded registry files, plain or zipped, into one set of columns.
+
+    Editions name their id column differently, so each file is read by its own header. Files that cannot be used go
+    to ``quarantine/registry_files``, with the columns that they do have.
+    """
     folder = output_folder(spark, "read_registry_files", output_dir)
     unpacked = checkpoint(unpack_registries(read_table(spark, data_dir, "registry_files").drop("landed_at")))
     skipped = set_aside(faults_of(unpacked, "file_id"), f"{folder}/quarantine/registry_files")

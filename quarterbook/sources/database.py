@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -14,8 +14,9 @@ from quarterbook.session import is_local
 
 log = logging.getLogger(__name__)
 
-# The settings <prefix>url, <prefix>user, <prefix>password and <prefix>connections name the database.
+# The settings that name the database are made of this prefix and one of these names.
 SETTING_PREFIX = "spark.quarterbook.jdbc."
+SETTING_NAMES = ("url", "user", "password", "connections")
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,16 @@ class Database:
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
 
+    @contextmanager
+    def scratch_table(self, prefix: str, columns: Mapping[str, str]) -> Iterator[str]:
+        """Create a keyless table under a new name for the length of the block, so concurrent loads share none."""
+        table = f"{prefix}_{uuid.uuid4().hex[:12]}"
+        self.execute(f"CREATE TABLE {table} ({', '.join(f'{name} {kind}' for name, kind in columns.items())})")
+        try:
+            yield table
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows from all tasks in batches. A task that is run again may insert its rows twice."""
         options = {"batchsize": "10000", **self.login}
@@ -77,7 +88,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     A local session without one gets a trial database in its own memory, on the Derby library that ships with
     Spark. It opens no port and is gone afterwards. Other processes cannot see it, so a cluster needs a real one.
     """
-    settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password", "connections")}
+    settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in SETTING_NAMES}
     if settings["url"]:
         login = {name: settings[name] for name in ("user", "password") if settings[name] is not None}
         yield Database(spark, settings["url"], login, int(settings["connections"] or Database.connections))

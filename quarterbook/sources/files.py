@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files below a folder; 0 if the path is missing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, as file scans report it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

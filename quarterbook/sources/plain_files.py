@@ -6,15 +6,21 @@ split by byte range like any text, which requires that no value holds a line bre
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.text import trimmed
 from quarterbook.operators.columns import conform_columns, normalize_headers
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import first_per_key, number_rows
+from quarterbook.operators.ordering import first_per_key, rank_rows
+from quarterbook.schemas import QUARTER
 from quarterbook.sources import files
 from quarterbook.sources.layouts import LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
 
+_RAW_LINES_SCHEMA = """
+    value STRING, fiscal_year INT, fiscal_quarter INT, source_file STRING, in_first_split BOOLEAN,
+    landed_at TIMESTAMP_NTZ"""
+# One field with the separator after it. Separators inside leading quotes belong to the field.
 _FIELD = r'((?:"[^"]*+")*+[^;]*+);'
 
 
@@ -25,26 +31,23 @@ def read_ledger_folder(
 
     Spark's CSV reader would bind all files to one header by position. Here each line is joined to the column
     positions of its file instead. All fields are text, and empty or absent ones are null. Files without the
-    required columns and records with more fields than their header are skipped.
+    required columns and records with more fields than their header are skipped. ``source_file`` and
+    ``landed_at`` tell which file a line came from.
     """
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"The ledger folder {folder} is missing.")
-    lines = (
-        spark.read.schema("value STRING, fiscal_year INT, fiscal_quarter INT")
-        .text(folder)
-        .select("*", "_metadata.file_path", "_metadata.file_block_start")
-        .filter("value <> ''")
-    )
-    headers = _headers(lines, layout, encoding)
-    records = lookup_join(lines, headers, "file_path", "inner", spread_by="value", condition=F.expr("value <> header"))
+    lines = _raw_lines(spark, folder)
+    headers = _column_positions(_header_lines(lines, layout), layout, encoding)
+    is_record = F.expr("value <> header")
     return (
-        records.select("*", F.explode(F.array(_fields("value", encoding))).alias("fields"))
+        lookup_join(lines, headers, "source_file", "inner", spread_by="value", condition=is_record)
+        # Exploding an array of one has the line split once. Spark would repeat a plain column in the filter.
+        .withColumn("fields", F.explode(F.array(_fields("value", encoding))))
         .filter("size(fields) <= width")
         .select(
-            *(_unquoted(F.try_element_at("fields", f"{name}_at")).alias(name) for name in layout.aliases),
+            *(_unquoted(F.get("fields", f"{name}_at")).alias(name) for name in layout.aliases),
             F.expr("description_at IS NOT NULL AS has_description"),
-            "fiscal_year",
-            "fiscal_quarter",
+            *QUARTER,
+            "source_file",
+            "landed_at",
         )
     )
 
@@ -53,40 +56,68 @@ def read_registry_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -
     """Read one plain registry file into the shape of ``registry_rows``, whatever its id column is called."""
     if not files.exists(spark, path):
         raise MissingInputError(f"The registry file {path} is missing.")
-    raw = spark.read.options(sep=";", header=True, escape='"', encoding=encoding).csv(path)
-    position = F.format_string("%019d-%019d", "_metadata.file_block_start", F.monotonically_increasing_id())
-    aliases = {"position": ("_POSITION",), **REGISTRY_LAYOUT.aliases}
-    rows = conform_columns(normalize_headers(raw.withColumn("_position", position)), aliases, REGISTRY_LAYOUT.required)
-    return number_rows(rows, [], ["position"], "line_no").select("line_no", *REGISTRY_LAYOUT.aliases)
+    raw = number_file_lines(spark.read.options(sep=";", header=True, escape='"', encoding=encoding).csv(path))
+    aliases = {"line_no": ("LINE_NO",), **REGISTRY_LAYOUT.aliases}
+    rows = conform_columns(normalize_headers(raw), aliases, REGISTRY_LAYOUT.required)
+    return rows.withColumn("line_no", F.col("line_no").cast("bigint"))
+
 
+def number_file_lines(scan: DataFrame) -> DataFrame:
+    """Add ``line_no`` to the rows of a file scan: from 1, by file name and then in the order of each file."""
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return rank_rows(scan.withColumn("_position", position), ["_position"], "line_no").drop("_position")
 
-def _headers(lines: DataFrame, layout: Layout, encoding: str) -> DataFrame:
-    """One row per usable file: its header line, its width and the position of each wanted column."""
-    # Lines that cannot be a usable header collapse into one group per file, so almost nothing is shuffled.
+
+def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty lines of all files, still undecoded, with their quarter and their file."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"The ledger folder {folder} is missing.")
+    lines = spark.read.text(folder).selectExpr(
+        "*",
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start = 0 AS in_first_split",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
+    )
+    if not set(QUARTER) <= set(lines.columns) and not lines.isEmpty():
+        raise MissingInputError(f"The files in {folder} do not lie in fiscal_year=<y>/fiscal_quarter=<q> folders.")
+    return lines.to(StructType.fromDDL(_RAW_LINES_SCHEMA)).filter("value <> ''")
+
+
+def _header_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The first line of each file as its ``header``; null if that line does not mention a required column."""
     could_be_header = F.col("value").rlike("(?i)" + "|".join(layout.aliases[layout.required[0]]))
+    # All other lines collapse into one group per file, so nothing is sorted and almost nothing is shuffled.
     candidates = (
-        lines.filter("file_block_start = 0")
+        lines.filter("in_first_split")
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path", F.when(could_be_header, F.col("value")).alias("header"))
+        .groupBy("source_file", F.when(could_be_header, F.col("value")).alias("header"))
         .agg(F.min("position").alias("position"))
     )
-    first_lines = first_per_key(candidates, ["file_path"], ["position"]).withColumn(
-        "names", F.transform(_fields("header", encoding), lambda name: F.upper(trimmed(_unquoted(name))))
-    )
+    return first_per_key(candidates, ["source_file"], ["position"])
+
 
-    def place(aliases: tuple[str, ...]) -> Column:
-        return F.coalesce(*(F.nullifzero(F.array_position("names", alias)) for alias in aliases)).cast("int")
+def _column_positions(headers: DataFrame, layout: Layout, encoding: str) -> DataFrame:
+    """For each usable file, the ``width`` of its header and the position ``<column>_at`` of each wanted column."""
 
-    places = (place(aliases).alias(f"{name}_at") for name, aliases in layout.aliases.items())
-    headers = first_lines.select("file_path", "header", F.size("names").alias("width"), *places)
-    return headers.dropna(subset=[f"{name}_at" for name in layout.required])
+    def position(aliases: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.min(F.when(F.col("title") == alias, F.col("place"))) for alias in aliases))
+
+    positions = (position(aliases).alias(f"{name}_at") for name, aliases in layout.aliases.items())
+    return (
+        headers.select("*", F.posexplode(_fields("header", encoding)).alias("place", "title"))
+        .withColumn("title", F.upper(trimmed(_unquoted(F.col("title")))))
+        .groupBy("source_file", "header")
+        .agg(F.expr("count(*) AS width"), *positions)
+        .dropna(subset=[f"{name}_at" for name in layout.required])
+    )
 
 
 def _fields(raw_line: str, encoding: str) -> Column:
     line = F.decode(F.col(raw_line).cast("binary"), encoding)
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
+    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
+    return F.when(F.col(raw_line).contains('"'), respecting_quotes).otherwise(F.split(line, ";"))
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inner).otherwise(field)

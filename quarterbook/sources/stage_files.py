@@ -62,7 +62,11 @@ def read_consolidated_file(spark: SparkSession, path: str) -> DataFrame:
 def run_stage_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Hand the staged lines on in the exchange format, and return them as the next job reads them."""
+    """Write the staged lines as an exchange file, and return them as the next stage would read them.
+
+    This is the hand-over to teams that work with CSV, and shows that no value is lost in it. Writes
+    ``consolidated.csv``.
+    """
     path = f"{output_folder(spark, 'stage_csv_round_trip', output_dir)}/consolidated.csv"
     staged = read_table(spark, data_dir, "staged_expenses").withColumnRenamed("amount_text", "amount")
     write_stage_file(staged, path, CONSOLIDATED_HEADER, single_file)

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import MissingInputError
 from quarterbook.schemas import TABLE_SCHEMAS
+from quarterbook.session import size_setting
 from quarterbook.sources import files
 from quarterbook.sources.warehouse import WAREHOUSE_FOLDER, Warehouse
 
+# The tables whose rows are whole downloads, with their keys. A stored megabyte of them takes about a second to parse.
+DOWNLOAD_KEYS = {"listing_pages": "fetch_id", "ledger_archives": "archive_id", "registry_files": "file_id"}
+_LEAST_DOWNLOAD_BYTES_PER_TASK = 2**20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, under its declared schema.
+    """Read a table under its declared schema.
 
     The output folder of a load is a data folder too: its warehouse supplies ``insurers`` and ``expenses``.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if files.exists(spark, path):
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return _spread_downloads(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), name, path)
     if name in ("insurers", "expenses") and files.exists(spark, f"{data_dir}/{WAREHOUSE_FOLDER}"):
         return getattr(Warehouse(spark, data_dir), name).read()
     raise MissingInputError(f"The input table {name} is missing: there is no {path}.")
@@ -30,8 +40,25 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a table as a stream of the Parquet files that land in it."""
-    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise MissingInputError(f"The input table {name} is missing: there is no {data_dir}/{name}.parquet.")
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise MissingInputError(f"The input table {name} is missing: there is no {path}.")
     # The file source refuses the plain path of a single file, but follows a pattern to a file or a folder.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return _spread_downloads(reader.parquet(pattern), name, path)
+
+
+def _spread_downloads(table: DataFrame, name: str, path: str) -> DataFrame:
+    """Deal a table of downloads out over the cores if it is too small for its scan to reach them all.
+
+    Parquet splits between row groups only, and one row group can hold minutes of parsing. A table with a full
+    split for every core is left alone, so large ones are never shuffled here.
+    """
+    if name not in DOWNLOAD_KEYS:
+        return table
+    spark = table.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
+    tasks = min(cores, size // _LEAST_DOWNLOAD_BYTES_PER_TASK)
+    fills_all_cores = size >= cores * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return table if fills_all_cores or tasks < 2 else table.repartition(tasks, DOWNLOAD_KEYS[name])

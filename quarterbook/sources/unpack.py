@@ -61,16 +61,16 @@ def list_members(download: dict, suffixes: tuple[str, ...], encoding: str) -> It
     for member_no, entry in _members(archive, suffixes):
         member = {"member_no": member_no, "member_name": entry.filename}
         try:
-            digest, byte_count = hashlib.sha256(), 0
+            digest, size = hashlib.sha256(), 0
             for chunk in _chunks(archive, entry):
                 digest.update(chunk)
-                byte_count += len(chunk)
+                size += len(chunk)
             with _text(archive.open(entry), encoding) as lines:
                 header = next(filter(None, (line.rstrip("\r\n") for line in lines)), None)
         except DAMAGE:
             yield member | {"is_readable": False}
         else:
-            yield member | {"is_readable": True, "byte_count": byte_count, "sha256": digest.hexdigest(), "header": header}
+            yield member | {"is_readable": True, "byte_count": size, "sha256": digest.hexdigest(), "header": header}
 
 
 def read_archive(

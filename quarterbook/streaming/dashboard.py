@@ -69,14 +69,20 @@ def stream_top_insurers(expenses: DataFrame, insurers: DataFrame, folder: str, k
 
 
 def run_stream_state_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep expense totals per state and quarter current while staged lines arrive."""
+    """Add newly staged lines to the stored totals per state and quarter.
+
+    The regional view then need not wait for the next load. Writes ``state_totals``.
+    """
     folder = output_folder(spark, "stream_state_totals", output_dir)
     registry = read_table(spark, data_dir, "registry_rows")
     return stream_state_totals(stream_table(spark, data_dir, "staged_expenses"), registry, folder)
 
 
 def run_stream_top_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the dashboard's total, average and five largest insurers current while fact lines are loaded."""
+    """Update the headline figures and the five largest insurers from newly loaded lines.
+
+    The dashboard stays current without a scan of the whole fact. Publishes ``overview`` after each batch.
+    """
     folder = output_folder(spark, "stream_top_insurers", output_dir)
     insurers = read_table(spark, data_dir, "insurers")
     return stream_top_insurers(stream_table(spark, data_dir, "expenses"), insurers, folder)

@@ -51,12 +51,12 @@ class ArchiveLoader:
             corrected=F.collect_set(F.when(F.col("replaces").isNotNull(), period_key())),
         )
         stamps = news.select("archive_id", "period_label", *QUARTER)
-        chosen = lookup_join(downloads.drop("landed_at"), stamps, "archive_id", "inner", spread_by="url")
+        chosen = lookup_join(downloads.drop("landed_at"), stamps, "archive_id", "inner", spread_by=None)
         extract = extract_claims(chosen)
         faults = set_aside(extract.faults, f"{self.folder}/quarantine/ingest/batch_no={batch_no}")
 
         lines = drop_missing_ids(extract.lines)
-        filers = enrich(with_stand_ins(lines.select("registry_id").distinct()), self.registry, spread_by="registry_id")
+        filers = enrich(with_stand_ins(lines.select("registry_id").distinct()), self.registry, spread_by=None)
         added = self.warehouse.add_insurers(build_insurer_dimension(filers, order=["registry_line_no"]))
         self._write_fact(build_expense_fact(lines, RECORD_KEY), news, batch_no, **periods)
         self.loaded.upsert(news, version=batch_no)
@@ -103,7 +103,11 @@ def ingest_new_periods(downloads: DataFrame, registry: DataFrame, folder: str) -
 
 
 def run_ingest_new_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract, enrich and load the claims of newly landed archives, and total the stored fact."""
+    """Load the archives that have landed since the last run straight into the warehouse.
+
+    A corrected download replaces the lines of the earlier one, in whichever order they arrive. Writes ``warehouse``
+    and ``quarantine/ingest``, and returns the fact's totals per insurer and quarter.
+    """
     warehouse = ingest_new_periods(
         stream_table(spark, data_dir, "ledger_archives"),
         read_table(spark, data_dir, "registry_rows"),

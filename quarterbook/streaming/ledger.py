@@ -98,18 +98,28 @@ def stream_latest_filing_totals(ledger: DataFrame, folder: str) -> DataFrame:
 
 
 def run_stream_consolidate_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consolidate ledger lines as they arrive, storing each claims line once."""
+    """Append the claims among newly arrived ledger lines to a stored table.
+
+    Senders may repeat a line at any later time, and it is still stored once. Writes ``claims_lines``.
+    """
     folder = output_folder(spark, "stream_consolidate_expenses", output_dir)
     return stream_consolidate_expenses(stream_table(spark, data_dir, "ledger_lines"), folder)
 
 
 def run_stream_landing_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor arriving ledger lines in daily windows: volume, late filings and lines without a usable id."""
+    """Count arriving ledger lines by the day they landed and the quarter they belong to.
+
+    It shows late filings and deliveries without usable ids while they can still be chased. Writes
+    ``daily_landings``.
+    """
     folder = output_folder(spark, "stream_landing_monitor", output_dir)
     return stream_landing_monitor(stream_table(spark, data_dir, "ledger_lines"), folder)
 
 
 def run_stream_latest_filing_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each insurer's quarterly claims total current, retracting a filing when a later one replaces it."""
+    """Maintain the claims total of each insurer's quarter as its filings come in.
+
+    A refiling takes the place of the earlier figures instead of adding to them. Writes ``latest_filing_totals``.
+    """
     folder = output_folder(spark, "stream_latest_filing_totals", output_dir)
     return stream_latest_filing_totals(stream_table(spark, data_dir, "ledger_lines"), folder)

@@ -72,12 +72,20 @@ def stream_registry_upserts(snapshots: DataFrame, folder: str) -> DataFrame:
 
 
 def run_stream_new_archive_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the fetched listing pages, and queue each newly published quarterly archive once."""
+    """Feed a download queue from newly fetched listing pages.
+
+    An archive is queued once, however often it is seen, and stays queued if its link disappears. Writes
+    ``download_queue``.
+    """
     folder = output_folder(spark, "stream_new_archive_links", output_dir)
     return stream_new_archive_links(stream_table(spark, data_dir, "listing_pages"), folder)
 
 
 def run_stream_registry_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of each insurer's latest registry entry while editions arrive in any order."""
+    """Maintain the last known registry entry of every insurer as editions arrive.
+
+    Unlike the current edition, it still knows the insurers that have closed. Writes ``latest_entries`` and
+    ``quarantine/registry_entries``.
+    """
     folder = output_folder(spark, "stream_registry_upserts", output_dir)
     return stream_registry_upserts(stream_table(spark, data_dir, "registry_snapshots"), folder)

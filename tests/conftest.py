@@ -11,7 +11,11 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Most plans run on several sets of tables. These two let them be compiled once.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use one that is not UTC.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -61,6 +61,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for quarter in [pick(QUARTERS[3:7])]
     ]
     staged_names = [f"Reg. ANS {text}" for text in ID_TEXTS] + ["ver Reg. ANS x Reg. ANS 44", "reg. ans 1", "", None]
+    placeholders = ["N/D", "", None, 'a;"b"\r\n']
     usual = {text: attributes() for text in ID_TEXTS}
     editions = [date(2022, 12, 31), date(2023, 4, 1), date(2023, 6, 30), date(2024, 2, 2), date(2025, 1, 1)]
     pages = _pages(rng)
@@ -73,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for text in [pick(ID_TEXTS)]
         ],
         "staged_expenses": [
-            (key, pick(["N/D", "", None, 'a;"b"\r\n']), pick(staged_names), label(quarter), *quarter, pick(AMOUNT_TEXTS))
+            (key, pick(placeholders), pick(staged_names), label(quarter), *quarter, pick(AMOUNT_TEXTS))
             for key in keys(200)
             for quarter in [pick([(2024, 3), (2024, 4), (2025, 1), (2023, 4)])]
         ],
@@ -89,7 +90,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for key in keys(250)
         ],
         "listing_pages": [
-            (key, url, moment(), pick([200] * 12 + [404, None]), html) for key, (url, html) in zip(keys(len(pages)), pages)
+            (key, url, moment(), pick([200] * 12 + [404, None]), html)
+            for key, (url, html) in zip(keys(len(pages)), pages)
         ],
         "ledger_archives": [
             (key, pick(["", "", "", "", "?"]).join([pick(YEAR_URLS), pick(ARCHIVE_NAMES)]), moment(), _archive(rng))
@@ -128,7 +130,8 @@ def _pages(rng):
         return "\n".join(rng.sample(DECOYS, 3) + forms + rng.sample(DECOYS, 2))
 
     maze = [f"{rng.choice(HOSTS)}p{number}/" for number in range(25)]
-    pages = [(host, page(["demonstracoes/", DATASET, "contabeis_demonstracoes/", rng.choice(maze)])) for host in HOSTS[:2]]
+    folders = ["demonstracoes/", DATASET, "contabeis_demonstracoes/"]
+    pages = [(host, page([*folders, rng.choice(maze)])) for host in HOSTS[:2]]
     pages += [(HOSTS[2], page([HOSTS[0] + DATASET, "/operadoras_ativas/", *rng.sample(maze, 2)]))]
     pages += [(host + DATASET, page(["../", "2024", "2024/", "2025/", "2023/", "20255/", "/"])) for host in HOSTS[:2]]
     pages += [(REGISTRY_URLS[0], page(["c.zip", "z.csv", "a.csv"]))]

@@ -84,7 +84,8 @@ def _members(content, suffixes=(".csv", ".txt")):
 def _split(content):
     """Header names and numbered records."""
     records, fields = [], []
-    for quoted, plain, end in re.findall(r'("(?:[^"]|"")*")?([^;\r\n]*)(;|\r\n|\r|\n)', content.decode("latin-1") + "\n"):
+    text = content.decode("latin-1") + "\n"
+    for quoted, plain, end in re.findall(r'("(?:[^"]|"")*")?([^;\r\n]*)(;|\r\n|\r|\n)', text):
         if fields or quoted or plain or end == ";":
             fields.append(quoted[1:-1].replace('""', '"') + plain)
         if end != ";" and fields:

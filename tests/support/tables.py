@@ -41,6 +41,15 @@ def land(folder: Path, name: str, rows: list) -> str:
     return str(folder)
 
 
+def write_mirror(folder: Path, contents: dict[str, bytes]) -> str:
+    """Save files by their address, as a mirroring tool would."""
+    for url, content in contents.items():
+        path = folder / url.removeprefix("https://")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -65,9 +65,9 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 
 def test_the_forecast_beats_the_naive_value_without_seeing_its_target(spark, sample_dir, tmp_path):
     forecasts = run_forecast_quarter_totals(spark, sample_dir, str(tmp_path))
-    tested = forecasts.filter("actual_amount > 0").collect()
+    tested = forecasts.filter("actual_amount > 0").toPandas().astype(float)
     errors = {
-        f"median_{kind}_error": median(abs(float(row[f"{kind}_amount"]) / float(row.actual_amount) - 1) for row in tested)
+        f"median_{kind}_error": median(abs(tested[f"{kind}_amount"] / tested.actual_amount - 1))
         for kind in ("forecast", "naive")
     }
     assert errors["median_forecast_error"] < 0.6 * errors["median_naive_error"]

@@ -58,7 +58,8 @@ def test_equal_ratios_give_equal_growth(spark):
 
 
 def test_ids_from_text(spark):
-    cases = {" 007\n": 7, "0": 0, "9" * 18: 10**18 - 1, "0" * 19: None, "7\x85": None, "-7": None, "7.0": None, "": None}
+    junk = ["0" * 19, "7\x85", "7\x00", "-7", "+7", "7.0", "", None]
+    cases = {" 007\n": 7, "\x0b8\f\r": 8, "0": 0, "9" * 18: 10**18 - 1} | dict.fromkeys(junk)
     assert_maps(spark, registry_id_from_text("value"), cases)
 
 
@@ -66,6 +67,7 @@ def test_ids_from_names(spark):
     cases = {
         "Reg. ANS 123456.0": 123456, "Reg. ANS x Reg. ANS 02 Reg. ANS 3": 2, f"Reg. ANS {'1' * 19} Reg. ANS 3": None,
         "Reg. ANS nan": None, "reg. ans 1": None, "RegX ANS 1": None, "Desconhecida": None, None: None,
+        "ver\nReg. ANS 4": 4, f"Reg. ANS {'9' * 18}": 10**18 - 1,
     }
     assert_maps(spark, registry_id_from_name("value"), cases)
 
@@ -120,8 +122,8 @@ def test_anchors(spark):
 
 
 def test_character_references(spark):
-    texts = ["a&amp;b", "&amp;lt;", "&#49;&#x54;&#X1F600;", "&ccedil;&sol;", "&#0;&#xD800;&#99999999999;", "&#150;", "&x;&"]
-    cases = {f'<a href="{text}">': [html.unescape(text)] for text in [*texts, "a&#b", "&amp b"]}
+    texts = ["a&amp;b", "&amp;lt;", "&#49;&#x54;&#X1F600;", "&ccedil;&sol;", "&#0;&#xD800;&#99999999999;"]
+    cases = {f'<a href="{text}">': [html.unescape(text)] for text in [*texts, "&#150;", "&x;&", "a&#b", "&amp b"]}
     assert_maps(spark, hrefs("value"), cases | {'<a href="?a=1&copy=2">': ["?a=1&copy=2"]})
 
 

@@ -25,8 +25,9 @@ def test_a_load_stopped_between_its_two_writes_doubles_nothing(spark, awkward_di
         load.run_load_star_schema(spark, awkward_dir, str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.expenses.read().isEmpty() and not warehouse.insurers.read().isEmpty()
-    load.run_load_star_schema(spark, awkward_dir, str(tmp_path))
-    assert_expected_result("load_star_schema", load.run_load_star_schema(spark, awkward_dir, str(tmp_path)), awkward_dir)
+    for _ in range(2):
+        result = load.run_load_star_schema(spark, awkward_dir, str(tmp_path))
+    assert_expected_result("load_star_schema", result, awkward_dir)
     reported = spark.read.parquet(f"{warehouse.path}/size_violations").select("column_name", "rule_name").distinct()
     assert {("period_label", "too_long"), ("registry_id", "int_overflow")} <= set(rows_of(reported))
 
@@ -78,6 +79,8 @@ def test_a_backfill_resumes_with_the_unfinished_quarters(spark, awkward_dir, tmp
     assert_expected_result("backfill_archives", run_backfill_archives(spark, awkward_dir, str(tmp_path)), awkward_dir)
     assert read_figures(spark, str(tmp_path))["quarters_loaded"] == 2
     assert not spark.read.parquet(f"{tmp_path}/quarantine/backfill").isEmpty()
+    unnamed = spark.read.parquet(f"{tmp_path}/quarantine/without_quarter").collect()
+    assert {row.url[-6:] for row in unnamed} == {"3T.pdf", "as.zip"}
 
 
 def test_a_backfill_empties_a_quarter_whose_newest_download_is_unreadable(spark, tmp_path):

@@ -13,8 +13,9 @@ from quarterbook.operators.columns import conform_columns, normalize_headers, re
 from quarterbook.operators.edit_distance import near_equal_pairs
 from quarterbook.operators.graphs import connected_components, nearest_roots
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.operators.ordering import number_rows, paginate, running_totals
+from quarterbook.operators.ordering import number_rows, paginate, rank_rows, running_totals
 from quarterbook.operators.substring_search import substring_join
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, table
 
 
@@ -37,9 +38,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, large_scale, hot_key):
     assert largest_task_share(joined) < 0.55
 
 
+def test_a_join_without_hot_keys_is_not_salted(spark, large_scale):
+    joined = lookup_join(spark.range(50_000), spark.range(0, 50_000, 2), "id", "inner", spread_by="id")
+    assert "_salt" not in plan_of(joined) and joined.count() == 25_000
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     assert Lookup(spark.range(10**6).groupBy(F.expr("id % 5 AS key")).count(), "key").fits_broadcast
-    assert not Lookup(spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text"), "key").fits_broadcast
+    few_but_wide = spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text")
+    assert not Lookup(few_but_wide, "key").fits_broadcast
 
 
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
@@ -58,7 +65,13 @@ def test_running_totals_equal_a_window(spark, large_scale, group):
 
 def test_numbering_spreads_one_group_over_the_tasks(spark, large_scale):
     numbered = number_rows(spark.range(20_000).withColumn("key", F.expr("id DIV 20000")), ["key"], ["id"], "number")
-    assert largest_task_share(numbered.filter("number = id + 1")) < 0.6
+    assert largest_task_share(numbered.filter("number = id + 1")) < 0.4
+
+
+def test_ranking_keeps_the_table_sorted_and_spread(spark, large_scale):
+    ranked = rank_rows(spark.range(20_000), [F.desc("id")], "rank", count="total")
+    assert [tuple(row) for row in ranked.collect()] == [(20_000 - rank, rank, 20_000) for rank in range(1, 20_001)]
+    assert largest_task_share(ranked) < 0.4
 
 
 def test_paging(spark):
@@ -88,7 +101,8 @@ def test_nearest_roots_equal_breadth_first_search(spark, shape):
         if node not in expected:
             expected[node] = (node, depth, root)
             queue.extend((target, depth + 1, root) for source, target in edges if source == node)
-    found = nearest_roots(table(spark, "source INT, target INT, from_root BOOLEAN", [(*e, e[0] in roots) for e in edges]))
+    links = [(source, target, source in roots) for source, target in edges]
+    found = nearest_roots(table(spark, "source INT, target INT, from_root BOOLEAN", links))
     assert_same_rows(found, [row for row in expected.values() if row[1] > 0])
 
 
@@ -107,7 +121,8 @@ def test_substring_join_equals_comparing_all_pairs(spark, wildcards):
         table(spark, "search STRING", [(search,) for search in [*searches, None]]),
         wildcards,
     )
-    assert_same_rows(found, [(s, place) for s, (place, text) in product(searches, enumerate(texts)) if matches(s, text)])
+    pairs = product(searches, enumerate(texts))
+    assert_same_rows(found, [(search, place) for search, (place, text) in pairs if matches(search, text)])
 
 
 def test_many_wildcards_do_not_backtrack(spark):

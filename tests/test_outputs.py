@@ -4,15 +4,18 @@ import json
 from datetime import datetime
 
 from quarterbook.accounts.filings import keep_latest_filings
+from quarterbook.accounts.tree import account_rollup_check
 from quarterbook.plans.consolidate import run_consolidate_expenses
 from quarterbook.plans.enrich import run_enrich_and_validate
 from quarterbook.quality.deliveries import run_quality_summary
+from quarterbook.quality.fact import first_digit_audit
 from quarterbook.quality.ledgers import run_audit_ledger_amounts
 from quarterbook.serving.search import ENVELOPE_SIZE, run_list_insurers
 from quarterbook.sources.files import read_figures
 from quarterbook.sources.stage_files import read_consolidated_file
 from quarterbook.sources.tables import read_table
 from tests.support.expected import assert_expected_result
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, write_tables
 
 
@@ -50,6 +53,22 @@ def test_cleaning_a_clean_ledger_changes_nothing(spark, awkward_dir):
     assert_same_rows(keep_latest_filings(clean), clean)
 
 
+def test_a_chart_too_large_to_sort_per_filing_gives_the_same_rollup(spark, large_scale, awkward_dir):
+    by_joining = account_rollup_check(read_table(spark, awkward_dir, "ledger_lines"), small_chart=3)
+    assert "Window" not in plan_of(by_joining)
+    assert_expected_result("account_rollup_check", by_joining, awkward_dir)
+
+
+def test_amounts_kept_just_under_a_limit_fail_the_first_digit_audit(spark):
+    natural = spark.range(1000).selectExpr("1 AS registry_id", "pow(10, 2 + id / 250) AS amount")
+    capped = spark.range(1000).selectExpr("2 AS registry_id", "least(pow(10, 2 + id / 250), 49999) AS amount")
+    too_few = spark.range(109).selectExpr("3 AS registry_id", "7D AS amount")
+    lines = natural.union(capped).union(too_few).selectExpr("registry_id", "CAST(amount AS DECIMAL(18,2)) AS amount")
+    findings = {row.registry_id: row for row in first_digit_audit(lines).collect()}
+    assert {key: row.is_suspect for key, row in findings.items()} == {1: False, 2: True}
+    assert findings[2].excess_digit == 4
+
+
 def test_list_envelopes_keep_nulls_and_split_a_huge_page(spark, tmp_path):
     count, now = 2 * ENVELOPE_SIZE + 1, datetime(2025, 1, 1)
     requests = [(1, now, "list", None, 2, 1), (2, now, "list", None, 1, 10**9), (3, now, "list", None, 0, 5)]

@@ -22,9 +22,8 @@ HEADER = "\N{ZERO WIDTH NO-BREAK SPACE}CNPJ;RazaoSocial;Trimestre;Ano;ValorDespe
 
 
 def consolidated_lines(spark, count):
-    return spark.range(0, count, 1, 3).selectExpr(
-        "'N/D' AS cnpj", "concat('Reg. ANS ', id) AS legal_name", "'1T' AS period_label", "2025 AS fiscal_year", "id AS amount"
-    )
+    lines = spark.range(0, count, 1, 3).selectExpr("'N/D'", "concat('Reg. ANS ', id)", "'1T'", "2025", "id")
+    return lines.toDF(*CONSOLIDATED_HEADER)
 
 
 def test_every_stage_file_has_mark_and_header_and_replaces_earlier_output(spark, tmp_path):
@@ -99,11 +98,20 @@ def test_plain_ledgers_are_bound_by_their_own_headers_also_when_split(spark, tmp
     expected += [(None, None, None, str(n), False) for n in range(500)]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        assert_same_rows(read_ledger_folder(spark, str(tmp_path)), [(*row, 2025, 1) for row in expected])
+        lines = read_ledger_folder(spark, str(tmp_path))
+        assert_same_rows(lines.drop("source_file", "landed_at"), [(*row, 2025, 1) for row in expected])
+        assert rows_of(lines.groupBy(F.right("source_file", F.lit(5))).count()) == [("a.csv", 2), ("b.csv", 500)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_a_ledger_folder_may_be_empty_but_its_files_must_lie_in_quarter_folders(spark, tmp_path):
+    assert read_ledger_folder(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "a.csv").write_text("CD_CONTA_CONTABIL;VL_SALDO_FINAL\n1;2\n")
+    with pytest.raises(MissingInputError, match="fiscal_year="):
+        read_ledger_folder(spark, str(tmp_path))
+
+
 def test_a_plain_registry_keeps_file_order_and_leading_zeros(spark, tmp_path):
     (tmp_path / "r.csv").write_bytes("Registro_ANS; razao_social \n009;SAÚDE\n1;B\n".encode("latin-1"))
     expected = [(1, "009", None, "SAÚDE", None, None), (2, "1", None, "B", None, None)]

@@ -1,6 +1,7 @@
 """The chain of stages on a portal small enough to work out by hand. All names and tax ids are made up."""
 
 import json
+import shutil
 from datetime import datetime
 from decimal import Decimal as D
 from pathlib import Path
@@ -16,12 +17,12 @@ from quarterbook.plans import stages
 from quarterbook.plans.extract import run_extract_latest_claims
 from quarterbook.quality.fact import run_audit_sample
 from quarterbook.serving.overview import run_expense_overview
-from quarterbook.serving.search import search_insurers
+from quarterbook.serving.questions import search_insurers
 from quarterbook.sources.files import read_figures
 from quarterbook.sources.stored import QuarterTable
 from quarterbook.sources.tables import read_table
 from tests.support.stops import stopped_at
-from tests.support.tables import assert_same_rows, rows_of, write_tables, zipped
+from tests.support.tables import assert_same_rows, land, rows_of, write_mirror, write_tables, zipped
 
 ROOT = "https://data.example/"
 DATASET = f"{ROOT}Demonstracoes_Contabeis/"
@@ -73,14 +74,12 @@ REGISTRY = """REGISTRO_OPERADORA;CNPJ;Razao_Social;Modalidade;UF
 
 @pytest.fixture(scope="module")
 def landing(spark, tmp_path_factory):
-    pages = [(url, NOW, 200, "".join(f'<a href="{href}">' for href in hrefs)) for url, hrefs in LINKS.items()]
-    archives = [(DATASET + name, NOW, zipped({"ledger.csv": "\n".join(lines)})) for name, lines in LEDGERS.items()]
-    return write_tables(
-        tmp_path_factory.mktemp("landing"),
-        listing_pages=[(number, *page) for number, page in enumerate(pages)],
-        ledger_archives=[(number, *archive) for number, archive in enumerate(archives)],
-        registry_files=[(1, f"{ROOT}operadoras_ativas/cad_b.CSV", NOW, REGISTRY.encode("latin-1"))],
-    )
+    contents = {f"{url}index.html": "".join(f'<a href="{href}">' for href in LINKS[url]).encode() for url in LINKS}
+    contents |= {DATASET + name: zipped({"ledger.csv": "\n".join(lines)}) for name, lines in LEDGERS.items()}
+    contents[f"{ROOT}operadoras_ativas/cad_b.CSV"] = REGISTRY.encode("latin-1")
+    mirror, data_dir = write_mirror(tmp_path_factory.mktemp("mirror"), contents), str(tmp_path_factory.mktemp("data"))
+    assert cli.main(["import", "mirror", "--input", mirror, "--output", data_dir]) == 0
+    return data_dir
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +89,17 @@ def output(spark, landing, tmp_path_factory):
     return folder
 
 
+def due_stages(spark, data_dir, folder):
+    return [name for name in stages.STAGES if not stages.finished_run(spark, data_dir, folder, name)]
+
+
+def ask(capsys, output, *question):
+    capsys.readouterr()
+    status = cli.main(["ask", *question, "--input", output])
+    printed = capsys.readouterr()
+    return [json.loads(line) for line in printed.out.splitlines()] if status == 0 else printed.err
+
+
 def file_lines(folder):
     parts = [path.read_text("utf-8-sig").splitlines() for path in sorted(Path(folder).glob("part-*"))]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
@@ -133,6 +143,27 @@ def test_reports_run_on_the_loaded_warehouse(spark, output):
     assert sum(row.hit_count for row in run_audit_sample(spark, output).collect()) == 300
 
 
+def test_asking_for_a_page_of_insurers(output, capsys):
+    def listed(*options):
+        (envelope,) = ask(capsys, output, "list", *options)
+        return [insurer["registry_id"] for insurer in envelope["data"]], envelope["total"]
+
+    assert listed("--search", "saude") == ([100001, 100004], 2)
+    assert listed("--page", "2", "--limit", "2") == ([100003, 100004], 5)
+    assert listed("--page", "9") == ([], 5)
+    assert listed("--search", "b_ta%to") == ([], 0)
+    assert listed("--search", "b_ta%to", "--wildcards") == ([100002], 1)
+    assert "Pages count from 1" in ask(capsys, output, "list", "--page", "0")
+
+
+def test_asking_about_one_tax_id_and_the_whole_market(output, capsys):
+    (insurer,) = ask(capsys, output, "detail", "00000000000000")
+    assert (insurer["legal_name"], insurer["state_code"]) == ("DELTA SAUDE", None)
+    assert "No insurer has the tax id" in ask(capsys, output, "detail", "11.222.333/0001-81")
+    assert [line["amount"] for line in ask(capsys, output, "history", "11222333000181")] == [3000, 2000, 1000, 500]
+    assert ask(capsys, output, "overview")[0]["total_amount"] == 10670.5
+
+
 def test_overview_is_one_json_record(spark, output, tmp_path):
     run_expense_overview(spark, output, str(tmp_path))
     (record,) = map(json.loads, file_lines(tmp_path / "overview.json"))
@@ -144,16 +175,23 @@ def test_a_stopped_run_resumes_and_ends_in_the_same_warehouse(spark, landing, ou
     folder = str(tmp_path)
     with stopped_at(stages, "write_enriched"):
         stages.execute_stages(spark, landing, folder)
-    extracted = stages.finished_run(spark, folder, "extract")
+    extracted = stages.finished_run(spark, landing, folder, "extract")
     with stopped_at(QuarterTable, "replace_quarters", after=True):
         stages.execute_stages(spark, landing, folder)
     assert_same_rows(stages.run_all_stages(spark, landing, folder), stages.read_stage_table(spark, output, "report"))
-    assert stages.finished_run(spark, folder, "extract") == extracted
+    assert stages.finished_run(spark, landing, folder, "extract") == extracted
     for name in ("insurers", "expenses"):
         assert_same_rows(*(read_table(spark, run, name).drop("loaded_at") for run in (folder, output)))
 
     stages.execute_stages(spark, landing, folder, only="enrich")
-    assert [name for name in stages.STAGES if not stages.finished_run(spark, folder, name)] == ["report", "load"]
+    assert due_stages(spark, landing, folder) == ["report", "load"]
+
+
+def test_a_newly_landed_file_makes_the_stages_that_depend_on_it_due(spark, landing, output, tmp_path):
+    data_dir = str(shutil.copytree(landing, tmp_path / "data"))
+    assert due_stages(spark, data_dir, output) == []
+    land(Path(data_dir), "registry_files", [(2, f"{ROOT}operadoras_ativas/cad_b.CSV", NOW, b"")])
+    assert due_stages(spark, data_dir, output) == ["enrich", "report", "load"]
 
 
 def test_a_stage_names_the_one_that_must_run_first(spark, landing, tmp_path):

@@ -45,6 +45,23 @@ class Lookup:
         so a task that is run again sends each row to the same place. None declares that ``rows`` holds each
         key once, which saves looking for hot keys.
         """
+        return self._join_keeping_salt(rows, how, spread_by, condition).drop("_salt")
+
+    def join_distinct(
+        self, rows: DataFrame, how: str, *, spread_by: Names, condition: Column | None = None
+    ) -> DataFrame:
+        """Like :meth:`join_to`, counting copies among ``rows`` once. The lookup table must have none itself.
+
+        A shuffled join brings copies together anyway, so removing them afterwards needs no second shuffle. But no
+        salt can part them, so they are removed first if the copies of one row are enough to overload a task.
+        """
+        if not self.fits_broadcast and _hot_keys(rows, _as_list(spread_by)) is not None:
+            return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
+        return self._join_keeping_salt(rows, how, spread_by, condition).distinct().drop("_salt")
+
+    def _join_keeping_salt(
+        self, rows: DataFrame, how: str, spread_by: Names | None, condition: Column | None
+    ) -> DataFrame:
         if how not in _JOIN_TYPES:
             raise ValueError(f"A lookup supports the join types {_JOIN_TYPES}, not {how!r}.")
         if self.fits_broadcast:
@@ -58,19 +75,7 @@ class Lookup:
         table = self.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         left = _salted(rows, self.keys, hot_keys, F.pmod(F.xxhash64(*_as_list(spread_by)), "_ways"))
         right = _salted(table, self.keys, hot_keys, F.expr("explode(sequence(0, _ways - 1))"))
-        return _join(left, right.hint("merge"), [*self.keys, "_salt"], how, condition).drop("_salt")
-
-    def join_distinct(
-        self, rows: DataFrame, how: str, *, spread_by: Names, condition: Column | None = None
-    ) -> DataFrame:
-        """Like :meth:`join_to`, counting copies among ``rows`` once. The lookup table must have none itself.
-
-        A broadcast join comes first, so that rows it drops are never shuffled. A shuffled join comes second,
-        because no salt can part the copies of one row.
-        """
-        if self.fits_broadcast:
-            return self.join_to(rows, how, spread_by=spread_by, condition=condition).distinct()
-        return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
+        return _join(left, right.hint("merge"), [*self.keys, "_salt"], how, condition)
 
 
 def lookup_join(

@@ -24,6 +24,11 @@ def parse_staged(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"registry_id": registry_id_from_name(), "amount": plain_amount("amount_text")})
 
 
+def first_line_per_name(lines: DataFrame) -> DataFrame:
+    """The least ``line_no`` of each id and staged name. Later lines tell nothing new about an insurer."""
+    return lines.groupBy("registry_id", "legal_name").agg(F.min("line_no").alias("line_no"))
+
+
 def drop_missing_ids(lines: DataFrame) -> DataFrame:
     """Keep the lines that can be attributed to an insurer."""
     return lines.filter("registry_id IS NOT NULL")

@@ -16,9 +16,9 @@ from quarterbook.operators.columns import require_columns, union_all
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import first_per_key
 from quarterbook.operators.quarters import latest_periods, period_keys
-from quarterbook.plans.consolidate import drop_missing_ids, parse_staged
+from quarterbook.plans.consolidate import drop_missing_ids, first_line_per_name, parse_staged
 from quarterbook.plans.enrich import enrich, registry_lookup
-from quarterbook.quality.constraints import warehouse_size_violations
+from quarterbook.quality.constraints import mark_orphans, warehouse_size_violations
 from quarterbook.schemas import INSURER_ATTRIBUTES, INSURER_COLUMNS, QUARTER
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources.files import list_names, report_figures
@@ -40,8 +40,7 @@ def build_insurer_dimension(enriched: DataFrame, order: Sequence[str] = ("line_n
 
 def insurers_of_staged(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """The dimension of staged lines. Only the first line of each staged name needs to meet the registry."""
-    first_lines = lines.groupBy("registry_id", "legal_name").agg(F.min("line_no").alias("line_no"))
-    return build_insurer_dimension(enrich(first_lines, registry_lookup(registry, first_only=True)))
+    return build_insurer_dimension(enrich(first_line_per_name(lines), registry_lookup(registry, first_only=True)))
 
 
 def load_star_schema(
@@ -81,9 +80,9 @@ def append_new_quarters(staged: DataFrame, folder: str) -> DataFrame:
     spark = staged.sparkSession
     warehouse = Warehouse(spark, folder)
     is_loaded = is_in_periods(period_keys(warehouse.expenses.read()))
-    known = warehouse.insurers.read().selectExpr("registry_id", "true AS is_known")
-    lines = lookup_join(parse_staged(staged), known, "registry_id", "left", spread_by="line_no").withColumn(
-        "outcome", F.when(is_loaded, "skipped").when(F.col("is_known"), "appended").otherwise("rejected")
+    lacks_insurer = F.expr("registry_id IS NULL OR is_orphan")
+    lines = mark_orphans(parse_staged(staged), warehouse.insurers.read(), "line_no").withColumn(
+        "outcome", F.when(is_loaded, "skipped").when(lacks_insurer, "rejected").otherwise("appended")
     )
 
     reason = F.expr("IF(registry_id IS NULL, 'missing_id', 'unknown_insurer') AS reason")

@@ -9,22 +9,19 @@ from quarterbook.functions.insurers import NAME_PREFIX
 from quarterbook.functions.text import folded, trimmed
 from quarterbook.operators.edit_distance import near_equal_pairs
 from quarterbook.operators.joins import lookup_join
-from quarterbook.plans.consolidate import parse_staged
-from quarterbook.plans.enrich import enrich_and_validate
+from quarterbook.plans.consolidate import first_line_per_name, parse_staged
+from quarterbook.plans.enrich import enrich, registry_lookup
 from quarterbook.schemas import NOT_AVAILABLE
 from quarterbook.sources.tables import read_table, read_tables
 
 
-def canonicalize_names(enriched: DataFrame, order: Sequence[str] = ("line_no", "registry_line_no")) -> DataFrame:
-    """Add the first name seen under each row's tax id, and whether that tax id has several names.
+def conflicting_names(enriched: DataFrame, order: Sequence[str] = ("line_no", "registry_line_no")) -> DataFrame:
+    """The tax ids that carry several names, each with the first one in ``order`` as its ``canonical_name``.
 
-    ``N/D`` and empty tax ids identify nobody, so their rows keep their own names.
+    ``N/D`` and empty tax ids identify nobody, so they are in no conflict.
     """
-    leading, *ties = order
-    names = (
+    return (
         enriched.filter(~F.col("cnpj").isin(NOT_AVAILABLE, ""))
-        .groupBy("cnpj", "legal_name", *ties)
-        .agg(F.min(leading).alias(leading))
         .groupBy("cnpj")
         .agg(
             F.min_by("legal_name", F.struct(*order)).alias("canonical_name"),
@@ -32,8 +29,17 @@ def canonicalize_names(enriched: DataFrame, order: Sequence[str] = ("line_no", "
         )
         .filter("name_conflict")
     )
+
+
+def canonicalize_names(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Enrich the lines, and add the ``canonical_name`` of each one's tax id and whether it has a ``name_conflict``.
+
+    The conflicts are found among the first lines of the insurers, so all lines meet the registry only once.
+    """
+    entries = registry_lookup(registry)
+    conflicts = conflicting_names(enrich(first_line_per_name(lines), entries))
     return (
-        lookup_join(enriched, names, "cnpj", "left", spread_by=order)
+        lookup_join(enrich(lines, entries), conflicts, "cnpj", "left", spread_by=["line_no", "registry_line_no"])
         .withColumn("canonical_name", F.coalesce("canonical_name", "legal_name"))
         .fillna({"name_conflict": False})
     )
@@ -58,8 +64,8 @@ def run_canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports group by name, so a company with two spellings would otherwise be split. No row is added or lost.
     """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
-    enriched = enrich_and_validate(parse_staged(staged), registry)
-    return canonicalize_names(enriched.select("line_no", "registry_line_no", "cnpj", "legal_name"))
+    lines = canonicalize_names(parse_staged(staged), registry)
+    return lines.select("line_no", "registry_line_no", "cnpj", "legal_name", "canonical_name", "name_conflict")
 
 
 def run_similar_insurer_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import last_per_key
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import unpack
@@ -48,6 +49,15 @@ def newest_downloads(downloads: DataFrame, id_column: str = "archive_id") -> Dat
     return last_per_key(downloads.drop("file_bytes"), ["url"], ["landed_at", id_column])
 
 
+def keep_downloads(downloads: DataFrame, wanted: DataFrame, id_column: str = "archive_id") -> DataFrame:
+    """Keep the downloads whose id is ``wanted``, for the case that most are.
+
+    It looks up the few others, which are the more likely to fit a broadcast, so that the bytes stay where they are.
+    """
+    unwanted = downloads.select(id_column).join(wanted, id_column, "left_anti")
+    return lookup_join(downloads, unwanted, id_column, "left_anti", spread_by=None)
+
+
 def scan_zip_members(
     downloads: DataFrame, suffixes: Sequence[str] = LEDGER_SUFFIXES, encoding: str = LATIN_1
 ) -> DataFrame:

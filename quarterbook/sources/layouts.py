@@ -1,10 +1,21 @@
-"""Column names of the files that the regulator publishes and of the files that the stages exchange."""
+"""Format and column names of the files that the regulator publishes and of the files that the stages exchange."""
 
 from typing import NamedTuple
 
 LATIN_1 = "ISO-8859-1"
 LEDGER_SUFFIXES = (".csv", ".txt")
 
+# What Spark's CSV reader and writer need in order to leave every value as it is. By default they trim, escape
+# with a backslash, and swallow NUL characters.
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class Layout(NamedTuple):
     """For each column, the header names it may go by, best first; and the columns a file cannot do without."""

@@ -15,7 +15,7 @@ from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import first_per_key, rank_rows
 from quarterbook.schemas import QUARTER
 from quarterbook.sources import files
-from quarterbook.sources.layouts import LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
+from quarterbook.sources.layouts import CSV_OPTIONS, LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
 
 _RAW_LINES_SCHEMA = """
     value STRING, fiscal_year INT, fiscal_quarter INT, source_file STRING, in_first_split BOOLEAN,
@@ -56,7 +56,7 @@ def read_registry_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -
     """Read one plain registry file into the shape of ``registry_rows``, whatever its id column is called."""
     if not files.exists(spark, path):
         raise MissingInputError(f"The registry file {path} is missing.")
-    raw = number_file_lines(spark.read.options(sep=";", header=True, escape='"', encoding=encoding).csv(path))
+    raw = number_file_lines(spark.read.options(**CSV_OPTIONS, encoding=encoding).csv(path))
     aliases = {"line_no": ("LINE_NO",), **REGISTRY_LAYOUT.aliases}
     rows = conform_columns(normalize_headers(raw), aliases, REGISTRY_LAYOUT.required)
     return rows.withColumn("line_no", F.col("line_no").cast("bigint"))

@@ -11,19 +11,11 @@ from quarterbook.functions.insurers import registry_id_from_name
 from quarterbook.functions.money import plain_amount
 from quarterbook.session import output_folder
 from quarterbook.sources import files
-from quarterbook.sources.layouts import CONSOLIDATED_HEADER
+from quarterbook.sources.layouts import CONSOLIDATED_HEADER, CSV_OPTIONS
 from quarterbook.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# No line separator is named, so a reader takes LF or CRLF from the header of each file.
-_FORMAT = {
-    "sep": ";",
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 # Values may hold line breaks, so a reader cannot split a file. This keeps each file a task's worth.
 _RECORDS_PER_FILE = 2_000_000
 
@@ -37,7 +29,7 @@ def write_stage_file(df: DataFrame, path: str, header: Mapping[str, str], single
     titles[0] = BYTE_ORDER_MARK + titles[0]
     rows = df.select(*(_as_written(df.schema[column]).alias(title) for column, title in zip(header, titles)))
     writer = rows.coalesce(1).write if single_file else rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.mode("overwrite").options(**_FORMAT, lineSep="\n", emptyValue="").csv(path)
+    writer.mode("overwrite").options(**CSV_OPTIONS, lineSep="\n", emptyValue="").csv(path)
 
 
 def read_stage_file(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
@@ -45,7 +37,9 @@ def read_stage_file(spark: SparkSession, path: str, header: Mapping[str, str]) -
     if not files.exists(spark, path):
         raise MissingInputError(f"The stage file {path} is missing; run the stage that writes it first.")
     schema = ", ".join(f"`{title}` STRING" for title in header.values())
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, enforceSchema=False).csv(path).toDF(*header)
+    # No line separator is named, so Spark takes LF or CRLF from the header of each file.
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
+    return reader.csv(path).toDF(*header)
 
 
 def read_consolidated_file(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_a_join_without_hot_keys_is_not_salted(spark, large_scale):
     assert "_salt" not in plan_of(joined) and joined.count() == 25_000
 
 
+@pytest.mark.parametrize(("row_id", "shuffles"), [("id DIV 2", 2), ("IF(id % 3 = 0, 0, id)", 3)])
+def test_copies_cost_a_shuffle_of_their_own_only_if_one_row_has_very_many(spark, large_scale, row_id, shuffles):
+    rows = spark.range(60_000).selectExpr(f"{row_id} AS id").withColumn("key", F.expr("IF(id % 2 = 0, 1, id % 500)"))
+    joined = Lookup(spark.range(400).toDF("key"), "key").join_distinct(rows, "inner", spread_by="id")
+    assert plan_of(joined).count(") Exchange") == shuffles
+    assert_same_rows(joined, rows.filter("key < 400").distinct())
+    assert largest_task_share(joined) < 0.55
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     assert Lookup(spark.range(10**6).groupBy(F.expr("id % 5 AS key")).count(), "key").fits_broadcast
     few_but_wide = spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text")
@@ -88,6 +97,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(connected_components(table(spark, "a BIGINT, b BIGINT", edges)), expected)
 
 
+def test_searches_that_need_many_passes_come_to_an_end(spark):
+    chain = spark.range(100_000).selectExpr("id AS source", "id + 1 AS target", "id = 0 AS from_root")
+    components = connected_components(chain.selectExpr("source AS a", "target AS b"))
+    assert components.selectExpr("count(*)", "max(component)").first() == (100_001, 0)
+    assert nearest_roots(chain).filter("depth = node AND root = 0").count() == 100_000
+
+
 @pytest.mark.parametrize("shape", ["chain", "tangle"])
 def test_nearest_roots_equal_breadth_first_search(spark, shape):
     rng = random.Random(3)

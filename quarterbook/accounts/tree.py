@@ -1,6 +1,6 @@
 """The account tree of a filing, in which a code's prefixes are its ancestors: 4, 41, 411, 411101."""
 
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,76 +8,49 @@ from pyspark.sql import functions as F
 from quarterbook.functions.claims import is_claims_line, is_expense_account
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators.joins import Lookup
+from quarterbook.operators.skew import within_keys
 from quarterbook.plans.consolidate import drop_missing_ids, parse_ledger
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
 
 FILING = ("registry_id", "source_file", *QUARTER)
 
-# The greatest number of accounts that one task is asked to sort for a single filing.
-SMALL_CHART = 100_000
 
+def filed_lines(ledger: DataFrame, *extra: Column) -> DataFrame:
+    """The parsed lines that have an id, copies included, without the long raw texts that would weigh on a shuffle."""
+    return drop_missing_ids(parse_ledger(ledger)).select("line_id", *FILING, "account_code", "amount", *extra)
 
-def distinct_lines(ledger: DataFrame, *extra: Column) -> DataFrame:
-    """Each line with an id, once. Parsing first keeps the long raw texts out of the shuffle."""
-    lines = drop_missing_ids(parse_ledger(ledger))
-    return lines.select("line_id", *FILING, "account_code", "amount", *extra).distinct()
 
+def code_lengths(accounts: DataFrame) -> list[int]:
+    """The levels of the account tree: the lengths that some ``account_code`` has, ascending."""
+    return sorted(length for (length,) in accounts.select(F.length("account_code")).dropna().distinct().collect())
 
-def codes_per_length(accounts: DataFrame) -> dict[int, int]:
-    """The shape of the chart of accounts in use: how many distinct codes there are of each length."""
-    codes = accounts.select("account_code").dropna().distinct()
-    return dict(codes.groupBy(F.length("account_code")).count().collect())
 
-
-def code_prefixes(lengths: Iterable[int]) -> Column:
+def code_prefixes(lengths: list[int]) -> Column:
     """The array of the distinct prefixes of ``account_code`` at the given lengths, which may include the code."""
-    return F.array_distinct(F.array(*(F.expr(f"left(account_code, {length})") for length in sorted(lengths) or [0])))
+    return F.array_distinct(F.array(*(F.expr(f"left(account_code, {length})") for length in lengths or [0])))
 
 
 def leaf_account_claims(ledger: DataFrame) -> DataFrame:
-    """Per filing, the claims total with and without the accounts that have a sub-account in the same filing.
-
-    Each line reports to its own code and to each prefix of it. A leaf is a code that hears from its own lines only.
-    """
+    """Per filing, the claims total with and without the accounts that have a sub-account in the same filing."""
     expense_lines = ledger.filter(is_expense_account())
-    nodes = (
-        distinct_lines(expense_lines, is_claims_line().alias("is_claim"))
-        .withColumn("node", F.explode(code_prefixes(codes_per_length(expense_lines))))
-        .groupBy(*FILING, "node")
-        .agg(
-            F.expr("count_if(is_claim AND node = account_code) AS claims"),
-            F.expr("sum(amount) FILTER (WHERE is_claim AND node = account_code) AS amount"),
-            F.expr("bool_and(node = account_code) AS is_leaf"),
-        )
-        .filter("claims > 0")
-    )
-    return nodes.groupBy(*FILING).agg(
-        F.expr("sum(claims) AS claims_count"),
-        total().alias("claims_total"),
-        F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
-        total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
-        total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
-    )
+    lines = filed_lines(expense_lines, is_claims_line().alias("is_claim"))
+    return within_keys(lines, FILING, partial(_claims_by_leaf, lengths=code_lengths(expense_lines)))
 
 
-def account_rollup_check(ledger: DataFrame, small_chart: int = SMALL_CHART) -> DataFrame:
+def account_rollup_check(ledger: DataFrame) -> DataFrame:
     """The accounts whose balance differs from the sum of their direct children's in the same filing.
 
-    Filers may skip levels, so an account's parent is its longest ancestor that the filing holds. If the whole
-    ledger uses at most ``small_chart`` codes, no filing has more accounts, and each is sorted in one task.
-    Otherwise parents are found by a join, which costs twice as much but splits a filing of any size.
+    Filers may skip levels, so an account's parent is its longest ancestor that the filing holds. An ordinary
+    filing is sorted to find it. A hot one uses a join, which costs more but spreads over any number of tasks.
     """
     numeric = ledger.filter(F.col("account_code").rlike(r"\A\d+\z"))
-    chart = codes_per_length(numeric)
-    balances = distinct_lines(numeric).groupBy(*FILING, "account_code").agg(total().alias("balance"))
-    with_parents = _parents_by_sorting if 0 < sum(chart.values()) <= small_chart else _parents_by_joining
-    return (
-        with_parents(balances, list(chart))
-        .groupBy(*FILING, F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount"))
-        .agg(total("balance").alias("children_amount"), F.expr("count(*) AS child_count"))
-        .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
-        .filter("difference <> 0")
+    lengths = code_lengths(numeric) or [1]
+    return within_keys(
+        filed_lines(numeric),
+        FILING,
+        work=lambda lines: _unbalanced_parents(_parents_by_sorting(_balances(lines), lengths)),
+        hot_work=lambda lines: _unbalanced_parents(_parents_by_joining(_balances(lines), lengths)),
     )
 
 
@@ -99,6 +72,42 @@ def run_account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_rollup_check(read_table(spark, data_dir, "ledger_lines"))
 
 
+def _claims_by_leaf(lines: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each line reports to its own code and each prefix of it. A leaf is a code that hears from its own lines only."""
+    nodes = (
+        lines.distinct()
+        .withColumn("node", F.explode(code_prefixes(lengths)))
+        .groupBy(*FILING, "node")
+        .agg(
+            F.expr("count_if(is_claim AND node = account_code) AS claims"),
+            F.expr("sum(amount) FILTER (WHERE is_claim AND node = account_code) AS amount"),
+            F.expr("bool_and(node = account_code) AS is_leaf"),
+        )
+        .filter("claims > 0")
+    )
+    return nodes.groupBy(*FILING).agg(
+        F.expr("sum(claims) AS claims_count"),
+        total().alias("claims_total"),
+        F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
+        total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
+        total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
+    )
+
+
+def _balances(lines: DataFrame) -> DataFrame:
+    return lines.distinct().groupBy(*FILING, "account_code").agg(total().alias("balance"))
+
+
+def _unbalanced_parents(children: DataFrame) -> DataFrame:
+    parent = F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount")
+    return (
+        children.groupBy(*FILING, *parent)
+        .agg(total("balance").alias("children_amount"), F.expr("count(*) AS child_count"))
+        .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
+        .filter("difference <> 0")
+    )
+
+
 def _parents_by_sorting(balances: DataFrame, lengths: list[int]) -> DataFrame:
     """The accounts that have a ``parent``. In code order, an ancestor is the latest earlier code of its length."""
     earlier = Window.partitionBy(*FILING).orderBy("account_code").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.accounts.tree import FILING, distinct_lines
+from quarterbook.accounts.tree import FILING, filed_lines
 from quarterbook.functions.money import share_of, total
 from quarterbook.operators.ordering import rank_rows
+from quarterbook.operators.skew import within_keys
 from quarterbook.session import checkpoint_observed
 from quarterbook.sources.tables import read_table
 
@@ -20,14 +21,7 @@ def account_mix(ledger: DataFrame) -> DataFrame:
     level of the tree get the same mix as those who list it.
     """
     grouped = ledger.filter(F.col("account_code").rlike(rf"\A\d{{{GROUP_DIGITS},}}\z"))
-    own_line = F.when(F.length("account_code") == GROUP_DIGITS, F.col("amount"))
-    return (
-        distinct_lines(grouped)
-        .groupBy(*FILING, F.substring("account_code", 1, GROUP_DIGITS).alias("account_group"))
-        .agg(F.abs(F.coalesce(F.sum(own_line), F.sum("amount"))).alias("volume"))
-        .filter("volume > 0")
-        .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(Window.partitionBy(*FILING))))
-    )
+    return within_keys(filed_lines(grouped), FILING, _group_shares)
 
 
 def score_unusual_filings(ledger: DataFrame) -> DataFrame:
@@ -61,3 +55,14 @@ def run_score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     Auditors can start at the top, with the account group that stands out most. A filing's size plays no part.
     """
     return score_unusual_filings(read_table(spark, data_dir, "ledger_lines"))
+
+
+def _group_shares(lines: DataFrame) -> DataFrame:
+    own_line = F.when(F.length("account_code") == GROUP_DIGITS, F.col("amount"))
+    return (
+        lines.distinct()
+        .groupBy(*FILING, F.substring("account_code", 1, GROUP_DIGITS).alias("account_group"))
+        .agg(F.abs(F.coalesce(F.sum(own_line), F.sum("amount"))).alias("volume"))
+        .filter("volume > 0")
+        .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(Window.partitionBy(*FILING))))
+    )

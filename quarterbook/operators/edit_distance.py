@@ -19,7 +19,8 @@ _BLOCKS = 8
 _CROWDED = 32
 
 # How much longer the other text of a pair can be, and how far that moves the part between the two blocks.
-_ALIGNMENTS = ((0, -1), (0, 0), (0, 1), (1, -1), (1, 0), (2, -1))
+# Between equally long texts, a move to the right is a move to the left as seen from the other one.
+_ALIGNMENTS = ((0, -1), (0, 0), (1, -1), (1, 0), (2, -1))
 
 # Hashes of ``rest`` without its characters i and j. Positions past the end delete nothing.
 _WITHOUT_TWO = """

@@ -8,19 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quarterbook.session import checkpoint_observed, shuffle_partitions, size_setting
+from quarterbook.operators.skew import hot_keys, with_ways
+from quarterbook.session import checkpoint_observed, size_setting
 
 Names = str | Sequence[str]
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-# Share of the rows from which the weight of each key is estimated. It only steers the salting:
-# every row takes part in the join.
-_ESTIMATE_FRACTION = 0.02
-# A hot key is cut into pieces of which this many fill one task.
-_PIECES_PER_TASK = 4
-
 
 class Lookup:
     """A table that is computed and measured once, and then joined to larger ones by its key columns.
@@ -55,7 +50,7 @@ class Lookup:
         A shuffled join brings copies together anyway, so removing them afterwards needs no second shuffle. But no
         salt can part them, so they are removed first if the copies of one row are enough to overload a task.
         """
-        if not self.fits_broadcast and _hot_keys(rows, _as_list(spread_by)) is not None:
+        if not self.fits_broadcast and hot_keys(rows, _as_list(spread_by)) is not None:
             return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
         return self._join_keeping_salt(rows, how, spread_by, condition).distinct().drop("_salt")
 
@@ -67,14 +62,15 @@ class Lookup:
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, how, condition)
 
-        hot_keys = _hot_keys(rows, self.keys) if spread_by else None
-        if hot_keys is None:
+        hot = hot_keys(rows, self.keys) if spread_by else None
+        if hot is None:
             return _join(rows, self.table.hint("merge"), self.keys, how, condition)
 
         # Hot keys are recognised by their hash, which depends on the type.
         table = self.table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
-        left = _salted(rows, self.keys, hot_keys, F.pmod(F.xxhash64(*_as_list(spread_by)), "_ways"))
-        right = _salted(table, self.keys, hot_keys, F.expr("explode(sequence(0, _ways - 1))"))
+        one_salt, all_salts = F.pmod(F.xxhash64(*_as_list(spread_by)), "_ways"), F.expr("sequence(0, _ways - 1)")
+        left = with_ways(rows, self.keys, hot).withColumn("_salt", one_salt).drop("_ways")
+        right = with_ways(table, self.keys, hot).withColumn("_salt", F.explode(all_salts)).drop("_ways")
         return _join(left, right.hint("merge"), [*self.keys, "_salt"], how, condition)
 
 
@@ -99,24 +95,6 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{8 * (len(table.schema) + 1)}L", *lengths]))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Hashes of the keys that are larger than one piece, with the number of ``_ways`` to split each; None if none is.
-
-    There are fewer such keys than pieces, whatever the data, so the result can be broadcast.
-    """
-    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(*keys).sample(_ESTIMATE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key"))
-    counts, seen = checkpoint_observed(hashes.groupBy("_key").count(), rows=F.sum("count"), most=F.max("count"))
-    if not seen["rows"] or seen["most"] * pieces <= seen["rows"]:
-        return None
-    return counts.select("_key", F.ceil(F.col("count") * pieces / seen["rows"]).alias("_ways")).filter("_ways > 1")
-
-
-def _salted(side: DataFrame, keys: list[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
-    marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
-    return marked.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
-
-
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     tests = [F.expr(f"`{key}` = `{alias}`") for key, alias in aliases.items()]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 from itertools import combinations, product
 
 import pytest
@@ -14,6 +15,7 @@ from quarterbook.operators.edit_distance import near_equal_pairs
 from quarterbook.operators.graphs import connected_components, nearest_roots
 from quarterbook.operators.joins import Lookup, lookup_join
 from quarterbook.operators.ordering import number_rows, paginate, rank_rows, running_totals
+from quarterbook.operators.skew import within_keys
 from quarterbook.operators.substring_search import substring_join
 from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, table
@@ -52,6 +54,17 @@ def test_copies_cost_a_shuffle_of_their_own_only_if_one_row_has_very_many(spark,
     assert largest_task_share(joined) < 0.55
 
 
+@pytest.mark.parametrize(("key", "hot_rows"), [("id % 1000", 0), ("IF(id % 3 = 0, NULL, id % 1000)", 20_000)])
+def test_only_hot_keys_leave_the_path_with_one_shuffle(spark, large_scale, key, hot_rows):
+    def count_rows(rows, path):
+        return rows.distinct().groupBy("key").count().withColumn("path", F.lit(path))
+
+    rows = spark.range(60_000).selectExpr("-id AS line_id", f"{key} AS key")
+    counts = within_keys(rows, ["key"], partial(count_rows, path="ordinary"), partial(count_rows, path="hot"))
+    assert plan_of(counts).count(") Exchange") == (3 if hot_rows else 1)
+    assert counts.selectExpr("sum(count)", "sum(IF(path = 'hot', count, 0))").first() == (60_000, hot_rows)
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     assert Lookup(spark.range(10**6).groupBy(F.expr("id % 5 AS key")).count(), "key").fits_broadcast
     few_but_wide = spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text")

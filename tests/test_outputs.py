@@ -4,7 +4,6 @@ import json
 from datetime import datetime
 
 from quarterbook.accounts.filings import keep_latest_filings
-from quarterbook.accounts.tree import account_rollup_check
 from quarterbook.plans.consolidate import run_consolidate_expenses
 from quarterbook.plans.enrich import run_enrich_and_validate
 from quarterbook.quality.deliveries import run_quality_summary
@@ -15,7 +14,6 @@ from quarterbook.sources.files import read_figures
 from quarterbook.sources.stage_files import read_consolidated_file
 from quarterbook.sources.tables import read_table
 from tests.support.expected import assert_expected_result
-from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, write_tables
 
 
@@ -53,12 +51,6 @@ def test_cleaning_a_clean_ledger_changes_nothing(spark, awkward_dir):
     assert_same_rows(keep_latest_filings(clean), clean)
 
 
-def test_a_chart_too_large_to_sort_per_filing_gives_the_same_rollup(spark, large_scale, awkward_dir):
-    by_joining = account_rollup_check(read_table(spark, awkward_dir, "ledger_lines"), small_chart=3)
-    assert "Window" not in plan_of(by_joining)
-    assert_expected_result("account_rollup_check", by_joining, awkward_dir)
-
-
 def test_amounts_kept_just_under_a_limit_fail_the_first_digit_audit(spark):
     natural = spark.range(1000).selectExpr("1 AS registry_id", "pow(10, 2 + id / 250) AS amount")
     capped = spark.range(1000).selectExpr("2 AS registry_id", "least(pow(10, 2 + id / 250), 49999) AS amount")

@@ -23,7 +23,7 @@ from quarterbook.schemas import INSURER_ATTRIBUTES, INSURER_COLUMNS, QUARTER
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources.files import list_names, report_figures
 from quarterbook.sources.stored import set_aside, store
-from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.sources.tables import read_table, read_tables, seed_warehouse
 from quarterbook.sources.warehouse import Warehouse, build_expense_fact
 
 
@@ -143,7 +143,7 @@ def run_refresh_warehouse(spark: SparkSession, data_dir: str, output_dir: str |
     copies the input tables to ``warehouse``. Returns its totals per insurer and quarter.
     """
     folder = output_folder(spark, "refresh_warehouse", output_dir)
-    Warehouse(spark, folder).start_from(*read_tables(spark, data_dir, "insurers", "expenses"))
+    seed_warehouse(spark, data_dir, folder)
     warehouse = load_staged(*read_tables(spark, data_dir, "staged_expenses", "registry_rows"), folder)
     return stored_quarter_totals(warehouse, "legal_name", "state_code")
 
@@ -155,7 +155,7 @@ def run_append_new_quarters(spark: SparkSession, data_dir: str, output_dir: str
     known insurer go to ``quarantine/rejected``. Returns the counts per quarter.
     """
     folder = output_folder(spark, "append_new_quarters", output_dir)
-    Warehouse(spark, folder).start_from(*read_tables(spark, data_dir, "insurers", "expenses"))
+    seed_warehouse(spark, data_dir, folder)
     return append_new_quarters(read_table(spark, data_dir, "staged_expenses"), folder)
 
 

@@ -9,7 +9,7 @@ from quarterbook.schemas import INSURER_ATTRIBUTES, NOT_AVAILABLE
 from quarterbook.session import checkpoint_observed, output_folder
 from quarterbook.sources.files import report_figures
 from quarterbook.sources.stored import set_aside
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, seed_dimension
 from quarterbook.sources.warehouse import Warehouse, require_unique_ids
 
 MERGE_ACTIONS = ("inserted", "updated", "unchanged", "retained")
@@ -65,5 +65,5 @@ def run_upsert_insurers(spark: SparkSession, data_dir: str, output_dir: str | No
     ``quarantine/registry_rows``, and returns each insurer with what happened to it.
     """
     folder = output_folder(spark, "upsert_insurers", output_dir)
-    Warehouse(spark, folder).start_from(read_table(spark, data_dir, "insurers"))
+    seed_dimension(spark, data_dir, folder)
     return upsert_insurers(read_table(spark, data_dir, "registry_rows"), folder)

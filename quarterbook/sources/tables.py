@@ -8,7 +8,7 @@ from quarterbook.errors import MissingInputError
 from quarterbook.schemas import TABLE_SCHEMAS
 from quarterbook.session import size_setting
 from quarterbook.sources import files
-from quarterbook.sources.warehouse import WAREHOUSE_FOLDER, Warehouse
+from quarterbook.sources.warehouse import WAREHOUSE_FOLDER, Warehouse, key_text
 
 # The tables whose rows are whole downloads, with their keys. A stored megabyte of them takes about a second to parse.
 DOWNLOAD_KEYS = {"listing_pages": "fetch_id", "ledger_archives": "archive_id", "registry_files": "file_id"}
@@ -49,6 +49,25 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _spread_downloads(reader.parquet(pattern), name, path)
 
 
+def seed_dimension(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Give the folder's warehouse a copy of the data folder's ``insurers``, unless it has a dimension already."""
+    dimension = Warehouse(spark, folder).insurers
+    if not dimension.versions():
+        dimension.upsert(read_table(spark, data_dir, "insurers"))
+
+
+def seed_warehouse(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Copy ``insurers`` and ``expenses`` into the folder's warehouse. A table that it has already is left alone."""
+    seed_dimension(spark, data_dir, folder)
+    warehouse = Warehouse(spark, folder)
+    progress, unfinished = f"{warehouse.path}/_expenses_copy.json", {"finished": False}
+    if not files.exists(spark, warehouse.expenses.path) or files.read_note(spark, progress) == unfinished:
+        expenses = read_table(spark, data_dir, "expenses")
+        files.write_note(spark, progress, unfinished)
+        warehouse.expenses.replace_quarters(expenses.withColumn("expense_id", key_text(expenses, "expense_id")))
+        files.write_note(spark, progress, {"finished": True})
+
+
 def _spread_downloads(table: DataFrame, name: str, path: str) -> DataFrame:
     """Deal a table of downloads out over the cores if it is too small for its scan to reach them all.
 

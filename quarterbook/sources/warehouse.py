@@ -10,7 +10,6 @@ from quarterbook.errors import IntegrityError
 from quarterbook.functions.periods import period_key
 from quarterbook.schemas import TABLE_SCHEMAS
 from quarterbook.session import checkpoint_observed
-from quarterbook.sources import files
 from quarterbook.sources.stored import KeyedTable, QuarterTable
 
 WAREHOUSE_FOLDER = "warehouse"
@@ -30,14 +29,6 @@ class Warehouse:
         self.insurers = KeyedTable(spark, f"{self.path}/insurers", TABLE_SCHEMAS["insurers"], ["registry_id"])
         self.expenses = QuarterTable(spark, f"{self.path}/expenses", FACT_SCHEMA)
 
-    def start_from(self, insurers: DataFrame, expenses: DataFrame | None = None) -> None:
-        """Copy existing tables in, once. A rerun finds the copies and leaves later loads alone."""
-        self.insurers.upsert(insurers, version=0)
-        marker = f"{self.path}/_expenses_copied"
-        if expenses is not None and not files.exists(self.spark, marker):
-            self.expenses.replace_quarters(expenses.withColumn("expense_id", _key_part(expenses, "expense_id")))
-            files.write_note(self.spark, marker, {})
-
     def add_insurers(self, candidates: DataFrame) -> int:
         """Insert the candidates whose id is new and return their number. Stored insurers do not change."""
         unknown = candidates.join(self.insurers.read().select("registry_id"), "registry_id", "left_anti")
@@ -74,12 +65,12 @@ def build_expense_fact(lines: DataFrame, line_key: Sequence[str] = ("line_no",))
 
     Such a key needs no counter and no shuffle, and a line that is loaded again gets the same one.
     """
-    key = F.concat_ws("-", period_key(), *(_key_part(lines, column) for column in line_key))
+    key = F.concat_ws("-", period_key(), *(key_text(lines, column) for column in line_key))
     loaded_at = F.expr("convert_timezone('UTC', localtimestamp())")
     return lines.withColumns({"expense_id": key, "loaded_at": loaded_at})
 
 
-def _key_part(df: DataFrame, column: str) -> Column:
+def key_text(df: DataFrame, column: str) -> Column:
     """Pad numbers with zeros, so that keys sort as text the way their parts sort as numbers."""
     if not isinstance(df.schema[column].dataType, IntegralType):
         return F.col(column)

@@ -45,6 +45,9 @@ def test_a_load_refuses_to_break_a_key(spark, tmp_path):
 
 
 def test_a_refresh_rewrites_only_delivered_quarters_and_survives_a_stop(spark, awkward_dir, tmp_path):
+    with stopped_at(QuarterTable, "replace_quarters"):
+        load.run_refresh_warehouse(spark, awkward_dir, str(tmp_path))
+    (tmp_path / "warehouse" / "expenses").mkdir()
     with stopped_at(Warehouse, "add_insurers", after=True):
         load.run_refresh_warehouse(spark, awkward_dir, str(tmp_path))
     older = data_files(tmp_path / "warehouse" / "expenses" / "fiscal_year=2022")
@@ -56,6 +59,12 @@ def test_a_refresh_rewrites_only_delivered_quarters_and_survives_a_stop(spark, a
     assert len(set(fact.selectExpr("count(*)", "count(DISTINCT expense_id)", "count(loaded_at)").first())) == 1
 
 
+def test_a_warehouse_from_an_earlier_load_is_not_overwritten_by_the_input_tables(spark, awkward_dir, tmp_path):
+    loaded = load.run_load_star_schema(spark, awkward_dir, str(tmp_path)).select("expense_id", "amount").collect()
+    load.run_append_new_quarters(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(read_table(spark, str(tmp_path), "expenses").select("expense_id", "amount"), loaded)
+
+
 def test_appending_twice_changes_nothing_and_keeps_the_rejects(spark, awkward_dir, tmp_path):
     first = load.run_append_new_quarters(spark, awkward_dir, str(tmp_path)).collect()
     stored = data_files(tmp_path / "warehouse")

@@ -7,8 +7,7 @@ from quarterbook.catalog import jobs
 from quarterbook.operators.quarters import latest_periods
 from quarterbook.plans.consolidate import consolidate_expenses
 from quarterbook.serving.questions import lookup_insurer
-from quarterbook.sources.tables import read_table, read_tables
-from quarterbook.sources.warehouse import Warehouse
+from quarterbook.sources.tables import read_table, read_tables, seed_warehouse
 from tests.support.plans import plan_lines, plan_of
 
 JOBS = jobs()
@@ -34,7 +33,7 @@ def test_a_tax_id_is_pushed_into_the_scan(spark, awkward_dir):
 
 
 def test_jobs_on_a_few_quarters_skip_the_folders_of_the_others(spark, awkward_dir, tmp_path):
-    Warehouse(spark, str(tmp_path)).start_from(*read_tables(spark, awkward_dir, "insurers", "expenses"))
+    seed_warehouse(spark, awkward_dir, str(tmp_path))
     expenses, insurers = read_tables(spark, str(tmp_path), "expenses", "insurers")
     assert "IN (20223,20244)" in plan_lines(top_growth(expenses, insurers), "PartitionFilters")[0]
     assert "IN (20243,20244)" in plan_lines(latest_periods(expenses, 2), "PartitionFilters")[0]

@@ -6,6 +6,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A name with an optional double-quoted, single-quoted or bare value. Possessive quantifiers rule out backtracking.
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
 _TAG_BODY = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
 # Comments, scripts and other tags are matched as well, so that nothing inside them passes for an anchor.
@@ -15,10 +16,12 @@ _MARKUP = "(?is)<(?:" + "|".join((
     rf"a(?=[\s/>])({_TAG_BODY}>)",
     rf"[a-z][^\s/>]*+{_TAG_BODY}",
 )) + ")"
+# Skips whole attributes up to the first one named href, and captures its value without the quotes.
 _HREF = (
     rf"(?i)\A(?:(?![\s/]*+href[\s/>=]){_ATTRIBUTE})*+"
     r"""[\s/]*+href\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 )
+# Text is decoded in pieces: a numbered character, a named one, or plain text up to the next "&".
 # A name followed by "=" is a query parameter, as in "?a=1&copy=2", so the "=" stays part of the piece.
 _PIECE = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}*+[;=]?|[^&]++"
 _NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items()})

@@ -87,6 +87,7 @@ def _market_steps(history: DataFrame) -> list[float]:
 
 
 def _market_level(index: Column, steps: list[float]) -> Column:
+    """The sum of all the market's steps up to the quarter with that index."""
     return F.floor(index / 4) * sum(steps) + F.get(F.lit(list(accumulate(steps))), index % 4)
 
 
@@ -111,6 +112,7 @@ def _level_at(index: int) -> Column:
 
 
 def _best_slope_weight(adjusted: DataFrame, trial: int) -> float:
+    """The weight that would have forecast the quarter with index ``trial`` with the least median error."""
     outcomes = adjusted.filter(F.col("quarter_index") == trial).select("registry_id", "level")
     best = (
         _fit_lines(adjusted.filter(F.col("quarter_index") < trial))

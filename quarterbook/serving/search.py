@@ -23,7 +23,7 @@ _IS_ACCEPTED = "page_no >= 1 AND page_size >= 0"
 # The search that matches every insurer. Folding leaves no capital letter, so no real search equals it.
 _EVERYTHING = "ALL"
 # Matches find their pages through an equi-join on blocks of this many positions.
-_BLOCK = 64
+_BLOCK = 256
 
 
 def insurer_array() -> Column:
@@ -56,19 +56,8 @@ def list_insurers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
     """
     search = F.when(F.col("search_text") == "", _EVERYTHING).otherwise(folded("search_text"))
     asked = checkpoint(list_requests(requests).filter(_IS_ACCEPTED).withColumn("search", search).drop("search_text"))
-
-    matches = match_searches(asked.filter(F.col("search") != _EVERYTHING), insurers)
-    matches = checkpoint(matches.union(insurers.select(F.lit(_EVERYTHING), "registry_id")))
-    ordered = number_rows(matches, ["search"], ["registry_id"], "position")
-    totals = matches.groupBy("search").agg(F.expr("count(*) AS total"))
-    pages = lookup_join(asked.select(_PAGE).distinct(), totals, "search", "left", spread_by=_PAGE).fillna({"total": 0})
-
-    parts = (
-        lookup_join(_place_on_pages(ordered, pages), insurers, "registry_id", "inner", spread_by=_PAGE)
-        .groupBy(*_PAGE, F.expr(f"int((position - first) DIV {ENVELOPE_SIZE}) + 1 AS part"))
-        .agg(insurer_array().alias("data"))
-    )
-    return lookup_join(asked, pages.join(parts, _PAGE, "left"), _PAGE, "inner", spread_by="request_id").selectExpr(
+    answers = _answer_pages(asked.select(_PAGE).distinct(), insurers)
+    return lookup_join(asked, answers, _PAGE, "inner", spread_by="request_id").selectExpr(
         "request_id",
         "coalesce(data, array()) AS data",
         "total",
@@ -146,6 +135,23 @@ def run_paginate_insurers(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def _answer_pages(pages: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Give each distinct page the ``total`` of its search, and one row per ``part`` of its ``data``, null if empty."""
+    by_name = match_searches(pages.filter(F.col("search") != _EVERYTHING), insurers)
+    matches = checkpoint(by_name.union(insurers.select(F.lit(_EVERYTHING), "registry_id")))
+
+    totals = matches.groupBy("search").agg(F.expr("count(*) AS total"))
+    pages = lookup_join(pages, totals, "search", "left", spread_by=_PAGE).fillna({"total": 0})
+
+    shown = _place_on_pages(number_rows(matches, ["search"], ["registry_id"], "position"), pages)
+    parts = (
+        lookup_join(shown, insurers, "registry_id", "inner", spread_by=_PAGE)
+        .groupBy(*_PAGE, F.expr(f"int((position - first) DIV {ENVELOPE_SIZE}) + 1 AS part"))
+        .agg(insurer_array().alias("data"))
+    )
+    return pages.join(parts, _PAGE, "left")
+
+
 def _place_on_pages(ordered: DataFrame, pages: DataFrame) -> DataFrame:
     """Pair each ordered match with the requested pages that show its position."""
     blocks = (

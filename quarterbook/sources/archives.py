@@ -146,6 +146,7 @@ def _text_reader(layout: Layout, encoding: str) -> Callable:
 
 
 def _records_and_faults(downloads: DataFrame, read: Callable, layout: Layout, *flags: str) -> DataFrame:
+    """Unpack with ``read``, then make empty fields null and over-long records faults, which the JVM does faster."""
     columns = [
         "member_no INT, record_no BIGINT, header_width INT, record_width INT, error_kind STRING, detail STRING",
         *(f"{name} STRING" for name in layout.aliases),

@@ -120,6 +120,7 @@ class KeyedTable:
         return self.upsert(stored.unionByName(partials).groupBy(*self.keys).agg(*combine), version)
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> bool:
+        """Write a version, the next one unless it is named, and then the marker that makes it count."""
         latest = max(self.versions(), default=None)
         if version is None:
             version = 0 if latest is None else latest + 1
@@ -140,8 +141,10 @@ class KeyedTable:
         return [version for version, _ in markers if version >= start]
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The changes, and the stored rows of all other keys."""
         return self._compare(stored, changes, "left_anti").unionByName(changes)
 
     def _compare(self, stored: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """Filter ``stored`` by the keys of ``other``. Null is a key like any other."""
         other_keys = other.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in self.keys))
         return stored.join(other_keys, reduce(and_, (F.expr(f"`{key}` <=> `_other_{key}`") for key in self.keys)), how)

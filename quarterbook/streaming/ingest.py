@@ -45,12 +45,12 @@ class ArchiveLoader:
         """Extract, enrich and load those downloads of a batch that are the newest of their url so far."""
         if batch_no in self.loaded.versions():
             return
-        news, periods = checkpoint_observed(
+        arrivals, periods = checkpoint_observed(
             self._newer_than_loaded(downloads),
             touched=F.collect_set(period_key()),
             corrected=F.collect_set(F.when(F.col("replaces").isNotNull(), period_key())),
         )
-        stamps = news.select("archive_id", "period_label", *QUARTER)
+        stamps = arrivals.select("archive_id", "period_label", *QUARTER)
         chosen = lookup_join(downloads.drop("landed_at"), stamps, "archive_id", "inner", spread_by=None)
         extract = extract_claims(chosen)
         faults = set_aside(extract.faults, f"{self.folder}/quarantine/ingest/batch_no={batch_no}")
@@ -58,11 +58,12 @@ class ArchiveLoader:
         lines = drop_missing_ids(extract.lines)
         filers = enrich(with_stand_ins(lines.select("registry_id").distinct()), self.registry, spread_by=None)
         added = self.warehouse.add_insurers(build_insurer_dimension(filers, order=["registry_line_no"]))
-        self._write_fact(build_expense_fact(lines, RECORD_KEY), news, batch_no, **periods)
-        self.loaded.upsert(news, version=batch_no)
+        self._write_fact(build_expense_fact(lines, RECORD_KEY), arrivals, batch_no, **periods)
+        self.loaded.upsert(arrivals, version=batch_no)
         log.info("Batch %d: quarters %s, %d new insurers, %d faults.", batch_no, periods["touched"], added, faults)
 
     def _newer_than_loaded(self, downloads: DataFrame) -> DataFrame:
+        """The metadata of the downloads to load, each with the id of the loaded one that it ``replaces``, if any."""
         loaded = self.loaded.read().selectExpr("url", "struct(landed_at, archive_id) AS loaded")
         return (
             with_period_from_url(newest_downloads(downloads))
@@ -72,18 +73,16 @@ class ArchiveLoader:
         )
 
     def _write_fact(
-        self, lines: DataFrame, news: DataFrame, batch_no: int, touched: list[int], corrected: list[int]
+        self, lines: DataFrame, arrivals: DataFrame, batch_no: int, touched: list[int], corrected: list[int]
     ) -> None:
+        """Rewrite the ``corrected`` quarters, and append the lines of the other ``touched`` ones."""
         fact = self.warehouse.expenses
         attempt = f"{self.folder}/_progress/ingest_attempts/{batch_no}"
         is_repeat = files.exists(self.spark, f"{attempt}/started")
         if not is_repeat:
             if corrected:
-                # The lines that stay are saved before their quarter is replaced: they exist nowhere else.
-                replaced = news.selectExpr("replaces AS archive_id").dropna()
-                stored = fact.read().filter(is_in_periods(corrected))
-                staying = lookup_join(stored, replaced, "archive_id", "left_anti", spread_by="expense_id")
-                store(staying, f"{attempt}/kept")
+                # They exist nowhere else, so they are saved before their quarter is replaced.
+                store(self._lines_that_stay(arrivals, corrected), f"{attempt}/kept")
             files.write_note(self.spark, f"{attempt}/started", {})
 
         if corrected:
@@ -91,9 +90,16 @@ class ArchiveLoader:
             fact.replace_quarters(union_all(kept, lines.filter(is_in_periods(corrected))), corrected)
         additions = lines.filter(~is_in_periods(corrected))
         if is_repeat:
+            # The attempt that was stopped may have appended some of them already.
             additions = additions.join(fact.read().filter(is_in_periods(touched)), "expense_id", "left_anti")
         fact.append(additions)
 
+    def _lines_that_stay(self, arrivals: DataFrame, corrected: list[int]) -> DataFrame:
+        """The stored lines of the corrected quarters that came from other downloads than the replaced ones."""
+        replaced = arrivals.selectExpr("replaces AS archive_id").dropna()
+        stored = self.warehouse.expenses.read().filter(is_in_periods(corrected))
+        return lookup_join(stored, replaced, "archive_id", "left_anti", spread_by="expense_id")
+
 
 def ingest_new_periods(downloads: DataFrame, registry: DataFrame, folder: str) -> Warehouse:
     """Load every download of the stream that no earlier run has handled, and return the warehouse."""

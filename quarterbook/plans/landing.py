@@ -1,13 +1,14 @@
 """Building the input tables of a data folder from raw files.
 
-Each importer takes the path of its ``source`` and the ``data_dir`` to write to, and returns its row counts.
+Each importer takes the path of its ``source`` and the ``data_dir`` to write to, and returns its row counts. None
+replaces a table: a mirror is appended, and the others stop if their table is there already.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.errors import MissingInputError
+from quarterbook.errors import JobError, MissingInputError
 from quarterbook.functions.periods import quarter_in_name
 from quarterbook.functions.text import has_suffix
 from quarterbook.operators.joins import lookup_join
@@ -53,32 +54,32 @@ def import_mirror(spark: SparkSession, source: str, data_dir: str) -> dict:
 
 
 def import_archives(spark: SparkSession, source: str, data_dir: str) -> dict:
-    """Rebuild ledger_lines from all readable records in the ledger_archives of a data folder."""
+    """Create ledger_lines from all readable records in the ledger_archives of a data folder."""
     records = records_of(unpack_ledgers(with_period_from_url(read_table(spark, source, "ledger_archives"))))
     member = F.format_string("%s#%d/%d", "url", "archive_id", "member_no")
-    return _replace_ledger_lines(records.withColumn("source_file", member), data_dir)
+    return _create_ledger_lines(records.withColumn("source_file", member), data_dir)
 
 
 def import_ledgers(spark: SparkSession, source: str, data_dir: str) -> dict:
-    """Rebuild ledger_lines from plain ledger files in fiscal_year=<y>/fiscal_quarter=<q> folders."""
+    """Create ledger_lines from plain ledger files in fiscal_year=<y>/fiscal_quarter=<q> folders."""
     label = F.format_string("%dT%d", "fiscal_quarter", "fiscal_year")
-    return _replace_ledger_lines(read_ledger_folder(spark, source).withColumn("period_label", label), data_dir)
+    return _create_ledger_lines(read_ledger_folder(spark, source).withColumn("period_label", label), data_dir)
 
 
 def import_registry(spark: SparkSession, source: str, data_dir: str) -> dict:
-    """Rebuild registry_rows from one plain registry file."""
-    return {"registry_rows": _write(read_registry_csv(spark, source), data_dir, "registry_rows", "overwrite")}
+    """Create registry_rows from one plain registry file."""
+    return {"registry_rows": _create(read_registry_csv(spark, source), data_dir, "registry_rows")}
 
 
 def import_consolidated(spark: SparkSession, source: str, data_dir: str) -> dict:
-    """Rebuild staged_expenses from a consolidated stage file, setting aside the lines that name no quarter."""
+    """Create staged_expenses from a consolidated stage file, setting aside the lines that name no quarter."""
     lines = number_file_lines(read_stage_file(spark, source, CONSOLIDATED_HEADER)).withColumns(
         {"amount_text": F.col("amount"), "fiscal_quarter": quarter_in_name("period_label")}
     )
     has_quarter = F.col("fiscal_quarter").isNotNull() & F.col("fiscal_year").rlike(r"\A\d{4}\z").eqNullSafe(True)
     dated = lines.filter(has_quarter).withColumn("fiscal_year", F.col("fiscal_year").cast("int"))
     return {
-        "staged_expenses": _write(dated, data_dir, "staged_expenses", "overwrite"),
+        "staged_expenses": _create(dated, data_dir, "staged_expenses"),
         "lines_without_quarter": set_aside(lines.filter(~has_quarter), f"{data_dir}/quarantine/consolidated"),
     }
 
@@ -98,15 +99,21 @@ def _append_new_downloads(downloads: DataFrame, data_dir: str, name: str) -> int
     if files.exists(spark, table_path(data_dir, name)):
         known = read_table(spark, data_dir, name).select(key)
         downloads = lookup_join(downloads, known, key, "left_anti", spread_by=None)
-    return _write(downloads, data_dir, name, "append")
+    return _append(downloads, data_dir, name)
 
 
-def _replace_ledger_lines(lines: DataFrame, data_dir: str) -> dict:
+def _create_ledger_lines(lines: DataFrame, data_dir: str) -> dict:
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return {"ledger_lines": _write(numbered, data_dir, "ledger_lines", "overwrite")}
+    return {"ledger_lines": _create(numbered, data_dir, "ledger_lines")}
 
 
-def _write(rows: DataFrame, data_dir: str, name: str, mode: str) -> int:
+def _create(rows: DataFrame, data_dir: str, name: str) -> int:
+    if files.size(rows.sparkSession, table_path(data_dir, name)):
+        raise JobError(f"{table_path(data_dir, name)} exists already; import into another data folder.")
+    return _append(rows, data_dir, name)
+
+
+def _append(rows: DataFrame, data_dir: str, name: str) -> int:
     watched, counted = observed(rows.to(StructType.fromDDL(TABLE_SCHEMAS[name])), rows=F.count("*"))
-    watched.write.mode(mode).parquet(table_path(data_dir, name))
+    watched.write.mode("append").parquet(table_path(data_dir, name))
     return counted.get["rows"]

@@ -102,7 +102,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:trial{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url, connections=1)
+        yield Database(spark, url, connections=4)
     finally:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):

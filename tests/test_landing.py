@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quarterbook.errors import MissingInputError
+from quarterbook.errors import JobError, MissingInputError
 from quarterbook.plans import landing
 from quarterbook.plans.consolidate import parse_staged, run_consolidate_expenses
 from quarterbook.sources.tables import read_table
@@ -52,6 +52,8 @@ def test_plain_ledgers_and_a_plain_registry_become_tables(spark, tmp_path):
     assert landing.import_registry(spark, f"{raw}/r.csv", data_dir) == {"registry_rows": 1}
     assert rows_of(read_table(spark, data_dir, "ledger_lines").select("period_label")) == [("3T2024",)] * 2
     assert rows_of(read_table(spark, data_dir, "registry_rows")) == [(1, "07", None, None, None, "SP")]
+    with pytest.raises(JobError, match="exists already"):
+        landing.import_registry(spark, f"{raw}/r.csv", data_dir)
 
 
 def test_a_consolidated_file_comes_back_as_staged_lines(spark, awkward_dir, tmp_path):

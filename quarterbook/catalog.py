@@ -3,22 +3,21 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-import quarterbook
+JOB_PACKAGES = ("accounts", "analytics", "learning", "plans", "quality", "registry", "serving", "sources", "streaming")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Find all jobs, in the order of their modules."""
+def jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Find all jobs of some packages, in the order of their modules."""
     found = {}
-    for entry in pkgutil.walk_packages(quarterbook.__path__, "quarterbook."):
-        if entry.name.endswith("__main__"):
-            continue
-        for name, function in vars(importlib.import_module(entry.name)).items():
-            if name.startswith("run_") and inspect.isfunction(function) and function.__module__ == entry.name:
-                found[name.removeprefix("run_")] = function
+    for package in (importlib.import_module(f"quarterbook.{name}") for name in packages):
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in vars(importlib.import_module(entry.name)).items():
+                if name.startswith("run_") and inspect.isfunction(function) and function.__module__ == entry.name:
+                    found[name.removeprefix("run_")] = function
     return found
 
 

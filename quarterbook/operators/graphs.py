@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators.columns import union_all
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.session import checkpoint, observed, output_folder
+from quarterbook.session import checkpoint, materialize_observed
 
 # Depths are reported as INT. Longer routes arise only from circling a loop that no root leads to.
 _LONGEST_ROUTE = 2**31 - 1
@@ -18,15 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``(node, component)``; self-loops are ignored. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every node merges into whichever of itself and its neighbours has the least hash. The
-    graph shrinks by a constant factor in each pass, so a chain of n nodes needs O(log n) passes.
+    graph shrinks by a constant factor in each pass, so a chain of n nodes needs O(log n) passes. The first pass
+    goes by the nodes themselves instead, which finishes every star around a least node at once.
     """
     passes = []
-    edges, remaining = _end_pass(_simple_edges(edges), edges=F.count("*"))
+    edges, remaining = materialize_observed(_simple_edges(edges), edges=F.count("*"))
     while remaining["edges"]:
         merges = Lookup(_choose_merges(edges, seed=len(passes)), "node")
         passes.append(merges.table)
         merged = _follow_merges(_follow_merges(edges, merges, "a"), merges, "b")
-        edges, remaining = _end_pass(_simple_edges(merged), edges=F.count("*"))
+        edges, remaining = materialize_observed(_simple_edges(merged), edges=F.count("*"))
 
     if not passes:
         return edges.toDF("node", "component")
@@ -53,7 +54,7 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     direct = edges.filter("source <> target").selectExpr("target AS node", "source AS via", "1L AS hops", "from_root")
     routes = checkpoint(direct)
     for pass_no in count(1):
-        routes, seen = _end_pass(
+        routes, seen = materialize_observed(
             _extend_routes(routes, pass_no),
             newly_rooted=F.count_if("newly_rooted"),
             still_open=F.expr("count_if(NOT from_root)"),
@@ -64,19 +65,6 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     return best.selectExpr("node", "int(best.hops) AS depth", "best.via AS root")
 
 
-def _end_pass(state: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Write the state of a search to the shared folder, and return it with the named aggregates over it.
-
-    A checkpoint would not do. It inherits the size estimate of its plan, which every join multiplies, so after
-    a dozen passes Spark spends minutes on a number with millions of digits. A written table has its true size.
-    """
-    spark = state.sparkSession
-    path = output_folder(spark, "graph_pass")
-    watched, observation = observed(state, **aggregates)
-    watched.write.parquet(path)
-    return spark.read.schema(state.schema).parquet(path), observation.get
-
-
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -84,7 +72,8 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the one among itself and its neighbours that it merges ``into``."""
     choices = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("into"))
+    chosen = F.min_by("choice", F.xxhash64("choice", F.lit(seed))) if seed else F.min("choice")
+    return choices.groupBy("node").agg(chosen.alias("into"))
 
 
 def _follow_merges(edges: DataFrame, merges: Lookup, end: str) -> DataFrame:

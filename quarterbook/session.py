@@ -1,15 +1,14 @@
 """The Spark session and the shared folder in which jobs keep checkpoints and default output."""
 
 import re
-import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quarterbook.errors import JobError
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,14 +33,12 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Without that setting it is a folder inside Spark's own warehouse, which executors have to share as well.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
-            raise JobError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="quarterbook-")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quarterbook_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,7 +72,37 @@ def checkpoint_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return checkpoint(watched), observation.get
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write the rows as a new Parquet table in the shared folder and return its scan.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column, and has its true size for the
+    planner. A checkpoint inherits the estimate of its plan, which every join of a loop multiplies.
+    """
+    spark = df.sparkSession
+    path = output_folder(spark, "table")
+    # Nothing reads the shuffle files again once the table is there, so Spark may free them at once.
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows and evaluate the named aggregates over them in the same pass."""
+    watched, observation = observed(df, **aggregates)
+    return materialize(watched), observation.get
+
+
 def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the returned rows evaluates on the side."""
     observation = Observation()
     return df.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)

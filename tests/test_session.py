@@ -5,10 +5,10 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook.catalog import jobs
-from quarterbook.errors import JobError
-from quarterbook.session import shared_folder, size_setting
+from quarterbook.session import materialize_observed, shared_folder, size_setting
 
 
 def session_on(master, settings):
@@ -24,10 +24,18 @@ def test_the_shared_folder_is_the_one_that_the_session_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_temporary_folder(master):
-    with pytest.raises(JobError, match="spark.checkpoint.dir"):
-        shared_folder(session_on(master, {}))
+@pytest.mark.parametrize("master", ["local[2]", "yarn", "local-cluster[2,1,1024]"])
+def test_without_that_setting_it_lies_in_the_warehouse_of_the_session(master):
+    session = session_on(master, {"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    assert shared_folder(session) == "hdfs:///warehouse/quarterbook_scratch"
+
+
+def test_a_materialized_table_lies_in_the_shared_folder_and_leaves_the_settings_alone(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    stored, seen = materialize_observed(spark.range(10).repartition(3), total=F.sum("id"))
+    assert (stored.count(), seen) == (10, {"total": 45})
+    assert all(shared_folder(spark) in path for path in stored.inputFiles())
+    assert spark.conf.get(cleanup) == "false"
 
 
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10485760b", 10 * 2**20), ("64MB", 2**26), ("1g", 2**30)])

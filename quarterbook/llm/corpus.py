@@ -67,12 +67,12 @@ def unused_name(df: DataFrame, stem: str) -> str:
 def join_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Bring a table of ``(key, fact)`` to the documents. Returns the rows and the name of the fact's column.
 
-    Operators decide on narrow rows and then move the texts once, here. The facts are written first, so Spark
-    broadcasts them only if their true size allows it, and a lost executor does not cost the whole decision.
+    Operators decide on narrow rows and then move the texts once, here. The facts grow with the corpus, so they are
+    never broadcast. They are written first, so a lost executor does not cost the whole decision.
     """
     key_name, fact_name = unused_name(docs, "_key"), unused_name(docs, "_fact")
     stored = materialize(facts.toDF(key_name, fact_name))
-    return docs.withColumn(key_name, key).join(stored, key_name, how).drop(key_name), fact_name
+    return docs.withColumn(key_name, key).join(stored.hint("merge"), key_name, how).drop(key_name), fact_name
 
 
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:

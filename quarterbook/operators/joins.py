@@ -15,6 +15,8 @@ Names = str | Sequence[str]
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+# A Bloom filter sets some bits of one 64-bit word for each key.
+_BITS_PER_KEY, _KEYS_PER_WORD, _MOST_WORDS = 4, 4, 2**21
 
 
 class Lookup:
@@ -23,13 +25,15 @@ class Lookup:
     If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the large side is never
     shuffled. Spark cannot know that in advance for a table that is derived from a large one. If it does
     not fit, both sides are shuffled and each hot key is salted over as many tasks as its share calls for.
+    ``measured`` has its ``rows``, its ``size`` in bytes and any further ``aggregates``, all from the same pass.
     """
 
-    def __init__(self, table: DataFrame, on: Names):
+    def __init__(self, table: DataFrame, on: Names, **aggregates: Column):
         self.keys = _as_list(on)
-        self.table, measured = checkpoint_observed(table, size=F.sum(_row_bytes(table)))
+        extent = {"rows": F.count("*"), "size": F.sum(_row_bytes(table))}
+        self.table, self.measured = checkpoint_observed(table, **extent, **aggregates)
         limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self.fits_broadcast = (measured["size"] or 0) <= limit
+        self.fits_broadcast = (self.measured["size"] or 0) <= limit
 
     def join_to(
         self, rows: DataFrame, how: str, *, spread_by: Names | None, condition: Column | None = None
@@ -54,6 +58,22 @@ class Lookup:
             return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
         return self._join_keeping_salt(rows, how, spread_by, condition).distinct().drop("_salt")
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is in the table, and perhaps a few others, without ever shuffling them.
+
+        This is for rows too heavy to move. A table that does not fit a broadcast is replaced by a Bloom filter of
+        bounded size, which lets one wrong key in 200 pass up to eight million keys, and more of them beyond.
+        """
+        if self.fits_broadcast:
+            return self.join_to(rows, "left_semi", spread_by=None)
+        words = min(self.measured["rows"] // _KEYS_PER_WORD + 1, _MOST_WORDS)
+        keys = ", ".join(f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in self.keys)
+        word = f"pmod(xxhash64({keys}), {words}) AS _word"
+        mask = " | ".join(f"shiftleft(1L, pmod(hash({seed}, {keys}), 64))" for seed in range(_BITS_PER_KEY))
+        bloom = self.table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask}) AS _bits"))
+        tested = rows.selectExpr("*", word, f"{mask} AS _mask").join(F.broadcast(bloom), "_word")
+        return tested.filter("_bits & _mask = _mask").select(*rows.columns)
+
     def _join_keeping_salt(
         self, rows: DataFrame, how: str, spread_by: Names | None, condition: Column | None
     ) -> DataFrame:

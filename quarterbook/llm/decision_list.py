@@ -59,15 +59,15 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
 
 
 def learn_rules(
-    examples: pd.DataFrame, is_target: pd.Series, min_cover: int = 2, min_precision: float = 0.8, max_length: int = 4
+    examples: pd.DataFrame, is_target: pd.Series, min_precision: float = 0.8, max_length: int = 4
 ) -> list[Rule]:
     """Learn rules that pick out the target examples, which should come in random order.
 
-    Learning ends with the first rule that covers under ``min_cover`` of the remaining targets, or that is right
-    less often than ``min_precision`` on the examples that it was not grown on. That keeps label noise out.
+    Learning ends with the first rule that takes more bits to state than it saves in naming its targets, or that is
+    right less often than ``min_precision`` on the examples that it was not grown on. That keeps label noise out.
     """
     rules = []
-    while is_target.sum() >= max(min_cover, 1):
+    while is_target.any():
         for_pruning = is_target.groupby(is_target).cumcount() % 3 == 2
         grown = _grow(examples[~for_pruning], is_target[~for_pruning], max_length)
         if not grown:
@@ -75,13 +75,19 @@ def learn_rules(
         rule = _prune(grown, examples[for_pruning], is_target[for_pruning])
         covered = rule.holds(examples)
         tested = covered & for_pruning if (covered & for_pruning).any() else covered
-        if is_target[covered].sum() < min_cover or is_target[tested].mean() < min_precision:
+        saved_bits = _gain(is_target[covered].sum(), covered.sum(), is_target.mean())
+        if saved_bits < len(rule.thresholds) * np.log2(examples.size) or is_target[tested].mean() < min_precision:
             break
         rules.append(rule)
         examples, is_target = examples[~covered], is_target[~covered]
     return rules
 
 
+def _gain(targets: np.ndarray, covered: np.ndarray, prior: float) -> np.ndarray:
+    """The bits saved by naming these targets among the covered examples instead of among all."""
+    return targets * np.log2(targets / covered / prior)
+
+
 def _grow(examples: pd.DataFrame, is_target: pd.Series, max_length: int) -> list[Threshold]:
     """Add the threshold with the best information gain until only targets are covered."""
     thresholds = []
@@ -103,7 +109,7 @@ def _best_threshold(feature: pd.Series, is_target: pd.Series, above: bool) -> tu
     cuts = np.flatnonzero((values[:-1] != values[1:]) & (targets_so_far[:-1] > 0))
     if not len(cuts):
         return (0.0, 0.0), None
-    gains = targets_so_far[cuts] * np.log2(targets_so_far[cuts] / (cuts + 1) / is_target.mean())
+    gains = _gain(targets_so_far[cuts], cuts + 1, is_target.mean())
     inside, outside = values[cuts[gains.argmax()] :][:2]
     merit = gains.max(), abs(inside - outside) / values.std()
     return merit, Threshold(feature.name, above, float(inside + outside) / 2)

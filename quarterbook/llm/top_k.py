@@ -52,7 +52,8 @@ def search_top_k(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}.")
-    extent = "count(*)", "zeroifnull(max(size(vector)))", "zeroifnull(max(array_max(transform(vector, x -> abs(x)))))"
+    magnitude = "array_max(transform(vector, x -> abs(double(x))))"
+    extent = "count(*)", "zeroifnull(max(size(vector)))", f"zeroifnull(max({magnitude}))"
     rows, width, largest = vectors.selectExpr(*extent).first()
     query_rows, query_width, query_largest = queries.selectExpr(*extent).first()
     if largest * query_largest * min(width, query_width) >= 2**62:

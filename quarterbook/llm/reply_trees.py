@@ -4,10 +4,11 @@ Paths are found by pointer doubling: each self-join lets every message look twic
 depth d takes log d joins. These joins carry ids and sums only. Texts join the chosen paths at the very end.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.llm.chat_template import ChatTemplate
+from quarterbook.llm.corpus import read_corpus_table
 from quarterbook.session import materialize, materialize_observed
 
 
@@ -51,6 +52,15 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def run_format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation of the log as one training text, with the spans of the assistant's texts as its loss mask.
+
+    Control strings inside the turns are escaped, and ``ChatTemplate.read_turns`` gives the turns back.
+    """
+    formatted = format_reply_trees(chain_turns(read_corpus_table(spark, data_dir, "conversations")))
+    return formatted.selectExpr("tree_id AS conv_id", "n_turns", "formatted", "loss_spans")
+
+
 def _message_key(message_id: str, tree_id: str = "tree_id") -> Column:
     """A struct, because structs with null fields still join."""
     return F.struct(F.col(tree_id).alias("tree_id"), F.col(message_id).alias("id"))

@@ -3,7 +3,7 @@
 A line that is sent again repeats its whole row, and a quarter that is filed again replaces the earlier filing.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_expense_account
@@ -27,9 +27,14 @@ def refiled_quarters(ledger: DataFrame) -> Lookup:
     return Lookup(landings.filter("first_landing < last_landing"), key)
 
 
+def is_replaced() -> Column:
+    """Tell whether a line that has met :func:`refiled_quarters` landed before the last filing."""
+    return F.expr("landed_at < last_landing")
+
+
 def drop_replaced_filings(lines: DataFrame, refiled: Lookup) -> DataFrame:
     """Each line once, unless it landed before the last filing of its insurer and quarter. Lines without id stay."""
-    return refiled.join_distinct(lines, "left_anti", spread_by="line_id", condition=F.expr("landed_at < last_landing"))
+    return refiled.join_distinct(lines, "left_anti", spread_by="line_id", condition=is_replaced())
 
 
 def keep_latest_filings(ledger: DataFrame) -> DataFrame:

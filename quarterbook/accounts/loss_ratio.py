@@ -6,8 +6,9 @@ Expenses alone mostly measure size. Set against revenue, they show which insurer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.accounts.filings import drop_replaced_filings, refiled_quarters
-from quarterbook.functions.money import share_of
+from quarterbook.accounts.filings import is_replaced, refiled_quarters
+from quarterbook.accounts.tree import readable_balances
+from quarterbook.functions.money import TOTAL, share_of
 from quarterbook.plans.consolidate import parse_ledger
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
@@ -20,22 +21,22 @@ CLAIMS_GROUP = "41"
 def loss_ratios(ledger: DataFrame) -> DataFrame:
     """Year-to-date revenue, claims and their ratio, from the latest filing of each insurer and quarter.
 
-    Every level of the account tree repeats the same money, so a group is totalled at the highest level at which
-    the filing has a readable balance. The ratio is null unless both totals are known and revenue is above 0.
+    Every level of the account tree repeats the same money, so a group is totalled over the topmost readable
+    account of each of its branches. The ratio is null unless both totals are known and revenue is above 0.
     """
     key = ["registry_id", *QUARTER]
-    code = F.col("account_code")
-    lines = parse_ledger(ledger.filter(code.startswith(REVENUE_GROUP) | code.startswith(CLAIMS_GROUP)))
+    is_revenue, is_claims = (F.col("account_code").startswith(group) for group in (REVENUE_GROUP, CLAIMS_GROUP))
+    lines = parse_ledger(ledger.filter(is_revenue | is_claims))
     lines = lines.select("line_id", *key, "account_code", "landed_at", "amount").dropna()
+    latest = refiled_quarters(ledger).join_to(lines, "left_anti", spread_by="line_id", condition=is_replaced())
     revenue, claims = F.col("revenue_amount"), F.col("claims_amount")
     return (
-        drop_replaced_filings(lines, refiled_quarters(ledger))
-        .groupBy(*key, code.startswith(CLAIMS_GROUP).alias("is_claims"), F.length(code).alias("depth"))
-        .agg(F.expr("sum(amount) AS amount"))
+        readable_balances(latest.drop("landed_at"), key)
+        .filter("parent_digits = 0")
         .groupBy(*key)
         .agg(
-            F.expr("min_by(amount, depth) FILTER (WHERE NOT is_claims) AS revenue_amount"),
-            F.expr("min_by(amount, depth) FILTER (WHERE is_claims) AS claims_amount"),
+            F.sum(F.when(is_revenue, F.col("balance"))).cast(TOTAL).alias("revenue_amount"),
+            F.sum(F.when(is_claims, F.col("balance"))).cast(TOTAL).alias("claims_amount"),
         )
         .withColumn("loss_ratio", F.when(revenue > 0, share_of(claims, revenue)))
     )

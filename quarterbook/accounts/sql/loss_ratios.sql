@@ -1,8 +1,13 @@
-WITH top_lines AS (
+WITH readable AS (
     SELECT * FROM {{latest_filing_lines}}
     WHERE registry_id IS NOT NULL AND amount IS NOT NULL AND left(account_code, 2) IN ('31', '41')
-    QUALIFY rank() OVER (
-        PARTITION BY registry_id, fiscal_year, fiscal_quarter, left(account_code, 2) ORDER BY length(account_code)) = 1
+), top_lines AS (
+    SELECT * FROM readable line
+    WHERE NOT EXISTS (
+        FROM (SELECT DISTINCT registry_id, fiscal_year, fiscal_quarter, account_code FROM readable) above
+        WHERE above.registry_id = line.registry_id AND above.fiscal_year = line.fiscal_year
+          AND above.fiscal_quarter = line.fiscal_quarter AND above.account_code <> line.account_code
+          AND starts_with(line.account_code, above.account_code))
 ), totals AS (
     SELECT registry_id, fiscal_year, fiscal_quarter,
            (sum(amount) FILTER (WHERE account_code LIKE '31%'))::DECIMAL(28, 2) AS revenue_amount,

@@ -1,13 +1,13 @@
 """The account tree of a filing, in which a code's prefixes are its ancestors: 4, 41, 411, 411101."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_claims_line, is_expense_account
 from quarterbook.functions.money import TOTAL, total
-from quarterbook.operators.joins import Lookup
+from quarterbook.operators.joins import Lookup, lookup_join
 from quarterbook.operators.skew import within_keys
 from quarterbook.plans.consolidate import drop_missing_ids, parse_ledger
 from quarterbook.schemas import QUARTER
@@ -21,36 +21,77 @@ def filed_lines(ledger: DataFrame, *extra: Column) -> DataFrame:
     return drop_missing_ids(parse_ledger(ledger)).select("line_id", *FILING, "account_code", "amount", *extra)
 
 
-def code_lengths(accounts: DataFrame) -> list[int]:
-    """The levels of the account tree: the lengths that some ``account_code`` has, ascending."""
-    return sorted(length for (length,) in accounts.select(F.length("account_code")).dropna().distinct().collect())
+def with_prefixes(accounts: DataFrame) -> DataFrame:
+    """One row for each ``prefix`` of ``account_code``, itself included, that is as long as some code of the table."""
+    levels = accounts.selectExpr("length(account_code) AS level").distinct()
+    cuts = accounts.withColumn("level", F.expr("explode(sequence(0, length(account_code)))"))
+    used = lookup_join(cuts, levels, "level", "left_semi", spread_by=accounts.columns)
+    return used.withColumn("prefix", F.expr("left(account_code, level)")).drop("level")
 
 
-def code_prefixes(lengths: list[int]) -> Column:
-    """The array of the distinct prefixes of ``account_code`` at the given lengths, which may include the code."""
-    return F.array_distinct(F.array(*(F.expr(f"left(account_code, {length})") for length in lengths or [0])))
+def account_trees(lines: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Sum the distinct lines up per account, and find each account's parent in the tree that the ``keys`` name.
+
+    Returns the keys, the ``account`` and its ``parent``, both as a struct of ``account_code`` and the measures.
+    Filers may skip levels, so the parent is the longest ancestor that the tree holds; null marks the top of a
+    branch. An ordinary tree is sorted to find it. A hot one uses a join, which spreads over any number of tasks.
+    """
+
+    def accounts(part: DataFrame) -> DataFrame:
+        account = F.struct("account_code", *(value.alias(name) for name, value in measures.items()))
+        return part.distinct().groupBy(*keys, "account_code").agg(account.alias("account"))
+
+    return within_keys(
+        lines,
+        keys,
+        work=lambda part: _parents_by_sorting(accounts(part), keys),
+        hot_work=lambda part: _parents_by_joining(accounts(part), keys),
+    )
+
+
+def readable_balances(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``balance`` of each account that has a readable one, and the code length of the next such account above.
+
+    Every level of a tree repeats the same money. The accounts with ``parent_digits < n <= length(account_code)``
+    hold each amount of the n-digit groups exactly once, whichever levels were filed.
+    """
+    return account_trees(lines.filter("amount IS NOT NULL"), keys, balance=F.sum("amount")).selectExpr(
+        *keys, "account.*", "coalesce(length(parent.account_code), 0) AS parent_digits"
+    )
 
 
 def leaf_account_claims(ledger: DataFrame) -> DataFrame:
     """Per filing, the claims total with and without the accounts that have a sub-account in the same filing."""
-    expense_lines = ledger.filter(is_expense_account())
-    lines = filed_lines(expense_lines, is_claims_line().alias("is_claim"))
-    return within_keys(lines, FILING, partial(_claims_by_leaf, lengths=code_lengths(expense_lines)))
+    lines = filed_lines(ledger.filter(is_expense_account()), is_claims_line().alias("is_claim"))
+    trees = account_trees(lines, FILING, claims=F.count_if("is_claim"), amount=total(F.expr("IF(is_claim, amount, 0)")))
+    # Each account is named once by itself and once by each child, and a leaf by no child.
+    claim_accounts = (
+        trees.selectExpr(*FILING, "stack(2, account, true, parent, false) AS (account, by_itself)")
+        .filter("account.claims > 0")
+        .groupBy(*FILING, "account")
+        .agg(F.bool_and("by_itself").alias("is_leaf"))
+        .select(*FILING, "account.*", "is_leaf")
+    )
+    return claim_accounts.groupBy(*FILING).agg(
+        F.expr("sum(claims) AS claims_count"),
+        total().alias("claims_total"),
+        F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
+        total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
+        total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
+    )
 
 
 def account_rollup_check(ledger: DataFrame) -> DataFrame:
-    """The accounts whose balance differs from the sum of their direct children's in the same filing.
-
-    Filers may skip levels, so an account's parent is its longest ancestor that the filing holds. An ordinary
-    filing is sorted to find it. A hot one uses a join, which costs more but spreads over any number of tasks.
-    """
-    numeric = ledger.filter(F.col("account_code").rlike(r"\A\d+\z"))
-    lengths = code_lengths(numeric) or [1]
-    return within_keys(
-        filed_lines(numeric),
-        FILING,
-        work=lambda lines: _unbalanced_parents(_parents_by_sorting(_balances(lines), lengths)),
-        hot_work=lambda lines: _unbalanced_parents(_parents_by_joining(_balances(lines), lengths)),
+    """The accounts whose balance differs from the sum of their direct children's in the same filing."""
+    lines = filed_lines(ledger.filter(F.col("account_code").rlike(r"\A\d+\z")))
+    parent = F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount")
+    return (
+        account_trees(lines, FILING, balance=total())
+        .filter("parent IS NOT NULL")
+        .groupBy(*FILING, *parent)
+        .agg(total("account.balance").alias("children_amount"), F.expr("count(*) AS child_count"))
+        .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
+        .filter("difference <> 0")
     )
 
 
@@ -72,62 +113,31 @@ def run_account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_rollup_check(read_table(spark, data_dir, "ledger_lines"))
 
 
-def _claims_by_leaf(lines: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each line reports to its own code and each prefix of it. A leaf is a code that hears from its own lines only."""
-    nodes = (
-        lines.distinct()
-        .withColumn("node", F.explode(code_prefixes(lengths)))
-        .groupBy(*FILING, "node")
-        .agg(
-            F.expr("count_if(is_claim AND node = account_code) AS claims"),
-            F.expr("sum(amount) FILTER (WHERE is_claim AND node = account_code) AS amount"),
-            F.expr("bool_and(node = account_code) AS is_leaf"),
-        )
-        .filter("claims > 0")
-    )
-    return nodes.groupBy(*FILING).agg(
-        F.expr("sum(claims) AS claims_count"),
-        total().alias("claims_total"),
-        F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
-        total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
-        total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
-    )
-
-
-def _balances(lines: DataFrame) -> DataFrame:
-    return lines.distinct().groupBy(*FILING, "account_code").agg(total().alias("balance"))
+def _parents_by_sorting(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An account spans the codes from its own to its own followed by the greatest byte, and the spans nest.
 
-
-def _unbalanced_parents(children: DataFrame) -> DataFrame:
-    parent = F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount")
+    So its depth is the number of spans that are open at its code, and its parent is the latest earlier account
+    that lies one level higher.
+    """
+    ends = "stack(2, binary(account_code), 1, concat(binary(account_code), X'FF'), -1) AS (place, step)"
+    so_far = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    as_child_and_as_parent = "stack(2, depth, account, NULL, depth + 1, NULL, account) AS (level, account, offered)"
     return (
-        children.groupBy(*FILING, *parent)
-        .agg(total("balance").alias("children_amount"), F.expr("count(*) AS child_count"))
-        .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
-        .filter("difference <> 0")
+        accounts.selectExpr(*keys, "account", ends)
+        .withColumn("depth", F.sum("step").over(so_far.partitionBy(*keys)))
+        .filter("step = 1")
+        .selectExpr(*keys, "place", as_child_and_as_parent)
+        .select(*keys, "account", F.last("offered", True).over(so_far.partitionBy(*keys, "level")).alias("parent"))
+        .filter("account IS NOT NULL")
     )
 
 
-def _parents_by_sorting(balances: DataFrame, lengths: list[int]) -> DataFrame:
-    """The accounts that have a ``parent``. In code order, an ancestor is the latest earlier code of its length."""
-    earlier = Window.partitionBy(*FILING).orderBy("account_code").rowsBetween(Window.unboundedPreceding, -1)
-    account = F.struct("account_code", "balance")
-    latest = {
-        f"latest_{length}": F.last(F.when(F.length("account_code") == length, account), ignorenulls=True).over(earlier)
-        for length in sorted(lengths, reverse=True)
-    }
-    ancestors = (F.when(F.startswith("account_code", f"{name}.account_code"), F.col(name)) for name in latest)
-    return balances.withColumns(latest).withColumn("parent", F.coalesce(*ancestors)).filter("parent IS NOT NULL")
-
-
-def _parents_by_joining(balances: DataFrame, lengths: list[int]) -> DataFrame:
-    """The accounts that have a ``parent``. Each looks up its own prefixes and keeps the longest that it finds."""
-    accounts = Lookup(balances, [*FILING, "account_code"])
-    ancestors = F.explode(F.array_remove(code_prefixes(lengths), F.col("account_code")))
-    children = accounts.table.select(*FILING, F.struct("account_code", "balance").alias("child"), ancestors)
+def _parents_by_joining(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each account looks up its own prefixes and keeps the longest that is another account."""
+    known = Lookup(accounts.toDF(*keys, "prefix", "found"), [*keys, "prefix"])
+    paths = with_prefixes(known.table.toDF(*keys, "account_code", "account"))
     return (
-        accounts.join_to(children.toDF(*FILING, "child", "account_code"), "inner", spread_by="child")
-        .groupBy(*FILING, "child")
-        .agg(F.expr("max(struct(account_code, balance)) AS parent"))
-        .select(*FILING, "child.balance", "parent")
+        known.join_to(paths, "inner", spread_by="account_code")
+        .groupBy(*keys, "account")
+        .agg(F.expr("max(found) FILTER (WHERE prefix <> account_code) AS parent"))
     )

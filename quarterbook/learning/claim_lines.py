@@ -7,7 +7,7 @@ leans on the estimate of the next shorter one, so a new account inherits what is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.accounts.tree import code_lengths, code_prefixes
+from quarterbook.accounts.tree import with_prefixes
 from quarterbook.functions.claims import is_expense_account, mentions_claims
 from quarterbook.functions.periods import quarter_index
 from quarterbook.operators.joins import lookup_join
@@ -25,7 +25,7 @@ def claim_probabilities(codes: DataFrame) -> DataFrame:
 
     The account's own lines have the last word, since a parent is often described unlike its sub-accounts.
     """
-    paths = codes.withColumn("prefix", F.explode(code_prefixes(code_lengths(codes))))
+    paths = with_prefixes(codes)
     subtrees = paths.groupBy("prefix").agg(F.expr("struct(sum(labelled) AS labelled, sum(claims) AS claims) AS seen"))
     from_root_down = f"""aggregate(
         array_append(sort_array(collect_list(struct(length(prefix), seen))).seen, struct(labelled, claims)), 0.5D,

@@ -3,40 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.accounts.tree import FILING, filed_lines
+from quarterbook.accounts.tree import FILING, filed_lines, readable_balances
 from quarterbook.functions.money import share_of, total
-from quarterbook.operators.ordering import rank_rows
-from quarterbook.operators.skew import within_keys
-from quarterbook.session import checkpoint_observed
+from quarterbook.operators.ordering import last_per_key, rank_rows
+from quarterbook.session import checkpoint
 from quarterbook.sources.tables import read_table
 
-# Accounts are grouped by their first three digits, so there are at most a thousand groups.
+# Accounts are grouped by their first one, two and three digits, so there are at most 1,110 groups.
 GROUP_DIGITS = 3
 
+_IS_NUMERIC = r"account_code RLIKE r'\A\d+\z'"
+
 
 def account_mix(ledger: DataFrame) -> DataFrame:
-    """The ``share`` of each account group in the absolute balances of each filing.
+    """The ``share`` of each account group in the absolute balances of each filing, for each number of ``digits``.
 
-    A group's own line counts if the filing has one, and its sub-accounts otherwise, so that filers who omit a
-    level of the tree get the same mix as those who list it.
+    A group's own line counts if the filing has one, and otherwise the top of each branch below it, so that filers
+    who omit a level of the tree get the same mix as those who list it.
     """
-    grouped = ledger.filter(F.col("account_code").rlike(rf"\A\d{{{GROUP_DIGITS},}}\z"))
-    return within_keys(filed_lines(grouped), FILING, _group_shares)
+    return (
+        readable_balances(filed_lines(ledger.filter(_IS_NUMERIC)), FILING)
+        .withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(GROUP_DIGITS))))
+        .filter("parent_digits < digits AND digits <= length(account_code)")
+        .groupBy(*FILING, "digits", F.expr("left(account_code, digits) AS account_group"))
+        .agg(F.abs(total("balance")).alias("volume"))
+        .filter("volume > 0")
+        .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(Window.partitionBy(*FILING, "digits"))))
+    )
 
 
 def score_unusual_filings(ledger: DataFrame) -> DataFrame:
     """Score each filing by the Hellinger distance of its mix from the mean mix of all filings, and rank them.
 
-    The score is 0 for the usual mix and nears 1 for accounts that nobody else uses. ``lead_account`` is the
-    group that the filing overweights most, with its share there and its usual share.
+    The score is 0 for the usual mix and nears 1 for accounts that nobody else uses. A filing is compared at the
+    finest level that it has, ``scored_digits``. ``lead_account`` is the group that it overweights most, with its
+    share there and its usual share. A filing that has no mix comes last, with an ``unscored_reason``.
     """
-    mix, overall = checkpoint_observed(account_mix(ledger), filings=F.round(F.sum("share")))
-    usual = mix.groupBy("account_group").agg((F.sum("share") / overall["filings"]).alias("usual_share"))
+    mix = checkpoint(account_mix(ledger))
+    # The shares of a level add up to the number of filings that have it.
+    usual = mix.groupBy("digits", "account_group").agg(F.sum("share").alias("shares"))
+    usual = usual.selectExpr("account_group", "shares / sum(shares) OVER (PARTITION BY digits) AS usual_share")
     lead = """max_by(struct(account_group AS lead_account, share AS lead_share, usual_share AS lead_usual_share),
                      struct(sqrt(share) - sqrt(usual_share), account_group))"""
-    scored = (
+    by_level = (
         mix.join(F.broadcast(usual), "account_group")
-        .groupBy(*FILING)
+        .groupBy(*FILING, F.col("digits").alias("scored_digits"))
         .agg(
             F.expr("count(*) AS group_count"),
             total("volume").alias("filed_volume"),
@@ -46,7 +57,11 @@ def score_unusual_filings(ledger: DataFrame) -> DataFrame:
         .select("*", "lead.*")
         .drop("lead")
     )
-    return rank_rows(scored, [F.desc("unusual_score"), *FILING], "unusual_rank")
+    filings = filed_lines(ledger).groupBy(*FILING).agg(F.expr(f"count_if({_IS_NUMERIC}) > 0 AS has_accounts"))
+    reason = "CASE WHEN NOT has_accounts THEN 'no_numeric_account' WHEN unusual_score IS NULL THEN 'no_amount' END"
+    scored = filings.join(last_per_key(by_level, FILING, ["scored_digits"]), list(FILING), "left")
+    explained = scored.withColumn("unscored_reason", F.expr(reason)).drop("has_accounts")
+    return rank_rows(explained, [F.desc_nulls_last("unusual_score"), *FILING], "unusual_rank")
 
 
 def run_score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +70,3 @@ def run_score_unusual_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     Auditors can start at the top, with the account group that stands out most. A filing's size plays no part.
     """
     return score_unusual_filings(read_table(spark, data_dir, "ledger_lines"))
-
-
-def _group_shares(lines: DataFrame) -> DataFrame:
-    own_line = F.when(F.length("account_code") == GROUP_DIGITS, F.col("amount"))
-    return (
-        lines.distinct()
-        .groupBy(*FILING, F.substring("account_code", 1, GROUP_DIGITS).alias("account_group"))
-        .agg(F.abs(F.coalesce(F.sum(own_line), F.sum("amount"))).alias("volume"))
-        .filter("volume > 0")
-        .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(Window.partitionBy(*FILING))))
-    )

@@ -152,7 +152,7 @@ def test_the_filing_with_a_planted_mix_ranks_first_whatever_the_sizes(spark):
         ("predict_filing_stop", "stop_probability BETWEEN 0 AND 1"),
         ("classify_claim_lines", "claim_probability BETWEEN 0 AND 1"),
         ("segment_insurers", "segment_no BETWEEN 1 AND 4"),
-        ("score_unusual_filings", "unusual_score BETWEEN 0 AND 1"),
+        ("score_unusual_filings", "coalesce(unusual_score BETWEEN 0 AND 1, unscored_reason IS NOT NULL)"),
     ],
 )
 def test_models_answer_for_every_awkward_row(spark, large_scale, awkward_dir, job, rule):

@@ -20,20 +20,22 @@ _ANCHOR_CHOICES = 8
 _ESTIMATE_FRACTION = 0.02
 
 
-def substring_join(texts: DataFrame, searches: DataFrame, wildcards: bool = False) -> DataFrame:
+def substring_join(texts: DataFrame, searches: DataFrame, wildcards: bool = False, together: str = "id") -> DataFrame:
     """Pair ``texts(id, text)`` with the distinct ``searches(search)`` that they contain: ``(search, id)``.
 
     With ``wildcards``, ``%`` in a search stands for any run of characters and ``_`` for exactly one.
-    Null texts and null searches match nothing.
+    Null texts and null searches match nothing. Texts that agree in ``together`` go to one task, so that their
+    matches can be counted there.
     """
     frequencies = _runs(texts.sample(_ESTIMATE_FRACTION, seed=0)).groupBy("run").count()
     anchors = (
-        lookup_join(_anchor_choices(searches, wildcards), frequencies, "run", "left", spread_by="search")
+        _anchor_choices(searches, wildcards)
+        .join(frequencies, "run", "left")
         .groupBy("search")
         .agg(F.expr("min_by(run, coalesce(count, 0)) AS run"))
     )
     # A text gives several runs per character, so the texts are dealt out by the work they cause, not by their size.
-    runs = _runs(texts.repartition(shuffle_partitions(texts.sparkSession), "id"))
+    runs = _runs(texts.repartition(shuffle_partitions(texts.sparkSession), together))
     is_match = fits_wildcards("text", "search") if wildcards else F.contains("text", "search")
     is_first_occurrence = F.expr("instr(text, run) = start")
     candidates = lookup_join(runs, anchors, "run", "inner", spread_by="id")

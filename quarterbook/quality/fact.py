@@ -90,19 +90,20 @@ def first_digit_audit(expenses: DataFrame, min_amounts: int = 110) -> DataFrame:
     """Test the first digits of each insurer's non-zero amounts against Benford's law.
 
     Invented, capped or repeated figures break it. ``excess_digit`` is the digit that is most over-represented.
-    The default ``min_amounts`` is where even a 9 is expected five times, as the chi-square test requires.
+    Every insurer of the fact gets a row, but below ``min_amounts`` it is not testable and ``is_suspect`` is null.
+    The default is where even a 9 is expected five times, as the chi-square test requires.
     """
     counts = (
-        expenses.filter("registry_id IS NOT NULL AND amount <> 0")
+        expenses.filter("registry_id IS NOT NULL")
         .withColumn("digit", F.expr("int(left(string(bigint(abs(amount) * 100)), 1))"))
         .groupBy("registry_id")
         .agg(
-            F.expr("count(*) AS amount_count"),
+            F.expr("count_if(amount <> 0) AS amount_count"),
             *(F.count_if(F.col("digit") == digit).alias(f"seen_{digit}") for digit in FIRST_DIGIT_SHARES),
         )
-        .filter(F.col("amount_count") >= min_amounts)
     )
-    expected = {digit: F.col("amount_count") * share for digit, share in FIRST_DIGIT_SHARES.items()}
+    is_testable = F.col("amount_count") >= min_amounts
+    expected = {digit: F.nullifzero("amount_count") * share for digit, share in FIRST_DIGIT_SHARES.items()}
     residuals = {digit: (F.col(f"seen_{digit}") - count) / F.sqrt(count) for digit, count in expected.items()}
     greatest = F.greatest(*(F.struct(residual, F.lit(digit).alias("digit")) for digit, residual in residuals.items()))
     return counts.select(
@@ -110,7 +111,8 @@ def first_digit_audit(expenses: DataFrame, min_amounts: int = 110) -> DataFrame:
         "amount_count",
         sum(residual**2 for residual in residuals.values()).alias("chi_square"),
         greatest["digit"].alias("excess_digit"),
-    ).withColumn("is_suspect", F.col("chi_square") > SUSPECT_CHI_SQUARE)
+        is_testable.alias("is_testable"),
+    ).withColumn("is_suspect", F.when(is_testable, F.col("chi_square") > SUSPECT_CHI_SQUARE))
 
 
 def run_find_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,6 @@ def run_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_first_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the insurers whose amounts start with digits that natural figures would not.
 
-    A suspect is a lead for auditors and no proof. Insurers with too few lines for the test are left out.
+    A suspect is a lead for auditors and no proof. Insurers with too few lines for the test get no verdict.
     """
     return first_digit_audit(read_table(spark, data_dir, "expenses"))

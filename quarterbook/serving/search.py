@@ -1,11 +1,11 @@
 """Searching insurers by name and paging through the matches. Case and accents never matter."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import folded
 from quarterbook.operators.joins import lookup_join
-from quarterbook.operators.ordering import number_rows, rank_rows
+from quarterbook.operators.ordering import rank_rows
 from quarterbook.operators.substring_search import substring_join
 from quarterbook.schemas import INSURER_ATTRIBUTES, INSURER_COLUMNS
 from quarterbook.session import checkpoint, output_folder
@@ -15,14 +15,12 @@ from quarterbook.sources.stored import set_aside
 from quarterbook.sources.tables import read_table, read_tables
 
 DEFAULT_PAGE_SIZE = 10
-# A request chooses its own page size. A longer page than this continues in further envelopes.
-ENVELOPE_SIZE = 1000
 
 _PAGE = ["search", "page_no", "page_size"]
 _IS_ACCEPTED = "page_no >= 1 AND page_size >= 0"
 # The search that matches every insurer. Folding leaves no capital letter, so no real search equals it.
 _EVERYTHING = "ALL"
-# Matches find their pages through an equi-join on blocks of this many positions.
+# Matches are counted in blocks of this many neighbouring insurers, and only blocks that a page shows are opened.
 _BLOCK = 256
 
 
@@ -31,12 +29,6 @@ def insurer_array() -> Column:
     return F.sort_array(F.collect_list(F.struct(*INSURER_COLUMNS)))
 
 
-def match_searches(searches: DataFrame, insurers: DataFrame, wildcards: bool = False) -> DataFrame:
-    """Pair each folded ``search`` with the ``registry_id`` of every insurer whose folded name contains it."""
-    names = insurers.select(F.col("registry_id").alias("id"), folded("legal_name").alias("text"))
-    return substring_join(names, searches, wildcards).withColumnRenamed("id", "registry_id")
-
-
 def list_requests(requests: DataFrame) -> DataFrame:
     """The requests for the insurer list, with defaults filled in."""
     defaults = {"search_text": "", "page_no": 1, "page_size": DEFAULT_PAGE_SIZE}
@@ -49,21 +41,20 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 
 def list_insurers(requests: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Answer every valid list request with an envelope: ``data``, ``total``, ``page``, ``limit`` and ``part``.
+    """Answer every valid list request with one envelope: ``data``, ``total``, ``page`` and ``limit``.
 
-    Most requests repeat a few searches. Each distinct search is therefore matched and ordered once, each
-    distinct page is put together once, and the requests are joined to the finished answers.
+    Most requests repeat a few searches. Each distinct search is therefore counted once, each distinct page is put
+    together once, and the requests are joined to the finished answers. The requested page size bounds an envelope.
     """
     search = F.when(F.col("search_text") == "", _EVERYTHING).otherwise(folded("search_text"))
     asked = checkpoint(list_requests(requests).filter(_IS_ACCEPTED).withColumn("search", search).drop("search_text"))
     answers = _answer_pages(asked.select(_PAGE).distinct(), insurers)
-    return lookup_join(asked, answers, _PAGE, "inner", spread_by="request_id").selectExpr(
+    return lookup_join(asked, answers, _PAGE, "left", spread_by="request_id").selectExpr(
         "request_id",
         "coalesce(data, array()) AS data",
-        "total",
+        "coalesce(total, 0) AS total",
         "page_no AS page",
         "page_size AS limit",
-        "coalesce(part, 1) AS part",
     )
 
 
@@ -71,10 +62,13 @@ def search_with_wildcards(requests: DataFrame, insurers: DataFrame) -> DataFrame
     """Count the matches of each distinct requested search, reading ``%`` and ``_`` as SQL wildcards."""
     searches = list_requests(requests).filter("search_text <> ''").select("search_text").distinct()
     searches = searches.withColumn("search", folded("search_text"))
+    names = insurers.select(F.col("registry_id").alias("id"), folded("legal_name").alias("text"))
+    has_plain_text = F.col("search").rlike("[^%_]")
     counts = (
-        match_searches(searches, insurers, wildcards=True)
+        substring_join(names, searches.filter(has_plain_text), wildcards=True)
         .groupBy("search")
-        .agg(F.expr("count(*) AS match_count"), F.expr("min(registry_id) AS first_registry_id"))
+        .agg(F.expr("count(*) AS match_count"), F.expr("min(id) AS first_registry_id"))
+        .unionByName(_count_by_length(searches.filter(~has_plain_text), names))
     )
     return searches.join(counts, "search", "left").drop("search").fillna({"match_count": 0})
 
@@ -102,7 +96,7 @@ def run_list_insurers(spark: SparkSession, data_dir: str, output_dir: str | None
     report_figures(spark, folder, rejected_requests=rejected)
     return published.selectExpr("*", "posexplode_outer(data) AS (place, insurer)").selectExpr(
         "request_id",
-        f"coalesce((part - 1) * {ENVELOPE_SIZE} + place + 1, 0) AS slot",
+        "coalesce(place + 1, 0) AS slot",
         "page AS page_no",
         "limit AS page_size",
         "total AS total_matches",
@@ -135,32 +129,78 @@ def run_paginate_insurers(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def _answer_pages(pages: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Give each distinct page the ``total`` of its search, and one row per ``part`` of its ``data``, null if empty."""
-    by_name = match_searches(pages.filter(F.col("search") != _EVERYTHING), insurers)
-    matches = checkpoint(by_name.union(insurers.select(F.lit(_EVERYTHING), "registry_id")))
+def _count_by_length(searches: DataFrame, names: DataFrame) -> DataFrame:
+    """Answer searches of wildcards alone, which fit every name with as many characters as they have ``_``."""
+    wanted = searches.selectExpr("search", "length(replace(search, '%', '')) AS size").distinct()
+    sizes = names.dropna().selectExpr("length(text) AS size", "id").union(wanted.selectExpr("size", "NULL"))
+    # There is one row for each length that occurs, so one task can sum them up.
+    at_least = (
+        sizes.groupBy("size")
+        .agg(F.expr("count(id) AS names"), F.expr("min(id) AS id"))
+        .selectExpr(
+            "size",
+            "sum(names) OVER (ORDER BY size DESC) AS match_count",
+            "min(id) OVER (ORDER BY size DESC) AS first_registry_id",
+        )
+    )
+    return wanted.join(at_least, "size").drop("size")
 
-    totals = matches.groupBy("search").agg(F.expr("count(*) AS total"))
-    pages = lookup_join(pages, totals, "search", "left", spread_by=_PAGE).fillna({"total": 0})
 
-    shown = _place_on_pages(number_rows(matches, ["search"], ["registry_id"], "position"), pages)
-    parts = (
-        lookup_join(shown, insurers, "registry_id", "inner", spread_by=_PAGE)
-        .groupBy(*_PAGE, F.expr(f"int((position - first) DIV {ENVELOPE_SIZE}) + 1 AS part"))
-        .agg(insurer_array().alias("data"))
+def _answer_pages(pages: DataFrame, insurers: DataFrame) -> DataFrame:
+    """The ``total`` and the ``data`` of each distinct page whose search has a match."""
+    blocks = checkpoint(
+        insurers.orderBy("registry_id").select(
+            *INSURER_COLUMNS,
+            folded("legal_name").alias("text"),
+            F.expr(f"monotonically_increasing_id() DIV {_BLOCK} AS block"),
+        )
     )
-    return pages.join(parts, _PAGE, "left")
+    is_match = (F.col("search") == _EVERYTHING) | F.contains("text", "search")
+    position = F.col("before") + F.row_number().over(Window.partitionBy(*_PAGE, "block").orderBy("registry_id"))
+    shown = F.when(F.expr("position BETWEEN first AND last"), F.struct(*INSURER_COLUMNS))
+    return (
+        _blocks_of_pages(pages, _count_by_block(pages, blocks))
+        .join(blocks, "block")
+        .filter(is_match)
+        .withColumn("position", position)
+        .groupBy(*_PAGE, "total")
+        .agg(F.sort_array(F.collect_list(shown)).alias("data"))
+    )
+
 
+def _count_by_block(pages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The number of ``matches`` of each search in each block, with those ``before`` it and their ``total``.
 
-def _place_on_pages(ordered: DataFrame, pages: DataFrame) -> DataFrame:
-    """Pair each ordered match with the requested pages that show its position."""
-    blocks = (
-        pages.selectExpr(
-            *_PAGE, "(page_no - 1L) * page_size + 1 AS first", "least(bigint(page_no) * page_size, total) AS last"
+    Matches are counted in the task that finds them, so they are never stored, shuffled or sorted one by one.
+    """
+    names = blocks.selectExpr("struct(block, registry_id) AS id", "text")
+    by_name = substring_join(names, pages.filter(F.col("search") != _EVERYTHING), together="id.block")
+    matches = by_name.select("search", "id.block").union(blocks.select(F.lit(_EVERYTHING), "block"))
+    return (
+        matches.groupBy("search", "block")
+        .agg(F.expr("count(*) AS matches"))
+        .selectExpr(
+            "*",
+            "sum(matches) OVER (PARTITION BY search ORDER BY block) - matches AS before",
+            "sum(matches) OVER (PARTITION BY search) AS total",
         )
-        .filter("first <= last")
-        .selectExpr("*", f"explode(sequence(first DIV {_BLOCK}, last DIV {_BLOCK})) AS block")
     )
-    matches = ordered.withColumn("block", F.expr(f"position DIV {_BLOCK}"))
-    is_shown = F.expr("position BETWEEN first AND last")
-    return lookup_join(matches, blocks, ["search", "block"], "inner", spread_by="position", condition=is_shown)
+
+
+def _blocks_of_pages(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """Pair each page with the blocks that hold its ``first`` to ``last`` match, by an equi-join on stretches.
+
+    A page that shows nothing still gets the nearest block, which tells it the total.
+    """
+    counts = checkpoint(counts)
+    stretches = f"explode(sequence((before + 1) DIV {_BLOCK}, (before + matches) DIV {_BLOCK})) AS stretch"
+    return (
+        pages.join(counts.filter("before = 0").select("search", "total"), "search")
+        .selectExpr("*", "(page_no - 1L) * page_size + 1 AS first", "bigint(page_no) * page_size AS last")
+        .selectExpr("* EXCEPT (total)", "least(first, total) AS low", "least(greatest(first, last), total) AS high")
+        .selectExpr("*", f"explode(sequence(low DIV {_BLOCK}, high DIV {_BLOCK})) AS stretch")
+        .join(counts.selectExpr("*", stretches), ["search", "stretch"])
+        .filter("before < high AND before + matches >= low")
+        # A page and a block may share two stretches, and are paired in the first.
+        .filter(f"stretch = greatest(low, before + 1) DIV {_BLOCK}")
+    )

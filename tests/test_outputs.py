@@ -9,7 +9,7 @@ from quarterbook.plans.enrich import run_enrich_and_validate
 from quarterbook.quality.deliveries import run_quality_summary
 from quarterbook.quality.fact import first_digit_audit
 from quarterbook.quality.ledgers import run_audit_ledger_amounts
-from quarterbook.serving.search import ENVELOPE_SIZE, run_list_insurers
+from quarterbook.serving.search import run_list_insurers
 from quarterbook.sources.files import read_figures
 from quarterbook.sources.stage_files import read_consolidated_file
 from quarterbook.sources.tables import read_table
@@ -57,20 +57,21 @@ def test_amounts_kept_just_under_a_limit_fail_the_first_digit_audit(spark):
     too_few = spark.range(109).selectExpr("3 AS registry_id", "7D AS amount")
     lines = natural.union(capped).union(too_few).selectExpr("registry_id", "CAST(amount AS DECIMAL(18,2)) AS amount")
     findings = {row.registry_id: row for row in first_digit_audit(lines).collect()}
-    assert {key: row.is_suspect for key, row in findings.items()} == {1: False, 2: True}
+    assert {key: row.is_suspect for key, row in findings.items()} == {1: False, 2: True, 3: None}
+    assert (findings[3].amount_count, findings[3].is_testable) == (109, False)
     assert findings[2].excess_digit == 4
 
 
-def test_list_envelopes_keep_nulls_and_split_a_huge_page(spark, tmp_path):
-    count, now = 2 * ENVELOPE_SIZE + 1, datetime(2025, 1, 1)
+def test_list_envelopes_keep_nulls_and_hold_a_huge_page_whole(spark, tmp_path):
+    count, now = 2001, datetime(2025, 1, 1)
     requests = [(1, now, "list", None, 2, 1), (2, now, "list", None, 1, 10**9), (3, now, "list", None, 0, 5)]
     data_dir = write_tables(tmp_path, insurers=[(key,) for key in range(count)], api_requests=requests)
     assert_expected_result("list_insurers", run_list_insurers(spark, data_dir, f"{tmp_path}/out"), data_dir)
 
     files = (tmp_path / "out" / "answers.json").glob("part-*")
     envelopes = [json.loads(line) for path in files for line in path.read_text().splitlines()]
-    small, *parts = sorted(envelopes, key=lambda envelope: (envelope["request_id"], envelope["part"]))
+    small, huge = sorted(envelopes, key=lambda envelope: envelope["request_id"])
     insurer = {"registry_id": 1, "cnpj": None, "legal_name": None, "modality": None, "state_code": None}
-    assert small == {"request_id": 1, "data": [insurer], "total": count, "page": 2, "limit": 1, "part": 1}
-    assert [len(part["data"]) for part in parts] == [ENVELOPE_SIZE, ENVELOPE_SIZE, 1]
+    assert small == {"request_id": 1, "data": [insurer], "total": count, "page": 2, "limit": 1}
+    assert [listed["registry_id"] for listed in huge["data"]] == list(range(count))
     assert read_figures(spark, f"{tmp_path}/out") == {"rejected_requests": 1}

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,25 @@ class Database:
                 raise
         return changed
 
-    def has_table(self, table: str) -> bool:
-        """Tell whether the current schema has the table, under the case that the database gives to names."""
+    def column_sizes(self, table: str) -> dict[str, int]:
+        """The declared size of each column of a table in the current schema; none if the table is missing."""
         with self._connection() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+            columns = catalog.getColumns(connection.getCatalog(), connection.getSchema(), name, None)
+            return {row.getString("COLUMN_NAME").lower(): row.getInt("COLUMN_SIZE") for row in _rows(columns)}
+
+    def longest_text(self) -> int:
+        """The greatest size that the database allows for a ``VARCHAR``."""
+        with self._connection() as connection:
+            types = _rows(connection.getMetaData().getTypeInfo())
+            return max(row.getInt("PRECISION") for row in types if row.getString("TYPE_NAME").upper() == "VARCHAR")
+
+    def widen(self, table: str, column: str, size: int) -> None:
+        """Raise the size of a text column."""
+        is_mysql = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+        change = f"MODIFY {column}" if is_mysql else f"ALTER COLUMN {column} SET DATA TYPE"
+        self.execute(f"ALTER TABLE {table} {change} VARCHAR({size})")
 
     @contextmanager
     def scratch_table(self, prefix: str, columns: Mapping[str, str]) -> Iterator[str]:
@@ -107,3 +121,9 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop by raising an exception.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def _rows(results: JavaObject) -> Iterator[JavaObject]:
+    """Step through a JDBC result set."""
+    while results.next():
+        yield results

@@ -22,11 +22,12 @@ def count_distinct_periods(lines: DataFrame, min_periods: int = 2) -> DataFrame:
 
 
 def consistently_above_mean(expenses: DataFrame, insurers: DataFrame, min_periods: int = 2) -> DataFrame:
-    """Insurers with a single line above the overall line mean in at least ``min_periods`` quarters."""
+    """Insurers with a single line above the overall line mean in ``min_periods`` quarters or more, most first."""
     return (
         count_distinct_periods(lines_above_global_mean(expenses), min_periods)
         .join(insurers, "registry_id")
         .selectExpr("registry_id", "legal_name", "state_code", "quarter_count AS quarters_above")
+        .orderBy(F.desc("quarters_above"), "registry_id")
     )
 
 

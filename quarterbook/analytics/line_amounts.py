@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import AMOUNT, mean_of
-from quarterbook.functions.periods import quarter_index
+from quarterbook.functions.periods import is_in_periods, quarter_index
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def clipped_line_mean(expenses: DataFrame, deviations: int = 3, max_passes: int
     """Each quarter's mean after repeatedly removing amounts beyond so many standard deviations from it.
 
     What remains of a quarter is always one range of amounts, so no lines are shuffled or stored between the
-    passes. Each pass scans the amounts, sums up only those that it removes, and subtracts them.
+    passes. Each pass scans the quarters that still change, and subtracts the amounts that it removes.
     """
     amounts = _with_cents(expenses)
     unsettled = _moments(amounts)
@@ -60,7 +60,8 @@ def clipped_line_mean(expenses: DataFrame, deviations: int = 3, max_passes: int
         if not unsettled:
             break
         narrower = {quarter: moments.narrow(kept[quarter], deviations) for quarter, moments in unsettled.items()}
-        removed = _moments(amounts.filter(_is_within(kept) & ~_is_within(kept | narrower)))
+        open_quarters = amounts.filter(is_in_periods(index // 4 * 10 + index % 4 + 1 for index in unsettled))
+        removed = _moments(open_quarters.filter(_is_within(kept) & ~_is_within(kept | narrower)))
         kept |= {quarter: narrower[quarter] for quarter in removed}
         unsettled = {quarter: unsettled[quarter].without(moments) for quarter, moments in removed.items()}
 

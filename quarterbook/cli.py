@@ -5,41 +5,52 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.analytics.answers import open_to_sql
 from quarterbook.catalog import jobs, options_of
 from quarterbook.errors import JobError, NotFoundError
 from quarterbook.plans.landing import IMPORTERS
-from quarterbook.plans.stages import STAGES, execute_stages
+from quarterbook.plans.load_files import load_stage_files
+from quarterbook.plans.stages import STAGES, Chain, landed_tables
 from quarterbook.serving.overview import expense_overview
 from quarterbook.serving.questions import insurer_history, insurer_page, lookup_insurer
 from quarterbook.session import build_session
 from quarterbook.sources.json_files import as_json
 from quarterbook.sources.stored import store
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, read_tables
+
+_SHOWN_ROWS = 50
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The commands ``import``, ``stages`` and ``ask``, and one command for each job with the job's own options."""
+    """The commands ``import``, ``stages``, ``load-files``, ``ask`` and ``sql``, and one command for each job."""
     parser = argparse.ArgumentParser(prog="quarterbook", description="Spark jobs for health insurers' filings.")
     commands = parser.add_subparsers(dest="command", metavar="<command>", required=True)
     _add_import(commands.add_parser("import", help="Build input tables from raw files."))
     _add_stages(commands.add_parser("stages", help="Run the stages from landed files to the warehouse, or one."))
+    _add_load_files(commands.add_parser("load-files", **_help_texts(load_stage_files)))
     _add_ask(commands.add_parser("ask", help="Put one question to a warehouse and print the answer as JSON."))
-    for name, job in jobs().items():
-        command = commands.add_parser(name, **_help_texts(job))
+    _add_sql(commands.add_parser("sql", help="Query the tables warehouse_insurers and warehouse_expenses."))
+    add_jobs(commands.add_parser, jobs())
+    return parser
+
+
+def add_jobs(add_command: Callable[..., argparse.ArgumentParser], named_jobs: Mapping[str, Callable]) -> None:
+    """Offer each job as a command, with the job's own options as flags."""
+    for name, job in named_jobs.items():
+        command = add_command(name, **_help_texts(job))
         command.set_defaults(execute=_execute_job, job=job)
         command.add_argument("--input", required=True, help="folder with the input tables")
-        command.add_argument("--output", help="folder for the job's files and its result; without it rows are shown")
+        _add_result_options(command)
         _add_options(command, job)
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quarterbook").setLevel(logging.INFO)
     try:
@@ -57,6 +68,7 @@ def _add_import(command: argparse.ArgumentParser) -> None:
         kind = kinds.add_parser(name, **_help_texts(importer))
         kind.add_argument("--input", required=True, help="file or folder to import")
         kind.add_argument("--output", required=True, help="data folder that receives the tables")
+        _add_options(kind, importer)
 
 
 def _add_stages(command: argparse.ArgumentParser) -> None:
@@ -64,6 +76,27 @@ def _add_stages(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="folder with listing_pages, ledger_archives and registry_files")
     command.add_argument("--output", required=True, help="folder for the stage files and the warehouse")
     command.add_argument("--stage", choices=list(STAGES), help="run only this stage, even if it has finished before")
+    _add_options(command, Chain)
+
+
+def _add_load_files(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(execute=_execute_load_files)
+    command.add_argument("--enriched", required=True, help="enriched stage file, or a folder of them")
+    command.add_argument("--consolidated", required=True, help="consolidated stage file, or a folder of them")
+    command.add_argument("--output", required=True, help="folder for the warehouse")
+    _add_options(command, load_stage_files)
+
+
+def _add_sql(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(execute=_execute_sql)
+    command.add_argument("statement", help="a query in Spark SQL")
+    command.add_argument("--input", required=True, help="output folder of a load, or a folder of input tables")
+    _add_result_options(command)
+
+
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="folder for the whole result and any other files; without it rows are shown")
+    command.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show; default: %(default)r")
 
 
 def _add_ask(command: argparse.ArgumentParser) -> None:
@@ -92,12 +125,30 @@ def _help_texts(function: Callable) -> dict[str, str]:
     return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
 
 
+def _given(function: Callable, options: argparse.Namespace) -> dict:
+    """The values of the function's optional parameters."""
+    given = vars(options) | {"output_dir": options.output}
+    return {name: given[name] for name in options_of(function)}
+
+
 def _execute_import(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(json.dumps(IMPORTERS[options.kind](spark, options.input, options.output), indent=2))
+    importer = IMPORTERS[options.kind]
+    print(json.dumps(importer(spark, options.input, options.output, **_given(importer, options)), indent=2))
 
 
 def _execute_stages(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(json.dumps(execute_stages(spark, options.input, options.output, options.stage), indent=2))
+    chain = Chain(landed_tables(spark, options.input), options.output, **_given(Chain, options))
+    print(json.dumps(chain.execute(options.stage), indent=2))
+
+
+def _execute_load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = options.enriched, options.consolidated, options.output
+    print(json.dumps(load_stage_files(spark, *paths, options.brazilian_amounts), indent=2))
+
+
+def _execute_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    open_to_sql(*read_tables(spark, options.input, "insurers", "expenses"))
+    _deliver(spark.sql(options.statement), options)
 
 
 def _execute_question(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,9 +172,11 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _execute_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    given = vars(options) | {"output_dir": options.output}
-    result = options.job(spark, options.input, **{name: given[name] for name in options_of(options.job)})
+    _deliver(options.job(spark, options.input, **_given(options.job, options)), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         store(result, f"{options.output}/results/{options.command}")
     else:
-        result.show(truncate=40)
+        result.show(options.rows, truncate=40)

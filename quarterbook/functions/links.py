@@ -1,6 +1,7 @@
 """Links of directory pages, found with regular expressions that run in linear time."""
 
 import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -44,9 +45,14 @@ def link_target(page_url: str, href: Column | str) -> Column:
     )
 
 
-def is_portal_root(url: Column | str) -> Column:
-    """Tell whether an address is just ``scheme://host/``."""
-    return F.regexp_like(url, F.lit(_ORIGIN + r"/\z"))
+def is_portal_root(url: Column | str, start_path: str = "/") -> Column:
+    """Tell whether an address is just ``scheme://host`` and the start path."""
+    return F.regexp_like(url, F.lit(_ORIGIN + re.escape(as_folder(start_path)) + r"\z"))
+
+
+def as_folder(path: str) -> str:
+    """A path with one slash at each end."""
+    return f"/{path.strip('/')}/" if path.strip("/") else "/"
 
 
 def _unescaped(text: Column) -> Column:

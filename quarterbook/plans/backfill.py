@@ -7,9 +7,9 @@ from quarterbook.functions.money import total
 from quarterbook.functions.periods import is_in_periods, period_key, quarter_in_name
 from quarterbook.plans.extract import extract_claims
 from quarterbook.schemas import QUARTER
-from quarterbook.session import output_folder
+from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import files
-from quarterbook.sources.archives import keep_downloads, newest_downloads
+from quarterbook.sources.archives import newest_downloads
 from quarterbook.sources.stored import QuarterTable, set_aside
 from quarterbook.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def backfill_archives(downloads: DataFrame, folder: str, quarters_per_step: int
     progress_file = f"{folder}/_backfill_progress.json"
     progress = files.read_note(spark, progress_file) or {}
 
-    current = with_period_from_url(keep_downloads(downloads, newest_downloads(downloads))).drop("landed_at")
+    current = checkpoint(with_period_from_url(newest_downloads(downloads)).drop("url"))
     fingerprint = F.expr("concat(count(*), ':', bit_xor(xxhash64(archive_id)))")
     wanted = dict(current.groupBy(period_key()).agg(fingerprint).collect())
     pending = sorted(key for key in wanted if progress.get(str(key)) != wanted[key])
@@ -53,7 +53,7 @@ def backfill_archives(downloads: DataFrame, folder: str, quarters_per_step: int
     line_count = fault_count = 0
     for start in range(0, len(pending), quarters_per_step):
         step = pending[start : start + quarters_per_step]
-        extract = extract_claims(current.filter(is_in_periods(step)))
+        extract = extract_claims(downloads, current.filter(is_in_periods(step)))
         line_count += claims.replace_quarters(extract.lines, step)
         fault_count += faults.replace_quarters(extract.faults, step)
         progress |= {str(key): wanted[key] for key in step}

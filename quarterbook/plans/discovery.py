@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.links import hrefs, is_portal_root, link_target
+from quarterbook.functions.links import as_folder, hrefs, is_portal_root, link_target
 from quarterbook.functions.periods import quarter_in_name
 from quarterbook.functions.text import has_suffix
 from quarterbook.operators.graphs import nearest_roots
@@ -56,17 +56,34 @@ def extract_links(fetches: DataFrame) -> DataFrame:
     return links_of(fetched_pages(fetches)).select("fetch_id", "link_no", "page_url", "href", "target_url")
 
 
-def find_dataset_dirs(pages: DataFrame, keywords: Sequence[str] = DATASET_KEYWORDS) -> DataFrame:
-    """For each portal among the :func:`current_pages`, the target of its first link that holds all keywords."""
+def find_dataset_dirs(pages: DataFrame, start_path: str = "/", keywords: Sequence[str] = DATASET_KEYWORDS) -> DataFrame:
+    """For each portal among the :func:`current_pages`, the target of its first link that holds all keywords.
+
+    A portal is the page at ``start_path`` of any host.
+    """
     first_match = F.get(F.filter("hrefs", lambda href: _holds_all(href, keywords)), 0)
     return (
-        pages.filter(is_portal_root("page_url"))
+        pages.filter(is_portal_root("page_url", start_path))
         .select(F.col("page_url").alias("portal_url"), first_match.alias("href"))
         .dropna()
         .select("portal_url", link_target("portal_url", "href").alias("dataset_url"))
     )
 
 
+def find_dead_portals(fetches: DataFrame, start_path: str = "/") -> DataFrame:
+    """The portals that lead to no dataset page, with the ``reason``. They would otherwise add nothing in silence."""
+    portal_fetches = fetches.filter(is_portal_root("url", start_path))
+    portals = portal_fetches.groupBy(F.expr("url AS portal_url")).agg(F.expr("count_if(http_status = 200) AS answers"))
+    answered = fetches.filter("http_status = 200").selectExpr("url AS dataset_url").distinct()
+    reason = """CASE WHEN answers = 0 THEN 'portal_not_fetched' WHEN dataset_url IS NULL THEN 'no_dataset_link'
+                     ELSE 'dataset_not_fetched' END AS reason"""
+    return (
+        portals.join(find_dataset_dirs(current_pages(portal_fetches), start_path), "portal_url", "left")
+        .join(answered, "dataset_url", "left_anti")
+        .selectExpr("portal_url", "dataset_url", reason)
+    )
+
+
 def find_year_dirs(pages: DataFrame) -> DataFrame:
     """The year folders that each of the :func:`current_pages` links to, taking that page as a dataset."""
     years = r"array_distinct(transform(filter(hrefs, href -> href RLIKE r'\A\d{4}/?\z'), href -> left(href, 4)))"
@@ -76,14 +93,15 @@ def find_year_dirs(pages: DataFrame) -> DataFrame:
 
 
 def build_period_manifest(
-    fetches: DataFrame, quarters: int | None = None, keywords: Sequence[str] = DATASET_KEYWORDS
+    fetches: DataFrame, quarters: int | None = None, start_path: str = "/", keywords: Sequence[str] = DATASET_KEYWORDS
 ) -> DataFrame:
     """Follow each portal's root, dataset and year pages to its quarter links, ZIP files or not.
 
     ``quarters`` keeps only the links of that many newest quarters of each portal.
     """
     # Dataset and year pages have the keywords in their own address. The markup of all three levels is read once.
-    pages = checkpoint(current_pages(fetches.filter(is_portal_root("url") | _holds_all(F.col("url"), keywords))))
+    is_on_the_way = is_portal_root("url", start_path) | _holds_all(F.col("url"), keywords)
+    pages = checkpoint(current_pages(fetches.filter(is_on_the_way)))
     year_pages = find_year_dirs(pages).join(pages, "page_url")
     links = (
         links_of(year_pages)
@@ -100,7 +118,7 @@ def build_period_manifest(
         recency = F.dense_rank().over(Window.partitionBy("dataset_url").orderBy(*map(F.desc, QUARTER)))
         links = links.withColumn("recency", recency).filter(F.col("recency") <= quarters).drop("recency")
     # Portals are joined last, so that a dataset which many of them link to is walked once.
-    portals = find_dataset_dirs(pages, keywords)
+    portals = find_dataset_dirs(pages, start_path, keywords)
     return lookup_join(portals, links.distinct(), "dataset_url", "inner", spread_by="portal_url").drop("dataset_url")
 
 
@@ -109,7 +127,7 @@ def pick_registry_files(fetches: DataFrame, folder: str = REGISTRY_FOLDER) -> Da
     greatest_csv = F.array_max(F.filter("hrefs", lambda href: has_suffix(href, "csv")))
     first_zip = F.get(F.filter("hrefs", lambda href: has_suffix(href, "zip")), 0)
     return (
-        current_pages(fetches.filter(F.col("url").endswith(folder)))
+        current_pages(fetches.filter(F.col("url").endswith(as_folder(folder))))
         .select("page_url", F.coalesce(greatest_csv, first_zip).alias("href"))
         .dropna()
         .withColumn("file_url", link_target("page_url", "href"))
@@ -166,38 +184,40 @@ def run_extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_links(read_table(spark, data_dir, "listing_pages"))
 
 
-def run_find_dataset_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_find_dataset_dir(spark: SparkSession, data_dir: str, start_path: str = "/") -> DataFrame:
     """Find the folder of accounting statements of each portal.
 
     A portal without a row here has moved or renamed that folder, and will contribute no archive.
     """
-    return find_dataset_dirs(current_pages(read_table(spark, data_dir, "listing_pages")))
+    return find_dataset_dirs(current_pages(read_table(spark, data_dir, "listing_pages")), start_path)
 
 
-def run_build_period_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_build_period_manifest(spark: SparkSession, data_dir: str, start_path: str = "/") -> DataFrame:
     """List the links of all quarters that each portal publishes.
 
     This is the download list for a backfill. One row per portal and quarter link.
     """
-    return build_period_manifest(read_table(spark, data_dir, "listing_pages"))
+    return build_period_manifest(read_table(spark, data_dir, "listing_pages"), start_path=start_path)
 
 
-def run_discover_latest_archives(spark: SparkSession, data_dir: str, quarters: int = 3) -> DataFrame:
+def run_discover_latest_archives(
+    spark: SparkSession, data_dir: str, quarters: int = 3, start_path: str = "/"
+) -> DataFrame:
     """List the links of each portal's newest quarters.
 
     This is the download list for the regular extract. Quarters are counted across year folders, and a quarter with
     several links keeps them all.
     """
-    return build_period_manifest(read_table(spark, data_dir, "listing_pages"), quarters)
+    return build_period_manifest(read_table(spark, data_dir, "listing_pages"), quarters, start_path)
 
 
-def run_pick_registry_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_pick_registry_file(spark: SparkSession, data_dir: str, registry_folder: str = REGISTRY_FOLDER) -> DataFrame:
     """Decide which of the files in each portal's registry folder to download.
 
     Editions carry their date in the name, so the greatest CSV name is the newest. A ZIP file is taken only where no
     CSV is offered.
     """
-    return pick_registry_files(read_table(spark, data_dir, "listing_pages"))
+    return pick_registry_files(read_table(spark, data_dir, "listing_pages"), registry_folder)
 
 
 def run_archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

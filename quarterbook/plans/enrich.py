@@ -1,5 +1,7 @@
 """The enrichment stage: registry attributes and the tax-id flag for each consolidated line."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from quarterbook.sources.layouts import ENRICHED_HEADER
 from quarterbook.sources.stage_files import write_stage_file
 from quarterbook.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 
 def registry_lookup(registry: DataFrame, first_only: bool = False) -> Lookup:
     """Prepare raw registry rows for :func:`enrich`. Unless ``first_only``, a repeated id multiplies its lines."""
     entries = registry_entries(registry, first_only).withColumnRenamed("legal_name", "registered_name")
-    return Lookup(entries, "registry_id")
+    lookup = Lookup(entries, "registry_id")
+    if not lookup.measured["rows"]:
+        log.warning("The registry has no usable entry, so every insurer gets N/D attributes.")
+    return lookup
 
 
 def enrich(lines: DataFrame, registry: Lookup, spread_by: Names | None = "line_no") -> DataFrame:

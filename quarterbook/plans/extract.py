@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_claims_line
 from quarterbook.functions.text import has_suffix
-from quarterbook.operators.joins import Lookup
 from quarterbook.plans.consolidate import parse_ledger, with_stand_ins, write_consolidated
 from quarterbook.plans.discovery import build_period_manifest
 from quarterbook.schemas import QUARTER
 from quarterbook.session import checkpoint_observed, output_folder
-from quarterbook.sources.archives import faults_of, newest_downloads, records_of, unpack_ledgers
+from quarterbook.sources.archives import faults_of, newest_downloads, records_of, unpack_chosen, unpack_ledgers
 from quarterbook.sources.files import report_figures
 from quarterbook.sources.layouts import LEDGER_LAYOUT
 from quarterbook.sources.stored import set_aside
@@ -32,32 +31,33 @@ class Extract(NamedTuple):
     has_lines: bool
 
 
-def extract_claims(downloads: DataFrame) -> Extract:
-    """Unpack the downloads once, keeping only the id and amount of each claims line, and all faults."""
-    is_fault = F.col("error_kind").isNotNull()
-    kept = (
-        parse_ledger(unpack_ledgers(downloads).filter(is_fault | is_claims_line()))
-        .withColumn("url", F.when(is_fault, F.col("url")))
-        .drop(*LEDGER_LAYOUT.aliases, "has_description")
+def extract_claims(downloads: DataFrame, chosen: DataFrame) -> Extract:
+    """Unpack the chosen downloads once, keeping only the id and amount of each claims line, and all faults.
+
+    ``chosen`` has ``archive_id``, ``landed_at`` and whatever else the lines and faults are to be stamped with.
+    """
+    kept, counted = checkpoint_observed(
+        unpack_chosen(downloads, chosen, _claims_and_faults), lines=F.expr("count_if(error_kind IS NULL)")
     )
-    kept, counted = checkpoint_observed(kept, lines=F.count_if(~is_fault))
-    identifying = [column for column in downloads.columns if column not in ("url", "file_bytes")]
+    identifying = chosen.drop("landed_at").columns
     return Extract(records_of(kept).drop("url"), faults_of(kept, *identifying), counted["lines"] > 0)
 
 
-def extract_latest_claims(fetches: DataFrame, downloads: DataFrame, quarters: int = 3) -> Extract:
+def extract_latest_claims(
+    fetches: DataFrame, downloads: DataFrame, quarters: int = 3, start_path: str = "/"
+) -> Extract:
     """The consolidated claims lines behind each portal's newest quarter links.
 
     Only the newest download of a link counts; if it is unreadable, an older one does not stand in. Downloads
-    are chosen by their metadata, so the others are never unpacked.
+    are chosen by their metadata, so the others are neither unpacked nor shuffled.
     """
-    links = build_period_manifest(fetches, quarters).filter(has_suffix("url", "zip"))
-    chosen = Lookup(links.join(newest_downloads(downloads), "url").drop("url", "landed_at"), "archive_id")
-    extract = extract_claims(chosen.join_to(downloads.drop("landed_at"), "left_semi", spread_by=None))
-    lines = with_stand_ins(chosen.join_to(extract.lines, "inner", spread_by=RECORD_KEY)).select(
+    links = build_period_manifest(fetches, quarters, start_path).filter(has_suffix("url", "zip"))
+    extract = extract_claims(downloads, links.join(newest_downloads(downloads), "url").drop("url"))
+    lines = with_stand_ins(extract.lines).select(
         "portal_url", *RECORD_KEY, *QUARTER, "period_label", "registry_id", "cnpj", "legal_name", "amount"
     )
-    return extract._replace(lines=lines)
+    # Several links may lead to one download, whose faults still count once.
+    return extract._replace(lines=lines, faults=faults_of(extract.faults, "archive_id").distinct())
 
 
 def write_extract(extract: Extract, folder: str) -> dict:
@@ -70,7 +70,7 @@ def write_extract(extract: Extract, folder: str) -> dict:
 
 
 def run_extract_latest_claims(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = 3, start_path: str = "/"
 ) -> DataFrame:
     """Run the extract stage: from listing pages and archives to the claims of the newest quarters.
 
@@ -78,6 +78,16 @@ def run_extract_latest_claims(
     ``quarantine/archives`` and the counts.
     """
     folder = output_folder(spark, "extract_latest_claims", output_dir)
-    extract = extract_latest_claims(*read_tables(spark, data_dir, "listing_pages", "ledger_archives"), quarters)
+    fetches, downloads = read_tables(spark, data_dir, "listing_pages", "ledger_archives")
+    extract = extract_latest_claims(fetches, downloads, quarters, start_path)
     report_figures(spark, folder, **write_extract(extract, folder))
     return extract.lines
+
+
+def _claims_and_faults(downloads: DataFrame) -> DataFrame:
+    is_fault = F.col("error_kind").isNotNull()
+    return (
+        parse_ledger(unpack_ledgers(downloads).filter(is_fault | is_claims_line()))
+        .withColumn("url", F.when(is_fault, F.col("url")))
+        .drop(*LEDGER_LAYOUT.aliases, "has_description")
+    )

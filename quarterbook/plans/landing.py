@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.errors import JobError, MissingInputError
+from quarterbook.functions.links import as_folder
 from quarterbook.functions.periods import quarter_in_name
 from quarterbook.functions.text import has_suffix
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import Lookup
 from quarterbook.plans.backfill import with_period_from_url
 from quarterbook.plans.discovery import REGISTRY_FOLDER
 from quarterbook.schemas import TABLE_SCHEMAS
@@ -28,17 +29,17 @@ from quarterbook.sources.tables import DOWNLOAD_KEYS, read_table, table_path
 LISTING_FILE = "index.html"
 
 
-def import_mirror(spark: SparkSession, source: str, data_dir: str) -> dict:
+def import_mirror(spark: SparkSession, source: str, data_dir: str, registry_folder: str = REGISTRY_FOLDER) -> dict:
     """Add the pages, archives and registry files of mirrored portals, laid out as <host>/<path>.
 
     A file is added once for each modification time, so a refreshed mirror can be imported again and the
-    streaming jobs see only what is new in it.
+    streaming jobs see only what is new in it. The files below any folder named ``registry_folder`` are registries.
     """
     if not files.exists(spark, source):
         raise MissingInputError(f"The mirror {source} is missing.")
     host_and_path = F.substr("url", F.lit(len(files.qualified(spark, source)) + 2))
     landed = landed_files(spark, source, "download_id").withColumn("url", F.concat(F.lit("https://"), host_and_path))
-    is_page, is_registry = F.col("url").endswith(f"/{LISTING_FILE}"), F.col("url").contains(REGISTRY_FOLDER)
+    is_page, is_registry = F.col("url").endswith(f"/{LISTING_FILE}"), F.col("url").contains(as_folder(registry_folder))
     as_fetch = {
         "url": F.left("url", F.length("url") - len(LISTING_FILE)),
         "fetched_at": F.col("landed_at"),
@@ -67,8 +68,12 @@ def import_ledgers(spark: SparkSession, source: str, data_dir: str) -> dict:
 
 
 def import_registry(spark: SparkSession, source: str, data_dir: str) -> dict:
-    """Create registry_rows from one plain registry file."""
-    return {"registry_rows": _create(read_registry_csv(spark, source), data_dir, "registry_rows")}
+    """Create registry_rows from one plain registry file, setting aside the records that have too many fields."""
+    rows, skipped = read_registry_csv(spark, source)
+    return {
+        "registry_rows": _create(rows, data_dir, "registry_rows"),
+        "skipped_records": set_aside(skipped, f"{data_dir}/quarantine/registry"),
+    }
 
 
 def import_consolidated(spark: SparkSession, source: str, data_dir: str) -> dict:
@@ -97,8 +102,9 @@ def _append_new_downloads(downloads: DataFrame, data_dir: str, name: str) -> int
     spark, key = downloads.sparkSession, DOWNLOAD_KEYS[name]
     downloads = downloads.withColumnRenamed("download_id", key)
     if files.exists(spark, table_path(data_dir, name)):
-        known = read_table(spark, data_dir, name).select(key)
-        downloads = lookup_join(downloads, known, key, "left_anti", spread_by=None)
+        new = Lookup(downloads.select(key).join(read_table(spark, data_dir, name), key, "left_anti"), key)
+        # Sifting first keeps the bytes of known files out of the join.
+        downloads = new.join_to(new.sift(downloads), "left_semi", spread_by=None)
     return _append(downloads, data_dir, name)
 
 

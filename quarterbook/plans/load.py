@@ -13,14 +13,14 @@ from quarterbook.functions.insurers import clean_state_code
 from quarterbook.functions.money import total
 from quarterbook.functions.periods import is_in_periods
 from quarterbook.operators.columns import require_columns, union_all
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import Lookup, lookup_join
 from quarterbook.operators.ordering import first_per_key
 from quarterbook.operators.quarters import latest_periods, period_keys
 from quarterbook.plans.consolidate import drop_missing_ids, first_line_per_name, parse_staged
 from quarterbook.plans.enrich import enrich, registry_lookup
 from quarterbook.quality.constraints import mark_orphans, warehouse_size_violations
 from quarterbook.schemas import INSURER_ATTRIBUTES, INSURER_COLUMNS, QUARTER
-from quarterbook.session import checkpoint, output_folder
+from quarterbook.session import checkpoint, materialize, output_folder
 from quarterbook.sources.files import list_names, report_figures
 from quarterbook.sources.stored import set_aside, store
 from quarterbook.sources.tables import read_table, read_tables, seed_warehouse
@@ -38,21 +38,21 @@ def build_insurer_dimension(enriched: DataFrame, order: Sequence[str] = ("line_n
     return first.select(*INSURER_COLUMNS).withColumn("state_code", clean_state_code())
 
 
-def insurers_of_staged(lines: DataFrame, registry: DataFrame) -> DataFrame:
+def insurers_of_staged(lines: DataFrame, registry: Lookup) -> DataFrame:
     """The dimension of staged lines. Only the first line of each staged name needs to meet the registry."""
-    return build_insurer_dimension(enrich(first_line_per_name(lines), registry_lookup(registry, first_only=True)))
+    return build_insurer_dimension(enrich(first_line_per_name(lines), registry))
 
 
 def load_star_schema(
     warehouse: Warehouse, insurers: DataFrame, lines: DataFrame, line_key: Sequence[str] = ("line_no",)
 ) -> dict:
-    """Add the new ``insurers``, then replace the quarters of the ``lines`` that have an id. Returns the counts.
+    """Add the new ``insurers``, then replace the quarters of the ``lines``. Returns the counts.
 
     The lines are the un-enriched ones, so a repeated registry id never multiplies the fact. Values beyond the
     declared column sizes are listed in a table beside the warehouse's own, and loaded uncut.
     """
     insurers = checkpoint(insurers)
-    fact = build_expense_fact(drop_missing_ids(lines), line_key)
+    fact = build_expense_fact(lines, line_key)
     oversized = set_aside(warehouse_size_violations(insurers, fact), f"{warehouse.path}/size_violations")
     added = warehouse.add_insurers(insurers)
     warehouse.require_known_insurers(fact)
@@ -61,13 +61,17 @@ def load_star_schema(
 
 
 def load_staged(staged: DataFrame, registry: DataFrame, folder: str) -> Warehouse:
-    """Load a staged delivery into the folder's warehouse, setting aside its lines without an id."""
+    """Load a staged delivery into the folder's warehouse, setting aside its lines without an id.
+
+    The delivery is scanned and parsed once. Later steps read only the columns of that table that they need.
+    """
     spark = staged.sparkSession
-    warehouse = Warehouse(spark, folder)
-    lines = parse_staged(staged)
+    warehouse, entries = Warehouse(spark, folder), registry_lookup(registry, first_only=True)
+    # Only the lines that are set aside need their amount as it was written.
+    lines = materialize(parse_staged(staged).withColumn("amount_text", F.expr("nvl2(registry_id, NULL, amount_text)")))
     without_id = set_aside(lines.filter("registry_id IS NULL").select(*staged.columns), f"{folder}/quarantine/staged")
-    counts = load_star_schema(warehouse, insurers_of_staged(lines, registry), lines)
-    report_figures(spark, folder, **counts, lines_without_id=without_id)
+    counts = load_star_schema(warehouse, insurers_of_staged(lines, entries), drop_missing_ids(lines))
+    report_figures(spark, folder, **counts, lines_without_id=without_id, registry_entries=entries.measured["rows"])
     return warehouse
 
 
@@ -121,7 +125,7 @@ def run_build_insurer_dimension(spark: SparkSession, data_dir: str) -> DataFrame
     Nothing is written, so the cleaned attributes can be checked before they are stored for good.
     """
     staged, registry = read_tables(spark, data_dir, "staged_expenses", "registry_rows")
-    return insurers_of_staged(parse_staged(staged), registry)
+    return insurers_of_staged(parse_staged(staged), registry_lookup(registry, first_only=True))
 
 
 def run_load_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

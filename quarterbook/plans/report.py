@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import TOTAL, total
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_rows
 from quarterbook.plans.consolidate import parse_staged
 from quarterbook.plans.enrich import enrich_and_validate
@@ -44,7 +43,7 @@ def expense_report(enriched: DataFrame) -> DataFrame:
     if set(QUARTER) <= set(enriched.columns):
         sums = checkpoint(enriched.groupBy(*REPORT_KEY, *QUARTER).agg(total().alias("amount")))
         stats = quarterly_stats(quarterly_totals(sums))
-        report = lookup_join(total_by_insurer(sums), stats, NAME_AND_STATE, "left", spread_by="cnpj")
+        report = total_by_insurer(sums).join(stats, list(NAME_AND_STATE), "left")
     else:
         report = total_by_insurer(enriched)
     return rank_rows(report, [F.desc("total_amount"), *REPORT_KEY], "report_rank")

@@ -1,20 +1,21 @@
 """The whole chain, from landed pages and files to the report and the warehouse, restartable by stage.
 
-Stages hand typed Parquet tables to each other and also write the exchange files. A finished stage leaves a
-marker with the size of its input tables and the run of the stage it read from. It is due again when either has
-changed, so the same command resumes a stopped run and refreshes everything after new downloads have landed.
+Stages hand typed Parquet tables to each other and also write the exchange files. A finished stage leaves a marker
+with its settings, a fingerprint of the files of its input tables, and the run of the stage it read from. It is due
+again when any of them has changed, so the same command resumes a stopped run and refreshes a finished one.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.errors import MissingInputError
-from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import rank_rows
-from quarterbook.plans.discovery import pick_registry_files
+from quarterbook.plans.consolidate import drop_missing_ids
+from quarterbook.plans.discovery import REGISTRY_FOLDER, find_dead_portals, pick_registry_files
 from quarterbook.plans.enrich import enrich_and_validate, require_registry, write_enriched
 from quarterbook.plans.extract import RECORD_KEY, extract_latest_claims, write_extract
 from quarterbook.plans.load import build_insurer_dimension, load_star_schema
@@ -22,9 +23,9 @@ from quarterbook.plans.report import expense_report, write_report
 from quarterbook.schemas import INSURER_COLUMNS
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import files
-from quarterbook.sources.archives import faults_of, newest_downloads, records_of, unpack_registries
+from quarterbook.sources.archives import faults_of, newest_downloads, records_of, unpack_chosen, unpack_registries
 from quarterbook.sources.stored import set_aside, store
-from quarterbook.sources.tables import read_tables, table_path
+from quarterbook.sources.tables import DOWNLOAD_KEYS, read_table
 from quarterbook.sources.warehouse import Warehouse
 
 _CONSOLIDATED = """
@@ -39,117 +40,150 @@ STAGE_TABLES = {
 }
 
 
+class Chain:
+    """One run of the stages into an output ``folder``.
+
+    ``tables`` are the file scans of ``listing_pages``, ``ledger_archives`` and ``registry_files``. A portal is the
+    page at ``start_path`` of a host, its registry lies in a folder named ``registry_folder``, and its newest
+    ``quarters`` count.
+    """
+
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        folder: str,
+        start_path: str = "/",
+        registry_folder: str = REGISTRY_FOLDER,
+        quarters: int = 3,
+    ):
+        self.spark = tables["listing_pages"].sparkSession
+        self.tables, self.folder = tables, folder
+        self.settings = {"start_path": start_path, "registry_folder": registry_folder, "quarters": quarters}
+        self._fingerprint = cache(lambda table: files.fingerprint(tables[table]))
+
+    def execute(self, only: str | None = None) -> dict:
+        """Run the stages that are due, in order, or just the one named. Returns the row counts per stage."""
+        counts = {}
+        for name in [only] if only else STAGES:
+            finished = None if only else self.finished_run(name)
+            counts[name] = (finished or self._execute_stage(name))["counts"]
+        return files.report_figures(self.spark, self.folder, **counts)
+
+    def finished_run(self, name: str) -> dict | None:
+        """The stage's marker, if the stage has finished and nothing that it depends on has changed since."""
+        marker = files.read_note(self.spark, self._marker_path(name))
+        return marker if marker and marker["inputs"] == self._inputs(name) else None
+
+    def read(self, name: str) -> DataFrame:
+        """Read the table that a stage left in the output folder."""
+        path = f"{self.folder}/{name}.parquet"
+        if not files.exists(self.spark, path):
+            raise MissingInputError(f"The {name} table is missing at {path}; run the stage that writes it first.")
+        return self.spark.read.schema(STAGE_TABLES[name]).parquet(path)
+
+    def _execute_stage(self, name: str) -> dict:
+        stage, inputs = STAGES[name], self._inputs(name)
+        if stage.after and not inputs[stage.after]:
+            raise MissingInputError(f"The {name} stage reads the output of the {stage.after} stage; run that first.")
+        # Clearing the marker first keeps half-replaced output from passing for finished after a stop.
+        files.write_note(self.spark, self._marker_path(name), {})
+        counts = stage.run(self, *map(self.tables.get, stage.tables), *map(self.settings.get, stage.settings))
+        marker = {"run_id": uuid.uuid4().hex, "inputs": inputs, "counts": counts}
+        files.write_note(self.spark, self._marker_path(name), marker)
+        return marker
+
+    def _inputs(self, name: str) -> dict:
+        """What the stage would work from now: its tables, its settings and the current run of the stage before."""
+        stage = STAGES[name]
+        inputs = {table: self._fingerprint(table) for table in stage.tables}
+        inputs |= {setting: self.settings[setting] for setting in stage.settings}
+        if stage.after:
+            source = self.finished_run(stage.after)
+            inputs[stage.after] = source["run_id"] if source else None
+        return inputs
+
+    def _marker_path(self, name: str) -> str:
+        return f"{self.folder}/_stages/{name}.json"
+
+
 class Stage(NamedTuple):
     """One step of the chain.
 
-    ``run`` takes ``(spark, data_dir, folder)`` and returns its row counts. It reads the input ``tables`` and
-    the output of the stage that it comes ``after``.
+    ``run`` takes the chain, then the input ``tables`` and the ``settings`` named here, and returns its row counts.
+    It also reads the output of the stage that it comes ``after``.
     """
 
-    run: Callable[[SparkSession, str, str], dict]
+    run: Callable[..., dict]
     tables: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
     after: str | None = None
 
 
-def unpack_chosen_registries(fetches: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Records and faults of the newest download of the registry file that each portal offers."""
-    urls = pick_registry_files(fetches).selectExpr("file_url AS url").distinct()
-    chosen = newest_downloads(downloads, "file_id").join(urls, "url").select("file_id")
-    return unpack_registries(lookup_join(downloads.drop("landed_at"), chosen, "file_id", "left_semi", spread_by=None))
+def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three tables of a data folder that the chain starts from."""
+    return {name: read_table(spark, data_dir, name) for name in DOWNLOAD_KEYS}
 
 
-def read_stage_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table that a stage left in the output folder."""
-    path = f"{folder}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise MissingInputError(f"The {name} table is missing at {path}; run the stage that writes it first.")
-    return spark.read.schema(STAGE_TABLES[name]).parquet(path)
+def unpack_chosen_registries(fetches: DataFrame, downloads: DataFrame, folder: str = REGISTRY_FOLDER) -> DataFrame:
+    """Records and faults of the newest download of the registry file that each portal offers."""
+    urls = pick_registry_files(fetches, folder).selectExpr("file_url AS url").distinct()
+    chosen = newest_downloads(downloads, "file_id").join(urls, "url").drop("url")
+    return unpack_chosen(downloads, chosen, unpack_registries, "file_id")
 
 
-def _extract(spark: SparkSession, data_dir: str, folder: str) -> dict:
-    extract = extract_latest_claims(*read_tables(spark, data_dir, "listing_pages", "ledger_archives"))
-    return write_extract(extract._replace(lines=store(extract.lines, f"{folder}/consolidated.parquet")), folder)
+def _extract(chain: Chain, fetches: DataFrame, downloads: DataFrame, quarters: int, start_path: str) -> dict:
+    dead_portals = set_aside(find_dead_portals(fetches, start_path), f"{chain.folder}/quarantine/portals")
+    extract = extract_latest_claims(fetches, downloads, quarters, start_path)
+    stored = extract._replace(lines=store(extract.lines, f"{chain.folder}/consolidated.parquet"))
+    return {**write_extract(stored, chain.folder), "portals_without_dataset": dead_portals}
 
 
-def _enrich(spark: SparkSession, data_dir: str, folder: str) -> dict:
-    lines = read_stage_table(spark, folder, "consolidated")
-    unpacked = checkpoint(unpack_chosen_registries(*read_tables(spark, data_dir, "listing_pages", "registry_files")))
-    faults = set_aside(faults_of(unpacked, "file_id"), f"{folder}/quarantine/registry_files")
+def _enrich(chain: Chain, fetches: DataFrame, downloads: DataFrame, registry_folder: str) -> dict:
+    lines = chain.read("consolidated")
+    unpacked = checkpoint(unpack_chosen_registries(fetches, downloads, registry_folder))
+    faults = set_aside(faults_of(unpacked, "file_id"), f"{chain.folder}/quarantine/registry_files")
     registry = rank_rows(require_registry(records_of(unpacked)), ["file_id", "record_no"], "line_no")
-    enriched = store(enrich_and_validate(lines, registry, spread_by=RECORD_KEY), f"{folder}/enriched.parquet")
-    return {**write_enriched(lines, enriched, folder), "registry_faults": faults}
+    enriched = store(enrich_and_validate(lines, registry, spread_by=RECORD_KEY), f"{chain.folder}/enriched.parquet")
+    return {**write_enriched(lines, enriched, chain.folder), "registry_faults": faults}
 
 
-def _report(spark: SparkSession, data_dir: str, folder: str) -> dict:
-    report = expense_report(read_stage_table(spark, folder, "enriched"))
-    write_report(report, folder)
-    return {"report_rows": store(report, f"{folder}/report.parquet").count()}
+def _report(chain: Chain) -> dict:
+    report = expense_report(chain.read("enriched"))
+    write_report(report, chain.folder)
+    return {"report_rows": store(report, f"{chain.folder}/report.parquet").count()}
 
 
-def _load(spark: SparkSession, data_dir: str, folder: str) -> dict:
-    entries = read_stage_table(spark, folder, "enriched").select(*INSURER_COLUMNS, "registry_line_no").distinct()
+def _load(chain: Chain) -> dict:
+    entries = chain.read("enriched").select(*INSURER_COLUMNS, "registry_line_no").distinct()
     return load_star_schema(
-        Warehouse(spark, folder),
+        Warehouse(chain.spark, chain.folder),
         build_insurer_dimension(entries, order=["registry_line_no"]),
-        read_stage_table(spark, folder, "consolidated"),
+        drop_missing_ids(chain.read("consolidated")),
         line_key=[*RECORD_KEY, "portal_url", "period_label"],
     )
 
 
 STAGES = {
-    "extract": Stage(_extract, tables=("listing_pages", "ledger_archives")),
-    "enrich": Stage(_enrich, tables=("listing_pages", "registry_files"), after="extract"),
+    "extract": Stage(_extract, ("listing_pages", "ledger_archives"), ("quarters", "start_path")),
+    "enrich": Stage(_enrich, ("listing_pages", "registry_files"), ("registry_folder",), after="extract"),
     "report": Stage(_report, after="enrich"),
     "load": Stage(_load, after="enrich"),
 }
 
 
-def finished_run(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict | None:
-    """The stage's marker, if the stage has finished and nothing that it reads has changed since."""
-    marker = files.read_note(spark, _marker_path(folder, name))
-    return marker if marker and marker["inputs"] == _inputs(spark, data_dir, folder, name) else None
-
-
-def execute_stage(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict:
-    """Run one stage, finished or not, and return its marker."""
-    stage, inputs = STAGES[name], _inputs(spark, data_dir, folder, name)
-    if stage.after and not inputs[stage.after]:
-        raise MissingInputError(f"The {name} stage reads the output of the {stage.after} stage; run that first.")
-    # Clearing the marker first keeps half-replaced output from passing for finished after a stop.
-    files.write_note(spark, _marker_path(folder, name), {})
-    marker = {"run_id": uuid.uuid4().hex, "inputs": inputs, "counts": stage.run(spark, data_dir, folder)}
-    files.write_note(spark, _marker_path(folder, name), marker)
-    return marker
-
-
-def execute_stages(spark: SparkSession, data_dir: str, folder: str, only: str | None = None) -> dict:
-    """Run the stages that are due, in order, or just the one named. Returns the row counts per stage."""
-    counts = {}
-    for name in [only] if only else STAGES:
-        finished = None if only else finished_run(spark, data_dir, folder, name)
-        counts[name] = (finished or execute_stage(spark, data_dir, folder, name))["counts"]
-    return files.report_figures(spark, folder, **counts)
-
-
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_path: str = "/",
+    registry_folder: str = REGISTRY_FOLDER,
+    quarters: int = 3,
+) -> DataFrame:
     """Go from landed pages and files to the report and the warehouse, and return the report.
 
     Runs extract, enrichment, report and load, skipping each stage whose output is still current.
     """
     folder = output_folder(spark, "all_stages", output_dir)
-    execute_stages(spark, data_dir, folder)
-    return read_stage_table(spark, folder, "report")
-
-
-def _inputs(spark: SparkSession, data_dir: str, folder: str, name: str) -> dict:
-    """What the stage would read now: the bytes in each table, and the current run of the stage before it, if any."""
-    stage = STAGES[name]
-    inputs = {table: files.size(spark, table_path(data_dir, table)) for table in stage.tables}
-    if stage.after:
-        source = finished_run(spark, data_dir, folder, stage.after)
-        inputs[stage.after] = source["run_id"] if source else None
-    return inputs
-
-
-def _marker_path(folder: str, name: str) -> str:
-    return f"{folder}/_stages/{name}.json"
+    chain = Chain(landed_tables(spark, data_dir), folder, start_path, registry_folder, quarters)
+    chain.execute()
+    return chain.read("report")

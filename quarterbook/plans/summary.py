@@ -1,15 +1,21 @@
-"""A stored summary per insurer and quarter that is kept current from newly loaded lines alone."""
+"""A stored summary per insurer and quarter that is kept current from newly loaded lines alone.
 
-from datetime import datetime, timedelta
+The fact is tracked in parts: the lines that one file holds for one quarter and one delivery, which is a calendar
+year of load times. Each version of the summary has its own list of the parts that it includes. The list is written
+first and counts once its version does, so a rerun after a stop loses and doubles nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.functions.money import total
+from quarterbook.functions.periods import period_key
+from quarterbook.operators.joins import Lookup
 from quarterbook.schemas import QUARTER
-from quarterbook.session import output_folder
-from quarterbook.sources.files import report_figures
-from quarterbook.sources.stored import KeyedTable
+from quarterbook.session import checkpoint, checkpoint_observed, output_folder
+from quarterbook.sources.files import FILE_VERSION, file_versions, report_figures, with_file_version
+from quarterbook.sources.stored import KeyedTable, empty_table, store
 from quarterbook.sources.tables import read_table
 
 SUMMARY_KEY = ("registry_id", *QUARTER)
@@ -17,7 +23,10 @@ SUMMARY_SCHEMA = """
     registry_id BIGINT, fiscal_year INT, fiscal_quarter INT, line_count BIGINT, amount_count BIGINT,
     total_amount DECIMAL(28,2), min_amount DECIMAL(18,2), max_amount DECIMAL(18,2)"""
 
-_MICROSECOND = timedelta(microseconds=1)
+_PART = [*FILE_VERSION, "delivery", "period"]
+_PARTS_SCHEMA = """
+    file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP, delivery INT, period INT,
+    is_applied BOOLEAN"""
 
 
 def summarize_quarters(expenses: DataFrame) -> DataFrame:
@@ -32,10 +41,10 @@ def summarize_quarters(expenses: DataFrame) -> DataFrame:
 
 
 def refresh_quarter_summary(expenses: DataFrame, folder: str) -> DataFrame:
-    """Merge the lines loaded since the last refresh into the stored summary, one calendar year at a time.
+    """Merge the parts of the fact that the stored summary lacks into it, one delivery at a time.
 
-    Each delivery becomes the table version numbered by its latest load time. The merged rows and the record
-    of having merged them are thus one commit, and a rerun after a stop counts no line twice.
+    ``expenses`` is a file scan. New files count whatever their load times. If a file that the summary includes has
+    been replaced or removed, its quarters are dropped and built again; all other quarters stay as they are.
     """
     spark = expenses.sparkSession
     summary = KeyedTable(spark, f"{folder}/quarter_summary", SUMMARY_SCHEMA, SUMMARY_KEY)
@@ -46,17 +55,20 @@ def refresh_quarter_summary(expenses: DataFrame, folder: str) -> DataFrame:
         F.expr("min(min_amount) AS min_amount"),
         F.expr("max(max_amount) AS max_amount"),
     ]
+    period = F.zeroifnull(period_key())
+    lines = with_file_version(expenses).withColumns({"delivery": F.year("loaded_at"), "period": period})
+    parts, stale = _current_parts(lines, checkpoint(file_versions(expenses)), _recorded_parts(summary))
+    parts, waiting = checkpoint_observed(parts, years=F.expr("collect_set(IF(is_applied, NULL, delivery))"))
 
-    pending = expenses
-    if versions := summary.versions():
-        pending = expenses.filter(f"loaded_at > TIMESTAMP_NTZ '{datetime.min + versions[-1] * _MICROSECOND}'")
-    deliveries = sorted(pending.groupBy(F.year("loaded_at")).agg(F.max("loaded_at")).collect())
-    for _, latest in deliveries:
-        partials = summarize_quarters(pending.filter(f"loaded_at <= TIMESTAMP_NTZ '{latest}'"))
-        summary.accumulate(partials, combine, version=(latest - datetime.min) // _MICROSECOND)
-        pending = expenses.filter(f"loaded_at > TIMESTAMP_NTZ '{latest}'")
+    if stale:
+        summary.replace(summary.read().filter(~period.isin(stale)), _record_parts(summary, parts))
+    deliveries = sorted(waiting["years"])
+    for year in deliveries:
+        delivered = _lines_of(lines, parts.filter(f"NOT is_applied AND delivery = {year}").select(_PART))
+        version = _record_parts(summary, parts.withColumn("is_applied", F.expr(f"is_applied OR delivery <= {year}")))
+        summary.accumulate(summarize_quarters(delivered), combine, version)
 
-    report_figures(spark, folder, deliveries_applied=[year for year, _ in deliveries])
+    report_figures(spark, folder, deliveries_applied=deliveries, quarters_rebuilt=stale)
     return summary.read()
 
 
@@ -64,7 +76,39 @@ def run_refresh_quarter_summary(spark: SparkSession, data_dir: str, output_dir:
     """Fold the lines loaded since the last run into a stored summary per insurer and quarter.
 
     Reports can then read ``quarter_summary`` instead of the whole fact. A late line changes the old quarter that it
-    belongs to.
+    belongs to, and a quarter that a load has replaced is summed up again.
     """
     folder = output_folder(spark, "refresh_quarter_summary", output_dir)
     return refresh_quarter_summary(read_table(spark, data_dir, "expenses"), folder)
+
+
+def _current_parts(lines: DataFrame, present: DataFrame, recorded: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The parts of the files that are ``present``, and the periods that have lost an applied part."""
+    version = list(FILE_VERSION)
+    lost = recorded.filter("is_applied").join(present, version, "left_anti")
+    stale = sorted(period for (period,) in lost.select("period").distinct().collect())
+    still_applied = F.col("is_applied") & ~F.col("period").isin(stale)
+    known = recorded.join(present, version, "left_semi").withColumn("is_applied", still_applied)
+    new = _lines_of(lines, present.join(recorded, version, "left_anti")).select(_PART).distinct()
+    return known.unionByName(new.withColumn("is_applied", F.lit(False))), stale
+
+
+def _lines_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of some files or parts. Files older than all of them are not opened."""
+    lookup = Lookup(wanted, wanted.columns, oldest=F.unix_micros(F.min("file_modification_time")))
+    recent = lines.filter(F.col("file_modification_time") >= F.timestamp_micros(F.lit(lookup.measured["oldest"])))
+    return lookup.join_to(recent, "left_semi", spread_by="expense_id")
+
+
+def _recorded_parts(summary: KeyedTable) -> DataFrame:
+    versions = summary.versions()
+    if not versions:
+        return empty_table(summary.spark, StructType.fromDDL(_PARTS_SCHEMA))
+    return summary.spark.read.schema(_PARTS_SCHEMA).parquet(f"{summary.path}/_parts/v{versions[-1]}")
+
+
+def _record_parts(summary: KeyedTable, parts: DataFrame) -> int:
+    """Write the list of parts for the summary's next version, and return that version's number."""
+    version = max(summary.versions(), default=-1) + 1
+    store(parts, f"{summary.path}/_parts/v{version}")
+    return version

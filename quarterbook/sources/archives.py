@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.joins import lookup_join
+from quarterbook.operators.joins import Lookup
 from quarterbook.operators.ordering import last_per_key
 from quarterbook.session import checkpoint, output_folder
 from quarterbook.sources import unpack
@@ -49,13 +49,24 @@ def newest_downloads(downloads: DataFrame, id_column: str = "archive_id") -> Dat
     return last_per_key(downloads.drop("file_bytes"), ["url"], ["landed_at", id_column])
 
 
-def keep_downloads(downloads: DataFrame, wanted: DataFrame, id_column: str = "archive_id") -> DataFrame:
-    """Keep the downloads whose id is ``wanted``, for the case that most are.
+def unpack_chosen(
+    downloads: DataFrame, chosen: DataFrame, unpack_all: Callable[[DataFrame], DataFrame], id_column: str = "archive_id"
+) -> DataFrame:
+    """Unpack only the ``chosen`` downloads, and give each row that comes out the further columns of its choice.
 
-    It looks up the few others, which are the more likely to fit a broadcast, so that the bytes stay where they are.
+    ``chosen`` has the id and ``landed_at``. Their ranges go into the scan, and other downloads within them are
+    sifted out in the scan's own task. The exact join is made on the unpacked rows, so no bytes are ever shuffled.
     """
-    unwanted = downloads.select(id_column).join(wanted, id_column, "left_anti")
-    return lookup_join(downloads, unwanted, id_column, "left_anti", spread_by=None)
+    bounded = {id_column: "bigint", "landed_at": "timestamp_ntz"}
+    ends = {f"{end}_{name}": F.expr(f"string({end}({name}))") for name in bounded for end in ("min", "max")}
+    choices = Lookup(chosen, id_column, **ends)
+    for name, kind in bounded.items():
+        low, high = (F.lit(choices.measured[f"{end}_{name}"]).cast(kind) for end in ("min", "max"))
+        downloads = downloads.filter(F.col(name).between(low, high))
+    unpacked = unpack_all(choices.sift(downloads.select(id_column, "url", "file_bytes")))
+    # A shuffled join first looks for hot keys, which must not unpack everything a second time.
+    rows = unpacked if choices.fits_broadcast else checkpoint(unpacked)
+    return choices.join_to(rows, "inner", spread_by=["member_no", "record_no"]).drop("landed_at")
 
 
 def scan_zip_members(

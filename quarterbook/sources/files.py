@@ -3,11 +3,14 @@
 import json
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 FIGURES_FILE = "figures.json"
+# What tells a file from the one that it replaces.
+FILE_VERSION = ("file_path", "file_size", "file_modification_time")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +39,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def with_file_version(scan: DataFrame) -> DataFrame:
+    """Add the ``FILE_VERSION`` of the file that each row is read from. Filters on it skip whole files."""
+    return scan.withColumns({name: F.col(f"_metadata.{name}") for name in FILE_VERSION})
+
+
+def file_versions(scan: DataFrame) -> DataFrame:
+    """One row for each file that has rows. Of Parquet files this reads the footers only."""
+    return with_file_version(scan).select(*FILE_VERSION).distinct()
+
+
+def fingerprint(scan: DataFrame) -> str:
+    """A text that changes whenever a file of the scan is added, removed or rewritten, but not when its folder moves."""
+    version = "xxhash64(substring_index(file_path, '/', -1), file_size, file_modification_time)"
+    digest = f"concat_ws(':', count(*), sum(CAST({version} AS DECIMAL(28,0))))"
+    return file_versions(scan).selectExpr(digest).first()[0]
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

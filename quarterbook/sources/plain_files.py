@@ -1,6 +1,6 @@
 """Reading ledger and registry files that were landed unzipped.
 
-An archive cannot be split between tasks, so very large ones are unpacked on landing. The plain files are
+An archive cannot be split between tasks, so very large ones are unpacked on landing. Plain ledgers are
 split by byte range like any text, which requires that no value holds a line break.
 """
 
@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.text import trimmed
-from quarterbook.operators.columns import conform_columns, normalize_headers
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import first_per_key, rank_rows
 from quarterbook.schemas import QUARTER
+from quarterbook.session import checkpoint_observed
 from quarterbook.sources import files
-from quarterbook.sources.layouts import CSV_OPTIONS, LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
+from quarterbook.sources.archives import faults_of, landed_files, records_of, unpack_registries
+from quarterbook.sources.layouts import LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
 
 _RAW_LINES_SCHEMA = """
     value STRING, fiscal_year INT, fiscal_quarter INT, source_file STRING, in_first_split BOOLEAN,
@@ -52,14 +53,19 @@ def read_ledger_folder(
     )
 
 
-def read_registry_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
-    """Read one plain registry file into the shape of ``registry_rows``, whatever its id column is called."""
-    if not files.exists(spark, path):
-        raise MissingInputError(f"The registry file {path} is missing.")
-    raw = number_file_lines(spark.read.options(**CSV_OPTIONS, encoding=encoding).csv(path))
-    aliases = {"line_no": ("LINE_NO",), **REGISTRY_LAYOUT.aliases}
-    rows = conform_columns(normalize_headers(raw), aliases, REGISTRY_LAYOUT.required)
-    return rows.withColumn("line_no", F.col("line_no").cast("bigint"))
+def read_registry_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> tuple[DataFrame, DataFrame]:
+    """Read a plain registry file just like a downloaded one. Returns ``registry_rows`` and the skipped records."""
+    if not files.size(spark, path):
+        raise MissingInputError(f"The registry file {path} is missing or empty.")
+    # The file is plain text whatever its name ends in.
+    landed = landed_files(spark, path).selectExpr("url AS source_file", "'.csv' AS url", "file_bytes")
+    unpacked, seen = checkpoint_observed(
+        unpack_registries(landed, encoding), unusable=F.expr("max(IF(record_no = 0, detail, NULL))")
+    )
+    if seen["unusable"]:
+        raise MissingInputError(f"The registry file {path} has no id column: {seen['unusable']}.")
+    rows = rank_rows(records_of(unpacked), ["source_file", "record_no"], "line_no")
+    return rows.select("line_no", *REGISTRY_LAYOUT.aliases), faults_of(unpacked, "source_file").drop("member_no", "url")
 
 
 def number_file_lines(scan: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exchange format of the stages: ``;``-separated UTF-8 with a byte order mark and a header in each file."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.insurers import registry_id_from_name
 from quarterbook.functions.money import plain_amount
+from quarterbook.functions.text import trimmed
+from quarterbook.operators.joins import Lookup
+from quarterbook.operators.ordering import first_per_key
 from quarterbook.session import output_folder
 from quarterbook.sources import files
 from quarterbook.sources.layouts import CONSOLIDATED_HEADER, CSV_OPTIONS
@@ -34,14 +37,48 @@ def write_stage_file(df: DataFrame, path: str, header: Mapping[str, str], single
 
 def read_stage_file(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
     """Read a stage file or folder as text columns. A file with another header fails instead of being misread."""
-    if not files.exists(spark, path):
-        raise MissingInputError(f"The stage file {path} is missing; run the stage that writes it first.")
+    _require_stage_file(spark, path)
     schema = ", ".join(f"`{title}` STRING" for title in header.values())
     # No line separator is named, so Spark takes LF or CRLF from the header of each file.
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
     return reader.csv(path).toDF(*header)
 
 
+def read_by_titles(
+    spark: SparkSession, path: str, titles: Mapping[str, str], required: Sequence[str] = ()
+) -> DataFrame:
+    """Read all stage files below a path as text columns, each file by its own trimmed header.
+
+    Other columns are ignored. Empty text and the columns that a file lacks are null, and ``has_<column>`` tells
+    which it has; a file that lacks a ``required`` one stops the read. ``file_order`` sorts the rows by file and
+    then as they are written.
+    """
+    _require_stage_file(spark, path)
+    headers = _file_headers(spark, path)
+    lacks_required = ~F.forall(F.lit([titles[name] for name in required]).cast("array<string>"), _is_in_header)
+    positions = Lookup(
+        headers.withColumns({f"{name}_at": F.array_position("header", title) for name, title in titles.items()}),
+        "file_path",
+        width=F.max(F.size("header")),
+        unusable=F.min(F.when(lacks_required, F.expr("concat(file_path, ' has ', array_join(header, ';'))"))),
+    )
+    if positions.measured["unusable"]:
+        needed = ", ".join(titles[name] for name in required)
+        raise MissingInputError(f"Each file needs the column {needed}, but {positions.measured['unusable']}.")
+
+    fields = [f"field_{number}" for number in range(positions.measured["width"] or 1)]
+    reader = spark.read.schema(", ".join(f"{field} STRING" for field in fields))
+    records = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(path)
+    rows = records.select(
+        F.array(fields).alias("fields"), "_metadata.file_path", F.monotonically_increasing_id().alias("row_no")
+    )
+    return positions.join_to(rows, "inner", spread_by="row_no").selectExpr(
+        *(f"nullif(get(fields, int({name}_at) - 1), '') AS {name}" for name in titles),
+        *(f"{name}_at > 0 AS has_{name}" for name in titles),
+        "struct(file_path, row_no) AS file_order",
+    )
+
+
 def read_consolidated_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a consolidated stage file back typed, recovering the registry id from the name."""
     return read_stage_file(spark, path, CONSOLIDATED_HEADER).withColumns(
@@ -74,3 +111,21 @@ def _as_written(field: StructField) -> Column:
     if isinstance(field.dataType, DoubleType):
         return value.cast("decimal(38,2)")
     return value
+
+
+def _require_stage_file(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise MissingInputError(f"The stage file {path} is missing; run the stage that writes it first.")
+
+
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``header`` of each file, as an array of titles without byte order mark, quotes and padding."""
+    lines = spark.read.text(path, recursiveFileLookup=True).filter("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row_no"))
+    titles = F.split(F.translate("value", BYTE_ORDER_MARK + '"', ""), ";")
+    header = F.transform(titles, lambda title: trimmed(title))
+    return first_per_key(numbered, ["file_path"], ["row_no"]).select("file_path", header.alias("header"))
+
+
+def _is_in_header(title: Column) -> Column:
+    return F.array_contains("header", title)

@@ -39,14 +39,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a table as a stream of the Parquet files that land in it."""
-    path = table_path(data_dir, name)
+    """Read a table, or the fact in the output folder of a load, as a stream of the Parquet files that land in it.
+
+    A quarter that a load replaces lands again as new files; see ``streaming.batches.input_generation``.
+    """
+    path, fact = table_path(data_dir, name), Warehouse(spark, data_dir).expenses
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if not files.exists(spark, path):
+        if name == "expenses" and files.exists(spark, fact.path):
+            return reader.schema(fact.schema).parquet(fact.path)
         raise MissingInputError(f"The input table {name} is missing: there is no {path}.")
     # The file source refuses the plain path of a single file, but follows a pattern to a file or a folder.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir)) + f"/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return _spread_downloads(reader.parquet(pattern), name, path)
+    return _spread_downloads(reader.schema(TABLE_SCHEMAS[name]).parquet(pattern), name, path)
 
 
 def seed_dimension(spark: SparkSession, data_dir: str, folder: str) -> None:

@@ -1,6 +1,6 @@
 """The part of reading downloads that runs inside Python tasks, because Spark cannot open a ZIP archive.
 
-Members are streamed, so a task holds one batch of compressed downloads and one batch of output rows,
+Large members are streamed, so a task holds one batch of compressed downloads and one batch of output rows,
 however large a member is once unpacked. This module is sent to the executors with each task and must not
 import the rest of the package.
 """
@@ -12,6 +12,7 @@ import lzma
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice, repeat, zip_longest
 from typing import BinaryIO
@@ -19,6 +20,7 @@ from typing import BinaryIO
 import pyarrow as pa
 
 BATCH_ROWS = 8192
+HELD_MEMBER_BYTES = 64 * 2**20
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 # What the standard library raises for cut-off, garbled, encrypted or exotically compressed data.
@@ -90,13 +92,11 @@ def read_archive(
         yield _fault("no_member", f"no member ends in {' or '.join(suffixes)}")
     for member_no, entry in members[:1] if first_only else members:
         try:
-            # The checksum comes last, and no record of a damaged member may get out before it is known.
-            for _ in _chunks(archive, entry):
-                pass
+            content = _open_verified(archive, entry)
         except DAMAGE as error:
             yield _fault("bad_member", ascii(error)) | {"member_no": member_no}
         else:
-            yield from (block | {"member_no": member_no} for block in read_text(archive.open(entry)))
+            yield from (block | {"member_no": member_no} for block in read_text(content))
 
 
 def read_plain_or_zipped(download: dict, read_text: Callable[[BinaryIO], Iterator[Block]]) -> Iterator[Block]:
@@ -146,6 +146,18 @@ def _members(archive: zipfile.ZipFile, suffixes: tuple[str, ...]) -> list[tuple[
     return [(member_no, entry) for member_no, entry in entries if entry.filename.lower().endswith(suffixes)]
 
 
+def _open_verified(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> BinaryIO:
+    """The checksum comes last, and no record of a damaged member may get out before it is known.
+
+    So a member is held in memory if it is small, and otherwise inflated twice.
+    """
+    chunks = _chunks(archive, entry)
+    if entry.file_size <= HELD_MEMBER_BYTES:
+        return io.BytesIO(b"".join(chunks))
+    deque(chunks, maxlen=0)
+    return archive.open(entry)
+
+
 def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with archive.open(entry) as content:
         while chunk := content.read(1 << 20):

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quarterbook.functions.periods import is_in_periods, period_key
 from quarterbook.schemas import QUARTER
-from quarterbook.session import checkpoint_observed
+from quarterbook.session import checkpoint, checkpoint_observed
 from quarterbook.sources import files
 from quarterbook.sources.stored import KeyedTable, empty_table, store
 
@@ -24,6 +24,22 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], progres
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def input_generation(scan: DataFrame, record: str) -> int:
+    """Count the runs so far that found files of a table gone, keeping the list of its files in ``record``.
+
+    A file stream cannot take back what it has read. A job that keeps its progress under this number starts over
+    after a load has replaced quarters, and otherwise reads new files only.
+    """
+    schema = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP"
+    spark, present = scan.sparkSession, checkpoint(files.file_versions(scan))
+    generation = max(map(int, files.list_names(spark, record)), default=0)
+    seen = KeyedTable(spark, f"{record}/{generation}", schema, files.FILE_VERSION).read()
+    if not seen.join(present, list(files.FILE_VERSION), "left_anti").isEmpty():
+        generation += 1
+    KeyedTable(spark, f"{record}/{generation}", schema, files.FILE_VERSION).replace(present)
+    return generation
+
+
 def upsert_updates(table: KeyedTable, updates: DataFrame, batch_no: int) -> None:
     """Store the rows of a streaming aggregate that a batch changed."""
     if not table.upsert(updates, version=batch_no):

@@ -11,8 +11,8 @@ from quarterbook.plans.enrich import enrich, registry_lookup
 from quarterbook.schemas import QUARTER
 from quarterbook.session import output_folder
 from quarterbook.sources.stored import KeyedTable
-from quarterbook.sources.tables import read_table, stream_table
-from quarterbook.streaming.batches import drain, upsert_updates
+from quarterbook.sources.tables import read_table, read_tables, stream_table
+from quarterbook.streaming.batches import drain, input_generation, upsert_updates
 
 _STATE_TOTALS_SCHEMA = """
     state_code STRING, fiscal_year INT, fiscal_quarter INT, line_count BIGINT, total_amount DECIMAL(28,2),
@@ -47,13 +47,16 @@ def stream_state_totals(staged: DataFrame, registry: DataFrame, folder: str) ->
     return table.read()
 
 
-def stream_top_insurers(expenses: DataFrame, insurers: DataFrame, folder: str, k: int = 5) -> DataFrame:
+def stream_top_insurers(
+    expenses: DataFrame, insurers: DataFrame, folder: str, k: int = 5, generation: int = 0
+) -> DataFrame:
     """Publish the overall figures and the ``k`` largest insurers after each batch, and return the latest ones.
 
-    Reversals can lower a total, so the state holds every insurer's total and not only those of the leaders.
+    Reversals can lower a total, so the state holds every insurer's total and not only those of the leaders. Each
+    ``generation`` of the input is counted from the start.
     """
     spark = expenses.sparkSession
-    totals = KeyedTable(spark, f"{folder}/insurer_totals", _INSURER_TOTALS_SCHEMA, ["registry_id"])
+    totals = KeyedTable(spark, f"{folder}/insurer_totals/{generation}", _INSURER_TOTALS_SCHEMA, ["registry_id"])
     overview = KeyedTable(spark, f"{folder}/overview", _OVERVIEW_SCHEMA, ["top_rank"])
 
     def handle(updates: DataFrame, batch_no: int) -> None:
@@ -62,9 +65,9 @@ def stream_top_insurers(expenses: DataFrame, insurers: DataFrame, folder: str, k
         known = current.join(insurers, "registry_id").withColumn("insurer_total", F.zeroifnull("insurer_total"))
         leaders = top_k(known, k, [F.desc("insurer_total"), "registry_id"], "top_rank")
         overall = global_totals(current).select(F.struct("total_amount", "mean_amount")).scalar()
-        overview.replace(leaders.withColumn("overall", overall).select("*", "overall.*"), version=batch_no)
+        overview.replace(leaders.withColumn("overall", overall).select("*", "overall.*"))
 
-    drain(insurer_totals(expenses), handle, f"{folder}/_progress/overview", "update")
+    drain(insurer_totals(expenses), handle, f"{folder}/_progress/overview/{generation}", "update")
     return overview.read()
 
 
@@ -81,8 +84,10 @@ def run_stream_state_totals(spark: SparkSession, data_dir: str, output_dir: str
 def run_stream_top_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the headline figures and the five largest insurers from newly loaded lines.
 
-    The dashboard stays current without a scan of the whole fact. Publishes ``overview`` after each batch.
+    The dashboard stays current without a scan of the whole fact. Publishes ``overview`` after each batch. Only
+    after a load has replaced quarters is the whole fact read again.
     """
     folder = output_folder(spark, "stream_top_insurers", output_dir)
-    insurers = read_table(spark, data_dir, "insurers")
-    return stream_top_insurers(stream_table(spark, data_dir, "expenses"), insurers, folder)
+    expenses, insurers = read_tables(spark, data_dir, "expenses", "insurers")
+    generation = input_generation(expenses, f"{folder}/_progress/overview_input")
+    return stream_top_insurers(stream_table(spark, data_dir, "expenses"), insurers, folder, generation=generation)

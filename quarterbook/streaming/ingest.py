@@ -1,7 +1,8 @@
 """Loading the warehouse incrementally, as archives land.
 
-A table of each url's current download is the record of what the fact holds, and updating it is the last step
-of a batch. First downloads are appended. Only a quarter in which a url was downloaded again is rewritten.
+A table of each url's current download is the record of what has been handled, and updating it is the last step of
+a batch. New downloads are appended. A quarter is rewritten only if it holds lines of a download that the batch
+replaces or brings again, whichever job loaded them.
 """
 
 import logging
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import is_in_periods, period_key
 from quarterbook.operators.columns import union_all
-from quarterbook.operators.joins import lookup_join
-from quarterbook.plans.backfill import with_period_from_url
+from quarterbook.operators.joins import Lookup
+from quarterbook.operators.quarters import period_keys
+from quarterbook.plans.backfill import with_period_from_url, without_period_in_url
 from quarterbook.plans.consolidate import drop_missing_ids, with_stand_ins
 from quarterbook.plans.enrich import enrich, registry_lookup
 from quarterbook.plans.extract import RECORD_KEY, extract_claims
@@ -40,27 +42,27 @@ class ArchiveLoader:
         self.registry = registry_lookup(registry, first_only=True)
         self.warehouse = Warehouse(self.spark, folder)
         self.loaded = KeyedTable(self.spark, f"{folder}/loaded_downloads", _LOADED_SCHEMA, ["url"])
+        self.counts = {"insurers_added": 0, "archive_faults": 0, "downloads_without_quarter": 0}
 
     def load(self, downloads: DataFrame, batch_no: int) -> None:
         """Extract, enrich and load those downloads of a batch that are the newest of their url so far."""
         if batch_no in self.loaded.versions():
             return
-        arrivals, periods = checkpoint_observed(
-            self._newer_than_loaded(downloads),
-            touched=F.collect_set(period_key()),
-            corrected=F.collect_set(F.when(F.col("replaces").isNotNull(), period_key())),
-        )
-        stamps = arrivals.select("archive_id", "period_label", *QUARTER)
-        chosen = lookup_join(downloads.drop("landed_at"), stamps, "archive_id", "inner", spread_by=None)
-        extract = extract_claims(chosen)
-        faults = set_aside(extract.faults, f"{self.folder}/quarantine/ingest/batch_no={batch_no}")
+        arrivals, seen = checkpoint_observed(self._newer_than_loaded(downloads), periods=F.collect_set(period_key()))
+        extract = extract_claims(downloads, arrivals.drop("url", "replaces"))
+        quarantine, batch = f"{self.folder}/quarantine", f"batch_no={batch_no}"
+        self.counts["archive_faults"] += set_aside(extract.faults, f"{quarantine}/ingest/{batch}")
+        unnamed = without_period_in_url(downloads)
+        self.counts["downloads_without_quarter"] += set_aside(unnamed, f"{quarantine}/ingest_without_quarter/{batch}")
 
         lines = drop_missing_ids(extract.lines)
         filers = enrich(with_stand_ins(lines.select("registry_id").distinct()), self.registry, spread_by=None)
-        added = self.warehouse.add_insurers(build_insurer_dimension(filers, order=["registry_line_no"]))
-        self._write_fact(build_expense_fact(lines, RECORD_KEY), arrivals, batch_no, **periods)
+        insurers = build_insurer_dimension(filers, order=["registry_line_no"])
+        self.counts["insurers_added"] += self.warehouse.add_insurers(insurers)
+        outdated = self._outdated(downloads, arrivals)
+        self._write_fact(build_expense_fact(lines, RECORD_KEY), outdated, batch_no, seen["periods"])
         self.loaded.upsert(arrivals, version=batch_no)
-        log.info("Batch %d: quarters %s, %d new insurers, %d faults.", batch_no, periods["touched"], added, faults)
+        log.info("Batch %d loaded the quarters %s.", batch_no, sorted(seen["periods"]))
 
     def _newer_than_loaded(self, downloads: DataFrame) -> DataFrame:
         """The metadata of the downloads to load, each with the id of the loaded one that it ``replaces``, if any."""
@@ -72,47 +74,57 @@ class ArchiveLoader:
             .selectExpr("* EXCEPT (loaded)", "loaded.archive_id AS replaces")
         )
 
-    def _write_fact(
-        self, lines: DataFrame, arrivals: DataFrame, batch_no: int, touched: list[int], corrected: list[int]
-    ) -> None:
-        """Rewrite the ``corrected`` quarters, and append the lines of the other ``touched`` ones."""
+    def _outdated(self, downloads: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The downloads whose stored lines must go: those that the batch replaces, supersedes or loads anew."""
+        in_batch = with_period_from_url(downloads).select("url", "archive_id")
+        not_current = in_batch.join(self.loaded.read(), ["url", "archive_id"], "left_anti").select("archive_id")
+        return not_current.union(arrivals.select("replaces").dropna())
+
+    def _write_fact(self, lines: DataFrame, outdated: DataFrame, batch_no: int, touched: list[int]) -> None:
+        """Rewrite the quarters that hold lines of ``outdated`` downloads, and append to the other ``touched`` ones."""
         fact = self.warehouse.expenses
         attempt = f"{self.folder}/_progress/ingest_attempts/{batch_no}"
-        is_repeat = files.exists(self.spark, f"{attempt}/started")
-        if not is_repeat:
-            if corrected:
-                # They exist nowhere else, so they are saved before their quarter is replaced.
-                store(self._lines_that_stay(arrivals, corrected), f"{attempt}/kept")
-            files.write_note(self.spark, f"{attempt}/started", {})
+        earlier_attempt = files.read_note(self.spark, f"{attempt}/started")
+        if earlier_attempt:
+            corrected = earlier_attempt["corrected"]
+        else:
+            corrected = self._save_lines_that_stay(outdated, f"{attempt}/kept")
+            files.write_note(self.spark, f"{attempt}/started", {"corrected": corrected})
 
         if corrected:
             kept = self.spark.read.schema(FACT_SCHEMA).parquet(f"{attempt}/kept")
             fact.replace_quarters(union_all(kept, lines.filter(is_in_periods(corrected))), corrected)
         additions = lines.filter(~is_in_periods(corrected))
-        if is_repeat:
+        if earlier_attempt:
             # The attempt that was stopped may have appended some of them already.
             additions = additions.join(fact.read().filter(is_in_periods(touched)), "expense_id", "left_anti")
         fact.append(additions)
 
-    def _lines_that_stay(self, arrivals: DataFrame, corrected: list[int]) -> DataFrame:
-        """The stored lines of the corrected quarters that came from other downloads than the replaced ones."""
-        replaced = arrivals.selectExpr("replaces AS archive_id").dropna()
-        stored = self.warehouse.expenses.read().filter(is_in_periods(corrected))
-        return lookup_join(stored, replaced, "archive_id", "left_anti", spread_by="expense_id")
+    def _save_lines_that_stay(self, outdated: DataFrame, path: str) -> list[int]:
+        """Find the quarters with outdated lines, and save their other lines, which exist nowhere else."""
+        fact = self.warehouse.expenses.read()
+        ids = Lookup(outdated, "archive_id", low=F.min("archive_id"), high=F.max("archive_id"))
+        in_range = fact.filter(F.col("archive_id").between(ids.measured["low"], ids.measured["high"]))
+        held = ids.join_to(in_range.select("archive_id", *QUARTER).distinct(), "inner", spread_by=None)
+        corrected = sorted(period_keys(held))
+        if corrected:
+            store(ids.join_to(fact.filter(is_in_periods(corrected)), "left_anti", spread_by="expense_id"), path)
+        return corrected
 
 
 def ingest_new_periods(downloads: DataFrame, registry: DataFrame, folder: str) -> Warehouse:
     """Load every download of the stream that no earlier run has handled, and return the warehouse."""
     loader = ArchiveLoader(registry, folder)
     drain(downloads, loader.load, f"{folder}/_progress/ingest")
+    files.report_figures(loader.spark, folder, **loader.counts, registry_entries=loader.registry.measured["rows"])
     return loader.warehouse
 
 
 def run_ingest_new_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archives that have landed since the last run straight into the warehouse.
 
-    A corrected download replaces the lines of the earlier one, in whichever order they arrive. Writes ``warehouse``
-    and ``quarantine/ingest``, and returns the fact's totals per insurer and quarter.
+    A corrected download replaces the lines of the earlier one, in whichever order they arrive, and also if the
+    stages loaded them. Writes ``warehouse`` and ``quarantine``, and returns the totals per insurer and quarter.
     """
     warehouse = ingest_new_periods(
         stream_table(spark, data_dir, "ledger_archives"),

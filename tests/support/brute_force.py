@@ -172,21 +172,22 @@ def extract_links(data_dir):
     ]
 
 
-def find_dataset_dir(data_dir):
+def find_dataset_dir(data_dir, start=""):
     found = {
         url: target
         for url, links in _pages(data_dir).items()
         for href, target in reversed(links)
-        if _is_root(url) and "demonstracoes" in href.lower() and "contabeis" in href.lower()
+        if url.endswith(start) and _is_root(url.removesuffix(start))
+        if "demonstracoes" in href.lower() and "contabeis" in href.lower()
     }
     return list(found.items())
 
 
-def build_period_manifest(data_dir):
+def build_period_manifest(data_dir, start=""):
     pages = _pages(data_dir)
     return {
         (portal, int(year[:4]), _quarter(href), href.strip("/"), target)
-        for portal, dataset in find_dataset_dir(data_dir)
+        for portal, dataset in find_dataset_dir(data_dir, start)
         for year, _ in pages.get(dataset, [])
         if re.fullmatch("[0-9]{4}/?", year)
         for href, target in pages.get(f"{dataset}{year[:4]}/", [])
@@ -194,10 +195,10 @@ def build_period_manifest(data_dir):
     }
 
 
-def discover_latest_archives(data_dir):
-    links = build_period_manifest(data_dir)
+def discover_latest_archives(data_dir, newest=3, start=""):
+    links = build_period_manifest(data_dir, start)
     quarters = _grouped((link[0], link[1:3]) for link in links)
-    return [link for link in links if link[1:3] in sorted(set(quarters[link[0]]))[-3:]]
+    return [link for link in links if link[1:3] in sorted(set(quarters[link[0]]))[-newest:]]
 
 
 def pick_registry_file(data_dir):
@@ -283,9 +284,9 @@ def ledger_layout_drift(data_dir):
         yield layout, *counts, first_seen, _is_usable(names), "REG_ANS" in names, "DESCRICAO" in names
 
 
-def extract_latest_claims(data_dir):
+def extract_latest_claims(data_dir, quarters=3, start=""):
     newest = _newest(data_dir, "ledger_archives", "archive_id")
-    for portal, year, quarter, label, url in discover_latest_archives(data_dir):
+    for portal, year, quarter, label, url in discover_latest_archives(data_dir, quarters, start):
         if url.lower().endswith(".zip") and url in newest:
             for member_no, record_no, registry_id, amount in _claims(newest[url]):
                 name = "Desconhecida" if registry_id is None else f"Reg. ANS {registry_id}"

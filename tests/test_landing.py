@@ -49,7 +49,7 @@ def test_plain_ledgers_and_a_plain_registry_become_tables(spark, tmp_path):
     contents = {"ledgers/fiscal_year=2024/fiscal_quarter=3/a.csv": LEDGER.encode(), "r.csv": b"UF;REGISTRO\nSP;07\n"}
     raw, data_dir = write_mirror(tmp_path / "raw", contents), str(tmp_path / "data")
     assert landing.import_ledgers(spark, f"{raw}/ledgers", data_dir) == {"ledger_lines": 2}
-    assert landing.import_registry(spark, f"{raw}/r.csv", data_dir) == {"registry_rows": 1}
+    assert landing.import_registry(spark, f"{raw}/r.csv", data_dir) == {"registry_rows": 1, "skipped_records": 0}
     assert rows_of(read_table(spark, data_dir, "ledger_lines").select("period_label")) == [("3T2024",)] * 2
     assert rows_of(read_table(spark, data_dir, "registry_rows")) == [(1, "07", None, None, None, "SP")]
     with pytest.raises(JobError, match="exists already"):

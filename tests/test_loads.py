@@ -6,18 +6,21 @@ from decimal import Decimal
 import pytest
 
 from quarterbook.errors import IntegrityError, MissingInputError
+from quarterbook.functions.money import total
+from quarterbook.operators.quarters import period_keys
 from quarterbook.plans import external, load
 from quarterbook.plans.backfill import run_backfill_archives
-from quarterbook.plans.summary import run_refresh_quarter_summary
+from quarterbook.plans.summary import run_refresh_quarter_summary, summarize_quarters
 from quarterbook.registry.merge import run_upsert_insurers
 from quarterbook.sources.database import Database, configured_database
 from quarterbook.sources.files import read_figures
 from quarterbook.sources.stored import KeyedTable, QuarterTable
-from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.sources.tables import read_table, read_tables, seed_warehouse
 from quarterbook.sources.warehouse import Warehouse
+from quarterbook.streaming.dashboard import run_stream_top_insurers
 from tests.support.expected import assert_expected_result
 from tests.support.stops import data_files, stopped_at
-from tests.support.tables import assert_same_rows, land, read_rows, rows_of, table, zipped
+from tests.support.tables import assert_same_rows, land, read_rows, rows_of, table, write_tables, zipped
 
 
 def test_a_load_stopped_between_its_two_writes_doubles_nothing(spark, awkward_dir, tmp_path):
@@ -105,11 +108,36 @@ def test_a_summary_counts_each_delivery_once_and_picks_up_later_lines(spark, awk
     with stopped_at(KeyedTable, "accumulate", call=2, after=True):
         run_refresh_quarter_summary(spark, data_dir, folder)
     assert_expected_result("refresh_quarter_summary", run_refresh_quarter_summary(spark, data_dir, folder), data_dir)
-    assert read_figures(spark, folder) == {"deliveries_applied": [2025]}
+    assert read_figures(spark, folder) == {"deliveries_applied": [2025], "quarters_rebuilt": []}
     land(tmp_path, "expenses", [(10**6, 1, "3T", 2022, 3, Decimal(5), datetime(2025, 12, 1))])
     assert_expected_result("refresh_quarter_summary", run_refresh_quarter_summary(spark, data_dir, folder), data_dir)
 
 
+def test_a_summary_takes_files_whatever_their_load_time(spark, tmp_path):
+    totals = []
+    for key, (amount, year) in enumerate([(10, 2025), (5, 2025), (7, 2023)]):
+        data_dir = land(tmp_path, "expenses", [(key, 1, "3T", 2022, 3, Decimal(amount), datetime(year, 1, 1))])
+        totals += rows_of(run_refresh_quarter_summary(spark, data_dir, f"{tmp_path}/out")["line_count", "total_amount"])
+    assert totals == [(1, 10), (2, 15), (3, 22)]
+
+
+def test_summary_and_dashboard_follow_a_warehouse_whose_quarters_are_replaced(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path)
+    for change in (seed_warehouse, load.run_refresh_warehouse):
+        change(spark, awkward_dir, folder)
+        fact = read_table(spark, folder, "expenses")
+        assert run_stream_top_insurers(spark, folder, folder).first().total_amount == fact.agg(total()).first()[0]
+        assert_same_rows(run_refresh_quarter_summary(spark, folder, folder), summarize_quarters(fact))
+    stored, delivered = map(period_keys, read_tables(spark, awkward_dir, "expenses", "staged_expenses"))
+    assert read_figures(spark, folder)["quarters_rebuilt"] == sorted(stored & delivered) != sorted(stored)
+
+
+def test_a_load_without_a_registry_says_so(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, staged_expenses=[(1, "N/D", "Reg. ANS 7", "1T", 2025, 1, "5")])
+    assert load.run_load_star_schema(spark, data_dir, f"{tmp_path}/out").first().cnpj == "N/D"
+    assert "no usable entry" in caplog.text and read_figures(spark, f"{tmp_path}/out")["registry_entries"] == 0
+
+
 def test_a_stopped_merge_leaves_the_dimension_and_a_second_merge_changes_nothing(spark, awkward_dir, tmp_path):
     with stopped_at(KeyedTable, "upsert", call=2):
         run_upsert_insurers(spark, awkward_dir, str(tmp_path))
@@ -128,7 +156,17 @@ def test_the_database_gets_each_row_once_although_tasks_and_loads_repeat(spark,
     insurers, expenses = read_tables(spark, awkward_dir, "insurers", "expenses")
     with configured_database(spark) as database:
         for _ in range(2):
-            totals = external.load_external_database(database, insurers, expenses, str(tmp_path))
+            totals = external.load_external_database(database, insurers, expenses, str(tmp_path), 200)
         assert read_figures(spark, str(tmp_path))["expenses_inserted"] == 0
         assert_expected_result("load_external_database", totals, awkward_dir)
         assert_same_rows(database.read("insurers", "registry_id"), insurers)
+
+
+def test_text_columns_grow_up_to_the_limit_of_the_database(spark, tmp_path):
+    with configured_database(spark) as database:
+        for key, length in enumerate((3, 5000, database.longest_text() + 1)):
+            insurers = table(spark, "insurers", [(key, None, "n" * length)])
+            expenses = table(spark, "expenses", [(10**key, key, "l" * 99, 2025, 1, Decimal(1), datetime(2025, 1, 1))])
+            totals = external.load_external_database(database, insurers, expenses, str(tmp_path))
+        assert rows_of(totals.select("line_count", "refused_count")) == [(2, 1)]
+        assert rows_of(database.read("insurers", "registry_id").selectExpr("length(legal_name)")) == [(3,), (5000,)]

@@ -1,18 +1,44 @@
 """What keeps the jobs cheap on large tables: pruned scans, no needless shuffle, and no Python outside unpacking."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarterbook.analytics.growth import top_growth
 from quarterbook.catalog import jobs
+from quarterbook.operators.joins import Lookup
 from quarterbook.operators.quarters import latest_periods
 from quarterbook.plans.consolidate import consolidate_expenses
+from quarterbook.serving import search
 from quarterbook.serving.questions import lookup_insurer
+from quarterbook.session import checkpoint
 from quarterbook.sources.tables import read_table, read_tables, seed_warehouse
 from tests.support.plans import plan_lines, plan_of
 
 JOBS = jobs()
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The plan of everything that the test checkpoints, collects or writes as Parquet."""
+    plans = []
+
+    def record(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def recording(subject, *arguments, **options):
+            plans.append(plan_of(frame_of(subject)))
+            return original(subject, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda df: df)
+    record(type(spark.range(0)), "collect", lambda df: df)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 @pytest.mark.parametrize(
     "name", ["consolidate_expenses", "extract_links", "format_expense_lines", "validate_tax_ids", "enrich_and_validate"]
 )
@@ -58,3 +84,29 @@ def test_only_download_tables_too_small_to_fill_the_cores_are_dealt_out(spark, d
 
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     assert [is_shuffled(size) for size in (10**5, 10**8, 10**12)] == [False, True, False]
+
+
+@pytest.mark.parametrize("name", ["all_stages", "backfill_archives", "ingest_new_periods"])
+def test_downloads_are_narrowed_in_the_scan_and_never_shuffled(spark, large_scale, awkward_dir, executed_plans, name):
+    JOBS[name](spark, awkward_dir)
+    steps = [step for plan in executed_plans for step in plan.split("\n\n") if "file_bytes#" in step]
+    assert any(") MapInArrow" in step for step in steps) and not any(") Exchange" in step for step in steps)
+    assert all(re.search(r"GreaterThanOrEqual\((archive|file)_id", step) for step in steps if ") Scan parquet" in step)
+
+
+def test_a_load_scans_its_delivery_once(spark, awkward_dir, executed_plans):
+    JOBS["load_star_schema"](spark, awkward_dir)
+    assert sum(plan.count("staged_expenses.parquet") for plan in executed_plans) == 1
+
+
+def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark, large_scale):
+    sifted = Lookup(spark.range(0, 100_000, 50).selectExpr("int(id) AS id"), "id").sift(spark.range(100_000))
+    wanted, others = sifted.selectExpr("count_if(id % 50 = 0)", "count_if(id % 50 <> 0)").first()
+    assert wanted == 2000 and others < 1000
+
+
+def test_the_insurer_list_stores_no_single_matches(spark, awkward_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(search, "checkpoint", lambda df: stored.append(set(df.columns)) or checkpoint(df))
+    search.run_list_insurers(spark, awkward_dir)
+    assert stored and not any({"search", "registry_id"} <= columns for columns in stored)

@@ -1,6 +1,7 @@
 """Readers, writers and stored tables. The damaged files are made up for the tests."""
 
 import json
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -115,7 +116,26 @@ def test_a_ledger_folder_may_be_empty_but_its_files_must_lie_in_quarter_folders(
 def test_a_plain_registry_keeps_file_order_and_leading_zeros(spark, tmp_path):
     (tmp_path / "r.csv").write_bytes("Registro_ANS; razao_social \n009;SAÚDE\n1;B\n".encode("latin-1"))
     expected = [(1, "009", None, "SAÚDE", None, None), (2, "1", None, "B", None, None)]
-    assert rows_of(read_registry_csv(spark, str(tmp_path / "r.csv"))) == expected
+    assert rows_of(read_registry_csv(spark, str(tmp_path / "r.csv"))[0]) == expected
+
+
+def test_a_plain_registry_skips_long_records_pads_short_ones_and_keeps_line_breaks(spark, tmp_path):
+    records = ["REG_ANS;CNPJ;RAZAO_SOCIAL;MODALIDADE;UF", "1;11;A;B;Coop;SP", "2;22", '3;33;"X\nY";Coop;RJ']
+    (tmp_path / "r.txt").write_text("\n".join(records))
+    rows, skipped = read_registry_csv(spark, str(tmp_path / "r.txt"))
+    assert rows_of(rows) == [(1, "2", "22", None, None, None), (2, "3", "33", "X\nY", "Coop", "RJ")]
+    assert rows_of(skipped.select("record_no", "error_kind")) == [(1, "extra_fields")]
+    (tmp_path / "r.txt").write_text("CNPJ;UF\n1;SP\n")
+    with pytest.raises(MissingInputError, match="CNPJ;UF"):
+        read_registry_csv(spark, str(tmp_path / "r.txt"))
+
+
+@pytest.mark.parametrize("held_bytes", [0, 100])
+def test_no_record_of_a_damaged_member_gets_out_whatever_its_size(monkeypatch, held_bytes):
+    monkeypatch.setattr(unpack, "HELD_MEMBER_BYTES", held_bytes)
+    content = zipped({"a.csv": "intact", "b.csv": "spoilt"}, zipfile.ZIP_STORED).replace(b"spoilt", b"SPOILT")
+    blocks = unpack.read_archive({"file_bytes": content}, (".csv",), False, lambda member: [{"text": member.read()}])
+    assert [block.get("text") or block["error_kind"] for block in blocks] == [b"intact", "bad_member"]
 
 
 def test_json_keeps_null_fields(spark):

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal as D
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterbook import cli
@@ -15,14 +16,19 @@ from quarterbook.analytics.states import run_top_states
 from quarterbook.errors import MissingInputError
 from quarterbook.plans import stages
 from quarterbook.plans.extract import run_extract_latest_claims
+from quarterbook.plans.load import stored_quarter_totals
+from quarterbook.plans.load_files import load_stage_files
 from quarterbook.quality.fact import run_audit_sample
+from quarterbook.schemas import INSURER_ATTRIBUTES
 from quarterbook.serving.overview import run_expense_overview
 from quarterbook.serving.questions import search_insurers
 from quarterbook.sources.files import read_figures
 from quarterbook.sources.stored import QuarterTable
 from quarterbook.sources.tables import read_table
+from quarterbook.sources.warehouse import Warehouse
+from quarterbook.streaming.ingest import run_ingest_new_periods
 from tests.support.stops import stopped_at
-from tests.support.tables import assert_same_rows, land, rows_of, write_mirror, write_tables, zipped
+from tests.support.tables import arrow_table, assert_same_rows, land, rows_of, write_mirror, write_tables, zipped
 
 ROOT = "https://data.example/"
 DATASET = f"{ROOT}Demonstracoes_Contabeis/"
@@ -72,12 +78,17 @@ REGISTRY = """REGISTRO_OPERADORA;CNPJ;Razao_Social;Modalidade;UF
 """
 
 
-@pytest.fixture(scope="module")
-def landing(spark, tmp_path_factory):
+def portal_files():
     contents = {f"{url}index.html": "".join(f'<a href="{href}">' for href in LINKS[url]).encode() for url in LINKS}
     contents |= {DATASET + name: zipped({"ledger.csv": "\n".join(lines)}) for name, lines in LEDGERS.items()}
     contents[f"{ROOT}operadoras_ativas/cad_b.CSV"] = REGISTRY.encode("latin-1")
-    mirror, data_dir = write_mirror(tmp_path_factory.mktemp("mirror"), contents), str(tmp_path_factory.mktemp("data"))
+    return contents
+
+
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
+    mirror = write_mirror(tmp_path_factory.mktemp("mirror"), portal_files())
+    data_dir = str(tmp_path_factory.mktemp("data"))
     assert cli.main(["import", "mirror", "--input", mirror, "--output", data_dir]) == 0
     return data_dir
 
@@ -89,8 +100,13 @@ def output(spark, landing, tmp_path_factory):
     return folder
 
 
-def due_stages(spark, data_dir, folder):
-    return [name for name in stages.STAGES if not stages.finished_run(spark, data_dir, folder, name)]
+def chain(spark, data_dir, folder, **settings):
+    return stages.Chain(stages.landed_tables(spark, data_dir), str(folder), **settings)
+
+
+def due_stages(spark, data_dir, folder, **settings):
+    current = chain(spark, data_dir, folder, **settings)
+    return [name for name in stages.STAGES if not current.finished_run(name)]
 
 
 def ask(capsys, output, *question):
@@ -125,7 +141,7 @@ def test_consolidated_and_enriched_files(output):
 
 def test_counts_per_stage(spark, output):
     assert read_figures(spark, output) == {
-        "extract": {"lines": 13, "zero_lines": 1, "archive_faults": 1},
+        "extract": {"lines": 13, "zero_lines": 1, "archive_faults": 1, "portals_without_dataset": 0},
         "enrich": {"usable_lines": 12, "enriched_lines": 12, "invalid_or_unmatched_lines": 5, "registry_faults": 0},
         "report": {"report_rows": 5},
         "load": {"insurers_added": 5, "lines_loaded": 12, "oversized_values": 0},
@@ -174,16 +190,16 @@ def test_overview_is_one_json_record(spark, output, tmp_path):
 def test_a_stopped_run_resumes_and_ends_in_the_same_warehouse(spark, landing, output, tmp_path):
     folder = str(tmp_path)
     with stopped_at(stages, "write_enriched"):
-        stages.execute_stages(spark, landing, folder)
-    extracted = stages.finished_run(spark, landing, folder, "extract")
+        chain(spark, landing, folder).execute()
+    extracted = chain(spark, landing, folder).finished_run("extract")
     with stopped_at(QuarterTable, "replace_quarters", after=True):
-        stages.execute_stages(spark, landing, folder)
-    assert_same_rows(stages.run_all_stages(spark, landing, folder), stages.read_stage_table(spark, output, "report"))
-    assert stages.finished_run(spark, landing, folder, "extract") == extracted
+        chain(spark, landing, folder).execute()
+    assert_same_rows(stages.run_all_stages(spark, landing, folder), chain(spark, landing, output).read("report"))
+    assert chain(spark, landing, folder).finished_run("extract") == extracted
     for name in ("insurers", "expenses"):
         assert_same_rows(*(read_table(spark, run, name).drop("loaded_at") for run in (folder, output)))
 
-    stages.execute_stages(spark, landing, folder, only="enrich")
+    chain(spark, landing, folder).execute(only="enrich")
     assert due_stages(spark, landing, folder) == ["report", "load"]
 
 
@@ -194,9 +210,81 @@ def test_a_newly_landed_file_makes_the_stages_that_depend_on_it_due(spark, landi
     assert due_stages(spark, data_dir, output) == ["enrich", "report", "load"]
 
 
+def test_a_correction_of_the_same_size_changes_the_report(spark, landing, output, tmp_path):
+    data_dir = shutil.copytree(landing, tmp_path / "data", ignore=shutil.ignore_patterns("registry_files*"))
+    folder, sizes = str(shutil.copytree(output, tmp_path / "out")), set()
+    for state in ("SP", "RJ"):
+        edition = (1, f"{ROOT}operadoras_ativas/cad_b.CSV", NOW, REGISTRY.replace("SP", state).encode("latin-1"))
+        pq.write_table(arrow_table("registry_files", [edition]), data_dir / "registry_files.parquet", compression=None)
+        sizes.add((data_dir / "registry_files.parquet").stat().st_size)
+        assert stages.run_all_stages(spark, str(data_dir), folder).filter("report_rank = 1").first().state_code == state
+    assert len(sizes) == 1
+
+
+def test_other_settings_make_the_stages_that_they_affect_due(spark, landing, output):
+    assert due_stages(spark, landing, output, registry_folder="other") == ["enrich", "report", "load"]
+    assert due_stages(spark, landing, output, quarters=4) == list(stages.STAGES)
+
+
+def test_a_mirror_rooted_below_its_host_reaches_the_report(spark, tmp_path):
+    def moved(url):
+        return url.replace(ROOT, f"{ROOT}open/data/").replace("operadoras_ativas", "cadastro")
+
+    contents = {moved(url): content for url, content in portal_files().items()}
+    mirror = write_mirror(tmp_path / "mirror", contents | {"https://bare.example/open/data/index.html": b"<a href=x>"})
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    assert cli.main(["import", "mirror", "--input", mirror, "--output", data, "--registry-folder", "cadastro"]) == 0
+    settings = ["--start-path", "open/data", "--registry-folder", "cadastro", "--quarters", "4"]
+    assert cli.main(["stages", "--input", data, "--output", out, *settings]) == 0
+    assert file_lines(f"{out}/report.csv")[1].startswith("ALFA SAÚDE;SP;11222333000181;6505.00;")
+    dead = spark.read.parquet(f"{out}/quarantine/portals")
+    assert rows_of(dead) == [("https://bare.example/open/data/", None, "no_dataset_link")]
+
+
+def test_the_exchange_files_alone_rebuild_the_warehouse(spark, output, tmp_path):
+    load_stage_files(spark, f"{output}/enriched.csv", f"{output}/consolidated.csv", str(tmp_path))
+    totals = (stored_quarter_totals(Warehouse(spark, run), *INSURER_ATTRIBUTES) for run in (output, str(tmp_path)))
+    assert_same_rows(*totals)
+
+
+def test_the_incremental_load_takes_over_the_warehouse_of_the_stages(spark, landing, output, tmp_path):
+    def quarter_totals():
+        totals = run_ingest_new_periods(spark, data_dir, folder).groupBy("fiscal_quarter")
+        return rows_of(totals.sum("line_count", "total_amount"))
+
+    data_dir = land(shutil.copytree(landing, tmp_path / "data"), "registry_rows", [])
+    folder = str(shutil.copytree(output, tmp_path / "out"))
+    correction = zipped({"ledger.csv": f"{HEADER}\n100001;411;EVENTOS;1,00"})
+    downloads = [(1, f"{DATASET}2025/2t2025.ZIP", datetime(2999, 1, 1), correction), (2, f"{ROOT}x.zip", NOW, b"")]
+    land(Path(data_dir), "ledger_archives", downloads)
+    # The stages left out the third quarter, and the second is corrected. The other two must not change.
+    assert quarter_totals() == [(1, 4, 3220), (2, 1, 1), (3, 1, 5), (4, 5, 3650)]
+    assert read_figures(spark, folder) == {
+        "insurers_added": 0,
+        "archive_faults": 1,
+        "downloads_without_quarter": 1,
+        "registry_entries": 0,
+    }
+
+
+def test_the_answers_are_shown_in_rank_order_and_the_tables_are_open_to_sql(spark, output, capsys):
+    def shown(*command):
+        assert cli.main([*command, "--input", output]) == 0
+        rows = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+        return [" ".join(row[1:4]).strip() for row in rows[1:]]
+
+    assert shown("publish_business_answers") == [
+        *("states 1 NULL", "states 2 NULL"),
+        *("growth 1 100002", "growth 2 100001", "growth 3 100003"),
+        *("above_mean 1 100001", "above_mean 2 100003"),
+    ]
+    statement = "SELECT count(*) FROM warehouse_expenses JOIN warehouse_insurers USING (registry_id)"
+    assert rows_of(spark.sql(statement)) == [(12,)] and shown("sql", statement) == ["12"]
+
+
 def test_a_stage_names_the_one_that_must_run_first(spark, landing, tmp_path):
     with pytest.raises(MissingInputError, match="output of the enrich stage"):
-        stages.execute_stages(spark, landing, str(tmp_path), only="load")
+        chain(spark, landing, tmp_path).execute(only="load")
 
 
 def test_nothing_is_written_when_no_line_is_found(spark, tmp_path, caplog):

@@ -117,7 +117,7 @@ def _best_leaves(levels: list[DataFrame], branches: int | None) -> DataFrame:
 
 
 def _walk_up(members: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Fill in the paths above their leaves. Going from long jumps to short ones doubles the known messages each time."""
+    """Fill in the paths above their leaves. From long jumps to short ones, each doubles the known messages."""
     for level, routes in reversed(list(enumerate(levels))):
         jumps = routes.filter("ancestor IS NOT NULL").select("message", "ancestor")
         both_ends = f"stack(2, message, position, ancestor, position - {2**level}) AS (message, position)"

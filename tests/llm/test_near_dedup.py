@@ -65,9 +65,10 @@ def test_a_cell_links_each_set_to_the_least_that_it_reaches(sets):
 
 
 def test_a_huge_connected_node_meets_its_outsiders_in_small_cells_and_a_finished_one_in_none(spark):
-    members = spark.range(2000).selectExpr("id AS set_id", "id % 2 AS node", "1 AS bytes", "if(id IN (1, 3), id, 0) AS label")
-    cells = leaf_cells(members, members, Forest(max_depth=1, chunk_sets=50)).groupBy("cell").agg(F.collect_set("set_id"))
-    cells = [set(sets) for _, sets in cells.collect()]
+    label = "if(id IN (1, 3), id, 0) AS label"
+    members = spark.range(2000).selectExpr("id AS set_id", "id % 2 AS node", "1 AS bytes", label)
+    planned = leaf_cells(members, members, Forest(max_depth=1, chunk_sets=50))
+    cells = [set(sets) for _, sets in planned.groupBy("cell").agg(F.collect_set("set_id")).collect()]
     assert all({1, 3} <= cell and len(cell) < 100 for cell in cells)
     assert sorted(n for cell in cells for n in cell - {1, 3}) == list(range(5, 2000, 2))
 

@@ -89,7 +89,7 @@ def test_one_entity_has_one_surrogate_in_every_document_and_spelling(spark):
 
 def test_a_crowded_format_stays_distinct_and_avoids_real_values(spark, large_scale):
     # There are only ten addresses of this format at one host, and six of them are real.
-    emails = [f"{digit}@1.example" for digit in range(6)] + [f"{digit}@{host}.example" for digit in "01" for host in "23"]
+    emails = [f"{digit}@{host}.example" for host, count in enumerate((6, 2, 2), start=1) for digit in range(count)]
     names = [f"{first}{second}" for first in "AEIOU" for second in "aeio"]
     addresses = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     found = [new for (new,) in surrogates_of(spark, [*emails, *(f"Mr. {name}" for name in names), *addresses])]

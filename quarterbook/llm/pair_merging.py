@@ -3,11 +3,13 @@
 Each piece has a tree over its byte positions. A leaf holds the rank of the pair that starts there, followed by the
 position, so the root is always the leftmost pair of least rank. A merge changes three leaves, and a piece of n
 bytes takes O(n log n). The trees of a batch are the rows of one array and all take their next merge together.
+Pieces with too few others of their size, such as very long ones, are merged one by one, where arrays would not pay.
 """
 
+from array import array
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 
@@ -19,6 +21,7 @@ _NO_PAIR = _NO_RANK << _POSITION_BITS
 _NO_TOKEN = -1
 _LEAST_DEPTH = 3
 _LEAVES_AT_ONCE = 2**16
+_LEAST_BATCH = 12
 
 
 def pair_table(ranks: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +42,7 @@ class PairMerger:
     """Merges pieces by the ranks of a vocabulary that has a token for every byte."""
 
     def __init__(self, ranks: Mapping[bytes, int], pairs: tuple[np.ndarray, np.ndarray]):
+        self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
         self._pair_keys, self._pair_ranks = pairs
 
@@ -51,9 +55,40 @@ class PairMerger:
         for depth, group in by_depth.items():
             step = max(_LEAVES_AT_ONCE >> depth, 1)
             for batch in (group[start : start + step] for start in range(0, len(group), step)):
-                merged.update(zip(batch, self._merge_batch(batch, depth)))
+                if len(batch) >= _LEAST_BATCH:
+                    merged.update(zip(batch, self._merge_batch(batch, depth)))
+                else:
+                    merged.update((piece, self._merge_alone(piece, depth)) for piece in batch)
         return merged
 
+    def _merge_alone(self, piece: bytes, depth: int) -> bytes:
+        size, width = len(piece), 1 << depth
+        tree = array("q", [_NO_PAIR]) * (2 * width)
+        before, after = array("q", range(-1, size)), array("q", range(1, size + 2))
+
+        def update(position: int, end: int | None) -> None:
+            """Give a position the pair that reaches to ``end``, or none, and mend the tree as far up as it changes."""
+            rank = self._ranks.get(piece[position:end]) if end and end <= size else None
+            node, least = width + position, _NO_PAIR if rank is None else rank << _POSITION_BITS | position
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for position in range(size):
+            update(position, position + 2)
+        is_start = bytearray([True]) * (size + 1)
+        while tree[1] < _NO_PAIR:
+            at = tree[1] % (1 << _POSITION_BITS)
+            absorbed, right = after[at], after[after[at]]
+            after[at], before[right] = right, at
+            is_start[absorbed] = False
+            update(absorbed, None)
+            if at:
+                update(before[at], right)
+            update(at, after[right])
+        spans = pairwise(compress(range(size + 1), is_start))
+        return np.fromiter((self._ranks[piece[start:end]] for start, end in spans), ID_TYPE).tobytes()
+
     def _merge_batch(self, pieces: list[bytes], depth: int) -> list[bytes]:
         """Merge pieces that fit between the first and the last of ``2**depth`` positions, which stay empty."""
         width = 1 << depth

@@ -56,9 +56,17 @@ def merge_by_scanning(piece, ranks):
 )
 def test_the_trees_always_merge_the_leftmost_pair_of_least_rank(tokens, pieces):
     ranks = BYTES | {token: 256 + number for number, token in enumerate(tokens)}
-    merged = PairMerger(ranks, pair_table(ranks)).merge(pieces)
+    merger = PairMerger(ranks, pair_table(ranks))
+    in_batches = merger.merge(pieces * 20)
     for piece in pieces:
-        assert np.frombuffer(merged[piece], ID_TYPE).tolist() == merge_by_scanning(piece, ranks)
+        assert merger.merge([piece]) == {piece: in_batches[piece]}
+        assert np.frombuffer(in_batches[piece], ID_TYPE).tolist() == merge_by_scanning(piece, ranks)
+
+
+def test_one_very_long_piece(ranks):
+    piece = b"a" * 100_001
+    merged = PairMerger(ranks, pair_table(ranks)).merge([piece])[piece]
+    assert np.frombuffer(merged, ID_TYPE).tolist() == [ranks[b"aaaa"]] * 25_000 + [ranks[b"a"]]
 
 
 def test_odd_rows_and_no_rows(spark, ranks):

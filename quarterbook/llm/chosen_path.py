@@ -67,7 +67,7 @@ def first_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     roots = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     members = roots.select(_children(forest), "set_id", "bytes")
     shared = members.groupBy("node").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size")).filter("size > 1")
-    return materialize(members.join(shared.drop("size"), "node"))
+    return materialize(_join_summary(members, shared.drop("size"), "node"))
 
 
 def pivot_cells(members: DataFrame, forest: Forest) -> DataFrame:
@@ -85,9 +85,11 @@ def pivot_cells(members: DataFrame, forest: Forest) -> DataFrame:
     )
     followers = materialize(followers)
     followings = followers.groupBy("pivot").agg(F.count("*").alias("size"), F.sum("bytes").alias("all_bytes"))
-    chunked = followings.filter("size > 1").select("pivot", _chunks("size", "all_bytes", forest).alias("chunks"))
+    chunks = _chunks(F.col("size"), F.col("all_bytes"), forest)
+    chunked = followings.filter("size > 1").select("pivot", chunks.alias("chunks"))
     cells = (F.xxhash64("pivot", F.pmod(F.xxhash64("set_id", F.lit(draw)), "chunks")) for draw in range(2))
-    return followers.join(chunked, "pivot").select(F.explode(F.array_distinct(F.array(*cells))).alias("cell"), "set_id")
+    cell = F.explode(F.array_distinct(F.array(*cells))).alias("cell")
+    return _join_summary(followers, chunked, "pivot").select(cell, "set_id")
 
 
 def leaf_cells(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -98,8 +100,9 @@ def leaf_cells(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame
     members, leaves = members.withColumn("parent_pairs", F.lit(float("inf"))), []
     for depth in range(1, forest.max_depth + 1):
         is_large = (F.col("size") > forest.small_node) & (F.col("open_pairs") <= _DENSE_SHARE * F.col("parent_pairs"))
-        measured = members.join(_open_nodes(members), "node").withColumn("goes_on", is_large & (depth < forest.max_depth))
-        level, seen = materialize_observed(measured, going_on=F.count_if("goes_on"))
+        judged = _open_nodes(members).withColumn("goes_on", is_large & (depth < forest.max_depth))
+        nodes, seen = materialize_observed(judged, going_on=F.count_if("goes_on"))
+        level = members.drop("parent_pairs").join(nodes, "node")
         leaves.append(level.filter("NOT goes_on"))
         if not seen["going_on"]:
             break
@@ -110,6 +113,11 @@ def leaf_cells(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame
     return _tiles(union_all(*leaves), forest)
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Spark splits the hot keys of a join unless one side ends in an aggregate, so the summary is written first."""
+    return rows.join(materialize(summary), key)
+
+
 def _children(forest: Forest) -> Column:
     """One row for each child ``node`` of a set. A node's id is the hash of the whole path to it."""
 
@@ -126,10 +134,10 @@ def _children(forest: Forest) -> Column:
 
 def _open_nodes(members: DataFrame) -> DataFrame:
     """The nodes with more than one label: their sizes, their ``main`` label, and a hash of their ``content``."""
-    labels = members.groupBy("node", "label").agg(
+    labels = members.groupBy("node", "parent_pairs", "label").agg(
         F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.expr("bit_xor(xxhash64(set_id)) AS content")
     )
-    nodes = labels.groupBy("node").agg(
+    nodes = labels.groupBy("node", "parent_pairs").agg(
         F.expr("sum(size) AS size"),
         F.expr("sum(bytes) AS all_bytes"),
         F.expr("(pow(sum(size), 2) - sum(pow(size, 2))) / 2 AS open_pairs"),
@@ -144,7 +152,7 @@ def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
 
     A leaf that fits one chunk is one cell. Cells are named by content, so equal leaves of several trees count once.
     """
-    apart = F.when(_chunks("size", "all_bytes", forest) > 1, F.col("main"))
+    apart = F.when(_chunks(F.col("size"), F.col("all_bytes"), forest) > 1, F.col("main"))
     others = F.col("size") - F.zeroifnull(apart["size"]), F.col("all_bytes") - F.zeroifnull(apart["bytes"])
     counted = leaves.select(
         "content",
@@ -165,6 +173,5 @@ def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _chunks(sets: Column | str, text_bytes: Column | str, forest: Forest) -> Column:
-    needed = F.greatest(F.try_divide(sets, F.lit(forest.chunk_sets)), F.try_divide(text_bytes, F.lit(forest.chunk_bytes)))
-    return F.least(F.ceil(needed), sets)
+def _chunks(sets: Column, text_bytes: Column, forest: Forest) -> Column:
+    return F.least(F.ceil(F.greatest(sets / forest.chunk_sets, text_bytes / forest.chunk_bytes)), sets)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm.chosen_path import Forest, first_nodes, leaf_cells, pivot_cells
-from quarterbook.llm.corpus import document_key, limit_arrow_batches, read_corpus_table, unused_name, utf8_texts
+from quarterbook.llm.corpus import document_key, limit_arrow_batches, read_corpus_table, utf8_texts
 from quarterbook.llm.shingles import shingle_set, sketch, spanning_links
 from quarterbook.operators.graphs import connected_components
+from quarterbook.operators.joins import Lookup
 from quarterbook.session import materialize
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("signature", pa.binary())])
@@ -39,10 +40,10 @@ def find_near_duplicates(
     sets = materialize(_distinct_sets(sketches))
     grouped = _group_sets(sets, texts, words_per_shingle, forest)
 
-    linked = sets.select("set_id", "fingerprint", "key").join(grouped, "set_id")
-    keepers = linked.groupBy("label").agg(_first_key().alias("keeper"))
-    alone = sets.join(grouped, "set_id", "left_anti").selectExpr("fingerprint", "key AS keeper")
-    keeper_of = linked.join(keepers, "label").select("fingerprint", "keeper").unionByName(alone)
+    labelled = sets.select("set_id", "fingerprint", "key").join(grouped, "set_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "set_id"))
+    keepers = materialize(labelled.groupBy("label").agg(_first_key().alias("keeper")))
+    keeper_of = labelled.join(keepers, "label").select("fingerprint", "keeper")
     with_words = sketches.join(keeper_of, "fingerprint").select("key", "n_shingles", "keeper")
     without_words = sketches.filter("n_shingles = 0").selectExpr("key", "n_shingles", "key AS keeper")
     return with_words.unionByName(without_words).selectExpr(
@@ -59,9 +60,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group of :func:`find_near_duplicates`, even if it is repeated."""
     kept = find_near_duplicates(docs, words_per_shingle, forest, id_col, text_col).filter("kept")
-    key = unused_name(docs, "_key")
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    return keyed.join(materialize(kept.select(F.col("key").alias(key))), key, "left_semi").dropDuplicates([key]).drop(key)
+    rows = docs.select(document_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
+    return _one_row_each(rows, Lookup(kept.select("key"), "key")).select("row.*")
 
 
 def run_find_near_duplicates(
@@ -100,19 +100,26 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _group_sets(sets: DataFrame, texts: DataFrame, words_per_shingle: int, forest: Forest) -> DataFrame:
     """The ``label`` of the group of each ``set_id`` that shares a node with another."""
     members = first_nodes(sets, forest)
-    wanted = materialize(sets.select("set_id", "key").join(members, "set_id", "left_semi"))
-    set_texts = materialize(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
+    wanted = Lookup(sets.select("set_id", "key").join(members, "set_id", "left_semi"), "key")
+    set_texts = materialize(_one_row_each(texts, wanted))
 
     def connect(labelled: DataFrame, cells: DataFrame) -> DataFrame:
-        links = _confirm_links(cells.join(set_texts, "set_id"), words_per_shingle, forest.min_percent)
+        links = _confirm_links(cells.hint("merge").join(set_texts, "set_id"), words_per_shingle, forest.min_percent)
         merged = labelled.join(connected_components(links).toDF("label", "merged"), "label", "left")
         return materialize(merged.selectExpr("set_id", "coalesce(merged, label) AS label"))
 
-    unconnected = wanted.selectExpr("set_id", "set_id AS label")
+    unconnected = wanted.table.selectExpr("set_id", "set_id AS label")
     labelled = connect(unconnected, pivot_cells(members, forest).withColumn("label", F.col("set_id")))
     return connect(labelled, leaf_cells(materialize(members.drop("pivot").join(labelled, "set_id")), sets, forest))
 
 
+def _one_row_each(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """One of the rows of each wanted ``key``. Most others are sifted out before their texts would be shuffled."""
+    keys = wanted.table.withColumnRenamed("key", "wanted_key").hint("merge")
+    matched = wanted.sift(rows).join(keys, F.col("key") == F.col("wanted_key"))
+    return matched.drop("key").dropDuplicates(["wanted_key"]).drop("wanted_key")
+
+
 def _confirm_links(cells: DataFrame, words_per_shingle: int, min_percent: int) -> DataFrame:
     """Links ``(a, b)`` between labels that span whatever is similar within each cell."""
 

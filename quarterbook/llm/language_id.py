@@ -41,6 +41,7 @@ _FEATURES = 2**_BUCKET_BITS + 1
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _TEXTS_AT_ONCE = 256
+_SPARE_TEXTS = 50
 
 
 class LanguageModel(NamedTuple):
@@ -66,22 +67,24 @@ def fit_language_model(
     nothing. More than ``max_languages`` labels are refused, which bounds the model.
     """
     usable = labelled.select("lang", "text").filter((F.col("lang") != UNDETERMINED) & has_letter("text"))
-    hashed = usable.withColumn("draw", F.xxhash64("text"))
-    draws = _least_draws(hashed, texts_per_language, max_languages)
-    grouped = _group_by_family(sorted(draws), families)
+    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise JobError(f"The labels name more than {max_languages} languages. Clean them, or raise max_languages.")
+    grouped = _group_by_family(sorted(sizes), families)
 
     # The languages on one side of a contest share its examples, so no machine sees more than twice the bound.
     entries = [
-        (machine, side, language, draws[language][: max(texts_per_language // len(languages), 1)][-1])
+        (machine, side, language, max(texts_per_language // len(languages), 1))
         for machine, contest in enumerate(_contests(grouped))
         for side, languages in zip((1, -1), contest)
         for language in languages
     ]
     if not entries:
         return LanguageModel(grouped, np.zeros((_FEATURES, 0), np.float32))
-    roster = labelled.sparkSession.createDataFrame(entries, "machine INT, side INT, lang STRING, last_draw BIGINT")
-    examples = hashed.join(F.broadcast(roster), "lang").filter("draw <= last_draw")
-    return LanguageModel(grouped, _fit_machines(examples.select("machine", "side", "draw", "text").distinct()))
+    roster = labelled.sparkSession.createDataFrame(entries, "machine INT, side INT, lang STRING, quota INT")
+    examples = _least_draws(drawn, sizes, texts_per_language).join(F.broadcast(roster), "lang").filter("place <= quota")
+    return LanguageModel(grouped, _fit_machines(examples))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -149,15 +152,15 @@ class _Profiler:
         return np.concatenate([pairs, triples]) >> (32 - _BUCKET_BITS)
 
 
-def _least_draws(hashed: DataFrame, per_language: int, max_languages: int) -> dict[str, list[int]]:
-    """The least hashes of each language. Each task passes on its own least only, however large a language is."""
+def _least_draws(drawn: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """The distinct texts of each language with the least draws, numbered by ``place``.
+
+    The scan lets about twice as many pass as are needed, so few are shuffled however large a language is.
+    """
+    shares = [(2 * per_language + _SPARE_TEXTS) / size for size in sizes.values()]
+    likely = F.col("draw") < F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("lang")]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    least = hashed.select("lang", "draw").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
-    languages = least.groupBy("lang").agg(F.sort_array(F.collect_list("draw")))
-    draws = dict(languages.orderBy("lang").limit(max_languages + 1).collect())
-    if len(draws) > max_languages:
-        raise JobError(f"The labels name more than {max_languages} languages. Clean them, or raise max_languages.")
-    return draws
+    return drawn.filter(likely).distinct().withColumn("place", place)
 
 
 def _group_by_family(languages: list[str], families: Mapping[str, str]) -> tuple[tuple[str, ...], ...]:

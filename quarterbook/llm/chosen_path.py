@@ -92,7 +92,7 @@ def pivot_cells(members: DataFrame, forest: Forest) -> DataFrame:
     return _join_summary(followers, chunked, "pivot").select(cell, "set_id")
 
 
-def leaf_cells(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+def leaf_cells(members: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
     """Follow the trees down from ``members(node, set_id, bytes, label)``, giving ``(cell, set_id, label)``.
 
     Sets of one label are known to be connected. Any two others that share a leaf share a cell.
@@ -100,13 +100,15 @@ def leaf_cells(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame
     members, leaves = members.withColumn("parent_pairs", F.lit(float("inf"))), []
     for depth in range(1, forest.max_depth + 1):
         is_large = (F.col("size") > forest.small_node) & (F.col("open_pairs") <= _DENSE_SHARE * F.col("parent_pairs"))
-        judged = _open_nodes(members).withColumn("goes_on", is_large & (depth < forest.max_depth))
+        judged = _open_nodes(members).withColumns(
+            {"goes_on": is_large & (depth < forest.max_depth), "leaf": _leaf_name(depth, forest)}
+        )
         nodes, seen = materialize_observed(judged, going_on=F.count_if("goes_on"))
         level = members.drop("parent_pairs").join(nodes, "node")
         leaves.append(level.filter("NOT goes_on"))
         if not seen["going_on"]:
             break
-        parents = level.filter("goes_on").join(sets.select("set_id", "signature"), "set_id")
+        parents = level.filter("goes_on").join(signatures, "set_id")
         members = materialize(
             parents.select(_children(forest), "set_id", "bytes", "label", F.col("open_pairs").alias("parent_pairs"))
         )
@@ -133,29 +135,40 @@ def _children(forest: Forest) -> Column:
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """The nodes with more than one label: their sizes, their ``main`` label, and a hash of their ``content``."""
+    """The nodes with more than one label: their sizes, ``main`` label, ``pivot`` and a hash of their ``content``."""
     labels = members.groupBy("node", "parent_pairs", "label").agg(
-        F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.expr("bit_xor(xxhash64(set_id)) AS content")
+        F.expr("count(*) AS size"),
+        F.expr("sum(bytes) AS bytes"),
+        F.expr("min(set_id) AS pivot"),
+        F.expr("bit_xor(xxhash64(set_id)) AS content"),
     )
     nodes = labels.groupBy("node", "parent_pairs").agg(
         F.expr("sum(size) AS size"),
         F.expr("sum(bytes) AS all_bytes"),
         F.expr("(pow(sum(size), 2) - sum(pow(size, 2))) / 2 AS open_pairs"),
         F.expr("max(struct(size, bytes, label)) AS main"),
+        F.expr("min(pivot) AS pivot"),
         F.expr("bit_xor(content) AS content"),
     )
     return nodes.filter("size > main.size")
 
 
-def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Cut each leaf into chunks and pair them up, but for pairs of chunks within its main label.
+def _leaf_name(depth: int, forest: Forest) -> Column:
+    """Leaves of one name share their cells, which spares comparing the same sets again in every tree.
 
-    A leaf that fits one chunk is one cell. Cells are named by content, so equal leaves of several trees count once.
+    That goes for leaves of equal content, and for the small leaves of one pivot right below the roots. A set lies
+    in two of those per tree, so their union is still bounded.
     """
+    is_small = (F.col("size") <= forest.small_node) & (F.col("all_bytes") <= forest.chunk_bytes // forest.trees)
+    return F.when(is_small & (depth == 1), F.xxhash64("pivot")).otherwise(F.col("content"))
+
+
+def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Cut each leaf into chunks and pair them up, but for pairs within its main label. A small leaf is one cell."""
     apart = F.when(_chunks(F.col("size"), F.col("all_bytes"), forest) > 1, F.col("main"))
     others = F.col("size") - F.zeroifnull(apart["size"]), F.col("all_bytes") - F.zeroifnull(apart["bytes"])
     counted = leaves.select(
-        "content",
+        "leaf",
         "set_id",
         "label",
         F.col("label").eqNullSafe(apart["label"]).alias("is_main"),
@@ -168,7 +181,7 @@ def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
     # A cell compares all its sets, so a chunk needs no cell of its own once it has a partner.
     return (
         paired.filter("chunk <> partner OR main_chunks = 0")
-        .selectExpr("xxhash64(content, least(chunk, partner), greatest(chunk, partner)) AS cell", "set_id", "label")
+        .selectExpr("xxhash64(leaf, least(chunk, partner), greatest(chunk, partner)) AS cell", "set_id", "label")
         .distinct()
     )
 

@@ -102,6 +102,7 @@ def _group_sets(sets: DataFrame, texts: DataFrame, words_per_shingle: int, fores
     members = first_nodes(sets, forest)
     wanted = Lookup(sets.select("set_id", "key").join(members, "set_id", "left_semi"), "key")
     set_texts = materialize(_one_row_each(texts, wanted))
+    signatures = materialize(wanted.sift(sets).select("set_id", "signature"))
 
     def connect(labelled: DataFrame, cells: DataFrame) -> DataFrame:
         links = _confirm_links(cells.hint("merge").join(set_texts, "set_id"), words_per_shingle, forest.min_percent)
@@ -110,7 +111,8 @@ def _group_sets(sets: DataFrame, texts: DataFrame, words_per_shingle: int, fores
 
     unconnected = wanted.table.selectExpr("set_id", "set_id AS label")
     labelled = connect(unconnected, pivot_cells(members, forest).withColumn("label", F.col("set_id")))
-    return connect(labelled, leaf_cells(materialize(members.drop("pivot").join(labelled, "set_id")), sets, forest))
+    labelled_members = materialize(members.drop("pivot").join(labelled, "set_id"))
+    return connect(labelled, leaf_cells(labelled_members, signatures, forest))
 
 
 def _one_row_each(rows: DataFrame, wanted: Lookup) -> DataFrame:

@@ -19,7 +19,8 @@ class ImpactIndex:
         segments = dimensions * (2 * levels + 1) + levels + np.sign(values) * (np.abs(values) // step + 1)
         order = np.argsort(segments, kind="stable")
         _, starts, self._sizes = np.unique(segments[order], return_index=True, return_counts=True)
-        self._postings = np.split(rows[order], starts[1:])
+        # Segments are kept as bytes, which join much faster than arrays.
+        self._postings = np.array([segment.tobytes() for segment in np.split(rows[order], starts[1:])], object)
         self._dimensions = dimensions[order][starts]
         self._lowest, self._highest = (bound.reduceat(values[order], starts) for bound in (np.minimum, np.maximum))
         self.postings_read = self.rows_rescored = 0
@@ -47,7 +48,7 @@ class ImpactIndex:
 
         accumulators, possible = np.zeros(len(self._ids), np.int64), eligible
         for segments in filter(len, np.split(order, cuts)):
-            postings = np.concatenate([self._postings[segment] for segment in segments.tolist()])
+            postings = np.frombuffer(b"".join(self._postings[segments].tolist()), np.intp)
             np.add.at(accumulators, postings, np.repeat(impacts[segments], self._sizes[segments]))
             self.postings_read += len(postings)
 

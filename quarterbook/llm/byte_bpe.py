@@ -35,8 +35,8 @@ def encode(
     """Add ``token_ids``, the encoding of each whole text, in place of any column of that name.
 
     Each match of ``pattern`` is merged apart from the others; of pairs with equal rank, the leftmost goes first.
-    There are no special tokens, so their strings are ordinary text. A null or empty text has no ids. Each row is
-    encoded alone, so repeated rows agree and no rows give no rows.
+    There are no special tokens, so their strings are ordinary text. A null or empty text has no ids, and neither a
+    text nor a match is ever cut. Each row is encoded alone, so repeated rows agree and no rows give no rows.
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")

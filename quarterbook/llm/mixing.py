@@ -6,6 +6,7 @@ documents at a time pass their expected words to each other until one of them is
 and also the total, so only one document per source is left to round.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from itertools import count
 
@@ -49,7 +50,8 @@ def plan_mix(
     its target by at most half a document. The plan depends on ``seed`` but not on the partitioning.
 
     Rows equal in id, source and text are decided together, as one document. Null ids and the null source are like
-    any others. A null text has no words, and a document without words is not taken. No documents give no rows.
+    any others. A null text has no words, a document without words is not taken, and a very long one is never cut.
+    Ties of size or chance are settled by the draws. Other columns are ignored, and no documents give no rows.
     """
     if fan_in < 2:
         raise ValueError(f"A reduction tree needs a fan-in of 2 or more, got {fan_in}.")
@@ -82,13 +84,16 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
-def run_mix_sources(spark: SparkSession, data_dir: str, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def run_mix_sources(
+    spark: SparkSession, data_dir: str, weights: str = "", max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document.
 
-    The sources weigh 5, 2, 1, 5, ... in the order of their names. Sizes count words.
+    ``weights`` is a JSON object by source. Without it the sources weigh 5, 2, 1, 5, ... in the order of their names.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    plan = plan_mix(docs, cycling_weights(*STANDARD_WEIGHT_CYCLE), max_repeats=max_repeats, seed=seed)
+    weigh = named_weights(json.loads(weights)) if weights else cycling_weights(*STANDARD_WEIGHT_CYCLE)
+    plan = plan_mix(docs, weigh, max_repeats=max_repeats, seed=seed)
     figures = plan.selectExpr("key", "struct(size, source_size, target, size * copies AS taken)")
     planned, name = join_facts(docs.select("doc_id", "source", "text"), _mix_key(), figures)
     return planned.select("doc_id", f"{name}.*")

@@ -35,6 +35,8 @@ def find_near_duplicates(
     or one without words has no shingles and is linked with nothing. Null ids rank after all others, and equal ids
     by a hash of the text. Rows equal in id and text are one document, so they get the same answer.
     """
+    if words_per_shingle < 1:
+        raise ValueError(f"A shingle needs at least one word, got {words_per_shingle}.")
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     sketches = materialize(_sketch_texts(texts, words_per_shingle))
     sets = materialize(_distinct_sets(sketches))

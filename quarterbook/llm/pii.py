@@ -29,7 +29,8 @@ def replace_personal_data(
     those texts can test a guess.
 
     Texts without entities, null and empty ones included, stay as they are and have no spans. Repeated rows are all
-    returned and agree. Ids may be null or repeated, and no documents give no rows.
+    returned and agree. Ids may be null or repeated, and no documents give no rows. Of two entities that draw the
+    same surrogate the lesser keeps it, and a text of any length takes linear time.
     """
     row_key = document_key(id_col, text_col)
     found = find_mentions(docs.select(row_key.alias("key"), F.col(text_col).alias("text"))).distinct()

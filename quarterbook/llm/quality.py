@@ -70,8 +70,8 @@ def judge_quality(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``base_failed``, ``kept`` and ``rejected_by``, the wording of the learned rule that rejects a document.
 
     The base rules fail a text of under 50 words, null and empty ones included, and one in which over half of the
-    words lie in repeated runs. Each row is judged alone, so repeated rows agree and no rows give no rows. Columns
-    named like the three outputs are replaced.
+    words lie in repeated runs. Exactly 50 words and exactly half pass, and no length is too great. Each row is
+    judged alone, so repeated rows agree and no rows give no rows. Columns named like the outputs are replaced.
     """
     base_failed = _fails_base_rules()
     rejected_by = F.when(~base_failed, first_match(rules, _ratios()))

@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet and read again, so a lost
 executor costs part of one stage at most. This module belongs to the package ``quarterbook.llm``.
+
+All stages take nulls in any column, read texts of any length whole, and give no rows for none. All but the last
+return the columns that they were given, further ones of any name included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or without a clear language, and label those that had no label.
 
-    The languages are learned from the documents' own labels. If there are none, only the first test applies.
+    The languages are learned from the documents' own labels. If there are none, only the first test applies. Null
+    and empty texts have no letter, and repeated rows stay or go together.
     """
     model = fit_language_model(docs)
     if not model.families:
@@ -31,22 +35,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten documents or more share."""
+    """Drop the lines that ten documents or more share. Repeated rows count once, and every row stays, even empty."""
     return _put_back(drop_common_lines(_set_aside(docs)), text="text", n_chars="bigint(length(text))")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% shared five-word shingles."""
+    """Keep the least id of each group that is linked by 80% shared five-word shingles.
+
+    A repeated row stays once, null ids come last, and texts without words are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources weigh 5, 2, 1, 5, ... Repeats keep their id."""
+    """Leave out or repeat documents until the sources weigh 5, 2, 1, 5, ...
+
+    Repeats keep their id. The null source comes last, and documents without words are left out.
+    """
     return take_mix(docs, plan_mix(docs, cycling_weights(*STANDARD_WEIGHT_CYCLE)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and record whether its ids decode to its text."""
+    """Encode each row, and record whether its ids decode to its text. Null counts as empty."""
     ranks = load_ranks(tokenizer_file(STANDARD_RANKS))
     return decode(encode(docs, ranks), ranks).selectExpr(
         "doc_id",

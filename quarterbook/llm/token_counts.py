@@ -1,14 +1,13 @@
-"""Counting the tokens of a unigram tokenizer, with the Viterbi recursion shared along a trie.
+"""Counting the tokens of a unigram tokenizer without a shuffle, and without ever building a list of tokens.
 
-The best segmentation of a prefix does not depend on what follows it. So each task keeps the distinct pre-tokens
-that it meets in a trie, works out the forward score of a prefix once, when its node is made, and stores the token
-count where a pre-token ends. No text is shuffled and no token list is ever built.
+A task puts the distinct pre-tokens of each batch that it has not met yet into a trie, and remembers a bounded number
+of the counts at their ends.
 """
 
 import math
 import re
-from array import array
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quarterbook.llm.corpus import limit_arrow_batches, read_corpus_table, tokenizer_file
+from quarterbook.llm.unigram_trie import UnigramTrie
 
 STANDARD_VOCABULARY = "piece_bpe_32k.model"
 
-# SentencePiece's sign for a space, and how much worse than any piece it scores an unknown character.
+# SentencePiece's sign for a space.
 _SPACE_SIGN = "\u2581"
-_UNKNOWN_PENALTY = 10.0
 _PRE_TOKEN = re.compile(" +[^ ]*")
-_CODE_POINT_BITS = 21
+_REMEMBERED_COUNTS = 500_000
 
 
 class UnigramModel(NamedTuple):
@@ -54,69 +53,6 @@ def load_unigram_model(path: str) -> UnigramModel:
     return UnigramModel(dict(zip(pieces, scores)), any(map(processor.is_byte, range(len(processor)))))
 
 
-class PreTokenTrie(dict):
-    """Maps each pre-token to its token count, inserting it into the trie when it is first asked for.
-
-    At ``max_nodes`` the trie starts afresh, which bounds its memory and changes no count.
-    """
-
-    def __init__(self, model: UnigramModel, max_nodes: int = 1_000_000):
-        super().__init__()
-        self._byte_fallback, self._max_nodes = model.byte_fallback, max_nodes
-        self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        # Every ending of a piece is listed, so that a look backwards knows when to stop.
-        self._endings = {piece[at:]: -math.inf for piece in model.scores for at in range(1, len(piece))}
-        self._endings.update(model.scores)
-        self._start_afresh()
-
-    @property
-    def nodes(self) -> int:
-        """The number of prefixes whose forward score is known, the empty one included."""
-        return len(self._scores)
-
-    def count_tokens(self, text: str | None) -> int:
-        """The tokens of a whole text, which gets a space in front as in SentencePiece."""
-        if not text:
-            return 0
-        return sum(map(self.__getitem__, _PRE_TOKEN.findall(" " + text.replace(_SPACE_SIGN, " "))))
-
-    def __missing__(self, pre_token: str) -> int:
-        if self.nodes >= self._max_nodes:
-            self._start_afresh()
-        children, node, path = self._children, 0, [0]
-        for character in pre_token:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        self[pre_token] = self._counts[node]
-        return self._counts[node]
-
-    def _start_afresh(self) -> None:
-        self.clear()
-        self._children, self._scores, self._counts = {}, array("d", [0.0]), array("q", [0])
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that ends one character below ``path``, from the scores of its ancestors."""
-        endings, scores, counts = self._endings, self._scores, self._counts
-        end, parent = len(path), path[-1]
-        last = pre_token[end - 1]
-        best_score = scores[parent] + self._unknown_score
-        best_count = counts[parent] + (len(last.encode()) if self._byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(pre_token[start:end])
-            if piece_score is None:
-                break
-            ancestor = path[start]
-            score = scores[ancestor] + piece_score
-            if score > best_score or (score == best_score and counts[ancestor] + 1 < best_count):
-                best_score, best_count = score, counts[ancestor] + 1
-        scores.append(best_score)
-        counts.append(best_count)
-        return len(scores) - 1
-
-
 def count_tokens(docs: DataFrame, model: UnigramModel, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of the likeliest segmentation of each whole text; of equally likely, the shortest.
 
@@ -128,9 +64,13 @@ def count_tokens(docs: DataFrame, model: UnigramModel, text_col: str = "text") -
 
     @F.arrow_udf("bigint")
     def count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PreTokenTrie(UnigramModel(*vocabulary.value))
+        trie, counts = UnigramTrie(*vocabulary.value), {}
         for texts in batches:
-            yield pa.array(map(trie.count_tokens, texts.to_pylist()), pa.int64())
+            if len(counts) > _REMEMBERED_COUNTS:
+                counts.clear()
+            split_texts = list(map(_pre_tokens, texts.to_pylist()))
+            counts |= trie.terminal_counts(list(set(chain.from_iterable(split_texts)).difference(counts)))
+            yield pa.array((sum(map(counts.__getitem__, pre_tokens)) for pre_tokens in split_texts), pa.int64())
 
     limit_arrow_batches(spark)
     return docs.withColumn("n_tokens", count_batches(text_col))
@@ -145,3 +85,8 @@ def run_count_tokens(
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, load_unigram_model(tokenizer_file(vocabulary, tokenizer_dir))).drop("text")
+
+
+def _pre_tokens(text: str | None) -> list[str]:
+    """Cut a text before each run of spaces. It gets a space in front, as in SentencePiece."""
+    return _PRE_TOKEN.findall(" " + text.replace(_SPACE_SIGN, " ")) if text else []

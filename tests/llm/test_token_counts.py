@@ -8,7 +8,8 @@ from tokenizers.models import Unigram
 
 from quarterbook.llm import token_counts
 from quarterbook.llm.corpus import tokenizer_file
-from quarterbook.llm.token_counts import PreTokenTrie, UnigramModel, count_tokens
+from quarterbook.llm.token_counts import count_tokens
+from quarterbook.llm.unigram_trie import UnigramTrie
 from tests.llm.support import assert_clashing_columns_survive, documents, odd_documents
 from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, read_rows
@@ -41,22 +42,21 @@ def segmentations(word, scores):
 @given(
     scores=st.dictionaries(st.text("abé", min_size=1, max_size=3), st.integers(-6, -1), min_size=1),
     words=st.lists(st.text("abé", min_size=1, max_size=7), max_size=8),
-    max_nodes=st.sampled_from([3, 1000]),
 )
-def test_the_trie_finds_the_likeliest_segmentation_and_of_ties_the_shortest(scores, words, max_nodes):
-    trie = PreTokenTrie(UnigramModel(scores), max_nodes)
-    assert [trie[word] for word in words] == [-max(segmentations(word, scores))[1] for word in words]
+def test_the_trie_finds_the_likeliest_segmentation_and_of_ties_the_shortest(scores, words):
+    trie, expected = UnigramTrie(scores, True), {word: -max(segmentations(word, scores))[1] for word in words}
+    assert trie.terminal_counts(words) == expected == {word: trie._count_alone(word) for word in words}
 
 
 def test_a_shared_prefix_is_scored_once(model):
-    trie = PreTokenTrie(model)
-    trie.count_tokens("token tokens tokenize token tok")
-    assert trie.nodes == 1 + len(" token") + len("s") + len("ize")
-    assert set(trie) == {" token", " tokens", " tokenize", " tok"}
+    trie = UnigramTrie(*model)
+    counts = trie.terminal_counts([" token", " tokens", " tokenize", " token", " tok"])
+    assert trie.nodes_scored == len(" token") + len("s") + len("ize")
+    assert set(counts) == {" token", " tokens", " tokenize", " tok"}
 
 
 def test_without_byte_fallback_an_unknown_character_is_one_token():
-    counts = [PreTokenTrie(UnigramModel({" a": -1}, fallback)).count_tokens("a🙂") for fallback in (True, False)]
+    counts = [UnigramTrie({" a": -1}, fallback).terminal_counts([" a🙂"])[" a🙂"] for fallback in (True, False)]
     assert counts == [5, 2]
 
 

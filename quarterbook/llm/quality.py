@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.corpus import WHITE_SPACE, limit_arrow_batches, read_corpus_table, utf8_texts, with_fields
 from quarterbook.llm.decision_list import Rule, first_match, learn_rules
-from quarterbook.session import materialize
+from quarterbook.session import materialize, materialize_observed
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COUNTS = (*BASE_COUNTS, "n_word_lines", "n_capitals", "n_digits", "n_punctuation")
@@ -61,7 +61,10 @@ def learn_quality_rules(counted: DataFrame, labels: DataFrame, max_examples: int
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("worst"), F.max("quality").alias("best"))
     agreed = verdicts.filter("worst = best").selectExpr("doc_id", "worst = 0 AS is_bad")
     labelled = counted.filter(~_fails_base_rules()).select("doc_id", *COUNTS).join(agreed, "doc_id").distinct()
-    sample = labelled.orderBy(F.xxhash64("doc_id", *COUNTS)).limit(max_examples)
+    labelled, seen = materialize_observed(labelled, rows=F.count("*"))
+    # A limit alone would let every task send that many rows, so about twice the bound pass in all.
+    draw = F.xxhash64("doc_id", *COUNTS)
+    sample = labelled.filter((draw / 2.0**64 + 0.5) * seen["rows"] < 2 * max_examples).orderBy(draw).limit(max_examples)
     examples = sample.select("is_bad", *(ratio.alias(name) for name, ratio in _ratios().items())).toArrow().to_pandas()
     return learn_rules(examples[list(RATIOS)], examples["is_bad"])
 

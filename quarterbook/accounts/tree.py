@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.claims import is_claims_line, is_expense_account
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.operators.skew import within_keys
+from quarterbook.operators.skew import Transform, within_keys
 from quarterbook.plans.consolidate import drop_missing_ids, parse_ledger
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
@@ -29,12 +29,17 @@ def with_prefixes(accounts: DataFrame) -> DataFrame:
     return used.withColumn("prefix", F.expr("left(account_code, level)")).drop("level")
 
 
-def account_trees(lines: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def account_trees(
+    lines: DataFrame, keys: Sequence[str], summarize: Transform = lambda trees: trees, **measures: Column
+) -> DataFrame:
     """Sum the distinct lines up per account, and find each account's parent in the tree that the ``keys`` name.
 
     Returns the keys, the ``account`` and its ``parent``, both as a struct of ``account_code`` and the measures.
     Filers may skip levels, so the parent is the longest ancestor that the tree holds; null marks the top of a
     branch. An ordinary tree is sorted to find it. A hot one uses a join, which spreads over any number of tasks.
+
+    Pass further steps that group by at least the keys as ``summarize``. They then run in the tasks of bounded size
+    that hold the ordinary trees, whose accounts would otherwise be shuffled again.
     """
 
     def accounts(part: DataFrame) -> DataFrame:
@@ -44,8 +49,8 @@ def account_trees(lines: DataFrame, keys: Sequence[str], **measures: Column) ->
     return within_keys(
         lines,
         keys,
-        work=lambda part: _parents_by_sorting(accounts(part), keys),
-        hot_work=lambda part: _parents_by_joining(accounts(part), keys),
+        work=lambda part: summarize(_parents_by_sorting(accounts(part), keys)),
+        hot_work=lambda part: summarize(_parents_by_joining(accounts(part), keys)),
     )
 
 
@@ -85,14 +90,17 @@ def account_rollup_check(ledger: DataFrame) -> DataFrame:
     """The accounts whose balance differs from the sum of their direct children's in the same filing."""
     lines = filed_lines(ledger.filter(F.col("account_code").rlike(r"\A\d+\z")))
     parent = F.expr("parent.account_code AS account_code"), F.expr("parent.balance AS parent_amount")
-    return (
-        account_trees(lines, FILING, balance=total())
-        .filter("parent IS NOT NULL")
-        .groupBy(*FILING, *parent)
-        .agg(total("account.balance").alias("children_amount"), F.expr("count(*) AS child_count"))
-        .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
-        .filter("difference <> 0")
-    )
+
+    def mismatches(trees: DataFrame) -> DataFrame:
+        return (
+            trees.filter("parent IS NOT NULL")
+            .groupBy(*FILING, *parent)
+            .agg(total("account.balance").alias("children_amount"), F.expr("count(*) AS child_count"))
+            .withColumn("difference", F.expr("parent_amount - children_amount").cast(TOTAL))
+            .filter("difference <> 0")
+        )
+
+    return account_trees(lines, FILING, mismatches, balance=total())
 
 
 def run_leaf_account_claims(spark: SparkSession, data_dir: str) -> DataFrame:

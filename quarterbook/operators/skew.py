@@ -4,6 +4,8 @@ Their weight is estimated from a sample. The estimate only steers how rows are s
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +17,41 @@ Transform = Callable[[DataFrame], DataFrame]
 _ESTIMATE_FRACTION = 0.02
 # A key is hot if it is larger than one piece, and this many pieces fill one task.
 _PIECES_PER_TASK = 4
+# Every aggregate and sort of a chain holds the rows of its task, which comes to a kilobyte or more for each row.
+_ROWS_PER_TASK = 200_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hash ``_key`` of each hot key, with the number of ``_ways`` to split it; None if no key is hot.
+class KeySample(NamedTuple):
+    """The ``count`` of each hash ``_key`` in a sample, with the sum and the greatest of those counts."""
 
-    There are fewer such keys than pieces, whatever the data, so the result can be broadcast.
-    """
-    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts: DataFrame
+    rows: int
+    most: int
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks of bounded size that the whole table fills."""
+        return ceil(self.rows / _ESTIMATE_FRACTION / _ROWS_PER_TASK)
+
+
+def sample_keys(rows: DataFrame, keys: Sequence[str]) -> KeySample:
+    """Estimate the size of a table and the weight of its keys in one pass."""
     hashes = rows.select(*keys).sample(_ESTIMATE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key"))
     counts, seen = checkpoint_observed(hashes.groupBy("_key").count(), rows=F.sum("count"), most=F.max("count"))
-    if not seen["rows"] or seen["most"] * pieces <= seen["rows"]:
+    return KeySample(counts, seen["rows"] or 0, seen["most"] or 0)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], sample: KeySample | None = None, tasks: int = 0) -> DataFrame | None:
+    """The hash ``_key`` of each hot key, with the number of ``_ways`` to split it; None if no key is hot.
+
+    Pass the ``sample`` if one is at hand, and the number of ``tasks`` if it may exceed the session's shuffle
+    partitions. There are fewer such keys than pieces, whatever the data, so the result can be broadcast.
+    """
+    pieces = _PIECES_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
+    counts, sampled, most = sample or sample_keys(rows, keys)
+    if most * pieces <= sampled:
         return None
-    return counts.select("_key", F.ceil(F.col("count") * pieces / seen["rows"]).alias("_ways")).filter("_ways > 1")
+    return counts.select("_key", F.ceil(F.col("count") * pieces / sampled).alias("_ways")).filter("_ways > 1")
 
 
 def with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -42,10 +66,15 @@ def within_keys(rows: DataFrame, keys: Sequence[str], work: Transform, hot_work:
     Ordinary keys are shuffled once, after which no step needs a shuffle of its own. The rows of hot keys go
     through the same steps separately, so that each step spreads them by its own, finer keys. If a step needs a
     whole key in one task, pass as ``hot_work`` a version that does without it.
+
+    A larger table gets more tasks, not larger ones. Left to itself, Spark would size them by the compressed bytes
+    of the shuffle, which are a small part of what the steps hold in memory.
     """
-    hot = hot_keys(rows, keys)
+    sample = sample_keys(rows, keys)
+    tasks = max(sample.tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    hot = hot_keys(rows, keys, sample, sample.tasks)
     if hot is None:
-        return work(rows.repartition(*keys))
+        return work(rows.repartition(tasks, *keys))
     marked = with_ways(rows, keys, hot)
     ordinary, heavy = marked.filter("_ways = 1").drop("_ways"), marked.filter("_ways > 1").drop("_ways")
-    return work(ordinary.repartition(*keys)).unionByName((hot_work or work)(heavy))
+    return work(ordinary.repartition(tasks, *keys)).unionByName((hot_work or work)(heavy))

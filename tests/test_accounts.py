@@ -1,6 +1,7 @@
 """Account trees small enough to work out by hand."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,8 @@ from quarterbook.learning.unusual_filings import account_mix, score_unusual_fili
 from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, rows_of, table
 
+INSURERS = range(1, 1001)
+
 
 def ledger(spark, *filings):
     """One filing for each mapping of codes to balances. The insurers are numbered from 1."""
@@ -19,6 +22,22 @@ def ledger(spark, *filings):
     return table(spark, "ledger_lines", [(key, *line, *stamp) for key, line in enumerate(lines)])
 
 
+@pytest.fixture
+def long_ledger(spark, monkeypatch):
+    """Equal filings that fill some thirty tasks. The first is hot, because it was sent hundreds of times."""
+    monkeypatch.setattr("quarterbook.operators.skew._ROWS_PER_TASK", 250)
+    filing = {"311": 30, "41": 10, "411": 6, "411101": 6, "412": 3, "412101": 3}
+    lines = ledger(spark, *[filing] * len(INSURERS))
+    return lines.union(lines.filter("registry_text = '1'").crossJoin(spark.range(250)).drop("id"))
+
+
+def assert_each_insurer_has(result, **values):
+    """Every insurer has one row with these values, and no task holds more than a tenth of them."""
+    rows = result.selectExpr("spark_partition_id()", "registry_id", *values).collect()
+    assert_same_rows([row[1:] for row in rows], [(insurer, *values.values()) for insurer in INSURERS])
+    assert max(Counter(row[0] for row in rows).values()) <= len(INSURERS) / 10
+
+
 def test_a_loss_ratio_counts_the_top_of_every_branch_once(spark):
     uneven = {"31": 1000, "311": 1000, "411": 100, "411101": 100, "412101": 700}
     unreadable_parent = {"3111": 50, "312": 150, "41": "n/a", "411": 30, "4121": 20, "412101": 20}
@@ -59,3 +78,7 @@ def test_hundreds_of_code_lengths_give_the_same_plan_as_four(spark, monkeypatch,
     plans = (plan_of(job(ledger(spark, {"4" * size: 1 for size in range(1, sizes + 1)}))) for sizes in (4, 300))
     few, many = (re.sub(r"\d+", "", plan) for plan in plans)
     assert few == many and few.count(") Exchange") == 1
+
+
+def test_rollups_are_checked_in_tasks_of_bounded_size(long_ledger):
+    assert_each_insurer_has(tree.account_rollup_check(long_ledger), account_code="41", child_count=2, difference=1)

@@ -65,6 +65,22 @@ def test_only_hot_keys_leave_the_path_with_one_shuffle(spark, large_scale, key,
     assert counts.selectExpr("sum(count)", "sum(IF(path = 'hot', count, 0))").first() == (60_000, hot_rows)
 
 
+@pytest.mark.parametrize("size", [1_500_000, 3_000_000])
+def test_a_larger_table_gets_more_tasks_not_larger_ones(spark, large_scale, size):
+    rows = within_keys(spark.range(size).selectExpr("id DIV 30 AS key"), ["key"], lambda part: part)
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == size and max(sizes) < 250_000
+
+
+def test_a_key_with_a_small_share_of_a_large_table_is_hot_by_its_size(spark, large_scale):
+    def marked(is_hot):
+        return lambda part: part.withColumn("is_hot", F.lit(is_hot))
+
+    rows = spark.range(2_500_000).selectExpr("IF(id % 25 = 0, -1, id DIV 30) AS key")
+    paths = within_keys(rows, ["key"], marked(False), marked(True))
+    assert_same_rows(paths.filter("is_hot").groupBy("key").count(), [(-1, 100_000)])
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     assert Lookup(spark.range(10**6).groupBy(F.expr("id % 5 AS key")).count(), "key").fits_broadcast
     few_but_wide = spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text")

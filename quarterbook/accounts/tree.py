@@ -54,15 +54,19 @@ def account_trees(
     )
 
 
-def readable_balances(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def readable_balances(lines: DataFrame, keys: Sequence[str], summarize: Transform = lambda rows: rows) -> DataFrame:
     """The ``balance`` of each account that has a readable one, and the code length of the next such account above.
 
     Every level of a tree repeats the same money. The accounts with ``parent_digits < n <= length(account_code)``
-    hold each amount of the n-digit groups exactly once, whichever levels were filed.
+    hold each amount of the n-digit groups exactly once, whichever levels were filed. ``summarize`` is applied to
+    these rows as in :func:`account_trees`.
     """
-    return account_trees(lines.filter("amount IS NOT NULL"), keys, balance=F.sum("amount")).selectExpr(
-        *keys, "account.*", "coalesce(length(parent.account_code), 0) AS parent_digits"
-    )
+
+    def balances(trees: DataFrame) -> DataFrame:
+        parent_digits = "coalesce(length(parent.account_code), 0) AS parent_digits"
+        return summarize(trees.selectExpr(*keys, "account.*", parent_digits))
+
+    return account_trees(lines.filter("amount IS NOT NULL"), keys, balances, balance=F.sum("amount"))
 
 
 def leaf_account_claims(ledger: DataFrame) -> DataFrame:

@@ -21,15 +21,19 @@ def account_mix(ledger: DataFrame) -> DataFrame:
     A group's own line counts if the filing has one, and otherwise the top of each branch below it, so that filers
     who omit a level of the tree get the same mix as those who list it.
     """
-    return (
-        readable_balances(filed_lines(ledger.filter(_IS_NUMERIC)), FILING)
-        .withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(GROUP_DIGITS))))
-        .filter("parent_digits < digits AND digits <= length(account_code)")
-        .groupBy(*FILING, "digits", F.expr("left(account_code, digits) AS account_group"))
-        .agg(F.abs(total("balance")).alias("volume"))
-        .filter("volume > 0")
-        .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(Window.partitionBy(*FILING, "digits"))))
-    )
+    level = Window.partitionBy(*FILING, "digits")
+
+    def shares(balances: DataFrame) -> DataFrame:
+        return (
+            balances.withColumn("digits", F.explode(F.sequence(F.lit(1), F.lit(GROUP_DIGITS))))
+            .filter("parent_digits < digits AND digits <= length(account_code)")
+            .groupBy(*FILING, "digits", F.expr("left(account_code, digits) AS account_group"))
+            .agg(F.abs(total("balance")).alias("volume"))
+            .filter("volume > 0")
+            .withColumn("share", share_of(F.col("volume"), F.sum("volume").over(level)))
+        )
+
+    return readable_balances(filed_lines(ledger.filter(_IS_NUMERIC)), FILING, shares)
 
 
 def score_unusual_filings(ledger: DataFrame) -> DataFrame:

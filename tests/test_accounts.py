@@ -82,3 +82,7 @@ def test_hundreds_of_code_lengths_give_the_same_plan_as_four(spark, monkeypatch,
 
 def test_rollups_are_checked_in_tasks_of_bounded_size(long_ledger):
     assert_each_insurer_has(tree.account_rollup_check(long_ledger), account_code="41", child_count=2, difference=1)
+
+
+def test_mixes_are_worked_out_in_tasks_of_bounded_size(long_ledger):
+    assert_each_insurer_has(account_mix(long_ledger).filter("account_group = '41'"), volume=10, share=0.25)

@@ -72,22 +72,26 @@ def readable_balances(lines: DataFrame, keys: Sequence[str], summarize: Transfor
 def leaf_account_claims(ledger: DataFrame) -> DataFrame:
     """Per filing, the claims total with and without the accounts that have a sub-account in the same filing."""
     lines = filed_lines(ledger.filter(is_expense_account()), is_claims_line().alias("is_claim"))
-    trees = account_trees(lines, FILING, claims=F.count_if("is_claim"), amount=total(F.expr("IF(is_claim, amount, 0)")))
-    # Each account is named once by itself and once by each child, and a leaf by no child.
-    claim_accounts = (
-        trees.selectExpr(*FILING, "stack(2, account, true, parent, false) AS (account, by_itself)")
-        .filter("account.claims > 0")
-        .groupBy(*FILING, "account")
-        .agg(F.bool_and("by_itself").alias("is_leaf"))
-        .select(*FILING, "account.*", "is_leaf")
-    )
-    return claim_accounts.groupBy(*FILING).agg(
-        F.expr("sum(claims) AS claims_count"),
-        total().alias("claims_total"),
-        F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
-        total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
-        total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
-    )
+    measures = {"claims": F.count_if("is_claim"), "amount": total(F.expr("IF(is_claim, amount, 0)"))}
+
+    def totals(trees: DataFrame) -> DataFrame:
+        # Each account is named once by itself and once by each child, and a leaf by no child.
+        claim_accounts = (
+            trees.selectExpr(*FILING, "stack(2, account, true, parent, false) AS (account, by_itself)")
+            .filter("account.claims > 0")
+            .groupBy(*FILING, "account")
+            .agg(F.bool_and("by_itself").alias("is_leaf"))
+            .select(*FILING, "account.*", "is_leaf")
+        )
+        return claim_accounts.groupBy(*FILING).agg(
+            F.expr("sum(claims) AS claims_count"),
+            total().alias("claims_total"),
+            F.expr("sum(IF(is_leaf, claims, 0)) AS leaf_count"),
+            total(F.expr("IF(is_leaf, amount, 0)")).alias("leaf_total"),
+            total(F.expr("IF(is_leaf, 0, amount)")).alias("overstated_amount"),
+        )
+
+    return account_trees(lines, FILING, totals, **measures)
 
 
 def account_rollup_check(ledger: DataFrame) -> DataFrame:

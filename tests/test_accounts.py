@@ -86,3 +86,7 @@ def test_rollups_are_checked_in_tasks_of_bounded_size(long_ledger):
 
 def test_mixes_are_worked_out_in_tasks_of_bounded_size(long_ledger):
     assert_each_insurer_has(account_mix(long_ledger).filter("account_group = '41'"), volume=10, share=0.25)
+
+
+def test_leaf_claims_are_totalled_in_tasks_of_bounded_size(long_ledger):
+    assert_each_insurer_has(tree.leaf_account_claims(long_ledger), claims_total=28, leaf_count=2, leaf_total=9)

@@ -30,16 +30,19 @@ def loss_ratios(ledger: DataFrame) -> DataFrame:
     lines = lines.select("line_id", *key, "account_code", "landed_at", "amount").dropna()
     latest = refiled_quarters(ledger).join_to(lines, "left_anti", spread_by="line_id", condition=is_replaced())
     revenue, claims = F.col("revenue_amount"), F.col("claims_amount")
-    return (
-        readable_balances(latest.drop("landed_at"), key)
-        .filter("parent_digits = 0")
-        .groupBy(*key)
-        .agg(
-            F.sum(F.when(is_revenue, F.col("balance"))).cast(TOTAL).alias("revenue_amount"),
-            F.sum(F.when(is_claims, F.col("balance"))).cast(TOTAL).alias("claims_amount"),
+
+    def ratios(balances: DataFrame) -> DataFrame:
+        return (
+            balances.filter("parent_digits = 0")
+            .groupBy(*key)
+            .agg(
+                F.sum(F.when(is_revenue, F.col("balance"))).cast(TOTAL).alias("revenue_amount"),
+                F.sum(F.when(is_claims, F.col("balance"))).cast(TOTAL).alias("claims_amount"),
+            )
+            .withColumn("loss_ratio", F.when(revenue > 0, share_of(claims, revenue)))
         )
-        .withColumn("loss_ratio", F.when(revenue > 0, share_of(claims, revenue)))
-    )
+
+    return readable_balances(latest.drop("landed_at"), key, ratios)
 
 
 def run_loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,7 @@ def test_mixes_are_worked_out_in_tasks_of_bounded_size(long_ledger):
 
 def test_leaf_claims_are_totalled_in_tasks_of_bounded_size(long_ledger):
     assert_each_insurer_has(tree.leaf_account_claims(long_ledger), claims_total=28, leaf_count=2, leaf_total=9)
+
+
+def test_loss_ratios_are_worked_out_in_tasks_of_bounded_size(long_ledger):
+    assert_each_insurer_has(loss_ratios(long_ledger), revenue_amount=30, claims_amount=10, loss_ratio=1 / 3)

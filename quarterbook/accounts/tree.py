@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.claims import is_claims_line, is_expense_account
 from quarterbook.functions.money import TOTAL, total
 from quarterbook.operators.joins import Lookup, lookup_join
-from quarterbook.operators.skew import Transform, within_keys
+from quarterbook.operators.skew import Transform, in_bounded_tasks, within_keys
 from quarterbook.plans.consolidate import drop_missing_ids, parse_ledger
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
@@ -39,18 +39,21 @@ def account_trees(
     branch. An ordinary tree is sorted to find it. A hot one uses a join, which spreads over any number of tasks.
 
     Pass further steps that group by at least the keys as ``summarize``. They then run in the tasks of bounded size
-    that hold the ordinary trees, whose accounts would otherwise be shuffled again.
+    that hold the trees, whose accounts would otherwise be shuffled again into tasks that grow with the table.
     """
 
     def accounts(part: DataFrame) -> DataFrame:
         account = F.struct("account_code", *(value.alias(name) for name, value in measures.items()))
         return part.distinct().groupBy(*keys, "account_code").agg(account.alias("account"))
 
+    def hot_trees(part: DataFrame) -> DataFrame:
+        return summarize(_parents_by_joining(accounts(part), keys))
+
     return within_keys(
         lines,
         keys,
         work=lambda part: summarize(_parents_by_sorting(accounts(part), keys)),
-        hot_work=lambda part: summarize(_parents_by_joining(accounts(part), keys)),
+        hot_work=lambda part: in_bounded_tasks(part, hot_trees),
     )
 
 

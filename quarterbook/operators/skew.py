@@ -10,7 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.session import checkpoint_observed, shuffle_partitions
+from quarterbook.session import (
+    checkpoint,
+    checkpoint_observed,
+    fixed_shuffles,
+    materialize_observed,
+    shuffle_partitions,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -78,3 +84,19 @@ def within_keys(rows: DataFrame, keys: Sequence[str], work: Transform, hot_work:
     marked = with_ways(rows, keys, hot)
     ordinary, heavy = marked.filter("_ways = 1").drop("_ways"), marked.filter("_ways > 1").drop("_ways")
     return work(ordinary.repartition(tasks, *keys)).unionByName((hot_work or work)(heavy))
+
+
+def in_bounded_tasks(rows: DataFrame, work: Transform) -> DataFrame:
+    """Compute ``work``, a chain of steps that shuffle by different keys, with one task for each piece of the rows.
+
+    This does for the rows of hot keys what :func:`within_keys` does for the others: more rows get more tasks in every
+    step. A task takes only one piece, which leaves room for steps that turn a row into several.
+    """
+    spark = rows.sparkSession
+    stored, seen = materialize_observed(rows, rows=F.count("*"))
+    tasks = max(ceil(seen["rows"] * _PIECES_PER_TASK / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    # The first step would otherwise hold a whole split of the scan. Dealing by position spreads copies as well, and a
+    # task that is run again finds the stored rows in the same order.
+    dealt = stored.repartition(tasks, F.monotonically_increasing_id())
+    with fixed_shuffles(spark, tasks):
+        return checkpoint(work(dealt))

@@ -54,6 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fixed_shuffles(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Give this many tasks to each shuffle that the session runs within the block, however few bytes it holds."""
+    with (
+        _setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+        _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """Read a setting such as ``64MB`` or ``-1`` as a number of bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()

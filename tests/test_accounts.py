@@ -94,3 +94,16 @@ def test_leaf_claims_are_totalled_in_tasks_of_bounded_size(long_ledger):
 
 def test_loss_ratios_are_worked_out_in_tasks_of_bounded_size(long_ledger):
     assert_each_insurer_has(loss_ratios(long_ledger), revenue_amount=30, claims_amount=10, loss_ratio=1 / 3)
+
+
+def test_a_filing_with_many_accounts_is_worked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("quarterbook.operators.skew._ROWS_PER_TASK", 400)
+    leaves = {f"41{number:04}": 1 for number in range(3000)}
+    lines = ledger(spark, {"41": 3000} | leaves)
+    trees = tree.account_trees(
+        tree.filed_lines(lines), tree.FILING, lambda part: part.selectExpr("*", "spark_partition_id() AS task")
+    )
+    rows = trees.select("task", "account.account_code", "parent.account_code").collect()
+    assert_same_rows([row[1:] for row in rows], [("41", None), *((code, "41") for code in leaves)])
+    assert max(Counter(row.task for row in rows).values()) <= 200
+    assert rows_of(tree.leaf_account_claims(lines).drop(*tree.FILING)) == [(3001, 6000, 3000, 3000, 3000)]

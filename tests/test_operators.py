@@ -15,7 +15,7 @@ from quarterbook.operators.edit_distance import near_equal_pairs
 from quarterbook.operators.graphs import connected_components, nearest_roots
 from quarterbook.operators.joins import Lookup, lookup_join
 from quarterbook.operators.ordering import number_rows, paginate, rank_rows, running_totals
-from quarterbook.operators.skew import within_keys
+from quarterbook.operators.skew import in_bounded_tasks, within_keys
 from quarterbook.operators.substring_search import substring_join
 from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, table
@@ -81,6 +81,26 @@ def test_a_key_with_a_small_share_of_a_large_table_is_hot_by_its_size(spark, lar
     assert_same_rows(paths.filter("is_hot").groupBy("key").count(), [(-1, 100_000)])
 
 
+@pytest.mark.parametrize(("key", "groups"), [("id", 1_000_000), ("7", 1)])
+def test_tasks_are_bounded_before_and_after_a_shuffle_even_for_copies(spark, key, groups):
+    def count_rows(part):
+        return part.groupBy("key", F.spark_partition_id().alias("before")).count()
+
+    rows = spark.range(0, 1_000_000, numPartitions=1).selectExpr(f"{key} AS key")
+    counts = in_bounded_tasks(rows, lambda part: count_rows(part).withColumn("after", F.spark_partition_id()))
+    assert counts.selectExpr("sum(count)", "count(DISTINCT key)").first() == (1_000_000, groups)
+    assert max(size for _, size in counts.groupBy("before").sum("count").collect()) < 60_000
+    assert max(size for _, size in counts.groupBy("after").count().collect()) < 60_000
+
+
+def test_bounded_tasks_leave_the_settings_as_they_were_even_after_an_error(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    earlier = [spark.conf.get(name) for name in names]
+    with pytest.raises(MissingInputError):
+        in_bounded_tasks(spark.range(1_000_000), lambda part: require_columns(part, ["absent"], "table"))
+    assert [spark.conf.get(name) for name in names] == earlier
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     assert Lookup(spark.range(10**6).groupBy(F.expr("id % 5 AS key")).count(), "key").fits_broadcast
     few_but_wide = spark.range(20).selectExpr("id AS key", "repeat(string(id), 1000000) AS text")

@@ -3,7 +3,8 @@
 Every set walks down several independent trees. A node picks minwise tokens by its own hash and sends each set to
 the child for its values of those tokens, so similar sets tend to stay together. Small nodes are compared
 exhaustively. Only connected groups are wanted, not all similar pairs, so a node is finished as soon as its sets are
-known to be connected. That keeps a huge group of near copies linear.
+known to be connected. That keeps a huge group of near copies linear. Near misses stay open in every tree, so
+their leaves are pooled and compared once.
 
 Everything here works on ids and signatures. The result is ``cells``: bounded groups of sets for one task to compare.
 """
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES
 from quarterbook.operators.columns import union_all
-from quarterbook.session import materialize, materialize_observed
+from quarterbook.operators.joins import Lookup
+from quarterbook.session import materialize
 
 _BRANCHES = 2
 _MOST_TOKENS_PER_STEP = 8
@@ -93,9 +95,10 @@ def pivot_cells(members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def leaf_cells(members: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Follow the trees down from ``members(node, set_id, bytes, label)``, giving ``(cell, set_id, label)``.
+    """Follow the trees down from ``members(node, set_id, bytes, label)``, giving ``(cell, set_id, label, leaves)``.
 
-    Sets of one label are known to be connected. Any two others that share a leaf share a cell.
+    Sets of one label are known to be connected. Any two others that share a leaf share a cell. Only such pairs are
+    to be linked, so that the groups do not depend on how the leaves were pooled.
     """
     members, leaves = members.withColumn("parent_pairs", F.lit(float("inf"))), []
     for depth in range(1, forest.max_depth + 1):
@@ -103,16 +106,18 @@ def leaf_cells(members: DataFrame, signatures: DataFrame, forest: Forest) -> Dat
         judged = _open_nodes(members).withColumns(
             {"goes_on": is_large & (depth < forest.max_depth), "leaf": _leaf_name(depth, forest)}
         )
-        nodes, seen = materialize_observed(judged, going_on=F.count_if("goes_on"))
-        level = members.drop("parent_pairs").join(nodes, "node")
-        leaves.append(level.filter("NOT goes_on"))
-        if not seen["going_on"]:
+        nodes = Lookup(judged.drop("parent_pairs", "pivot", "content"), "node", going_on=F.count_if("goes_on"))
+        leaves.append(_join_unsalted(members, nodes).filter("NOT goes_on"))
+        if not nodes.measured["going_on"]:
             break
-        parents = level.filter("goes_on").join(signatures, "set_id")
+        going_on = _join_summary(members, nodes.table.filter("goes_on").select("node", "open_pairs"), "node")
+        if depth == 1:
+            signatures = materialize(Lookup(going_on.select("set_id"), "set_id").sift(signatures))
+        parents = going_on.join(signatures, "set_id")
         members = materialize(
             parents.select(_children(forest), "set_id", "bytes", "label", F.col("open_pairs").alias("parent_pairs"))
         )
-    return _tiles(union_all(*leaves), forest)
+    return _tiles(_pool_leaves(union_all(*leaves), forest), forest)
 
 
 def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
@@ -120,6 +125,11 @@ def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return rows.join(materialize(summary), key)
 
 
+def _join_unsalted(rows: DataFrame, summary: Lookup) -> DataFrame:
+    """Both sides are stored, so Spark splits the hot keys by itself."""
+    return summary.join_to(rows, "inner", spread_by=None)
+
+
 def _children(forest: Forest) -> Column:
     """One row for each child ``node`` of a set. A node's id is the hash of the whole path to it."""
 
@@ -135,7 +145,10 @@ def _children(forest: Forest) -> Column:
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """The nodes with more than one label: their sizes, ``main`` label, ``pivot`` and a hash of their ``content``."""
+    """The nodes with more than one label: their sizes, ``main`` label, ``pivot`` and a hash of their ``content``.
+
+    A node's ``pool`` is the label of its pivot.
+    """
     labels = members.groupBy("node", "parent_pairs", "label").agg(
         F.expr("count(*) AS size"),
         F.expr("sum(bytes) AS bytes"),
@@ -147,6 +160,7 @@ def _open_nodes(members: DataFrame) -> DataFrame:
         F.expr("sum(bytes) AS all_bytes"),
         F.expr("(pow(sum(size), 2) - sum(pow(size, 2))) / 2 AS open_pairs"),
         F.expr("max(struct(size, bytes, label)) AS main"),
+        F.expr("min_by(label, pivot) AS pool"),
         F.expr("min(pivot) AS pivot"),
         F.expr("bit_xor(content) AS content"),
     )
@@ -163,28 +177,64 @@ def _leaf_name(depth: int, forest: Forest) -> Column:
     return F.when(is_small & (depth == 1), F.xxhash64("pivot")).otherwise(F.col("content"))
 
 
-def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Cut each leaf into chunks and pair them up, but for pairs within its main label. A small leaf is one cell."""
-    apart = F.when(_chunks(F.col("size"), F.col("all_bytes"), forest) > 1, F.col("main"))
-    others = F.col("size") - F.zeroifnull(apart["size"]), F.col("all_bytes") - F.zeroifnull(apart["bytes"])
-    counted = leaves.select(
-        "leaf",
-        "set_id",
-        "label",
-        F.col("label").eqNullSafe(apart["label"]).alias("is_main"),
-        _chunks(*others, forest).alias("other_chunks"),
-        F.zeroifnull(_chunks(apart["size"], apart["bytes"], forest)).alias("main_chunks"),
+def _pool_leaves(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """List each set once per ``pool``, with its ``leaves`` there and the pool's sizes and ``main`` label.
+
+    Leaves that overlap too little would fill more cells together than apart. Each of those is a pool of its own.
+    """
+    cells_per_set = "(other_chunks + main_chunks * (size - main.size) / size)"
+    members = materialize(
+        _count_chunks(leaves, forest)
+        .groupBy("pool", "set_id", "label", "bytes")
+        .agg(F.expr("collect_set(leaf) AS leaves"), F.expr(f"sum({cells_per_set} - 1) AS further_cells"))
+    )
+    sized = _pool_sizes(members, rows_apart=F.size("leaves") + F.col("further_cells"))
+    judged = _count_chunks(sized, forest).withColumn("is_sparse", F.expr(f"size * {cells_per_set} > rows_apart"))
+    pools = Lookup(judged.drop("rows_apart", "other_chunks", "main_chunks"), "pool", sparse=F.count_if("is_sparse"))
+    pooled = _join_unsalted(members, pools)
+    if not pools.measured["sparse"]:
+        return pooled
+    sparse = pooled.filter("is_sparse").select(members.columns)
+    apart = sparse.withColumn("pool", F.explode("leaves")).withColumn("leaves", F.array("pool"))
+    return union_all(pooled.filter("NOT is_sparse"), _join_summary(apart, _pool_sizes(apart), "pool"))
+
+
+def _pool_sizes(members: DataFrame, **totals: Column) -> DataFrame:
+    """The sizes and the ``main`` label of each pool, and the named ``totals`` over its sets."""
+    labels = members.groupBy("pool", "label").agg(
+        F.expr("count(*) AS size"),
+        F.expr("sum(bytes) AS bytes"),
+        *(F.sum(value).alias(name) for name, value in totals.items()),
     )
+    return labels.groupBy("pool").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("sum(bytes) AS all_bytes"),
+        F.expr("max(struct(size, bytes, label)) AS main"),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+
+
+def _tiles(pools: DataFrame, forest: Forest) -> DataFrame:
+    """Cut each pool into chunks and pair them up, but for pairs within its main label. A small pool is one cell."""
+    counted = _count_chunks(pools, forest).withColumn("is_main", F.expr("main_chunks > 0 AND label = main.label"))
     chunk = "if(is_main, other_chunks + pmod(xxhash64(set_id), main_chunks), pmod(xxhash64(set_id), other_chunks))"
     partner = "explode(sequence(0, other_chunks + if(is_main, 0, main_chunks) - 1))"
     paired = counted.selectExpr("*", f"{chunk} AS chunk", f"{partner} AS partner")
     # A cell compares all its sets, so a chunk needs no cell of its own once it has a partner.
     return (
         paired.filter("chunk <> partner OR main_chunks = 0")
-        .selectExpr("xxhash64(leaf, least(chunk, partner), greatest(chunk, partner)) AS cell", "set_id", "label")
-        .distinct()
+        .withColumn("cell", F.expr("xxhash64(pool, least(chunk, partner), greatest(chunk, partner))"))
+        .select("cell", "set_id", "label", "leaves")
     )
 
 
+def _count_chunks(groups: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``main_chunks`` and ``other_chunks``. The main label is set apart only if one chunk cannot hold all."""
+    apart = F.when(_chunks(F.col("size"), F.col("all_bytes"), forest) > 1, F.col("main"))
+    others = F.col("size") - F.zeroifnull(apart["size"]), F.col("all_bytes") - F.zeroifnull(apart["bytes"])
+    main_chunks = F.zeroifnull(_chunks(apart["size"], apart["bytes"], forest))
+    return groups.withColumns({"other_chunks": _chunks(*others, forest), "main_chunks": main_chunks})
+
+
 def _chunks(sets: Column, text_bytes: Column, forest: Forest) -> Column:
     return F.least(F.ceil(F.greatest(sets / forest.chunk_sets, text_bytes / forest.chunk_bytes)), sets)

@@ -2,7 +2,7 @@
 
 Documents with equal sets are collapsed first, so any number of exact copies costs one set. ``chosen_path`` plans
 which sets to compare, every link is confirmed on the full sets, and the links are closed into groups by joins.
-Only the texts of sets that share a node with another are moved to the comparisons.
+Each pass of comparisons moves only the texts that its own cells need.
 """
 
 import pyarrow as pa
@@ -103,32 +103,38 @@ def _group_sets(sets: DataFrame, texts: DataFrame, words_per_shingle: int, fores
     """The ``label`` of the group of each ``set_id`` that shares a node with another."""
     members = first_nodes(sets, forest)
     wanted = Lookup(sets.select("set_id", "key").join(members, "set_id", "left_semi"), "key")
-    set_texts = materialize(_one_row_each(texts, wanted))
-    signatures = materialize(wanted.sift(sets).select("set_id", "signature"))
+    set_texts = materialize(wanted.sift(texts))
 
     def connect(labelled: DataFrame, cells: DataFrame) -> DataFrame:
-        links = _confirm_links(cells.hint("merge").join(set_texts, "set_id"), words_per_shingle, forest.min_percent)
+        keyed = Lookup(cells.join(wanted.table, "set_id").drop("set_id"), "key")
+        links = _confirm_links(_with_texts(keyed, set_texts), words_per_shingle, forest.min_percent)
         merged = labelled.join(connected_components(links).toDF("label", "merged"), "label", "left")
         return materialize(merged.selectExpr("set_id", "coalesce(merged, label) AS label"))
 
     unconnected = wanted.table.selectExpr("set_id", "set_id AS label")
     labelled = connect(unconnected, pivot_cells(members, forest).withColumn("label", F.col("set_id")))
     labelled_members = materialize(members.drop("pivot").join(labelled, "set_id"))
-    return connect(labelled, leaf_cells(labelled_members, signatures, forest))
+    return connect(labelled, leaf_cells(labelled_members, sets.select("set_id", "signature"), forest))
+
+
+def _with_texts(cells: Lookup, texts: DataFrame) -> DataFrame:
+    """Replace each ``key`` in the cells by its text. Dropping repeated rows and joining share one shuffle."""
+    return cells.table.hint("merge").join(_one_row_each(texts, cells), "key").drop("key")
 
 
 def _one_row_each(rows: DataFrame, wanted: Lookup) -> DataFrame:
     """One of the rows of each wanted ``key``. Most others are sifted out before their texts would be shuffled."""
-    keys = wanted.table.withColumnRenamed("key", "wanted_key").hint("merge")
+    keys = wanted.table.selectExpr("key AS wanted_key").hint("merge")
     matched = wanted.sift(rows).join(keys, F.col("key") == F.col("wanted_key"))
-    return matched.drop("key").dropDuplicates(["wanted_key"]).drop("wanted_key")
+    return matched.drop("key").dropDuplicates(["wanted_key"]).withColumnRenamed("wanted_key", "key")
 
 
 def _confirm_links(cells: DataFrame, words_per_shingle: int, min_percent: int) -> DataFrame:
-    """Links ``(a, b)`` between labels that span whatever is similar within each cell."""
+    """Links ``(a, b)`` between labels that span whatever is similar within each cell, or within its ``leaves``."""
 
     def compare(cell: pa.Table) -> pa.Table:
         sets = [shingle_set(text, words_per_shingle) for text in utf8_texts(cell["text"])]
-        return pa.table(list(spanning_links(cell["label"].to_numpy(), sets, min_percent)), ["a", "b"])
+        leaves = cell["leaves"].to_numpy() if "leaves" in cell.column_names else None
+        return pa.table(list(spanning_links(cell["label"].to_numpy(), sets, min_percent, leaves)), ["a", "b"])
 
-    return cells.select("cell", "label", "text").groupBy("cell").applyInArrow(compare, "a BIGINT, b BIGINT")
+    return cells.groupBy("cell").applyInArrow(compare, "a BIGINT, b BIGINT")

@@ -46,13 +46,18 @@ def sketch(shingles: np.ndarray) -> dict:
     return {"n_shingles": len(shingles), "fingerprint": xxh3_128_digest(shingles.tobytes()), "signature": signature}
 
 
-def spanning_links(labels: np.ndarray, sets: Sequence[np.ndarray], min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(
+    labels: np.ndarray, sets: Sequence[np.ndarray], min_percent: int, leaves: Sequence[np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Compare all sets with each other, and link each label to the least label that it is connected with.
 
     Two sets are connected if their intersection is at least ``min_percent`` of their union, or if they have the
-    same label. So there are fewer links than sets, however many pairs are similar.
+    same label. So there are fewer links than sets, however many pairs are similar. Given the ``leaves`` that each
+    set lies in, an intersection counts only between sets that share a leaf.
     """
+    meet = leaves is None or _intersection_sizes(leaves) > 0
     sizes, shared = np.array([len(shingles) for shingles in sets]), _intersection_sizes(sets)
+    shared *= meet
     own, groups = np.unique(labels, return_inverse=True)
     least = np.arange(len(own))
     for row in range(len(sets)):

@@ -73,6 +73,45 @@ def test_a_huge_connected_node_meets_its_outsiders_in_small_cells_and_a_finished
     assert sorted(n for cell in cells for n in cell - {1, 3}) == list(range(5, 2000, 2))
 
 
+def plan_leaves(spark, nodes, forest):
+    """The rows of the cells for nodes of unconnected sets, and the pairs of sets that those cells may link."""
+    members = [(node, n, n, 1) for node, sets in enumerate(nodes) for n in sets]
+    members = spark.createDataFrame(members, "node BIGINT, set_id BIGINT, label BIGINT, bytes INT")
+    rows = leaf_cells(members, members, forest).orderBy("set_id").collect()
+    together = ((a, b) for a, b in combinations(rows, 2) if a.cell == b.cell)
+    return rows, {(a.set_id, b.set_id) for a, b in together if set(a.leaves) & set(b.leaves)}
+
+
+@pytest.mark.parametrize(("chunk_sets", "cells_per_set"), [(60, 1), (20, 3)])
+def test_near_misses_that_meet_in_many_leaves_are_not_moved_for_each(spark, large_scale, chunk_sets, cells_per_set):
+    rng = random.Random(0)
+    nodes = [[0, *sorted(rng.sample(range(1, 60), 18))] for _ in range(22)]
+    rows, pairs = plan_leaves(spark, nodes, Forest(max_depth=1, small_node=3, chunk_sets=chunk_sets))
+    assert len(rows) <= 60 * cells_per_set
+    assert pairs == {pair for sets in nodes for pair in combinations(sets, 2)}
+
+
+def test_leaves_that_share_only_their_pivot_stay_apart(spark):
+    nodes = [[0, *range(first, first + 4)] for first in range(1, 200, 4)]
+    rows, pairs = plan_leaves(spark, nodes, Forest(max_depth=1, small_node=3, chunk_sets=20))
+    assert len(rows) == sum(map(len, nodes))
+    assert pairs == {pair for sets in nodes for pair in combinations(sets, 2)}
+
+
+def test_a_cell_links_only_sets_that_share_a_leaf():
+    sets, leaves = [np.arange(5, dtype=np.uint64)] * 4, [np.array(own) for own in ([7], [7, -8], [-8], [9])]
+    heads, tails = spanning_links(np.arange(4), sets, 80, leaves)
+    assert list(zip(tails, heads)) == [(1, 0), (2, 0)]
+
+
+def test_near_copies_are_linked_despite_null_ids_shared_ids_and_repeated_rows(spark, large_scale):
+    first, second, third = (" ".join(f"w{n}" for n in range(size)) for size in (50, 51, 52))
+    rows = [(None, first), (2, second), (2, second), (5, third), (5, "another text"), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    groups = find_near_duplicates(docs, 2).select("doc_id", "component_id")
+    assert_same_rows(groups, [(None, 2), (2, 2), (2, 2), (5, 2), (5, 5), (6, 6), (7, 7)])
+
+
 def test_more_recall_takes_more_trees():
     assert [(f.tokens_per_step, f.trees) for f in (Forest(80, 0.9), Forest(), Forest(100))] == [(3, 4), (3, 11), (8, 1)]
     with pytest.raises(ValueError):

year_to_date_to_quarter: shuffle the ledger once, not three times

Symptom: A ledger of 27 MB took 121 MB of shuffle, written and read.
Evidence: Removing resent lines, summing the quarters and finding the quarter before each had an exchange of their own (44, 37 and 38 MB), with almost no rows lost between them.
Fix: Do all three in windows over one shuffle and one sort per account and year. Hot accounts are still summed across tasks first; the only new broadcast is the short list of those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 391 s, shuffle 1.42 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1337 -> 1237 s, shuffle 8.56 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 3.15 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 357 -> 378 s, shuffle 1.18 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_expense_account
 from quarterbook.functions.money import TOTAL
-from quarterbook.operators.joins import Lookup
+from quarterbook.operators.joins import Lookup, Names
+from quarterbook.operators.skew import hot_keys, sample_keys, with_ways
 from quarterbook.plans.consolidate import drop_missing_ids, parse_ledger
 from quarterbook.schemas import QUARTER
 from quarterbook.session import output_folder
 from quarterbook.sources.stored import store
 from quarterbook.sources.tables import read_table
 
+_ACCOUNT_YEAR = ("registry_id", "account_code", "fiscal_year")
+
 
 def refiled_quarters(ledger: DataFrame) -> Lookup:
     """The insurer quarters that were filed more than once, with the times of their first and last filing."""
@@ -32,9 +35,12 @@ def is_replaced() -> Column:
     return F.expr("landed_at < last_landing")
 
 
-def drop_replaced_filings(lines: DataFrame, refiled: Lookup) -> DataFrame:
-    """Each line once, unless it landed before the last filing of its insurer and quarter. Lines without id stay."""
-    return refiled.join_distinct(lines, "left_anti", spread_by="line_id", condition=is_replaced())
+def drop_replaced_filings(lines: DataFrame, refiled: Lookup, within: Names = ()) -> DataFrame:
+    """Each line once, unless it landed before the last filing of its insurer and quarter. Lines without id stay.
+
+    For ``within``, see :meth:`Lookup.join_distinct`.
+    """
+    return refiled.join_distinct(lines, "left_anti", spread_by="line_id", condition=is_replaced(), within=within)
 
 
 def keep_latest_filings(ledger: DataFrame) -> DataFrame:
@@ -70,17 +76,19 @@ def year_to_date_to_quarter(ledger: DataFrame) -> DataFrame:
 
     Balances start anew each year. The rise is null if the directly preceding quarter has no readable balance.
     """
-    account = ["registry_id", "account_code"]
     lines = drop_missing_ids(parse_ledger(ledger.filter(is_expense_account())))
-    lines = lines.select("line_id", *account, *QUARTER, "landed_at", "amount")
-    quarter_before = Window.partitionBy(*account, "fiscal_year").orderBy("fiscal_quarter").rangeBetween(-1, -1)
-    opening = F.when(F.col("fiscal_quarter") == 1, 0).otherwise(F.max("closing_amount").over(quarter_before))
-    return (
-        drop_replaced_filings(lines, refiled_quarters(ledger))
-        .groupBy(*account, *QUARTER)
-        .agg(F.expr("sum(amount) AS closing_amount"))
-        .withColumn("quarter_amount", (F.col("closing_amount") - opening).cast(TOTAL))
-    )
+    lines = lines.select(*_ACCOUNT_YEAR, "fiscal_quarter", "line_id", "landed_at", "amount")
+    refiled, sample = refiled_quarters(ledger), sample_keys(lines, _ACCOUNT_YEAR)
+    hot = hot_keys(lines, _ACCOUNT_YEAR, sample, sample.tasks)
+    if hot is None:
+        return _quarter_amounts(drop_replaced_filings(lines, refiled, within=_ACCOUNT_YEAR))
+
+    # The lines of a hot account would overload one task, so they are summed across tasks first.
+    marked = with_ways(lines, _ACCOUNT_YEAR, hot)
+    ordinary = drop_replaced_filings(marked.filter("_ways = 1").drop("_ways"), refiled, within=_ACCOUNT_YEAR)
+    heavy = drop_replaced_filings(marked.filter("_ways > 1").drop("_ways"), refiled)
+    summed = heavy.groupBy(*_ACCOUNT_YEAR, "fiscal_quarter").agg(F.expr("sum(amount) AS amount"))
+    return _quarter_amounts(ordinary).unionByName(_quarter_amounts(summed))
 
 
 def run_keep_latest_filings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,3 +115,17 @@ def run_year_to_date_to_quarter(spark: SparkSession, data_dir: str) -> DataFrame
     Ledger balances run from the start of the year, so adding up quarters as filed counts January four times.
     """
     return year_to_date_to_quarter(read_table(spark, data_dir, "ledger_lines"))
+
+
+def _quarter_amounts(lines: DataFrame) -> DataFrame:
+    """Total each quarter of an account beside the one before. Unlike grouping, windows reuse the lines' order."""
+    year = Window.partitionBy(*_ACCOUNT_YEAR).orderBy("fiscal_quarter")
+    closing, before = (F.sum("amount").over(year.rangeBetween(at, at)).cast(TOTAL) for at in (0, -1))
+    is_first = F.row_number().over(year) == F.rank().over(year)
+    opening = F.when(F.col("fiscal_quarter") == 1, 0).otherwise(F.col("closing_before"))
+    return (
+        lines.withColumns({"closing_amount": closing, "closing_before": before, "is_first": is_first})
+        .filter("is_first")
+        .withColumn("quarter_amount", (F.col("closing_amount") - opening).cast(TOTAL))
+        .select("registry_id", "account_code", *QUARTER, "closing_amount", "quarter_amount")
+    )

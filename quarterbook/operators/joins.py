@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -47,13 +47,21 @@ class Lookup:
         return self._join_keeping_salt(rows, how, spread_by, condition).drop("_salt")
 
     def join_distinct(
-        self, rows: DataFrame, how: str, *, spread_by: Names, condition: Column | None = None
+        self, rows: DataFrame, how: str, *, spread_by: Names, condition: Column | None = None, within: Names = ()
     ) -> DataFrame:
         """Like :meth:`join_to`, counting copies among ``rows`` once. The lookup table must have none itself.
 
         A shuffled join brings copies together anyway, so removing them afterwards needs no second shuffle. But no
         salt can part them, so they are removed first if the copies of one row are enough to overload a task.
+
+        ``within`` names a key of ``rows`` that has no hot value. The result is then partitioned by it and sorted by
+        the other columns in their order, so windows over that key need no shuffle or sort of their own.
         """
+        if keys := _as_list(within):
+            joined = self.join_to(rows, how, spread_by=spread_by, condition=condition)
+            in_order = Window.partitionBy(*keys).orderBy(*(name for name in joined.columns if name not in keys))
+            is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+            return joined.withColumn("_is_first", is_first).filter("_is_first").drop("_is_first")
         if not self.fits_broadcast and hot_keys(rows, _as_list(spread_by)) is not None:
             return self.join_to(rows.distinct(), how, spread_by=spread_by, condition=condition)
         return self._join_keeping_salt(rows, how, spread_by, condition).distinct().drop("_salt")

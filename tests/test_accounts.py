@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from quarterbook.accounts import tree
+from quarterbook.accounts.filings import year_to_date_to_quarter
 from quarterbook.accounts.loss_ratio import loss_ratios
 from quarterbook.learning.unusual_filings import account_mix, score_unusual_filings
 from tests.support.plans import plan_of
@@ -38,6 +39,30 @@ def assert_each_insurer_has(result, **values):
     assert max(Counter(row[0] for row in rows).values()) <= len(INSURERS) / 10
 
 
+def test_quarter_amounts_take_one_shuffle_and_one_sort(spark):
+    lines = ledger(spark, {"41": 5}).crossJoin(spark.range(50_000))
+    lines = lines.withColumns({"line_id": lines["id"], "registry_text": lines["id"].cast("string")})
+    plan = plan_of(year_to_date_to_quarter(lines))
+    assert [plan.count(f") {step}\n") for step in ("Exchange", "Sort", "HashAggregate")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("hot_account", [None, "41"])
+def test_quarter_amounts_of_resent_refiled_and_unreadable_lines(spark, large_scale, monkeypatch, hot_account):
+    hot = hot_account and spark.sql(f"SELECT xxhash64(1L, '{hot_account}', 2025) AS _key, 2L AS _ways")
+    monkeypatch.setattr("quarterbook.accounts.filings.hot_keys", lambda *_: hot)
+
+    def line(line_id, quarter, balance, code="41", insurer="1", day=2):
+        return (line_id, insurer, code, None, balance, False, 2025, quarter, "T", "a.csv", datetime(2026, 1, day))
+
+    # The damaged values are made up for the test.
+    lines = [line(1, 1, "10"), line(1, 1, "10"), line(2, 1, "10"), line(3, 2, "99", day=1), line(4, 2, "15")]
+    lines += [line(5, 2, None), line(6, 4, "40"), line(7, 1, "n/a", "42"), line(8, 2, "7", "42")]
+    lines += [line(9, 1, "1", None), line(10, 1, "1", insurer=None), line(11, 3, "5", day=1), line(12, 3, "5", "31")]
+    amounts = year_to_date_to_quarter(table(spark, "ledger_lines", lines)).drop("registry_id", "fiscal_year")
+    expected = [("41", 1, 20, 20), ("41", 2, 15, -5), ("41", 4, 40, None), ("42", 1, None, None), ("42", 2, 7, None)]
+    assert_same_rows(amounts, expected)
+
+
 def test_a_loss_ratio_counts_the_top_of_every_branch_once(spark):
     uneven = {"31": 1000, "311": 1000, "411": 100, "411101": 100, "412101": 700}
     unreadable_parent = {"3111": 50, "312": 150, "41": "n/a", "411": 30, "4121": 20, "412101": 20}

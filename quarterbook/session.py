read_unzipped_ledgers: read only the first line of a large file for its header

Symptom: The reader went through every line of the folder twice, and 2.9 million ledger lines took 13.9 million rows read in all.
Evidence: The header pass read all 2,855,775 lines to find 30 headers. Another 8.2 million rows are the scans that write the stand-in folder, which stay as they are.
Fix: Give each file larger than Spark's cost of opening one a task that stops after the first line. Smaller files are scanned together as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.76 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2685 -> 2478 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.86 -> 16.76 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 664 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 2.82 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -64,6 +64,27 @@ def fixed_shuffles(spark: SparkSession, tasks: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def task_per_file(spark: SparkSession) -> Iterator[None]:
+    """Never put two files in one task of a scan that is planned within the block, and split only huge ones."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "64g",
+        "spark.sql.files.openCostInBytes": "64g",
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """Read a setting such as ``64MB`` or ``-1`` as a number of bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()

@@ -13,14 +13,14 @@ from quarterbook.functions.text import trimmed
 from quarterbook.operators.joins import lookup_join
 from quarterbook.operators.ordering import first_per_key, rank_rows
 from quarterbook.schemas import QUARTER
-from quarterbook.session import checkpoint_observed
+from quarterbook.session import checkpoint, checkpoint_observed, size_setting, task_per_file
 from quarterbook.sources import files
 from quarterbook.sources.archives import faults_of, landed_files, records_of, unpack_registries
 from quarterbook.sources.layouts import LATIN_1, LEDGER_LAYOUT, REGISTRY_LAYOUT, Layout
 
 _RAW_LINES_SCHEMA = """
     value STRING, fiscal_year INT, fiscal_quarter INT, source_file STRING, in_first_split BOOLEAN,
-    landed_at TIMESTAMP_NTZ"""
+    file_size BIGINT, landed_at TIMESTAMP_NTZ"""
 # One field with the separator after it. Separators inside leading quotes belong to the field.
 _FIELD = r'((?:"[^"]*+")*+[^;]*+);'
 
@@ -82,6 +82,7 @@ def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
         "*",
         "_metadata.file_path AS source_file",
         "_metadata.file_block_start = 0 AS in_first_split",
+        "_metadata.file_size AS file_size",
         "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
     )
     if not set(QUARTER) <= set(lines.columns) and not lines.isEmpty():
@@ -92,9 +93,13 @@ def _raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _header_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The first line of each file as its ``header``; null if that line does not mention a required column."""
     could_be_header = F.col("value").rlike("(?i)" + "|".join(layout.aliases[layout.required[0]]))
+    # Reading a small file to its end costs less than a task of its own. Filters on the size skip whole files.
+    is_large = F.col("file_size") > size_setting(lines.sparkSession, "spark.sql.files.openCostInBytes")
+    first_lines = _first_lines(lines.filter(is_large))
+    starts = lines.filter(~is_large).select(first_lines.columns).unionByName(first_lines)
     # All other lines collapse into one group per file, so nothing is sorted and almost nothing is shuffled.
     candidates = (
-        lines.filter("in_first_split")
+        starts.filter("in_first_split")
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("source_file", F.when(could_be_header, F.col("value")).alias("header"))
         .agg(F.min("position").alias("position"))
@@ -102,6 +107,19 @@ def _header_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return first_per_key(candidates, ["source_file"], ["position"])
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Stop reading each file after its first line.
+
+    Spark plans a limit as one within each task, below one over all tasks. DataFrames have no method for the lower
+    one alone, so it is taken from the plan.
+    """
+    spark = lines.sparkSession
+    limit = lines.select("source_file", "in_first_split", "value").limit(1)._jdf.queryExecution().analyzed()
+    per_task = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, limit.child())
+    with task_per_file(spark):
+        return checkpoint(DataFrame(per_task, spark))
+
+
 def _column_positions(headers: DataFrame, layout: Layout, encoding: str) -> DataFrame:
     """For each usable file, the ``width`` of its header and the position ``<column>_at`` of each wanted column."""
 

@@ -11,8 +11,8 @@ from quarterbook.errors import MissingInputError
 from quarterbook.sources import files, unpack
 from quarterbook.sources.archives import faults_of, landed_files, records_of, unpack_ledgers, unpack_registries
 from quarterbook.sources.json_files import as_json
-from quarterbook.sources.layouts import CONSOLIDATED_HEADER
-from quarterbook.sources.plain_files import read_ledger_folder, read_registry_csv
+from quarterbook.sources.layouts import CONSOLIDATED_HEADER, LEDGER_LAYOUT
+from quarterbook.sources.plain_files import _header_lines, _raw_lines, read_ledger_folder, read_registry_csv
 from quarterbook.sources.stage_files import read_consolidated_file, read_stage_file, write_stage_file
 from quarterbook.sources.stored import KeyedTable, QuarterTable
 from quarterbook.sources.tables import read_table, stream_table
@@ -106,6 +106,44 @@ def test_plain_ledgers_are_bound_by_their_own_headers_also_when_split(spark, tmp
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture
+def large_files(spark, tmp_path):
+    """A quarter's folder in which files over 100 bytes are large, under a session that packs all into one task."""
+    settings = {"spark.sql.files.openCostInBytes": "100", "spark.sql.files.maxPartitionNum": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    folder = tmp_path / "fiscal_year=2025" / "fiscal_quarter=1"
+    folder.mkdir(parents=True)
+    yield folder
+    left = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.unset(name)
+    assert left == settings
+
+
+def test_a_large_ledger_is_not_read_to_its_end_for_its_header(spark, tmp_path, large_files):
+    header = "CD_CONTA_CONTABIL;VL_SALDO_FINAL"
+    (large_files / "a.csv").write_text(f"{header}\n" + "41;1\n" * 100 + "end\n")
+    lines = _raw_lines(spark, str(tmp_path)).filter("assert_true(value <> 'end') IS NULL")
+    assert rows_of(_header_lines(lines, LEDGER_LAYOUT).select("header")) == [(header,)]
+
+
+def test_large_and_small_ledgers_keep_their_own_headers_and_odd_lines(spark, tmp_path, large_files):
+    # The damaged files are made up for the test.
+    contents = {
+        "a.csv": "\r\n\nDATA;CD_CONTA_CONTABIL;VL_SALDO_FINAL\n" * 2 + "x;41;\n" * 30,
+        "b.csv": "vl_saldo_final;cd_conta_contabil\n" + "2;ç\n\n1;2;3\n" * 30,
+        "c.csv": "CD_CONTA_CONTABIL;VL_SALDO_FINAL\n43;3\n",
+        "d.csv": "nota\nCD_CONTA_CONTABIL;VL_SALDO_FINAL\n" + "44;4\n" * 30,
+        "e.csv": "\n" * 200,
+        "f.csv": "",
+    }
+    for name, text in contents.items():
+        (large_files / name).write_bytes(text.encode("latin-1"))
+    lines = read_ledger_folder(spark, str(tmp_path)).select("account_code", "balance_text")
+    assert_same_rows(lines, [("41", None), ("ç", "2")] * 30 + [("43", "3")])
+
+
 def test_a_ledger_folder_may_be_empty_but_its_files_must_lie_in_quarter_folders(spark, tmp_path):
     assert read_ledger_folder(spark, str(tmp_path)).isEmpty()
     (tmp_path / "a.csv").write_text("CD_CONTA_CONTABIL;VL_SALDO_FINAL\n1;2\n")
